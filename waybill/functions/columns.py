@@ -42,6 +42,12 @@ def first_reason(conditions: Mapping[str, Column], default: str | None = None) -
     return first_case(((condition, name) for name, condition in conditions.items()), default)
 
 
+def all_reasons(conditions: Iterable[tuple[str, Column]]) -> Column:
+    """The names of all conditions that are true, in order. `array_compact` would interpret the conditions."""
+    names = F.array(*(F.when(condition, name).otherwise("") for name, condition in conditions))
+    return F.array_remove(names.cast("array<string>"), "")
+
+
 def record(**fields: Column | str) -> Column:
     """A struct of named columns."""
     return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))

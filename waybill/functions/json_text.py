@@ -24,7 +24,7 @@ class Raw(NamedTuple):
 
 
 def to_json(value: Column) -> Column:
-    """JSON of a struct, map or array with its nulls kept, for documents that are not hashed."""
+    """JSON of a struct, map or array with its nulls kept. Bytes are written as base64."""
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
@@ -35,7 +35,8 @@ def canonical(value: Column) -> Column:
     lowered = F.replace(text, F.lit("\\\\"), F.lit("\0"))
     for code in _LETTER_ESCAPES:
         lowered = F.replace(lowered, F.lit(f"\\u{code}"), F.lit(f"\\u{code.lower()}"))
-    return F.when(text.contains("\\u00"), F.replace(lowered, F.lit("\0"), F.lit("\\\\"))).otherwise(text)
+    has_escapes = text.contains("\\u000") | text.contains("\\u001")
+    return F.when(has_escapes, F.replace(lowered, F.lit("\0"), F.lit("\\\\"))).otherwise(text)
 
 
 def json_string(text: Column | str) -> Column:

@@ -10,6 +10,7 @@ A *shape* says what to take from a document. Whatever does not have the expected
     parse("document", Record(stream=STRING, files=ListOf(Record(size_bytes=INTEGER))))
 """
 
+import binascii
 import json
 import sys
 from abc import ABC, abstractmethod
@@ -181,6 +182,15 @@ def _offsets(collections: list) -> pa.Array:
     return pa.array(list(accumulate(map(len, collections), initial=0)), pa.int32())
 
 
+def _from_base64(value: Any) -> bytes | None:
+    if type(value) is not str or len(value) % 4 or value.endswith("==="):
+        return None
+    try:
+        return binascii.a2b_base64(value, strict_mode=True)
+    except ValueError:
+        return None
+
+
 _KINDS = {dict: "object", list: "array", str: "string", int: "integer", float: "number", bool: "boolean"}
 _write = canonical_writer()
 
@@ -188,6 +198,8 @@ STRING = Leaf(T.StringType(), lambda value: value if type(value) is str else Non
 INTEGER = Leaf(T.LongType(), lambda value: value if type(value) is int and -(2**63) <= value < 2**63 else None)
 NUMBER = Leaf(T.DoubleType(), lambda value: float(value) if type(value) in (int, float) else None)
 BOOLEAN = Leaf(T.BooleanType(), lambda value: value if type(value) is bool else None)
+# The bytes of a string that is standard, padded base64 and nothing else.
+BASE64 = Leaf(T.BinaryType(), _from_base64)
 # The name of the value's JSON type, which tells a null member from a missing one.
 KIND = Leaf(T.StringType(), lambda value: _KINDS.get(type(value), "null"))
 SORTED_KEYS = Leaf(T.ArrayType(T.StringType()), lambda value: sorted(value) if type(value) is dict else None)

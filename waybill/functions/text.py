@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Unicode white space and the separators U+001C to U+001F. Spark's own trim only knows the space.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 CONTROL = r"[\x00-\x1f\x7f]"
+VISIBLE_ASCII = r"^[!-~]*\z"
 LIST_SEPARATOR = ";"
 
 
@@ -17,8 +18,8 @@ def trim(text: Column | str) -> Column:
 
 
 def non_empty(text: Column) -> Column:
-    """The text, or null if it is empty."""
-    return F.when(text != "", text)
+    """The text, or null if it is empty. Unlike `nullif`, this computes it once also inside a condition."""
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def non_blank(text: Column | str) -> Column:
@@ -51,14 +52,10 @@ def to_base64(value: Column | str) -> Column:
     return F.replace(F.base64(value), F.lit("\r\n"))
 
 
-def is_base64(text: Column) -> Column:
-    """Whether the text is standard, padded base64 and nothing else."""
-    return (F.octet_length(text) % 4 == 0) & text.rlike(r"^[A-Za-z0-9+/]*+={0,2}\z")
-
-
 def from_base64(text: Column) -> Column:
-    """The decoded bytes, or null unless the text is standard, padded base64."""
-    return F.unbase64(F.when(is_base64(text), text))
+    """The decoded bytes, or null unless the text is standard, padded base64 and nothing else."""
+    is_base64 = (F.octet_length(text) % 4 == 0) & text.rlike(r"^[A-Za-z0-9+/]*={0,2}\z")
+    return F.unbase64(F.when(is_base64, text))
 
 
 def clean_items(items: Column) -> Column:
@@ -67,8 +64,15 @@ def clean_items(items: Column) -> Column:
 
 
 def split_items(text: Column) -> Column:
-    """The cleaned items of a semicolon-separated text; none if it is null."""
-    return clean_items(F.split(F.coalesce(text, F.lit("")), LIST_SEPARATOR))
+    """The cleaned items of a semicolon-separated text; none if it is null.
+
+    This runs for every delivery, so it avoids lambdas, which Spark interprets along with their input.
+    """
+    space = f"[{WHITE_SPACE}]"
+    padding = f"(?<={LIST_SEPARATOR}){space}++|(?<!{space}){space}++(?={LIST_SEPARATOR})"
+    tight = F.regexp_replace(trim(text), padding, "")
+    listed = F.coalesce(F.when(text.rlike(VISIBLE_ASCII), text).otherwise(tight), F.lit(""))
+    return F.array_distinct(F.array_remove(F.split(listed, LIST_SEPARATOR), ""))
 
 
 def join_items(items: Column | str) -> Column:

@@ -20,7 +20,7 @@ def parse_micros(text: Column) -> Column:
     local = F.concat(F.regexp_extract(text, TIME_TEXT, 1), F.lit("Z")).try_cast("timestamp")
     sign = F.substring(text, -6, 1)
     minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
-    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    offset = F.when(text.endswith("Z"), 0).when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
     return F.unix_micros(local) - offset * (60 * MICROS_PER_SECOND)
 
 

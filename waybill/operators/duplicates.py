@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybill.functions import text
 from waybill.functions.columns import record
 from waybill.functions.times import MICROS_PER_SECOND
-from waybill.operators.envelopes import POSITION, has_key, position_text
+from waybill.operators.envelopes import POSITION, has_key, position_text, with_keys
 from waybill.operators.graphs import follow_links
 from waybill.operators.skew import before, lookup, min_piece_rows, over_groups, overall
 from waybill.sources.storage import materialize
@@ -16,11 +16,12 @@ RESEND_GROUP = ["stream_name", "message_id"]
 MAX_SCANNED_SENDS = 1_000
 
 
-def repeated_deliveries(envelopes: DataFrame) -> DataFrame:
+def repeated_deliveries(deliveries: DataFrame) -> DataFrame:
     """Every delivery after the first of its idempotency key, compared with that first one."""
     facts = ["delivery_id", "batch_id", "body_sha256", "micros"]
     described = {"body_sha256": F.unhex(text.digest("body")), "micros": F.unix_micros("received_at")}
-    keyed = materialize(envelopes.filter(has_key()).withColumns(described).select("idempotency_key", *facts))
+    keyed = with_keys(deliveries).filter(has_key()).withColumns(described)
+    keyed = materialize(keyed.select("idempotency_key", *facts))
     totals = {"earlier": before(F.sum, F.lit(1)), "first": before(F.min, F.struct(*facts))}
     placed = over_groups(keyed, ["idempotency_key"], ["delivery_id"], **totals)
     return placed.filter(F.col("earlier") > 0).select(

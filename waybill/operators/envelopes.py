@@ -21,18 +21,27 @@ POSITION = ["stream_name", "stream_sequence"]
 OMITTED_REASON = "headers_only"
 
 
-def to_envelopes(deliveries: DataFrame) -> DataFrame:
+def to_envelopes(deliveries: DataFrame, needs_headers: Column | None = None) -> DataFrame:
     """Clean the headers of each delivery and add what they say. No row is dropped or shuffled.
 
     Adds `message_id`, `priority`, `classification`, `labels`, `redelivered`, `payload_omitted`,
     `original_size_bytes`, `size_header_malformed`, `header_micros` (the publisher's time, if valid),
     `created_micros` (that, or else the broker's) and `idempotency_key`. Unused ones cost nothing.
+    A job that `needs_headers` of only some rows can say so; the headers of the others stay unread.
     """
-    cleaned = pin(deliveries, headers=_cleaned_headers())
+    headers = _cleaned_headers()
+    if needs_headers is not None:
+        headers = F.when(needs_headers, headers).otherwise(record(entries="headers", index=F.array()))
+    cleaned = pin(deliveries, headers=headers)
     indexed = cleaned.withColumns({"header_index": F.col("headers.index"), "headers": F.col("headers.entries")})
     return indexed.withColumns(_header_fields()).withColumns(_identity_fields())
 
 
+def with_keys(deliveries: DataFrame) -> DataFrame:
+    """Add only `idempotency_key`, which takes the headers of just the few deliveries without a position."""
+    return to_envelopes(deliveries, needs_headers=~has_position()).select(*deliveries.columns, "idempotency_key")
+
+
 def without_bodies(envelopes: DataFrame) -> DataFrame:
     """The envelopes as a headers-only consumer sees them: bodies dropped, their sizes kept."""
     size = F.when(F.col("payload_omitted"), F.col("original_size_bytes")).otherwise(text.byte_size("body"))
@@ -66,6 +75,11 @@ def position_text(sequence: Column | str = "stream_sequence") -> Column:
     return F.concat("stream_name", F.lit(":"), F.lpad(F.hex(sequence), 16, "0"))
 
 
+def may_have_header(name: str) -> Column:
+    """A cheap test on a raw delivery that is true for all that have this header, and for few others."""
+    return F.contains(F.lower(F.array_join("headers.name", " ")), F.lit(name.lower()))
+
+
 def or_empty(name: str) -> Column:
     """A broker field as a grouping key, with null counted as the empty string."""
     return F.coalesce(name, F.lit("")).alias(name)
@@ -86,7 +100,7 @@ def _cleaned_headers() -> Column:
     """
     names, values = F.col("headers.name"), F.col("headers.value")
     is_clean = (
-        F.array_join(names, "").rlike(r"^[!-~]*+\z")
+        F.array_join(names, "").rlike(text.VISIBLE_ASCII)
         & ~F.array_contains(names, "")
         & ~F.array_contains(values, "")
         & (F.size(F.array_distinct(names)) == F.size("headers"))
@@ -107,16 +121,14 @@ def _repaired(headers: Column) -> Column:
         lambda entry: entry["value"].isNotNull() & (entry["name"] != "") & ~text.has_control(entry["name"]),
     )
 
-    def last_of_each_name(backwards: Column) -> Column:
-        return let(
-            backwards["name"],
-            lambda names: F.transform(
-                F.array_distinct(F.reverse(names)),
-                lambda name: F.element_at(backwards, F.array_position(names, name).cast("int")),
-            ),
-        )
+    def last_of_each_name(entries: Column) -> Column:
+        def last_named(name: Column) -> Column:
+            return F.element_at(F.filter(entries, lambda entry: entry["name"] == name), -1)
+
+        names = F.array_distinct(entries["name"])
+        return F.when(F.size(names) == F.size(entries), entries).otherwise(F.transform(names, last_named))
 
-    return let(F.reverse(usable), last_of_each_name)
+    return let(usable, last_of_each_name)
 
 
 @cache

@@ -11,7 +11,7 @@ from waybill.operators.keys import first_per_key, last_per_key
 from waybill.operators.skew import lookup, over_groups, overall
 from waybill.sources.storage import materialize
 
-_SHAPES = {"stream_sequence": J.INTEGER, "headers": J.Entries(J.STRING)}
+_SHAPES = {"stream_sequence": J.INTEGER, "headers": J.Entries(J.STRING), "payload_base64": J.BASE64}
 
 WILDCARD = "<*>"
 # Parts of an error text that are data whatever their frequency: quoted text, dotted names and numbers.
@@ -21,12 +21,12 @@ _VARIABLE = r"""(?<!\w)'[^']*+'|"[^"]*+"|(?<![\w-])[\w-]++(?:\.++[\w-]++)++|\d++
 def read_letters(letters: DataFrame, *members: str) -> DataFrame:
     """Add the named members of each letter, null where missing or mistyped, and whether it is `parsable`.
 
-    The member `stream` becomes the column `stream_name`. Copies of a letter are not removed.
+    `stream` becomes the column `stream_name`, and `payload_base64` the decoded `body`. Copies stay.
     """
     shape = J.Record(**{name: _SHAPES.get(name, J.STRING) for name in members})
     read = pin(letters, _members=J.parse("document", shape))
     flat = read.select("*", "_members.*", F.col("_members").isNotNull().alias("parsable"))
-    return flat.drop("_members").withColumnRenamed("stream", "stream_name")
+    return flat.drop("_members").withColumnsRenamed({"stream": "stream_name", "payload_base64": "body"})
 
 
 def letter_positions(letters: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waybill.errors import require, require_choice
 from waybill.functions import strict_json as J
 from waybill.functions import text
-from waybill.functions.columns import any_of, first_reason, named, pin
+from waybill.functions.columns import all_reasons, any_of, first_reason, named, pin
 from waybill.operators.envelopes import POSITION
 from waybill.operators.graphs import connected_components, follow_links
 from waybill.operators.skew import before, lookup, over_groups, overall
@@ -47,8 +47,8 @@ def find_events(events: DataFrame, lookups: Mapping[str, str], limit: int) -> Da
     members = {field: J.At([field], J.STRING) for field in lookups if field in METADATA_FIELDS}
     shape = J.Views(mission_metadata_keys=J.SORTED_KEYS, **members)
     candidates = pin(events.filter(may_match), _found=J.parse(metadata, shape)).select("*", "_found.*").drop("_found")
-    answered = F.array(*(F.when(F.col(field) == value, field) for field, value in lookups.items()))
-    hits = candidates.withColumn("lookup_field", F.explode(F.array_compact(answered)))
+    answered = all_reasons((field, F.col(field) == value) for field, value in lookups.items())
+    hits = candidates.withColumn("lookup_field", F.explode(answered))
     # Spark applies a rank limit inside every task first, so a hot value sends few rows through the shuffle.
     ranked = hits.withColumn("result_no", F.row_number().over(Window.partitionBy("lookup_field").orderBy(*EVENT_ORDER)))
     earliest = ranked.filter(F.col("result_no") <= limit)

@@ -13,7 +13,6 @@ from pyspark.sql.types import BooleanType
 from waybill.functions import strict_json as J
 from waybill.functions import subjects, text, times
 from waybill.functions.columns import first_reason, holds, literal, pin, record
-from waybill.functions.json_text import to_json
 from waybill.operators.envelopes import (
     CLASSIFICATION_HEADER,
     LABELS_HEADER,
@@ -160,7 +159,7 @@ def payload_presence() -> Column:
 
 
 @cache
-def metadata_json() -> Column:
+def metadata_document() -> Column:
     """The standard metadata document: what is known about a delivery beyond its event columns."""
     source = record(
         consumer="consumer",
@@ -170,4 +169,6 @@ def metadata_json() -> Column:
         redelivered="redelivered",
         reply="reply",
     )
-    return to_json(record(metadata_version=F.lit(1), payload=payload_presence(), source=source, **standard_fields()))
+    own_columns = ("created_at_ns", "published_iso")
+    fields = {name: value for name, value in standard_fields().items() if name not in own_columns}
+    return record(metadata_version=F.lit(1), payload=payload_presence(), source=source, **fields)

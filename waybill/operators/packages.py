@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import strict_json as J
 from waybill.functions import text
-from waybill.functions.columns import all_of, any_of, holds, named, pin, record
+from waybill.functions.columns import all_of, all_reasons, any_of, holds, named, pin, record
 from waybill.functions.json_text import json_object, to_json
 from waybill.operators.envelopes import POSITION
 
@@ -80,7 +80,7 @@ def verify(files: DataFrame) -> DataFrame:
         "unlisted_file": claim.isNull() & (F.col("path") != MANIFEST),
         "unsafe_path": (claim["entries"] > 0) & is_unsafe,
     }
-    found = F.array_compact(F.array(*(F.when(F.bool_or(raised), code) for code, raised in problems.items())))
+    found = all_reasons((code, F.bool_or(raised)) for code, raised in problems.items())
     totals = named(
         problems=F.when(F.count(claim) > 0, found).otherwise(F.array(F.lit("bad_manifest"))),
         files=F.count("exists"),

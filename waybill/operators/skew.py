@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from waybill.functions.columns import all_of, holds
-
 MIN_PIECE_ROWS_SETTING = "spark.waybill.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 20_000
 SAMPLE_ROWS_PER_PIECE = 32
@@ -44,37 +42,40 @@ def _sample(rows: DataFrame, piece_rows: int) -> tuple[DataFrame, int]:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Fixed points that divide rows, sorted by some non-null columns, into consecutive pieces."""
+    """Fixed points that divide rows, sorted by non-null group and order columns, into consecutive pieces."""
 
-    columns: Sequence[str]
+    group: Sequence[str]
+    order: Sequence[str]
     points: Column
-    count: int
+    # For each point, the hash of the group that it falls in.
+    groups_cut: list[int]
 
     @classmethod
-    def sample(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], piece_rows: int) -> "Cuts":
-        """Cut every group about each `piece_rows` rows. Only the points are collected, one per piece."""
+    def sample(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], piece_rows: int, per_group: bool = True
+    ) -> "Cuts":
+        """Cut about each `piece_rows` rows of a group, or of all rows. Only the points are collected."""
         columns = [*group, *order]
         sample, per_piece = _sample(rows.select(*columns), piece_rows)
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        place = F.row_number().over(Window.partitionBy(*(group if per_group else ())).orderBy(*columns))
         chosen = sample.withColumn("_place", place).filter(F.col("_place") % per_piece == 0)
-        text, count = chosen.agg(F.to_json(F.sort_array(F.collect_list(F.struct(*columns)))), F.count("*")).first()
-        return cls(columns, F.from_json(F.lit(text), ArrayType(sample.schema)), count)
+        points = F.to_json(F.sort_array(F.collect_list(F.struct(*columns))))
+        text, groups_cut = chosen.agg(points, F.collect_list(F.xxhash64(*group))).first()
+        return cls(group, order, F.from_json(F.lit(text), ArrayType(sample.schema)), groups_cut)
 
     def piece(self) -> Column:
         """The number of points below a row, by binary search."""
-        row = F.struct(*self.columns)
-        strides = F.array(*(F.lit(2**power) for power in range(self.count.bit_length(), -1, -1)))
+        row = F.struct(*self.group, *self.order)
+        strides = F.lit([2**power for power in reversed(range(max(1, len(self.groups_cut).bit_length())))])
 
         def advance(below: Column, stride: Column) -> Column:
             return F.when(F.try_element_at(self.points, below + stride) < row, below + stride).otherwise(below)
 
         return F.aggregate(strides, F.lit(0), advance)
 
-    def divides(self, group: Sequence[str], piece: Column) -> Column:
-        """Whether a point at either end of the row's piece lies within the row's group."""
-        lower, upper = F.get(self.points, piece - 1), F.get(self.points, piece)
-        within = [all_of(point[name] == F.col(name) for name in group) for point in (lower, upper)]
-        return holds(within[0] | within[1])
+    def divide_group(self) -> Column:
+        """Whether a row's group may lie in more than one piece."""
+        return F.xxhash64(*self.group).isin(sorted(set(self.groups_cut)))
 
 
 class Total(NamedTuple):
@@ -117,17 +118,15 @@ def over_groups(
     total_rows = like.count()
     piece_rows = _piece_rows(rows.sparkSession, total_rows)
     cuts = Cuts.sample(like, group, order, piece_rows) if total_rows > piece_rows else None
-    if cuts is None or cuts.count == 0:
+    if cuts is None or not cuts.groups_cut:
         window = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumns({name: total.over(window) for name, total in totals.items()})
-    return _over_pieces(rows, group, order, cuts, totals)
+    return _over_pieces(rows, cuts, totals)
 
 
-def _over_pieces(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: Cuts, totals: dict[str, Total]
-) -> DataFrame:
-    pieces = rows.withColumn("_piece", cuts.piece())
-    divided = cuts.divides(group, F.col("_piece"))
+def _over_pieces(rows: DataFrame, cuts: Cuts, totals: dict[str, Total]) -> DataFrame:
+    group, order, divided = cuts.group, cuts.order, cuts.divide_group()
+    pieces = rows.withColumn("_piece", F.when(divided, cuts.piece()).otherwise(0))
     across = Window.partitionBy(*group).orderBy("_piece")
     carried = {f"_carried_{name}": total._replace(value=name).over(across) for name, total in totals.items()}
     carries = (

@@ -67,13 +67,10 @@ def _settle(claims: DataFrame) -> DataFrame:
     limit = task_rows(claims.sparkSession)
     settled = []
     while claims.count() > limit:
-        cuts = Cuts.sample(claims, [], ["batch_id", "position"], limit)
+        cuts = Cuts.sample(claims, ["batch_id"], ["position"], limit, per_group=False)
         ranged = claims.withColumn("piece", cuts.piece())
         ranged = over_groups(ranged, ["position"], ["batch_id"], claims, earliest=overall(F.min, "piece"))
-        doubts = {
-            "claimed_earlier": F.col("earliest") < F.col("piece"),
-            "partial": cuts.divides(["batch_id"], F.col("piece")),
-        }
+        doubts = {"claimed_earlier": F.col("earliest") < F.col("piece"), "partial": cuts.divide_group()}
         verdicts = _take_turns(ranged.withColumns(doubts))
         settled.append(verdicts.filter(F.col("verdict") != UNDECIDED))
         taken = overall(F.max, F.col("verdict") == COMMITTED)

@@ -10,7 +10,7 @@ from waybill.operators.routing import RouteRule, Routing
 from waybill.operators.skew import lookup
 from waybill.sinks import drills
 from waybill.sinks.documents import ArchiveSink, ObjectStoreSink
-from waybill.sinks.fanout import COMMITTED, FanOut, routed_sinks
+from waybill.sinks.fanout import COMMITTED, EventFanOut, routed_tables
 from waybill.sinks.outboxes import HttpOutbox, ObjectCreateOutbox, PushLimits, PushOutbox
 from waybill.sinks.table import Destination, Table
 from waybill.sinks.writes import cached
@@ -96,14 +96,14 @@ def fanout_with_failing_sink(
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
     routing = Routing(source.rules().parse("route", RouteRule))
     require_choice("the failing sink", failing_sink, tuple(routing.sinks))
-    writes = {name: sink.store for name, sink in routed_sinks(out, routing).items()}
-    fan_out = FanOut(out, routing, writes | {failing_sink: drills.unavailable(writes[failing_sink])})
+    writes = {name: table.merge for name, table in routed_tables(out, routing).items()}
+    fan_out = EventFanOut(out, routing, writes | {failing_sink: drills.unavailable(writes[failing_sink])})
     load_id = source.load_id("deliveries", "subject_rules", settings=failing_sink)
 
     # Nothing is dead-lettered here, so a message without a key is stored under its delivery id.
     key = F.coalesce("idempotency_key", F.concat_ws(":", F.lit("delivery"), "delivery_id"))
     envelopes = to_envelopes(source.read("deliveries", spread=True)).withColumn("idempotency_key", key)
-    with cached(routing.select(envelopes).filter(F.col("action") == "matched")) as routed:
+    with cached(fan_out.render(envelopes)) as routed:
         fan_out.record(routed, fan_out.deliver(routed, load_id), load_id)
 
     ledger, deliveries = fan_out.ledger.read_load(load_id), source.read("deliveries")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
 from waybill.operators import spool
-from waybill.operators.envelopes import to_envelopes
 from waybill.sinks.events import IdempotentSink
 from waybill.sinks.spool import SpoolReplay
 from waybill.sinks.table import Destination
@@ -19,8 +18,7 @@ def spool_capacity_admission(
 
     Returns per batch what it would add, whether it is admitted, refused or waiting, and the spool's use.
     """
-    source = Source(spark, source_dir)
-    return spool.admit_batches(to_envelopes(source.read("deliveries", spread=True)), max_records, max_bytes)
+    return spool.admit_batches(Source(spark, source_dir).read("deliveries"), max_records, max_bytes)
 
 
 def spool_replay_by_priority(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.columns import named, record
+from waybill.functions.columns import all_reasons, named, record
 from waybill.functions.times import MICROS_PER_SECOND
 from waybill.operators import freshness, monitoring, recorder, snapshots
 from waybill.operators.envelopes import or_empty
@@ -77,7 +77,7 @@ def worker_health_alerts(spark: SparkSession, source_dir: str, quiet_seconds: in
         **{name: increase(name) > 0 for name in ("write_errors", "dlq_errors", "ack_errors")},
         "no_recent_success": F.unix_micros("collected_at") / MICROS_PER_SECOND - F.col("success") > quiet_seconds,
     }
-    raised = F.array_compact(F.array(*(F.when(condition, name) for name, condition in alerts.items())))
+    raised = all_reasons(alerts.items())
     columns = named(restarted=restarted, written=increase("written"), failed=increase("failed"), alerts=raised)
     return paired.filter(F.col("previous").isNotNull()).select("snapshot_id", "worker", *columns)
 

@@ -45,7 +45,7 @@ def dead_letter_triage(spark: SparkSession, source_dir: str, output_dir: str | N
     source = Source(spark, source_dir)
     read = _read_letters(source, "stream", "stream_sequence", "error_type", "idempotency_key", "payload_base64")
     refused = ~F.col("parsable")
-    has_payload = text.is_base64(F.col("payload_base64"))
+    has_payload = F.col("body").isNotNull()
     facts = named(refused=refused, document=F.when(refused, F.col("document")), has_payload=has_payload)
     kept = ["letter_id", "published_at", *POSITION, "error_type", "idempotency_key"]
     distinct = materialize(read.select(*kept, *facts).distinct())
@@ -72,12 +72,10 @@ def dead_letter_replay(spark: SparkSession, source_dir: str, output_dir: str | N
     load_id = source.load_id("dead_letters", "deliveries", "stored_events")
     read = _read_letters(source, "idempotency_key", "stream", "stream_sequence", "subject", "headers", "payload_base64")
     refused = ~holds(F.col("idempotency_key") != "")
-    facts = named(
-        refused=refused, document=F.when(refused, F.col("document")), body=text.from_base64(F.col("payload_base64"))
-    )
-    kept = ["letter_id", "idempotency_key", *POSITION, "subject", "headers"]
+    facts = named(refused=refused, document=F.when(refused, F.col("document")))
+    kept = ["letter_id", "idempotency_key", *POSITION, "subject", "headers", "body"]
     distinct = materialize(read.select(*kept, "published_at", *facts).distinct())
-    keyed = distinct.filter(~F.col("refused")).select(*kept, "body")
+    keyed = distinct.filter(~F.col("refused")).select(*kept)
     decisions = letters.recover_messages(keyed, source.read("deliveries"), source.read("stored_events"))
     decisions = keep(out, "decisions", decisions, load_id)
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from waybill.functions.columns import named, pin
 from waybill.operators import authenticity, gates, metadata, security_labels
-from waybill.operators.envelopes import to_envelopes
+from waybill.operators.envelopes import SECURITY_LABELS_HEADER, may_have_header, to_envelopes
 from waybill.operators.gates import SizeLimits
 from waybill.operators.metadata import MissionLimits
 from waybill.operators.security_labels import AllowedValues
@@ -40,7 +40,7 @@ def _quarantine(out: Destination, judged: DataFrame, verdict: list[Column], why:
 
 def _verify_signatures(source: Source, out: Destination, rule_set: str, accept_uncovered: bool) -> DataFrame:
     rules = source.rules().parse(rule_set, authenticity.AuthenticityRule)
-    envelopes = to_envelopes(source.read("deliveries", spread=True))
+    envelopes = to_envelopes(source.read("deliveries", spread=True), authenticity.may_need_signature(rules))
     judged = authenticity.verify(envelopes, rules, source.keys(), accept_uncovered)
     load_id = source.load_id("deliveries", "subject_rules", "key_ring", settings=rule_set)
     written = _split(out, judged, F.col("reason").isNull(), ["rule_id", "reason"], load_id)
@@ -105,7 +105,8 @@ def security_label_resolve(
 ) -> DataFrame:
     """Normalize the security label profiles that deliveries carry, and quarantine those that are not `valid`."""
     source = Source(spark, source_dir)
-    envelopes = to_envelopes(source.read("deliveries", spread=True)).filter(security_labels.has_profile())
+    candidates = source.read("deliveries", spread=True).filter(may_have_header(SECURITY_LABELS_HEADER))
+    envelopes = to_envelopes(candidates).filter(security_labels.has_profile())
     judged = security_labels.resolve_security_labels(envelopes, allowed)
     profile = F.col("security_labels")
     shown = ("priority", "classification", *security_labels.LIST_FIELDS, "owner", "retention_category")

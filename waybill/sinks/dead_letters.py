@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions import text, times
+from waybill.functions import times
 from waybill.functions.columns import record
 from waybill.functions.json_text import to_json
 from waybill.operators.envelopes import OMITTED_REASON
@@ -79,6 +79,6 @@ def _members(content: LetterContent) -> dict[str, Column | str]:
     if content.headers:
         members["headers"] = F.map_from_entries("headers")
     if content.payload:
-        members["payload_base64"] = F.when(~omitted, text.to_base64("body"))
+        members["payload_base64"] = F.when(~omitted, F.col("body"))
         members["payload_unavailable_reason"] = F.when(omitted, OMITTED_REASON)
     return members

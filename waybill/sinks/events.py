@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waybill.functions import strict_json as J
 from waybill.functions import text, times
 from waybill.functions.columns import pin
-from waybill.functions.json_text import json_entries
+from waybill.functions.json_text import json_entries, to_json
 from waybill.operators import keys
 from waybill.operators.envelopes import (
     MISSION_METADATA_HEADER,
@@ -21,7 +21,7 @@ from waybill.operators.envelopes import (
     header,
     without_bodies,
 )
-from waybill.operators.metadata import metadata_json
+from waybill.operators.metadata import metadata_document
 from waybill.operators.payloads import payload_of
 from waybill.operators.routing import TableRouting
 from waybill.sinks.base import RenderingSink, ScreeningSink, fit
@@ -33,20 +33,21 @@ from waybill.sources import schemas, storage
 
 
 def event_rows(envelopes: DataFrame, *others: Column | str) -> DataFrame:
-    """The event row of each envelope, with its `delivery_id` and any other columns asked for.
+    """The event row of each envelope, with its `delivery_id`, its history and any other columns asked for.
 
     Payload, metadata and custody evidence that an earlier stage has resolved are taken as they are.
     """
     present = set(envelopes.columns)
     payload = F.col("payload.ascii_json") if "payload" in present else payload_of(F.col("body")).ascii_json
     resolvable = {
-        "metadata_json": metadata_json(),
+        "metadata_json": to_json(metadata_document()),
         "mission_metadata_json": J.parse(header(MISSION_METADATA_HEADER), J.OBJECT_TEXT),
         "security_labels_json": J.parse(header(SECURITY_LABELS_HEADER), J.OBJECT_TEXT),
         "custody": F.lit(None).cast(schemas.CUSTODY),
     }
     resolved = [name if name in present else column.alias(name) for name, column in resolvable.items()]
-    return envelopes.select(*_plain_columns(), payload.alias("payload_json"), *resolved, "delivery_id", *others)
+    origin = [name for name in ("delivery_id", *keys.HISTORY) if name in present]
+    return envelopes.select(*_plain_columns(), payload.alias("payload_json"), *resolved, *origin, *others)
 
 
 @cache
@@ -73,7 +74,7 @@ class EventSink(ScreeningSink):
         return {"position_missing": ~has_position()}
 
     def store(self, envelopes: DataFrame, load_id: str) -> None:
-        self.table.merge(event_rows(envelopes), load_id)
+        self.table.merge(envelopes, load_id, event_rows)
 
 
 class InsertOnlySink(EventSink):
@@ -83,7 +84,7 @@ class InsertOnlySink(EventSink):
         super().__init__(out, duplicates="skip")
 
     def store(self, envelopes: DataFrame, load_id: str) -> None:
-        self.table.insert_missing(event_rows(envelopes), load_id)
+        self.table.insert_missing(envelopes, load_id, event_rows)
 
 
 class StagedSink(EventSink):
@@ -120,19 +121,18 @@ class AuditSink(ScreeningSink):
 
 
 class IdempotentSink(ScreeningSink):
-    """An event table that keeps the first delivery of each idempotency key, with some `extra` columns."""
+    """An event table that keeps the first delivery of each idempotency key, so it needs no position."""
 
-    def __init__(self, out: Destination, extra: Mapping[str, str] | None = None):
+    def __init__(self, out: Destination):
         super().__init__(out)
-        self.extra = {"idempotency_key": "string", **(extra or {})}
-        schema = ", ".join([schemas.EVENTS, *(f"{name} {data_type}" for name, data_type in self.extra.items())])
+        schema = f"{schemas.EVENTS}, idempotency_key string"
         self.table = KeyedTable(out, "events", schema, ["idempotency_key"], duplicates="skip")
 
     def refusals(self) -> Mapping[str, Column]:
         return {"key_missing": ~has_key()}
 
     def store(self, envelopes: DataFrame, load_id: str) -> None:
-        self.table.merge(event_rows(envelopes, *self.extra), load_id)
+        self.table.merge(envelopes, load_id, lambda winners: event_rows(winners, "idempotency_key"))
 
 
 class HeadersOnlySink(ScreeningSink):

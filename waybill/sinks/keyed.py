@@ -4,7 +4,7 @@ A merge commits only the load's own rows, one per key, and reading folds the com
 therefore costs as much as its load, however large the table is. `compact` folds once and for all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ DUPLICATE_POLICIES = ("replace", "skip", "fail")
 # The place in history of rows that the table started with: before every delivery.
 SEEDED = -(2**63)
 
+Render = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
     """One row per key. A repeated key `replace`s the `update` columns (default: all), is skipped, or fails."""
@@ -34,28 +36,34 @@ class KeyedTable:
         require_choice("the duplicate policy", duplicates, DUPLICATE_POLICIES)
         self.log = Table(out, name, f"{schema}, {HISTORY_SCHEMA}")
         self.keys, self.duplicates = list(keys), duplicates
+        self._columns = [column for column in self.log.schema.names if column not in HISTORY]
         self.update = update if duplicates == "replace" else ()
         for column in self.update or ():
             require(column not in self.keys, f"the key column {column} cannot be updated")
-            require(column in self.log.schema.names and column not in HISTORY, f"there is no column {column}")
+            require(column in self._columns, f"there is no column {column}")
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from existing rows with distinct keys. Only the first call has an effect."""
         self.log.append(with_history(rows, F.lit(SEEDED), writes=0), "seed")
 
-    def merge(self, rows: DataFrame, load_id: str) -> None:
-        """Apply rows in the order of their `delivery_id`, which also decides between loads that arrive late."""
-        folded = self._folded(rows)
+    def merge(self, rows: DataFrame, load_id: str, render: Render | None = None) -> None:
+        """Apply rows in the order of their `delivery_id`, which also decides between loads that arrive late.
+
+        The rows have the table's columns, or `render` adds those, and then only to the rows that win.
+        """
+        if render and self.update:
+            rows, render = render(rows), None
+        winners = self.winners(rows if render else rows.selectExpr(*self._columns, "delivery_id"))
         if self.duplicates == "skip":
-            folded = self.unseen(folded, load_id, "first_id")
+            winners = self.unseen(winners, load_id, "first_id")
         elif self.duplicates == "fail":
-            self._refuse_duplicates(folded, load_id)
-        self.log.append(folded, load_id)
+            self.refuse_duplicates(winners, load_id)
+        self.log.append(render(winners) if render else winners, load_id)
 
-    def insert_missing(self, rows: DataFrame, load_id: str) -> None:
+    def insert_missing(self, rows: DataFrame, load_id: str, render: Render = lambda rows: rows) -> None:
         """Add the first row of each key that no other load has written. Nothing stored ever changes."""
         stored = self.log.read(excluding=load_id).select(*self.keys)
-        self.log.append(self._folded(rows).join(stored, self.keys, "anti"), load_id)
+        self.log.append(render(self.winners(rows).join(stored, self.keys, "anti")), load_id)
 
     def put(self, rows: DataFrame, load_id: str) -> None:
         """Set rows with distinct keys over whatever earlier loads wrote."""
@@ -93,10 +101,12 @@ class KeyedTable:
         if len(commits) > 1:
             self.log.replace(self.read(), f"compact-{commits[-1].number}")
 
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        return fold(with_history(rows, F.col("delivery_id")).selectExpr(*self.log.schema.names), self.keys, self.update)
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """A load's rows folded to one per key, with their history."""
+        return fold(with_history(rows, F.col("delivery_id")), self.keys, self.update)
 
-    def _refuse_duplicates(self, folded: DataFrame, load_id: str) -> None:
+    def refuse_duplicates(self, folded: DataFrame, load_id: str) -> None:
+        """Raise a DuplicateKeyError if a folded load holds a key twice, or one that is stored."""
         stored = self.log.read(excluding=load_id).select(*self.keys, F.lit(1).alias("writes"))
         writes = folded.select(*self.keys, "writes").union(stored).groupBy(*self.keys).agg(F.sum("writes").alias("n"))
         if repeated := writes.filter(F.col("n") > 1).count():

@@ -67,6 +67,7 @@ class Key:
 
     def __post_init__(self) -> None:
         require_choice(f"the algorithm of key {self.key_id}", self.algorithm, (AES_GCM, HMAC_SHA256, ED25519))
+        require(self.key_id.isprintable(), f"the key id {self.key_id!r} is not printable")
         require(len(self.key_bytes) == KEY_BYTES, f"key {self.key_id} must have {KEY_BYTES} bytes")
 
 

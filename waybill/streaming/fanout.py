@@ -10,8 +10,8 @@ from waybill.errors import require_choice
 from waybill.operators.envelopes import has_key, to_envelopes
 from waybill.operators.routing import RouteRule, Routing
 from waybill.sinks import drills
-from waybill.sinks.events import IdempotentSink
-from waybill.sinks.fanout import FanOut, routed_sinks
+from waybill.sinks.fanout import EventFanOut, routed_tables
+from waybill.sinks.keyed import KeyedTable
 from waybill.sinks.table import Destination, Table
 from waybill.sources.tables import Source
 from waybill.streaming.runner import deliver
@@ -19,10 +19,10 @@ from waybill.streaming.runner import deliver
 COPY = ["sink", "idempotency_key"]
 
 
-def held_messages(sinks: Mapping[str, IdempotentSink]) -> DataFrame:
+def held_messages(tables: Mapping[str, KeyedTable]) -> DataFrame:
     """What all the sinks hold."""
-    tables = (sink.table.read("route_name", "required").withColumn("sink", F.lit(name)) for name, sink in sinks.items())
-    rows = reduce(DataFrame.unionByName, tables)
+    held = (table.read("route_name", "required").withColumn("sink", F.lit(name)) for name, table in tables.items())
+    rows = reduce(DataFrame.unionByName, held)
     return rows.select(*COPY, F.col("first_id").alias("delivery_id"), "route_name", "required")
 
 
@@ -43,9 +43,9 @@ def fanout_delivery(spark: SparkSession, source_dir: str, output_dir: str | None
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
     routing = Routing(source.rules().parse("route", RouteRule))
-    sinks = routed_sinks(out, routing)
-    deliver(source, out, FanOut(out, routing, {name: sink.store for name, sink in sinks.items()}).write)
-    held, report = held_messages(sinks), Table(out, "routing_differences")
+    tables = routed_tables(out, routing)
+    deliver(source, out, EventFanOut(out, routing, {name: table.merge for name, table in tables.items()}).write)
+    held, report = held_messages(tables), Table(out, "routing_differences")
     differences = routing_differences(source.read("deliveries", spread=True), routing, held)
     report.replace(differences, f"check-{len(report.history())}")
     return held
@@ -66,12 +66,12 @@ def fanout_optional_timeouts(
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
     routing = Routing(source.rules().parse("route", RouteRule))
-    writes = {name: sink.store for name, sink in routed_sinks(out, routing).items()}
+    writes = {name: table.merge for name, table in routed_tables(out, routing).items()}
     optional = dict(writes)
     if slow_sink is not None:
         require_choice("the slow sink", slow_sink, tuple(routing.sinks))
         optional[slow_sink] = drills.delayed(writes[slow_sink], stall_seconds)
-    fan_out = FanOut(out, routing, writes, best_effort=optional)
+    fan_out = EventFanOut(out, routing, writes, best_effort=optional)
     deliver(source, out, fan_out.write)
     # A load reaches the ledger only after its required writes, and its progress is recorded next.
     return fan_out.ledger.read().drop("first_copies").withColumn("acknowledged", F.lit(True))
