@@ -15,7 +15,7 @@ import json
 import sys
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, chain
+from itertools import accumulate, chain, compress
 from typing import Any
 
 import pyarrow as pa
@@ -45,6 +45,19 @@ def canonical_writer(ascii_only: bool = False) -> Callable[[Any], str]:
     return json.JSONEncoder(ensure_ascii=ascii_only, **options).encode
 
 
+def canonical_texts(values: list) -> pa.Array:
+    """The canonical JSON of each value; null for ABSENT.
+
+    Encoding the batch in one call takes about half the time. A lone surrogate, which no strict value
+    holds, marks where one value ends.
+    """
+    present = [value is not ABSENT for value in values]
+    marked = ["\ud800"] * (2 * sum(present))
+    marked[::2] = compress(values, present)
+    texts = iter(f"{canonical_writer()(marked)[1:-1]},".split(',"\ud800",'))
+    return pa.array([next(texts) if is_present else None for is_present in present], pa.string())
+
+
 def _unique_members(pairs: list[tuple[str, Any]]) -> dict:
     members = dict(pairs)
     if len(members) != len(pairs):
@@ -66,18 +79,17 @@ def _in_double_range(convert: Callable[[str], float]) -> Callable[[str], float]:
 
 def strict_reader() -> Callable[[bytes], Any]:
     """A function that gives the value of a strict JSON document, and ABSENT for any other bytes."""
-    decode = json.JSONDecoder(
-        object_pairs_hook=_unique_members,
-        parse_int=_in_double_range(int),
-        parse_float=_in_double_range(float),
-        parse_constant=_in_double_range(float),
-    ).raw_decode
+    finite = _in_double_range(float)
+    checks = {"object_pairs_hook": _unique_members, "parse_float": finite, "parse_constant": finite}
+    # Only a long text has room for an integer that is out of range.
+    short, long = json.JSONDecoder(**checks), json.JSONDecoder(parse_int=_in_double_range(int), **checks)
+    max_digits = sys.float_info.max_10_exp
     write = canonical_writer()
 
     def read(document: bytes) -> Any:
         try:
             text = document.decode().strip(" \t\r\n")
-            value, end = decode(text)
+            value, end = (short if len(text) <= max_digits else long).raw_decode(text)
             if "\\u" in text:
                 # UTF-8 cannot hold a lone surrogate, so this raises if an escape made one.
                 write(value).encode()
@@ -111,6 +123,20 @@ class Leaf(Shape):
         return pa.array(converted, to_arrow_type(self.data_type))
 
 
+class Canonical(Shape):
+    """A value as canonical JSON text; with `objects_only`, null unless it is an object."""
+
+    data_type = T.StringType()
+
+    def __init__(self, objects_only: bool = False):
+        self.objects_only = objects_only
+
+    def build(self, values: list) -> pa.Array:
+        if self.objects_only:
+            values = [value if type(value) is dict else ABSENT for value in values]
+        return canonical_texts(values)
+
+
 class Views(Shape):
     """One value read in several ways, as a struct with a field for each."""
 
@@ -192,7 +218,6 @@ def _from_base64(value: Any) -> bytes | None:
 
 
 _KINDS = {dict: "object", list: "array", str: "string", int: "integer", float: "number", bool: "boolean"}
-_write = canonical_writer()
 
 STRING = Leaf(T.StringType(), lambda value: value if type(value) is str else None)
 INTEGER = Leaf(T.LongType(), lambda value: value if type(value) is int and -(2**63) <= value < 2**63 else None)
@@ -203,8 +228,8 @@ BASE64 = Leaf(T.BinaryType(), _from_base64)
 # The name of the value's JSON type, which tells a null member from a missing one.
 KIND = Leaf(T.StringType(), lambda value: _KINDS.get(type(value), "null"))
 SORTED_KEYS = Leaf(T.ArrayType(T.StringType()), lambda value: sorted(value) if type(value) is dict else None)
-OBJECT_TEXT = Leaf(T.StringType(), lambda value: _write(value) if type(value) is dict else None)
-CANONICAL_TEXT = Leaf(T.StringType(), _write)
+OBJECT_TEXT = Canonical(objects_only=True)
+CANONICAL_TEXT = Canonical()
 
 
 def parse(document: Column | str, shape: Shape) -> Column:

@@ -15,7 +15,7 @@ _SHAPES = {"stream_sequence": J.INTEGER, "headers": J.Entries(J.STRING), "payloa
 
 WILDCARD = "<*>"
 # Parts of an error text that are data whatever their frequency: quoted text, dotted names and numbers.
-_VARIABLE = r"""(?<!\w)'[^']*+'|"[^"]*+"|(?<![\w-])[\w-]++(?:\.++[\w-]++)++|\d++"""
+_VARIABLE = r"""(?U)(?<!\w)'[^']*+'|"[^"]*+"|(?<![\w-])[\w-]++(?:\.++[\w-]++)++|\d++"""
 
 
 def read_letters(letters: DataFrame, *members: str) -> DataFrame:

@@ -8,11 +8,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.errors import require
 from waybill.functions import names, text, times
 from waybill.functions.columns import literal, named, record
 from waybill.functions.json_text import Raw, json_array, json_object, json_string
 from waybill.functions.numbers import json_number, metric_number
-from waybill.operators.snapshots import NAMESPACE, label_text
+from waybill.operators.snapshots import LABEL_PAIRS, NAMESPACE, label_text
 
 SERIES = ["snapshot_id", "kind", "name", "labels"]
 CLOUD_NAMESPACE = f"{NAMESPACE}/metrics"
@@ -156,14 +157,37 @@ def cloud_requests(rows: DataFrame, metrics_per_request: int) -> DataFrame:
         json_string("export_name"),
         json_number("value"),
     )
+    request = json_object(MetricData=Raw("data"), Namespace=F.lit(CLOUD_NAMESPACE))
+    return _packed(rows, datum, request, metrics_per_request)
+
+
+def dimensioned_requests(rows: DataFrame, scope: str, fixed: Mapping[str, str], metrics_per_request: int) -> DataFrame:
+    """Each snapshot's rows as requests of timed data points, whose dimensions are the labels and `fixed` ones."""
+    listed = literal([{"key": key, "value": value} for key, value in fixed.items()], LABEL_PAIRS)
+    unlabeled = F.filter(listed, lambda pair: ~F.array_contains("label_pairs.key", pair["key"]))
+    time = times.iso_millis(F.col("snapshot_micros"))
+    datum = json_object(
+        compartment_id=F.lit(scope),
+        datapoints=Raw(_line('[{"count":1,"timestamp":"{}","value":{}}]', time, json_number("value"))),
+        dimensions=F.map_from_entries(F.sort_array(F.concat("label_pairs", unlabeled))),
+        name="export_name",
+        namespace=F.lit(NAMESPACE),
+    )
+    request = json_object(batch_atomicity=F.lit("ATOMIC"), metric_data=Raw("data"))
+    return _packed(rows, datum, request, metrics_per_request)
+
+
+def _packed(rows: DataFrame, datum: Column, request: Column, metrics_per_request: int) -> DataFrame:
+    """Cut each snapshot's rows into runs, and make each a `request` around the JSON array `data`."""
+    require(metrics_per_request >= 1, "a request holds at least one metric")
     place = F.row_number().over(Window.partitionBy("snapshot_id").orderBy("export_name", "labels")) - 1
-    data = F.sort_array(F.collect_list(F.struct("place", "datum")))["datum"]
-    request = json_object(MetricData=Raw(json_array(data)), Namespace=F.lit(CLOUD_NAMESPACE))
+    data = json_array(F.sort_array(F.collect_list(F.struct("place", "datum")))["datum"])
     return (
         rows.select("snapshot_id", "export_name", "labels", datum.alias("datum"))
         .withColumn("place", place)
         .groupBy("snapshot_id", F.floor(F.col("place") / metrics_per_request).cast("int").alias("request_no"))
-        .agg(*named(metrics=F.count("*").cast("int"), request_json=request))
+        .agg(*named(metrics=F.count("*").cast("int"), data=data))
+        .select("snapshot_id", "request_no", "metrics", request.alias("request_json"))
         .withColumn("size_bytes", text.byte_size("request_json"))
     )
 

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +17,8 @@ DEFAULT_MODE = "json_or_envelope"
 MODES = (DEFAULT_MODE, "json_only", "text_envelope", "bytes_envelope")
 WRAPPER_MEMBERS = ("_relay", "payload")
 
+_READ_BODY = StructType().add("is_json", "boolean").add("text", "string").add("escaped", "string")
+
 
 class Payload(NamedTuple):
     """What a storage mode makes of a body. All three are null if the mode refuses it.
@@ -56,28 +59,28 @@ def _read_body(body: Column, mode: str) -> Column:
     require_choice("the payload mode", mode, MODES)
     keeps_json = mode in (DEFAULT_MODE, "json_only")
 
-    @F.arrow_udf(StructType().add("is_json", "boolean").add("text", "string").add("escaped", "string"))
+    @F.arrow_udf(_READ_BODY)
     def body_as_json(bodies: pa.Array) -> pa.Array:
-        read, write, write_ascii = J.strict_reader(), J.canonical_writer(), J.canonical_writer(ascii_only=True)
-        flags, texts, escapes = [], [], []
-        for content in bodies.to_numpy(zero_copy_only=False):
-            value = read(content) if keeps_json else J.ABSENT
-            flags.append(value is not J.ABSENT)
-            try:
-                value = content.decode() if value is J.ABSENT else value
-            except UnicodeDecodeError:
-                written = escaped = None
-            else:
-                written = write(value)
-                escaped = None if written.isascii() and "\x7f" not in written else write_ascii(value)
-            texts.append(written)
-            escapes.append(escaped)
-        fields = [pa.array(flags, pa.bool_()), pa.array(texts, pa.string()), pa.array(escapes, pa.string())]
-        return pa.StructArray.from_arrays(fields, ["is_json", "text", "escaped"])
+        read, write_ascii = J.strict_reader(), J.canonical_writer(ascii_only=True)
+        contents = bodies.to_numpy(zero_copy_only=False)
+        parsed = [read(content) if keeps_json else J.ABSENT for content in contents]
+        values = [_decoded(content) if value is J.ABSENT else value for content, value in zip(contents, parsed)]
+        texts = J.canonical_texts(values)
+        is_plain = pc.ascii_is_printable(texts).fill_null(True).to_numpy(zero_copy_only=False)
+        escaped = [None if plain else write_ascii(value) for plain, value in zip(is_plain, values)]
+        is_json = pa.array([value is not J.ABSENT for value in parsed], pa.bool_())
+        return pa.StructArray.from_arrays([is_json, texts, pa.array(escaped, pa.string())], _READ_BODY.names)
 
     return body_as_json(body)
 
 
+def _decoded(content: bytes) -> object:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return J.ABSENT
+
+
 def _stored(body: Column, mode: str, read: Column) -> Payload:
     is_json, is_text = read["is_json"], read["text"].isNotNull()
     texts = (read["text"], F.coalesce(read["escaped"], read["text"]))

@@ -1,4 +1,4 @@
-"""Choosing retained messages to read again: by a bounded replay plan, or from each subject's current state."""
+"""Choosing retained messages to read again: by a bounded replay plan, or by a consumer's start policy."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,10 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.errors import ConfigError, require
+from waybill.errors import ConfigError, require, require_choice
 from waybill.functions import subjects
 from waybill.functions.columns import all_of, holds, named
 from waybill.operators.envelopes import POSITION, has_position
+from waybill.operators.keys import first_per_key
+
+START_POLICIES = ("all", "last", "last_per_subject", "new")
 
 
 @dataclass(frozen=True)
@@ -78,9 +81,28 @@ def replay_report(decisions: DataFrame) -> DataFrame:
     return decisions.groupBy("stream_name").agg(*totals)
 
 
-def newest_per_subject(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
-    """For each stream and subject, the first delivery of its greatest sequence, with the given columns."""
+def newest(deliveries: DataFrame, group: Sequence[str], *columns: Column | str) -> DataFrame:
+    """For each group, the first delivery of its greatest sequence, with the given columns."""
     earliness = F.bitwise_not("delivery_id").alias("earliness")
-    newest = F.max(F.struct("stream_sequence", earliness, "delivery_id", *columns))
-    rows = deliveries.filter(has_position()).groupBy("stream_name", "subject").agg(newest.alias("newest"))
-    return rows.select("stream_name", "subject", "newest.*").drop("earliness")
+    greatest = F.max(F.struct("stream_sequence", earliness, "delivery_id", *columns))
+    rows = deliveries.filter(has_position()).groupBy(*group).agg(greatest.alias("newest"))
+    return rows.select(*group, "newest.*").drop("earliness")
+
+
+def starting_messages(deliveries: DataFrame, policy: str, joined_at: str) -> DataFrame:
+    """The `delivery_id` of each retained message that a consumer gets if it joins at a given time.
+
+    It gets all that is published later and, by `policy`, `all` earlier messages, the `last` of each
+    stream, the `last_per_subject`, or with `new` none. A message without a time counts as earlier.
+    """
+    require_choice("the start policy", policy, START_POLICIES)
+    known = deliveries.filter(has_position()).select(*POSITION, "delivery_id", "subject", "published_at")
+    retained = first_per_key(known, POSITION)
+    if policy == "all":
+        return retained.select("delivery_id")
+    is_new = holds(F.col("published_at") >= _moment(joined_at))
+    later = retained.filter(is_new).select("delivery_id")
+    if policy == "new":
+        return later
+    group = ["stream_name"] if policy == "last" else ["stream_name", "subject"]
+    return later.union(newest(retained.filter(~is_new), group).select("delivery_id"))

@@ -18,6 +18,7 @@ MAX_SNAPSHOT_BYTES = 1_048_576
 MAX_EPOCH_SECONDS = 9e9
 MAX_LABELS = 4
 STATISTICS = ("count", "sum", "min", "max", "last")
+LABEL_PAIRS = "array<struct<key: string, value: string>>"
 LABEL_NAME = r"^[A-Za-z_][A-Za-z0-9_]{0,63}\z"
 LABEL_VALUE = r"^[A-Za-z_][A-Za-z0-9_.-]{0,63}\z"
 
@@ -91,7 +92,7 @@ def metric_rows(snapshots: DataFrame, specs: Sequence[MetricSpec], include_legac
     `metric` is the bare name and `name` adds the statistic; `label_pairs` are sorted by name and
     `labels` is their text. A row is `known` if a specification lists its metric with its kind.
     """
-    unlabeled = F.array().cast("array<struct<key: string, value: string>>")
+    unlabeled = F.array().cast(LABEL_PAIRS)
 
     def row(kind: Column, metric: Column, value: Column, statistic: str = "", pairs: Column = unlabeled) -> Column:
         return record(kind=kind, metric=metric, statistic=F.lit(statistic), label_pairs=pairs, value=value)

@@ -7,7 +7,7 @@ from waybill.functions import text
 from waybill.functions.columns import named
 from waybill.operators import batches, replay, subject_rules
 from waybill.operators.batches import Lanes, RetryPolicy
-from waybill.operators.envelopes import has_position, or_empty, to_envelopes
+from waybill.operators.envelopes import POSITION, has_position, or_empty, to_envelopes
 from waybill.operators.routing import RouteRule, Routing, Target, merged_policy
 from waybill.operators.skew import lookup
 from waybill.sources.tables import Source
@@ -78,7 +78,18 @@ def subscription_filter_read(spark: SparkSession, source_dir: str) -> DataFrame:
 def last_per_subject(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start from current state: the newest message, by sequence, of every subject in every stream."""
     deliveries = Source(spark, source_dir).read("deliveries").filter(has_position())
-    newest = replay.newest_per_subject(deliveries, "published_at", text.digest("body").alias("body_sha256"))
+    body_sha256 = text.digest("body").alias("body_sha256")
+    newest = replay.newest(deliveries, ["stream_name", "subject"], "published_at", body_sha256)
     ends = deliveries.groupBy("stream_name").agg(F.max("stream_sequence").alias("end"))
     placed = lookup(newest, ends, ["stream_name"], like=deliveries)
     return placed.withColumn("last_in_stream", F.col("stream_sequence") == F.col("end")).drop("end")
+
+
+def consumer_start_read(
+    spark: SparkSession, source_dir: str, policy: str = "last_per_subject", joined_at: str = "2026-03-04T00:00:00Z"
+) -> DataFrame:
+    """List the messages that a new consumer receives under a start policy: all, last, last_per_subject or new."""
+    deliveries = Source(spark, source_dir).read("deliveries")
+    received = deliveries.join(replay.starting_messages(deliveries, policy, joined_at), "delivery_id", "semi")
+    size = text.byte_size("body").alias("size_bytes")
+    return received.select(*POSITION, "delivery_id", "subject", "published_at", size)

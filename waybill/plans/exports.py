@@ -40,7 +40,7 @@ class Export:
         """Write a table now, and return its rows as read from there."""
         table = Table(self.out, name)
         table.replace(rows, self.load_id)
-        return table.read_load(self.load_id)
+        return table.read()
 
     def lines(self, name: str, rows: DataFrame, column: str, max_bytes: int | None = None) -> None:
         """Write a column as lines of text. Those over `max_bytes` are reported instead, never cut."""
@@ -155,6 +155,29 @@ def export_cloud_metric_requests(
         return requests
 
 
+def export_dimensioned_metric_requests(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    policy: MetricPolicy = APPROVED,
+    compartment_id: str = NAMESPACE,
+    dimensions: Mapping[str, str] | None = None,
+    metrics_per_request: int = 10,
+    max_bytes: int = 1_048_576,
+) -> DataFrame:
+    """Pack approved, known metrics into bounded requests for a service that wants timed, dimensioned points.
+
+    Every point has the dimension `service` and any further fixed `dimensions`; a label of the same name wins.
+    """
+    fixed = {"service": NAMESPACE, **(dimensions or {})}
+    settings = (compartment_id, fixed, metrics_per_request)
+    with _export(spark, source_dir, output_dir, policy, max_bytes, *settings) as export:
+        rows = export.rows(policy).filter("known")
+        requests = export.keep("packed", metric_formats.dimensioned_requests(rows, *settings))
+        export.lines("requests", requests, "request_json", max_bytes)
+        return requests
+
+
 def export_metric_documents(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, policy: MetricPolicy = APPROVED
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.columns import named, pin
-from waybill.operators import authenticity, gates, metadata, security_labels
+from waybill.operators import admission, authenticity, gates, metadata, security_labels
 from waybill.operators.envelopes import SECURITY_LABELS_HEADER, may_have_header, to_envelopes
 from waybill.operators.gates import SizeLimits
 from waybill.operators.metadata import MissionLimits
@@ -13,6 +13,7 @@ from waybill.operators.security_labels import AllowedValues
 from waybill.sinks.dead_letters import DeadLetters, refusal
 from waybill.sinks.table import Destination, Table, keep
 from waybill.sources import schemas
+from waybill.sources.storage import materialize
 from waybill.sources.tables import Source
 
 
@@ -114,3 +115,16 @@ def security_label_resolve(
     why = refusal(F.when(profile.isNull(), "security_labels_invalid"), stage="normalize")
     load_id = source.load_id("deliveries", settings=allowed)
     return _quarantine(Destination(spark, output_dir), judged, verdict, why, load_id)
+
+
+def admission_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show what the service's counters would be, batch by batch, if malformed messages failed whole batches.
+
+    Returns per batch the deliveries fetched, rejected at each stage and written, and how many of the
+    rejected were sound and only `failed_with_batch`. No destination is written.
+    """
+    source = Source(spark, source_dir)
+    judged = admission.admit(source.read("deliveries", spread=True), admission.AdmissionConfig.read(source))
+    widened = admission.fail_whole_batches(materialize(judged.select("batch_id", "delivery_id", "refusal")))
+    sound = F.count_if(F.col("reason") == admission.FAILED_WITH_BATCH).alias(admission.FAILED_WITH_BATCH)
+    return widened.select("batch_id", "refusal.*").groupBy("batch_id").agg(*admission.stage_counts(), sound)

@@ -3,10 +3,9 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from waybill.errors import TemporaryError
-from waybill.sinks.writes import Write
+from waybill.sinks.writes import Write, given_up
 
 
 def unavailable(write: Write, attempts: float = float("inf")) -> Write:
@@ -22,11 +21,11 @@ def unavailable(write: Write, attempts: float = float("inf")) -> Write:
 
 
 def delayed(write: Write, seconds: float) -> Write:
-    """The write, after a stall in a Spark task that can be cancelled like any other."""
+    """The write, after a stall like that of a destination which is slow to answer."""
 
     def write_after_stall(rows: DataFrame, load_id: str) -> None:
-        stall = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(int(seconds * 1000)).cast("long"))
-        rows.sparkSession.range(1, numPartitions=1).select(stall).collect()
+        if given_up.get().wait(seconds):
+            raise TemporaryError(f"load {load_id} was given up before the destination answered")
         write(rows, load_id)
 
     return write_after_stall

@@ -46,6 +46,10 @@ class Commit(NamedTuple):
     folder: str
 
 
+def _in_force(history: list[Commit]) -> list[Commit]:
+    return history[max((place for place, commit in enumerate(history) if commit.replaces), default=0) :]
+
+
 class Table:
     """A table without a key. Without a declared `schema` it takes the columns of what is written."""
 
@@ -70,9 +74,7 @@ class Table:
 
     def commits(self, excluding: str | None = None) -> list[Commit]:
         """The commits that make up the table, or that would without the load `excluding`."""
-        history = [commit for commit in self.history() if commit.load_id != excluding]
-        start = max((place for place, commit in enumerate(history) if commit.replaces), default=0)
-        return history[start:]
+        return _in_force([commit for commit in self.history() if commit.load_id != excluding])
 
     def has(self, load_id: str) -> bool:
         """Whether this load is committed."""
@@ -83,7 +85,7 @@ class Table:
         return self._commit(rows, load_id, "add")
 
     def replace(self, rows: DataFrame, load_id: str) -> str | None:
-        """Make the rows the whole table at one stroke, unless this load is committed already."""
+        """Make the rows the whole table at one stroke, unless it already starts with this load."""
         return self._commit(rows, load_id, "all")
 
     def read(self, excluding: str | None = None) -> DataFrame:
@@ -111,7 +113,7 @@ class Table:
         rows = self._conformed(rows) if self.schema else rows
         self.schema = self.schema or rows.schema
         history = self.history()
-        if any(commit.load_id == load_id for commit in history):
+        if any(commit.load_id == load_id for commit in (history if kind == "add" else _in_force(history))):
             return None
         number = history[-1].number + 1 if history else 0
         folder = f"{self.path}/commit={number:08d}.{kind}.{load_id}.{uuid.uuid4().hex[:8]}"

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Event
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Takes rows and the id of their load, and returns once they are committed.
 Write = Callable[[DataFrame, str], None]
 
+# Set when nobody waits for the current write any longer. A write that waits outside Spark should watch it.
+given_up: ContextVar[Event] = ContextVar("given_up", default=Event())
+
 
 def together(*actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side. All end before the first failure is raised."""
