@@ -1,8 +1,14 @@
-"""Comparing a job's rows with expected ones, in any order."""
+"""Getting at what a job returned or wrote, and comparing rows with expected ones in any order."""
 
+import gzip
 import math
+from contextlib import redirect_stdout
+from io import StringIO
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from waybill.sinks.table import Destination, Table
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -29,3 +35,26 @@ def assert_same_rows(actual, expected) -> None:
     for found, wanted in zip(sorted(actual, key=identity), sorted(expected, key=identity)):
         assert len(found) == len(wanted) and all(map(_agrees, found, wanted)), f"found {found}\nwanted {wanted}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, wanted {len(expected)}"
+
+
+def written(spark: SparkSession, output_dir, name: str) -> DataFrame:
+    """The committed rows of one of a job's Parquet tables."""
+    return Table(Destination(spark, output_dir), name).read()
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines in a text table's files, read without Spark."""
+    files = sorted(folder.rglob("part-*"))
+    contents = (gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes() for file in files)
+    return [line.decode() for content in contents for line in content.splitlines()]
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """A column's values in sorted order."""
+    return sorted(row[0] for row in rows.select(name).collect())
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()

@@ -7,6 +7,7 @@ kind. All of it is made up for the tests, including the credentials and the deli
 import json
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 from tests.model import ciphers, messages
 from tests.model import terms as T
@@ -46,7 +47,8 @@ PROFILES = [
     *({}, {"profile": None}, {"other": 1}, {"extensions": []}, {"extensions": {"a": 1}, "owner": " desk\u00a0"}, []),
     *({"labels": None, "priority": " "}, {"labels": " a;;a;b"}, {"labels": ["a;b"]}, {"labels": [None]}, {"owner": 1}),
     *({"classification": None, "releasability": ["GROUP-A", " GROUP-A"]}, {"releasability": "group-a"}),
-    *({"owner": "😀" * 512, "classification": "PUBLIC"}, {"policy_id": "x" * 513}, {"labels": list(map(str, range(129)))}),
+    *({"owner": "😀" * 512, "classification": "PUBLIC"}, {"policy_id": "x" * 513}),
+    {"labels": list(map(str, range(129)))},
 ]
 HEADERS = {
     "Bus-Msg-Id": ["hot", "hot", "hot", "m-1", "m/1", " m-1", "", None, "é" * 300, "x" * 1100, AWKWARD],
@@ -85,7 +87,7 @@ RULES = [
     ("table_route", "orders.>", {"table": "orders", "strategy": "payload_field", "payload_field": "order.id"}),
     ("table_route", "payments.>", {"table": "payments", "strategy": "message_id"}),
     ("table_route", "partner.>", {"table": "texts", "strategy": "payload_field", "payload_field": "_relay.sha256"}),
-    ("route", ">", {"name": "urgent", "priority": ["urgent", "flash"], "targets": [{"sink": "read_model", "required": True}]}),
+    ("route", ">", {"name": "urgent", "priority": ["urgent"], "targets": [{"sink": "read_model", "required": True}]}),
     (
         "route",
         "*.*.*.*",
@@ -153,9 +155,11 @@ def deliveries(random: Random) -> list[dict]:
             received_at=at(60 * random.randrange(400) + random.choice([0, 0, 1e-6])),
         )
         rows.append(signed(row, random))
-    rows += [delivery(5000 + n, {"Bus-Msg-Id": "hot"}, batch_id=1000 + n, published_at=at(40 * (n % 70))) for n in range(110)]
+    for n in range(110):
+        rows.append(delivery(5000 + n, {"Bus-Msg-Id": "hot"}, batch_id=1000 + n, published_at=at(40 * (n % 70))))
     # Each of these batches shares one position with the next, so verdicts alternate along the whole chain.
-    rows += [delivery(6000 + n, batch_id=2000 + n // 2, stream_name="CHAIN", stream_sequence=(n + 3) // 2) for n in range(90)]
+    for n in range(90):
+        rows.append(delivery(6000 + n, batch_id=2000 + n // 2, stream_name="CHAIN", stream_sequence=(n + 3) // 2))
     return rows + [delivery(7000, body=b"y" * 1_100_000, batch_id=3000), delivery(7001, batch_id=3001)]
 
 
@@ -202,6 +206,7 @@ def stored_events(random: Random) -> list[dict]:
         }
         if number > 240:
             links = {"causation_id": f"e{241 + (number - 240) % 12}"}
+        missions = [json.dumps(links), '{"mission_id":"\\u004d-0001"}', "null"]
         row = {
             "stream_name": random.choice(["HOT", "HOT", "HOT", "OLD"]),
             "stream_sequence": 2 * number,
@@ -214,7 +219,7 @@ def stored_events(random: Random) -> list[dict]:
             "received_at_ns": T.nanos(at(random.randrange(3))),
             "stored_at_ns": T.nanos(at(3)) + number,
             "payload_json": random.choice(payloads),
-            "mission_metadata_json": random.choices([json.dumps(links), '{"mission_id":"\\u004d-0001"}', "null"], [60, 1, 1])[0],
+            "mission_metadata_json": random.choices(missions, [60, 1, 1])[0],
             "security_labels_json": random.choice([None, '{"classification":"SECRET"}', '{"classification":1}']),
         }
         earlier = [record_hash for stream, record_hash in hashes if stream == row["stream_name"]] or [None]
@@ -225,7 +230,7 @@ def stored_events(random: Random) -> list[dict]:
             "metadata_hash": random.choice([None, None, "x"]),
             "previous_record_hash": random.choice([earlier[-1]] * 20 + [random.choice(earlier), "same", "lost", None]),
         }
-        record_hash = T.digest(messages.record_text(T.SimpleNamespace(**row), **evidence))
+        record_hash = T.digest(messages.record_text(SimpleNamespace(**row), **evidence))
         hashes.append((row["stream_name"], random.choices([record_hash, "same", None], [20, 5, 1])[0]))
         rows.append(row | {"custody": evidence | {"record_hash": hashes[-1][1]}})
     return rows
@@ -238,23 +243,27 @@ def spool_files(random: Random) -> list[dict]:
         return {**identity, "envelope": envelope}
 
     def wrapper(**members):
-        order = {"priority_rank": random.choice([0, 2, 5, 1.0, 2**63]), "spooled_at_epoch_ns": random.choice([7, 9, "1"])}
+        rank, time = random.choice([0, 2, 5, 1.0, 2**63]), random.choice([7, 9, "1"])
+        order = {"priority_rank": rank, "spooled_at_epoch_ns": time}
         return json.dumps({"schema": "relay.spool.wrapper.v1", "schema_version": 1, **order, **members})
 
     seals = sealed_variants(json.dumps(record(1)).encode(), "spool-edge")
     sound = [wrapper(encrypted=False, record=record(number)) for number in range(90)]
     odd = [None, "{", "[]", wrapper(record=record(1)), wrapper(encrypted=True, record=record(1))]
     odd += [wrapper(encrypted=True, encrypted_record=seal) for seal in seals]
-    odd += [wrapper(encrypted=False, record=record(2, **fault)) for fault in ({"subject": ""}, {"headers": []}, {"data_b64": "A"})]
+    faults = {"subject": ""}, {"headers": []}, {"data_b64": "A"}
+    odd += [wrapper(encrypted=False, record=record(2, **fault)) for fault in faults]
     files = [("hot", f"{number}.spool.json", content) for number, content in enumerate([*sound, odd[-1]])]
     for number, content in enumerate(odd):
         files += [(f"n{number}", "😀.spool.json", content), (f"n{number}", "\uffff.spool.json", sound[number])]
-    return [dict(zip(("node", "file_name", "content"), file)) for file in [*files, ("idle", "a.spool.json.tmp", sound[0])]]
+    files.append(("idle", "a.spool.json.tmp", sound[0]))
+    return [dict(zip(("node", "file_name", "content"), file)) for file in files]
 
 
 def dead_letters(random: Random) -> list[dict]:
     errors = [None, 5, "", " plain ", "éuser=a ñ10.0.0.1é 1.2.3.4.5 x_token=b", "(Description=(a)\u2028(b)) left\r\n"]
-    errors += ["HTTPS://h/a,b) Password : made-up; secret= username:x", *(f"row {n} of 'a.b{n}' too long" for n in range(5))]
+    errors += ["HTTPS://h/a,b) Password : made-up; secret= username:x"]
+    errors += [f"row {n} of 'a.b{n}' too long" for n in range(5)]
     rows = []
     for number in range(150):
         members = {
@@ -273,10 +282,11 @@ def dead_letters(random: Random) -> list[dict]:
 
 
 def advisories(random: Random) -> list[dict]:
+    types = [f"bus.advisory.v1.{kind}" for kind in ("nak", "terminated", "max_deliver", "x")]
     rows = []
     for _ in range(150):
         notice = {
-            "type": random.choice([*(f"bus.advisory.v1.{kind}" for kind in ("nak", "terminated", "max_deliver", "x")), 1]),
+            "type": random.choice([*types, 1]),
             "stream": random.choice(["HOT", "HOT", "HOT", "", None]),
             "stream_seq": random.choice([5, 5, random.randint(1, 300), "5"]),
             "padding": " " * random.choices([0, 66_000], [30, 1])[0],
@@ -306,7 +316,8 @@ def metric_events(random: Random) -> list[dict]:
 
 def metric_snapshots(random: Random) -> list[dict]:
     def series(labels, **changes):
-        return {"kind": "counter", "name": "messages_written_total", "value": random.choice(NUMBERS), "labels": labels} | changes
+        value = random.choice(NUMBERS)
+        return {"kind": "counter", "name": "messages_written_total", "value": value, "labels": labels} | changes
 
     faults = [{"schema": "x"}, {"generated_at_epoch_seconds": -1}, {"gauges": []}, {"counters": {"a": True}}]
     faults += [{"observations": {"a": {"sum": None}}}, {"observations": {"a": 1}}, {"labeled_metrics": {}}]
@@ -321,16 +332,17 @@ def metric_snapshots(random: Random) -> list[dict]:
     for number, fault in enumerate([{}] * 40 + faults):
         collected = at(60 * random.randrange(20))
         gauges = {"current_batch_messages": -2.5, "last_sink_success_epoch_seconds": at(300).timestamp()}
+        summary = {"sum": random.choice(NUMBERS), "x": ""}
         document = {
             "schema": "relay.metrics.snapshot.v1",
             "generated_at_epoch_seconds": collected.timestamp() - random.choice([0, 60, 60.0004, 60.001, -5.25]),
             "counters": {name: random.choice(NUMBERS) for name in random.sample(counters, 5)},
             "gauges": dict(random.sample(list(gauges.items()), 1)),
-            "observations": {"sink_batch_write_seconds": {"sum": random.choice(NUMBERS), "x": ""}, "batch_write_seconds": {}},
+            "observations": {"sink_batch_write_seconds": summary, "batch_write_seconds": {}},
             "labeled_metrics": [series({"c": "d", "a": "b"}), series({"a": "b.c.d"}), series({"_z__": "_x__y-"})],
         }
-        worker = random.choice(["hot", "hot", "w1"])
-        rows.append({"snapshot_id": number, "worker": worker, "collected_at": collected, "document": json.dumps(document | fault)})
+        identity = {"snapshot_id": number, "worker": random.choice(["hot", "hot", "w1"]), "collected_at": collected}
+        rows.append(identity | {"document": json.dumps(document | fault)})
     return rows + [{"snapshot_id": 99, "worker": "mute", "collected_at": at(0)}]
 
 
@@ -340,7 +352,8 @@ def monitor_polls(random: Random) -> list[dict]:
         values = [*NUMBERS, 2**63 + 1, True, False, AWKWARD, None, [], {}]
         answer = {"cpu": random.choice(values), "store": {"stats": {"messages": random.choice(values)}}}
         document = random.choices([json.dumps(answer), '{"store.stats.messages":1}', "[]", None], [12, 1, 1, 1])[0]
-        endpoint, status = random.choice(["/health", "/Server-Info", "/peers"]), random.choice([200, 200, 299, 300, None])
+        endpoint = random.choice(["/health", "/Server-Info", "/peers"])
+        status = random.choice([200, 200, 299, 300, None])
         identity = {"poll_id": number, "server": "s", "polled_at": at(0)}
         rows.append(identity | {"endpoint": endpoint, "status_code": status, "document": document})
     return rows
@@ -359,7 +372,8 @@ def package_files(random: Random) -> list[dict]:
         changes = [{}, {"size_bytes": 1}, {"size_bytes": 7.0}, {"sha256": "x"}, *({"path": path} for path in paths)]
         changed = entries[0] | random.choice(changes)
         entries = random.choice([entries, [*entries, changed], [changed, *entries], [changed, *entries[1:]], []])
-        manifest = {"schema": "relay.handoff_package.v1", "files": entries, "custody": random.choice([custody] * 5 + [1])}
+        custody = random.choices([custody, 1], [5, 1])[0]
+        manifest = {"schema": "relay.handoff_package.v1", "files": entries, "custody": custody}
         files["manifest.json"] = json.dumps(manifest).encode()
         files |= random.choice([{}, {}, {}, {"/a": b"x"}, {"payload.json": None}, {"manifest.json": b"{"}])
         rows += [{"package_id": f"p{number}", "path": path, "content": content} for path, content in files.items()]

@@ -98,8 +98,8 @@ def handoff_package_build(data):
         if "review" in (e.labels or "").split(";"):
             metadata = {name: getattr(e, name) for name in "classification labels message_id priority subject".split()}
             evidence = {"record_hash": (e.custody or {}).get("record_hash"), "stored_at_ns": e.stored_at_ns}
-            contents = "null" if e.payload_json is None else e.payload_json, T.canonical(metadata), T.canonical(evidence)
-            for role, content in zip(ROLES, contents):
+            payload = "null" if e.payload_json is None else e.payload_json
+            for role, content in zip(ROLES, (payload, T.canonical(metadata), T.canonical(evidence))):
                 yield "{}-{}".format(*e.position), f"{role}.json", role, T.size(content), T.digest(content)
 
 
@@ -110,13 +110,15 @@ def package_problems(contents):
 
     manifest = T.json_object(contents.get("manifest.json")) or {}
     entries = manifest.get("files")
-    if manifest.get("schema") != "relay.handoff_package.v1" or type(entries) is not list or not all(map(is_entry, entries)):
+    has_entries = isinstance(entries, list) and all(map(is_entry, entries))
+    if manifest.get("schema") != "relay.handoff_package.v1" or not has_entries:
         return ["bad_manifest"]
     paths = [entry["path"] for entry in entries]
     unsafe = {p for p in paths if not p or p[0] == "/" or "\\" in p or "\0" in p or ".." in p.split("/")}
     found = [(entry, contents.get(entry["path"])) for entry in entries if entry["path"] not in unsafe]
     present = [(entry, content) for entry, content in found if content is not None]
     claimed = {entry["role"]: entry["sha256"] for entry in reversed(entries)}
+    vouched = {role for role in claimed if claimed[role] == T.at_path(manifest, f"custody.{role}_sha256")}
     problems = {
         "duplicate_path": len(set(paths)) < len(paths),
         "unsafe_path": unsafe,
@@ -124,7 +126,7 @@ def package_problems(contents):
         "size_mismatch": any(entry["size_bytes"] != len(content) for entry, content in present),
         "hash_mismatch": any(entry["sha256"] != T.digest(content) for entry, content in present),
         "unlisted_file": set(contents) - {"manifest.json", *paths},
-        "custody_mismatch": any(claimed.get(r, 0.5) != T.at_path(manifest, f"custody.{r}_sha256") for r in ROLES),
+        "custody_mismatch": set(ROLES) - vouched,
     }
     return sorted(code for code, raised in problems.items() if raised)
 
@@ -175,7 +177,8 @@ def custody_verify(data):
             value, stored = T.strict(getattr(e, f"{part}_json")), evidence[f"{part}_hash"]
             agrees = value is not T.NOT_JSON and algorithm(T.canonical(value).encode()).hexdigest() == stored
             checks.append(None if stored is None else agrees)
-        checks.append(evidence.pop("record_hash") == algorithm(messages.record_text(e, **evidence).encode()).hexdigest())
+        record_hash = evidence.pop("record_hash")
+        checks.append(record_hash == algorithm(messages.record_text(e, **evidence).encode()).hexdigest())
         yield *e.position, *checks, False not in checks
 
 

@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections import Counter
 from datetime import UTC, datetime
 
 from tests.model import messages
@@ -28,6 +29,40 @@ def guarded_stream_to_table(data):
         yield d.delivery_id, outcome, stage, messages.sealing_key(data, d.subject) if outcome == "stored" else None
 
 
+def admission_by_batch(data):
+    stages = ("normalize", "authenticity", "size", "policy", "custody", "write")
+    for batch_id, batch in T.groups(data.deliveries, lambda d: d.batch_id).items():
+        left, rejected, sound = [failing_stage(data, d) for d in batch], [], 0
+        for stage in stages:
+            fails_batch = stage in left and stage in ("normalize", "custody", "write")
+            rejected.append(len(left) if fails_batch else left.count(stage))
+            sound += rejected[-1] - left.count(stage)
+            left = [] if fails_batch else [other for other in left if other != stage]
+        yield batch_id, len(batch), *rejected, len(left), sound
+
+
+def guarded_stream_to_sink(data):
+    letters = Counter()
+    resolved = zip(data.deliveries, messages.metadata_subject_defaults(data), messages.mission_metadata_validate(data))
+    for sent, (_, *defaults, _), (_, status, mission) in resolved:
+        d = T.Delivery(**vars(sent))
+        rule, body = data.first_rule("authenticity", d.subject), messages.stored_body(data, d)
+        d.priority, d.classification, d.labels, d.mission = *defaults, T.json_object(mission)
+        forged = messages.signature_fault(data, sent, rule) if rule else "subject_not_covered_by_authenticity_policy"
+        mislabeled = d.trimmed("Relay-Security-Labels") and not messages.resolve_profile(d)
+        faults = [
+            ("normalize", status not in ("none", "default", "valid") and f"mission_metadata_{status}"),
+            ("normalize", mislabeled and "security_labels_invalid"),
+            ("authenticity", forged),
+            ("size", T.first_true(payload_too_large=len(body) > 2**20, header_count_too_large=len(d.cleaned) > 128)),
+            *(("policy", violation) for violation in messages.policy_violations(data, d, body)),
+            ("custody", not messages.previous_hash(d)[1] and "previous_hash_malformed"),
+            ("write", T.first_true(key_missing=not d.key, key_too_long=not fits_object_store(d))),
+        ]
+        letters.update([fault for fault in faults if fault[1]][:1])
+    return [(*fault, count) for fault, count in letters.items()]
+
+
 def _histories(data):
     """Each position with its stored event, if any, and its deliveries."""
     delivered = T.groups(data.deliveries, lambda d: d.position)
@@ -119,6 +154,13 @@ def durable_replay_backfill(data):
         yield stream, len(group), len(chosen), len(chosen) - known, known, *span
 
 
+def consumer_start_read(data):
+    for group in retained(data.deliveries).values():
+        is_new = T.groups(group, lambda d: (d.published_at or T.EPOCH) >= datetime(2026, 3, 4, tzinfo=UTC))
+        for d in [*is_new.get(True, ()), *{d.subject: d for d in is_new.get(False, ())}.values()]:
+            yield *d.position, d.delivery_id, d.subject, d.published_at, len(d.body)
+
+
 def headers_only_capture(data):
     for key, (d, *_) in T.groups(data.deliveries, lambda d: d.bodiless_key).items():
         size = d.declared_size if d.omitted else len(d.body)
@@ -154,21 +196,25 @@ def file_archive_by_content(data):
         yield name, d.delivery_id, d.subject, d.message_id, len(d.body), len(earlier)
 
 
-def object_store_with_sidecars(data):
-    def stem(d):
-        name = "".join(c if unicodedata.category(c)[0] in "LN" or c in "._-" else "_" for c in d.key or "")
-        return d.key and f"events/idempotency-key/{name.strip('._-')}"
+def object_stem(d):
+    name = "".join(c if unicodedata.category(c)[0] in "LN" or c in "._-" else "_" for c in d.key)
+    return f"events/idempotency-key/{name.strip('._-')}"
+
+
+def fits_object_store(d):
+    return d.key and T.size(f"{object_stem(d)}.metadata.json") <= 1024
 
-    for name, (d, *later) in T.groups(data.deliveries, stem).items():
-        if T.size(f"{name}.metadata.json") <= 1024:
-            facts = T.digest(d.message_id), d.format, T.digest(d.body)
-            yield f"{name}.json", f"{name}.metadata.json", d.delivery_id, *facts, len(later)
+
+def object_store_with_sidecars(data):
+    for name, (d, *later) in T.groups(filter(fits_object_store, data.deliveries), object_stem).items():
+        facts = T.digest(d.message_id), d.format, T.digest(d.body)
+        yield f"{name}.json", f"{name}.metadata.json", d.delivery_id, *facts, len(later)
 
 
 def key_value_read_model(data):
     entries = []
     for d in data.deliveries:
-        own = {name: getattr(d, name) for name in ("classification", "payload", "priority", "stream_sequence", "subject")}
+        own = {name: getattr(d, name) for name in "classification payload priority stream_sequence subject".split()}
         key, value = f"events:message-id:{d.message_id}", {"labels_list": d.labels, "stream": d.stream_name, **own}
         if d.message_id and T.size(key) <= 512 and T.size(T.canonical(value)) <= 1_048_576:
             entries.append((key, d.delivery_id, T.canonical(value)))
@@ -222,11 +268,11 @@ def fanout_delivery(data):
     for d, route, target in _copies(data):
         if d.key:
             held.setdefault((target["sink"], d.key), (d.delivery_id, route["name"], target["required"]))
-    return [copy + facts for copy, facts in held.items()]
+    return [place + facts for place, facts in held.items()]
 
 
 def fanout_with_failing_sink(data):
-    copies = T.groups(_copies(data), lambda copy: copy[0].batch_id)
+    copies = T.groups(_copies(data), lambda routed: routed[0].batch_id)
     for batch_id, batch in T.groups(data.deliveries, lambda d: d.batch_id).items():
         own = copies.get(batch_id, [])
         routed = len({d.delivery_id for d, _, _ in own})
@@ -247,7 +293,7 @@ def spool_capacity_admission(data):
     for consumer, own in T.groups(data.deliveries, lambda d: d.consumer or "").items():
         seen, records, size, status = set(), 0, 0, "admitted"
         for batch_id, batch in sorted(T.groups(own, lambda d: d.batch_id).items()):
-            new = {key: len(group[0].body) for key, group in T.groups(batch, lambda d: d.key).items() if key not in seen}
+            new = {d.key: len(d.body) for d in reversed(batch) if d.key and d.key not in seen}
             seen.update(new)
             fits = records + len(new) <= 400 and size + sum(new.values()) <= 1_048_576
             status = T.first_true(waiting=status != "admitted", admitted=fits, refused=True)

@@ -5,6 +5,7 @@ import re
 from tests.model import ciphers
 from tests.model import terms as T
 
+METADATA_FIELDS = "subject message_id priority classification labels".split()
 SECRET_PARTS = "password passwd pwd token secret private_key credential api_key key_material".split()
 TEXT_MEMBERS = "priority classification owner originator policy_id retention_category".split()
 LIST_MEMBERS = "labels releasability handling_caveats".split()
@@ -149,7 +150,7 @@ def public_key_authenticity_gate(data):
 
 def sign_outbound_messages(data):
     for d in data.deliveries:
-        text = d.signed_text("hmac-sha256", "sign-outbound", "subject message_id priority classification labels".split())
+        text = d.signed_text("hmac-sha256", "sign-outbound", METADATA_FIELDS)
         yield d.delivery_id, text, T.encode64(T.mac(data.keys["sign-outbound", "hmac-sha256"], text))
 
 
@@ -229,7 +230,7 @@ def record_text(message, **evidence):
 def custody_evidence(data):
     for d in data.deliveries:
         link, accepted = previous_hash(d)
-        metadata = {name: getattr(d, name) for name in ("classification", "labels", "message_id", "priority", "subject")}
+        metadata = {name: getattr(d, name) for name in METADATA_FIELDS}
         metadata |= {"headers": d.cleaned, "received_at_epoch_ns": T.nanos(d.received_at)}
         hashes = {
             "payload_hash": T.digest(T.canonical(d.payload)),

@@ -167,6 +167,18 @@ def export_cloud_metric_requests(data):
             yield s.snapshot_id, number, len(rows), request, T.size(request)
 
 
+def export_dimensioned_metric_requests(data):
+    def datum(row, time):
+        identity = {"compartment_id": "relay", "namespace": "relay", "name": row.export}
+        point = {"count": 1, "timestamp": time, "value": row.value}
+        return {**identity, "dimensions": {"service": "relay", **dict(row.pairs)}, "datapoints": [point]}
+
+    for s in _snapshots(data):
+        for number, rows in T.chunks(sorted(s.exported, key=lambda row: (row.export, row.labels)), 10):
+            request = T.canonical({"batch_atomicity": "ATOMIC", "metric_data": [datum(row, s.iso) for row in rows]})
+            yield s.snapshot_id, number, len(rows), request, T.size(request)
+
+
 def export_metric_documents(data):
     for s in _snapshots(data):
         for row in s.exported:

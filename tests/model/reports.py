@@ -179,15 +179,12 @@ def dead_letter_replay(data):
 
 def _sequences(data):
     """Per stream, the delivered, stored and dead-lettered sequences."""
-    tables = [T.groups(rows, lambda row: row.position and row.position[0] or None) for rows in _position_holders(data)]
+    holders = data.deliveries, data.events, data.letters
+    tables = [T.groups(rows, lambda row: row.position and row.position[0]) for rows in holders]
     for stream in set().union(*tables):
         yield stream, *({row.position[1] for row in table.get(stream, ())} for table in tables)
 
 
-def _position_holders(data):
-    return data.deliveries, data.events, data.letters
-
-
 def delivery_reconciliation(data):
     for stream, delivered, stored, dead in _sequences(data):
         unsettled = delivered - stored - dead
@@ -206,7 +203,8 @@ def sequence_gap_report(data):
 
 
 def advisory_monitor(data):
-    counts, kinds = Counter(), {f"bus.advisory.v1.{r['kind']}": r["kind"] for r in data.rules["advisory"] if "kind" in r}
+    kinds = {f"bus.advisory.v1.{rule['kind']}": rule["kind"] for rule in data.rules["advisory"] if "kind" in rule}
+    counts = Counter()
     for row in data.rows("advisories"):
         rule, body = data.first_rule("advisory", row.subject), T.json_object(row.body)
         kind = T.first_true(filtered=not rule, parse_error=body is None or len(row.body) > 65_536)
@@ -236,9 +234,8 @@ def stream_freshness_windows(data):
         group = [d for d, _ in pairs]
         ages = [(d.received_at - d.created).total_seconds() for d in group if d.created]
         volume = len(group), sum(len(d.body) for d in group), sum(d.malformed for d in group), len(group) - len(ages)
-        yield *window, *volume, sum(age >= 300 for age in ages), sum(age < -5 for age in ages), (
-            max(0.0, *ages) if ages else None
-        )
+        oldest = max(0.0, *ages) if ages else None
+        yield *window, *volume, sum(age >= 300 for age in ages), sum(age < -5 for age in ages), oldest
 
 
 def stream_consumer_progress(data):

@@ -1,15 +1,21 @@
-"""Every job against its brute-force model, on the sample tables and on hostile ones."""
+"""Every job against its brute-force model, on the sample tables and on hostile ones, and against its SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
+import waybill
 from tests import hostile
 from tests.compare import assert_same_rows, rows_of
 from tests.model import MODELS
 from tests.model.terms import Data
 from waybill.catalog import JOBS
+from waybill.sources.schemas import TABLES
 
+SQL_FILES = {path.stem: path for path in Path(waybill.__file__).parent.rglob("*.sql")}
 # Jobs whose results are free within bounds; test_estimates.py and test_fanout.py check them.
 WITHOUT_MODEL = {"heavy_subjects", "dead_letter_error_clusters", "fanout_optional_timeouts"}
 
@@ -21,7 +27,7 @@ def runs(request, spark, strained, sample_dir, tmp_path_factory):
     session = spark if is_sample else strained
     folder = sample_dir if is_sample else hostile.land_all(tmp_path_factory.mktemp("hostile"))
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    names = [case["name"] for case in selected if case["runs"] == request.param]
+    names = sorted({case["name"] for case in selected if case["runs"] == request.param})
     with ThreadPoolExecutor(4) as pool:
         yield Data(folder), {name: pool.submit(lambda job: rows_of(job(session, folder)), JOBS[name]) for name in names}
         pool.shutdown(cancel_futures=True)
@@ -33,5 +39,14 @@ def test_job_agrees_with_its_model(runs, name):
     assert_same_rows(results[name].result(), MODELS[name](data))
 
 
+@pytest.mark.parametrize("name", sorted(SQL_FILES))
+def test_job_agrees_with_its_sql(runs, name):
+    data, results = runs
+    with duckdb.connect() as connection:
+        for table in TABLES:
+            connection.register(table, pq.read_table(f"{data.folder}/{table}.parquet"))
+        assert_same_rows(results[name].result(), connection.sql(SQL_FILES[name].read_text()).fetchall())
+
+
 def test_every_job_is_checked():
     assert set(JOBS) == set(MODELS) | WITHOUT_MODEL
