@@ -11,10 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waybill.functions.columns import record
+from waybill.functions.columns import literal, record
 
-# The control characters whose escapes hold a hex letter, which Spark writes in upper case.
-_LETTER_ESCAPES = ("000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F")
+# The escapes of control characters that hold a hex letter, which Spark writes in upper case.
+_LETTER_ESCAPES = (r"\u000B", r"\u000E", r"\u000F", r"\u001A", r"\u001B", r"\u001C", r"\u001D", r"\u001E", r"\u001F")
+# Escaped backslashes are set aside as NUL, which JSON text never holds, so that only true escapes change.
+_RESPELLINGS = [("\\\\", "\0"), *((escape, escape.lower()) for escape in _LETTER_ESCAPES), ("\0", "\\\\")]
 
 
 class Raw(NamedTuple):
@@ -31,12 +33,9 @@ def to_json(value: Column) -> Column:
 def canonical(value: Column) -> Column:
     """Canonical JSON of a struct, map or array whose members are in key order already."""
     text = to_json(value)
-    # Escaped backslashes are set aside as NUL, which JSON text never holds, so only true escapes change.
-    lowered = F.replace(text, F.lit("\\\\"), F.lit("\0"))
-    for code in _LETTER_ESCAPES:
-        lowered = F.replace(lowered, F.lit(f"\\u{code}"), F.lit(f"\\u{code.lower()}"))
-    has_escapes = text.contains("\\u000") | text.contains("\\u001")
-    return F.when(has_escapes, F.replace(lowered, F.lit("\0"), F.lit("\\\\"))).otherwise(text)
+    respellings = literal(_RESPELLINGS, "array<array<string>>")
+    lowered = F.aggregate(respellings, text, lambda done, pair: F.replace(done, F.get(pair, 0), F.get(pair, 1)))
+    return F.when(text.contains(r"\u000") | text.contains(r"\u001"), lowered).otherwise(text)
 
 
 def json_string(text: Column | str) -> Column:

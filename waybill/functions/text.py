@@ -66,13 +66,12 @@ def clean_items(items: Column) -> Column:
 def split_items(text: Column) -> Column:
     """The cleaned items of a semicolon-separated text; none if it is null.
 
-    This runs for every delivery, so it avoids lambdas, which Spark interprets along with their input.
+    Spark interprets a lambda along with its input, so only texts that may need trimming go through one.
     """
-    space = f"[{WHITE_SPACE}]"
-    padding = f"(?<={LIST_SEPARATOR}){space}++|(?<!{space}){space}++(?={LIST_SEPARATOR})"
-    tight = F.regexp_replace(trim(text), padding, "")
-    listed = F.coalesce(F.when(text.rlike(VISIBLE_ASCII), text).otherwise(tight), F.lit(""))
-    return F.array_distinct(F.array_remove(F.split(listed, LIST_SEPARATOR), ""))
+    listed = F.coalesce(text, F.lit(""))
+    items = F.split(listed, LIST_SEPARATOR)
+    trimmed = F.when(listed.rlike(VISIBLE_ASCII), items).otherwise(F.transform(items, trim))
+    return F.array_distinct(F.array_remove(trimmed, ""))
 
 
 def join_items(items: Column | str) -> Column:

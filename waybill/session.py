@@ -8,6 +8,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The JVM does not compile longer methods, so Spark should not fuse operators into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Only ASCII is ever lower-cased here, and setting up ICU takes every executor seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -32,6 +32,13 @@ from waybill.sinks.writes import together
 from waybill.sources import schemas, storage
 
 
+def with_header_documents(envelopes: DataFrame) -> DataFrame:
+    """Add mission metadata and security labels as their headers have them, unless they are resolved already."""
+    sources = {"mission_metadata_json": MISSION_METADATA_HEADER, "security_labels_json": SECURITY_LABELS_HEADER}
+    missing = sorted(set(sources) - set(envelopes.columns))
+    return envelopes.withColumns({name: J.parse(header(sources[name]), J.OBJECT_TEXT) for name in missing})
+
+
 def event_rows(envelopes: DataFrame, *others: Column | str) -> DataFrame:
     """The event row of each envelope, with its `delivery_id`, its history and any other columns asked for.
 
@@ -39,15 +46,16 @@ def event_rows(envelopes: DataFrame, *others: Column | str) -> DataFrame:
     """
     present = set(envelopes.columns)
     payload = F.col("payload.ascii_json") if "payload" in present else payload_of(F.col("body")).ascii_json
-    resolvable = {
-        "metadata_json": to_json(metadata_document()),
-        "mission_metadata_json": J.parse(header(MISSION_METADATA_HEADER), J.OBJECT_TEXT),
-        "security_labels_json": J.parse(header(SECURITY_LABELS_HEADER), J.OBJECT_TEXT),
-        "custody": F.lit(None).cast(schemas.CUSTODY),
-    }
-    resolved = [name if name in present else column.alias(name) for name, column in resolvable.items()]
-    origin = [name for name in ("delivery_id", *keys.HISTORY) if name in present]
-    return envelopes.select(*_plain_columns(), payload.alias("payload_json"), *resolved, *origin, *others)
+    defaults = {"metadata_json": to_json(metadata_document()), "custody": F.lit(None).cast(schemas.CUSTODY)}
+    return with_header_documents(envelopes).select(
+        *_plain_columns(),
+        payload.alias("payload_json"),
+        "mission_metadata_json",
+        "security_labels_json",
+        *(name if name in present else default.alias(name) for name, default in defaults.items()),
+        *(name for name in ("delivery_id", *keys.HISTORY) if name in present),
+        *others,
+    )
 
 
 @cache
