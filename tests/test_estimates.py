@@ -75,3 +75,9 @@ def test_error_clusters_recover_the_causes_behind_the_texts(strained, tmp_path):
     assert sorted(cluster.letters for cluster in clusters) == sorted(Counter(truth).values())
     assert len({(truth[row.letter_id], row.cluster_id) for row in assigned}) == len(causes)
     assert "login of <*> failed, password=<redacted>" in {cluster.template for cluster in clusters}
+
+
+@pytest.mark.parametrize("job", [traffic.subject_cardinality_estimate, traffic.key_strategy_comparison])
+def test_summary_rows_are_there_even_without_traffic(spark, tmp_path, job):
+    source = land(tmp_path, deliveries=[])
+    assert_same_rows(rows_of(job(spark, source)), MODELS[job.__name__](T.Data(source)))

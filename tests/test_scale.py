@@ -25,7 +25,7 @@ def skewed(spark, rows):
 
 def test_a_hot_group_is_cut_into_even_pieces(spark):
     rows = skewed(spark, 300_000)
-    cuts = Cuts.sample(rows, ["name"], ["id"], piece_rows=5_000)
+    cuts = Cuts.in_large_groups(rows, ["name"], ["id"], large=5_000)
     sizes = rows.filter(cuts.divide_group()).groupBy("name", cuts.piece()).count().collect()
     assert {size.name for size in sizes} == {"hot"}
     assert len(sizes) > 12 and max(size["count"] for size in sizes) < 10_000

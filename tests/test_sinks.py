@@ -9,7 +9,7 @@ from tests.compare import column, rows_of, written, written_lines
 from tests.model import terms as T
 from tests.tables import KEYS, delivery, envelopes, land
 from waybill.errors import ConfigError, DuplicateKeyError, TemporaryError
-from waybill.operators.custody import verify_hashes
+from waybill.operators.custody import verify_hashes, with_custody
 from waybill.operators.replay import ReplayPlan
 from waybill.plans import edge, loads
 from waybill.sinks import registry
@@ -156,6 +156,7 @@ def test_a_spool_hides_its_messages_and_replays_them_most_urgent_first(spark, so
     headers = {"X-Note": CONFIDENTIAL, "Relay-Security-Labels": '{"owner":"desk"}'}
     ranked = enumerate(["low", "urgent", "normal"], 1)
     sent = envelopes(spark, *(delivery(n, {**headers, "Relay-Priority": p}, subject=CONFIDENTIAL) for n, p in ranked))
+    sent = with_custody(sent)
     spool = SpoolSink(out.within("edge"), source.keys(), "spool-edge")
     spool.write(sent, "one")
     files = spool.table.read().select("node", "file_name", "content")

@@ -16,7 +16,9 @@ from pyspark.sql.types import ArrayType
 
 MIN_PIECE_ROWS_SETTING = "spark.waybill.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 20_000
-SAMPLE_ROWS_PER_PIECE = 32
+# A group of the size in question shows about this often in a sample.
+SAMPLE_ROWS = 32
+CUTS_PER_LARGE_GROUP = 4
 SAMPLE_SEED = 17
 
 
@@ -29,15 +31,15 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _piece_rows(spark: SparkSession, total: int) -> int:
-    """Half of what a shuffle task gets on average, so there are at most two pieces per partition."""
+def _large_group_rows(spark: SparkSession, total: int) -> int:
+    """Half of what a shuffle task gets on average, so there are at most two large groups per partition."""
     return max(min_piece_rows(spark), math.ceil(total / (2 * _shuffle_partitions(spark))))
 
 
-def _sample(rows: DataFrame, piece_rows: int) -> tuple[DataFrame, int]:
-    """A sample of the rows, and how many of its rows stand for one piece."""
-    per_piece = min(SAMPLE_ROWS_PER_PIECE, piece_rows)
-    return rows.sample(per_piece / piece_rows, seed=SAMPLE_SEED), per_piece
+def _sample(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """A sample of the rows, and how many of its rows stand for `size` of them."""
+    enough = min(SAMPLE_ROWS, size)
+    return rows.sample(enough / size, seed=SAMPLE_SEED), enough
 
 
 @dataclass(frozen=True)
@@ -51,15 +53,23 @@ class Cuts:
     groups_cut: list[int]
 
     @classmethod
-    def sample(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], piece_rows: int, per_group: bool = True
-    ) -> "Cuts":
-        """Cut about each `piece_rows` rows of a group, or of all rows. Only the points are collected."""
-        columns = [*group, *order]
-        sample, per_piece = _sample(rows.select(*columns), piece_rows)
-        place = F.row_number().over(Window.partitionBy(*(group if per_group else ())).orderBy(*columns))
-        chosen = sample.withColumn("_place", place).filter(F.col("_place") % per_piece == 0)
-        points = F.to_json(F.sort_array(F.collect_list(F.struct(*columns))))
+    def in_large_groups(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], large: int) -> "Cuts":
+        """Cut the groups of about `large` rows or more, finely enough for the pieces to spread evenly."""
+        sample, enough = _sample(rows.select(*group, *order), large)
+        in_group = Window.partitionBy(*group)
+        place, size = F.row_number().over(in_group.orderBy(*order)), F.count("*").over(in_group)
+        return cls._at(sample, group, order, (size >= enough) & (place % math.ceil(enough / CUTS_PER_LARGE_GROUP) == 0))
+
+    @classmethod
+    def throughout(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], piece_rows: int) -> "Cuts":
+        """Cut all rows, across their groups, about each `piece_rows` rows."""
+        sample, enough = _sample(rows.select(*group, *order), piece_rows)
+        return cls._at(sample, group, order, F.row_number().over(Window.orderBy(*group, *order)) % enough == 0)
+
+    @classmethod
+    def _at(cls, sample: DataFrame, group: Sequence[str], order: Sequence[str], is_point: Column) -> "Cuts":
+        points = F.to_json(F.sort_array(F.collect_list(F.struct(*sample.columns))))
+        chosen = sample.withColumn("_is_point", is_point).filter("_is_point")
         text, groups_cut = chosen.agg(points, F.collect_list(F.xxhash64(*group))).first()
         return cls(group, order, F.from_json(F.lit(text), ArrayType(sample.schema)), groups_cut)
 
@@ -116,8 +126,8 @@ def over_groups(
     """
     like = rows if like is None else like
     total_rows = like.count()
-    piece_rows = _piece_rows(rows.sparkSession, total_rows)
-    cuts = Cuts.sample(like, group, order, piece_rows) if total_rows > piece_rows else None
+    large = _large_group_rows(rows.sparkSession, total_rows)
+    cuts = Cuts.in_large_groups(like, group, order, large) if total_rows > large else None
     if cuts is None or not cuts.groups_cut:
         window = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumns({name: total.over(window) for name, total in totals.items()})
@@ -165,11 +175,11 @@ def lookup(
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that fill a piece by themselves: about two per shuffle partition at most."""
+    """Hashes of the keys with a large group of rows: about two per shuffle partition at most."""
     total_rows = rows.count()
-    piece_rows = _piece_rows(rows.sparkSession, total_rows)
-    if total_rows <= piece_rows:
+    large = _large_group_rows(rows.sparkSession, total_rows)
+    if total_rows <= large:
         return []
-    sample, per_piece = _sample(rows.select(*on), piece_rows)
+    sample, enough = _sample(rows.select(*on), large)
     sizes = sample.groupBy(F.xxhash64(*on).alias("key")).count()
-    return [row.key for row in sizes.filter(F.col("count") >= per_piece).collect()]
+    return [row.key for row in sizes.filter(F.col("count") >= enough).collect()]

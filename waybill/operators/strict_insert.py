@@ -67,7 +67,7 @@ def _settle(claims: DataFrame) -> DataFrame:
     limit = task_rows(claims.sparkSession)
     settled = []
     while claims.count() > limit:
-        cuts = Cuts.sample(claims, ["batch_id"], ["position"], limit, per_group=False)
+        cuts = Cuts.throughout(claims, ["batch_id"], ["position"], limit)
         ranged = claims.withColumn("piece", cuts.piece())
         ranged = over_groups(ranged, ["position"], ["batch_id"], claims, earliest=overall(F.min, "piece"))
         doubts = {"claimed_earlier": F.col("earliest") < F.col("piece"), "partial": cuts.divide_group()}

@@ -79,6 +79,7 @@ def encryption_key_rotation(
 
     Plaintext exists only inside tasks. Returns the sealed events of the new table, each opened once more
     as a check, and whether it was `rotated`, `failed` to open, or was `kept` under a third key.
+    Custody evidence is left as it is, so a rotated row's payload hash still describes the old seal.
     """
     source = Source(spark, source_dir)
     keys = source.keys()

@@ -13,6 +13,7 @@ from waybill.operators.snapshots import NAMESPACE, MetricPolicy
 from waybill.sinks.table import Destination, Table, lines_table
 from waybill.sinks.writes import cached, together
 from waybill.sources.config import MetricSpec
+from waybill.sources.storage import materialize
 from waybill.sources.tables import Source
 
 APPROVED = MetricPolicy(allow=("message*", "sink_*", "current_*"), deny=("*_errors_total", "*.last"))
@@ -119,7 +120,7 @@ def export_statsd_lines(
 ) -> DataFrame:
     """Render approved metrics as StatsD lines with safe names, plain and tagged, one datagram per line."""
     with _export(spark, source_dir, output_dir, policy, max_bytes) as export:
-        lines = export.keep("metrics", metric_formats.statsd_lines(export.rows(policy)))
+        lines = materialize(metric_formats.statsd_lines(export.rows(policy)))
         for dialect in ("plain", "tagged"):
             export.lines(dialect, lines, f"{dialect}_line", max_bytes)
         return lines
@@ -134,7 +135,7 @@ def export_syslog_messages(
 ) -> DataFrame:
     """Render approved metrics as structured syslog messages, safely escaped, one per line."""
     with _export(spark, source_dir, output_dir, policy, max_bytes) as export:
-        messages = export.keep("metrics", metric_formats.syslog_messages(export.rows(policy)))
+        messages = materialize(metric_formats.syslog_messages(export.rows(policy)))
         export.lines("messages", messages, "message", max_bytes)
         return messages
 
@@ -150,7 +151,7 @@ def export_cloud_metric_requests(
     """Pack each snapshot's known metrics into bounded put-metric requests for a cloud monitoring service."""
     with _export(spark, source_dir, output_dir, policy, metrics_per_request, max_bytes) as export:
         rows = export.rows(policy).filter("known")
-        requests = export.keep("packed", metric_formats.cloud_requests(rows, metrics_per_request))
+        requests = materialize(metric_formats.cloud_requests(rows, metrics_per_request))
         export.lines("requests", requests, "request_json", max_bytes)
         return requests
 
@@ -173,7 +174,7 @@ def export_dimensioned_metric_requests(
     settings = (compartment_id, fixed, metrics_per_request)
     with _export(spark, source_dir, output_dir, policy, max_bytes, *settings) as export:
         rows = export.rows(policy).filter("known")
-        requests = export.keep("packed", metric_formats.dimensioned_requests(rows, *settings))
+        requests = materialize(metric_formats.dimensioned_requests(rows, *settings))
         export.lines("requests", requests, "request_json", max_bytes)
         return requests
 
@@ -183,7 +184,7 @@ def export_metric_documents(
 ) -> DataFrame:
     """Build one custom-metric document per approved, known metric, for services that take one per request."""
     with _export(spark, source_dir, output_dir, policy) as export:
-        documents = export.keep("metrics", metric_formats.metric_documents(export.rows(policy).filter("known")))
+        documents = materialize(metric_formats.metric_documents(export.rows(policy).filter("known")))
         export.lines("documents", documents, "document")
         return documents
 
@@ -193,6 +194,6 @@ def export_collector_events(
 ) -> DataFrame:
     """Fold each snapshot's approved, known metrics into one multi-metric event for a log collector."""
     with _export(spark, source_dir, output_dir, policy) as export:
-        events = export.keep("snapshots", metric_formats.collector_events(export.rows(policy).filter("known")))
+        events = materialize(metric_formats.collector_events(export.rows(policy).filter("known")))
         export.lines("events", events, "event_json")
         return events

@@ -6,22 +6,12 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions import strict_json as J
 from waybill.functions import text, times
 from waybill.functions.columns import pin
 from waybill.functions.json_text import json_entries, to_json
 from waybill.operators import keys
-from waybill.operators.envelopes import (
-    MISSION_METADATA_HEADER,
-    OMITTED_REASON,
-    POSITION,
-    SECURITY_LABELS_HEADER,
-    has_key,
-    has_position,
-    header,
-    without_bodies,
-)
-from waybill.operators.metadata import metadata_document
+from waybill.operators.envelopes import OMITTED_REASON, POSITION, has_key, has_position, without_bodies
+from waybill.operators.metadata import metadata_document, with_header_documents
 from waybill.operators.payloads import payload_of
 from waybill.operators.routing import TableRouting
 from waybill.sinks.base import RenderingSink, ScreeningSink, fit
@@ -29,14 +19,7 @@ from waybill.sinks.dead_letters import refusal
 from waybill.sinks.keyed import KeyedTable
 from waybill.sinks.table import Destination, Table
 from waybill.sinks.writes import together
-from waybill.sources import schemas, storage
-
-
-def with_header_documents(envelopes: DataFrame) -> DataFrame:
-    """Add mission metadata and security labels as their headers have them, unless they are resolved already."""
-    sources = {"mission_metadata_json": MISSION_METADATA_HEADER, "security_labels_json": SECURITY_LABELS_HEADER}
-    missing = sorted(set(sources) - set(envelopes.columns))
-    return envelopes.withColumns({name: J.parse(header(sources[name]), J.OBJECT_TEXT) for name in missing})
+from waybill.sources import schemas
 
 
 def event_rows(envelopes: DataFrame, *others: Column | str) -> DataFrame:
@@ -103,15 +86,10 @@ class StagedSink(EventSink):
         self.staging = Table(out, "staging", f"{schemas.EVENTS}, delivery_id bigint, load_id string")
 
     def store(self, envelopes: DataFrame, load_id: str) -> None:
-        staged_now = None
         if not self.table.log.has(load_id):
-            staged_now = self.staging.append(event_rows(envelopes, F.lit(load_id).alias("load_id")), load_id)
+            self.staging.append(event_rows(envelopes, F.lit(load_id).alias("load_id")), load_id)
             self.table.merge(self.staging.read_load(load_id), load_id)
-        if staged_now:
-            storage.remove(self.staging.spark, staged_now)
-        elif self.staging.has(load_id):
-            # An earlier run staged this load. Its files are not ours to delete, so they are only retired.
-            self.staging.replace(self.staging.read(excluding=load_id), f"{load_id}-cleared")
+        self.staging.withdraw(load_id)
 
 
 class AuditSink(ScreeningSink):

@@ -32,9 +32,10 @@ class KeyedTable:
         keys: Sequence[str],
         duplicates: str = "replace",
         update: Sequence[str] | None = None,
+        partition_by: Sequence[str] = (),
     ):
         require_choice("the duplicate policy", duplicates, DUPLICATE_POLICIES)
-        self.log = Table(out, name, f"{schema}, {HISTORY_SCHEMA}")
+        self.log = Table(out, name, f"{schema}, {HISTORY_SCHEMA}", partition_by=partition_by)
         self.keys, self.duplicates = list(keys), duplicates
         self._columns = [column for column in self.log.schema.names if column not in HISTORY]
         self.update = update if duplicates == "replace" else ()

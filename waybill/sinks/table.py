@@ -1,8 +1,8 @@
 """Tables made of commits, so that a load is visible whole or not at all, and never twice.
 
 Each attempt at a load is an ordinary Spark write into a folder of its own, named after the load. It
-counts once Spark has put its `_SUCCESS` marker there. Nothing is renamed, overwritten or deleted, so
-this is as safe on an object store as on a file system. A table has one writing job at a time.
+counts once Spark has put its `_SUCCESS` marker there. No commit depends on an atomic rename or overwrites
+another, so this is as safe on an object store as on a file system. A table has one writing job at a time.
 """
 
 import re
@@ -65,6 +65,7 @@ class Table:
         self.spark, self.path = out.spark, out.path(name)
         self.schema = schema and StructType.fromDDL(schema)
         self.file_format, self.partition_by, self.options = file_format, partition_by, options or {}
+        self._own_folders: dict[str, str] = {}
 
     def history(self) -> list[Commit]:
         """Every commit, oldest first."""
@@ -80,13 +81,20 @@ class Table:
         """Whether this load is committed."""
         return any(commit.load_id == load_id for commit in self.history())
 
-    def append(self, rows: DataFrame, load_id: str) -> str | None:
-        """Add the rows, unless this load is committed already. Returns the folder written, if any."""
-        return self._commit(rows, load_id, "add")
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Add the rows, unless this load is committed already."""
+        self._commit(rows, load_id, "add")
 
-    def replace(self, rows: DataFrame, load_id: str) -> str | None:
+    def replace(self, rows: DataFrame, load_id: str) -> None:
         """Make the rows the whole table at one stroke, unless it already starts with this load."""
-        return self._commit(rows, load_id, "all")
+        self._commit(rows, load_id, "all")
+
+    def withdraw(self, load_id: str) -> None:
+        """Take an appended load out of the table. Its files are deleted only if this very object wrote them."""
+        if folder := self._own_folders.pop(load_id, None):
+            storage.remove(self.spark, folder)
+        elif any(commit.load_id == load_id for commit in self.commits()):
+            self.replace(self.read(excluding=load_id), f"{load_id}-withdrawn")
 
     def read(self, excluding: str | None = None) -> DataFrame:
         """The committed rows. A load passes its own id as `excluding` to see the same table on a retry."""
@@ -99,27 +107,26 @@ class Table:
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of these commits, as written."""
         if not commits:
-            return self._conformed(self.spark.range(0), "null").limit(0)
+            return self.spark.range(0).to(self.schema.toNullable()).limit(0)
         reader = self.spark.read.format(self.file_format).option("basePath", self.path)
         folders = [storage.literal_glob(commit.folder) for commit in commits]
         return (reader.schema(self.schema) if self.schema else reader).load(folders).drop("commit")
 
-    def _conformed(self, rows: DataFrame, value: str = "`{}`") -> DataFrame:
-        casts = (f"cast({value.format(f.name)} as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema)
-        return rows.selectExpr(*casts)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"cast(`{f.name}` as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema))
 
-    def _commit(self, rows: DataFrame, load_id: str, kind: str) -> str | None:
+    def _commit(self, rows: DataFrame, load_id: str, kind: str) -> None:
         require(re.fullmatch(_NAME, load_id), f"{load_id!r} cannot name a load")
         rows = self._conformed(rows) if self.schema else rows
         self.schema = self.schema or rows.schema
         history = self.history()
         if any(commit.load_id == load_id for commit in (history if kind == "add" else _in_force(history))):
-            return None
+            return
         number = history[-1].number + 1 if history else 0
         folder = f"{self.path}/commit={number:08d}.{kind}.{load_id}.{uuid.uuid4().hex[:8]}"
         options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.format(self.file_format).options(**options).partitionBy(*self.partition_by).save(folder)
-        return folder
+        self._own_folders[load_id] = folder
 
 
 def lines_table(out: Destination, name: str) -> Table:

@@ -18,13 +18,13 @@ class DuplicateWindow:
     """A table of messages, each `kept` or marked as the duplicate of another.
 
     A late message can move a window and so revive a resend, which a watermark could not undo. So resends
-    stay in the table too, and each load judges anew just the message ids that it touches.
+    stay in a partition of their own, and each load judges anew just the message ids that it touches.
     """
 
     SCHEMA = f"{schemas.DELIVERIES}, message_id string, kept boolean, duplicate_of bigint"
 
     def __init__(self, out: Destination, window_seconds: int):
-        self.table = KeyedTable(out, "messages", self.SCHEMA, POSITION)
+        self.table = KeyedTable(out, "messages", self.SCHEMA, POSITION, partition_by=["kept"])
         self.window_seconds = window_seconds
 
     def write(self, deliveries: DataFrame, load_id: str) -> None:
