@@ -2,6 +2,8 @@
 
 import pytest
 
+from tests import hostile
+from tests.compare import column, written
 from tests.tables import delivery, key_rows, land, rule_rows
 from waybill import cli
 from waybill.catalog import JOBS
@@ -85,3 +87,22 @@ def test_the_command_line_runs_a_job_with_options(spark, tmp_path):
 def test_the_command_line_refuses_bad_options(option):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["run", "retry_backoff_schedule", "nowhere", "--set", option])
+
+
+def test_the_tables_of_the_service_can_be_audited_shown_and_compacted(spark, tmp_path, capsys):
+    source, out = hostile.land_configuration(tmp_path / "in"), tmp_path / "out"
+    for load in ([delivery(1), delivery(2, subject="uncovered")], [delivery(3, stream_sequence=1), delivery(4)]):
+        land(tmp_path / "in", deliveries=load)
+        cli.main(["run", "guarded_stream_to_table", source, "--output", str(out)])
+
+    auditing = spark.newSession()
+    auditing.conf.set("spark.waybill.table.stored_events", str(out / "events"))
+    auditing.conf.set("spark.waybill.table.dead_letters", str(out / "dead_letters"))
+    account = JOBS["delivery_reconciliation"](auditing, source).first()
+    assert (account.delivered, account.stored_only, account.dead_only, account.unsettled) == (3, 2, 1, 0)
+    assert column(JOBS["custody_verify"](auditing, source), "intact") == [True, True]
+
+    cli.main(["compact", str(out / "events")])
+    assert column(written(spark, out, "events"), "last_id") == [3, 4]
+    cli.main(["show", str(out / "counts")])
+    assert "rejected_authenticity" in capsys.readouterr().out

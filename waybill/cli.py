@@ -1,45 +1,69 @@
-"""The command line: list the jobs, describe one, or run one."""
+"""The command line: list, describe and run jobs, and show or compact the tables they have written."""
 
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from waybill.catalog import JOBS
-from waybill.errors import ConfigError
+from waybill.errors import ConfigError, require, require_choice
 from waybill.options import bind
 from waybill.session import build_session
+from waybill.sinks.keyed import KeyedTable, open_table
+from waybill.sources.schemas import TABLES
+from waybill.sources.tables import TABLE_SETTING
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command. Unusable configuration ends it with a message and exit status 2."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-    elif args.command == "describe":
-        print(inspect.getdoc(JOBS[args.job]), end="\n\n")
-        for option in list(inspect.signature(JOBS[args.job]).parameters.values())[2:]:
-            print(f"{option.name} = {option.default!r}")
-    else:
-        try:
-            _run(args)
-        except ConfigError as error:
-            parser.error(str(error))
+    try:
+        args.command(args)
+    except ConfigError as error:
+        parser.error(str(error))
+
+
+def _list(args: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _describe(args: argparse.Namespace) -> None:
+    print(inspect.getdoc(JOBS[args.job]), end="\n\n")
+    for option in list(inspect.signature(JOBS[args.job]).parameters.values())[2:]:
+        print(f"{option.name} = {option.default!r}")
 
 
 def _run(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     arguments = bind(job, dict(args.set) | ({"output_dir": args.output} if args.output else {}))
-    result = job(build_session(args.master), args.source, **arguments)
+    for name, _ in args.table:
+        require_choice("a table", name, tuple(TABLES))
+    spark = build_session(args.master, {TABLE_SETTING.format(name): path for name, path in args.table})
+    _present(job(spark, args.source, **arguments), args)
+
+
+def _show(args: argparse.Namespace) -> None:
+    _present(open_table(build_session(args.master), args.path).read(), args)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    table = open_table(build_session(args.master), args.path)
+    require(isinstance(table, KeyedTable), "only a table with a key has commits to fold")
+    table.compact()
+
+
+def _present(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.result:
-        result.write.parquet(args.result)
+        rows.write.parquet(args.result)
     else:
-        result.show(args.rows, truncate=60)
+        rows.show(args.rows, truncate=60)
 
 
-def _option(text: str) -> tuple[str, object]:
+def _assignment(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
         return name, json.loads(value)
@@ -49,16 +73,30 @@ def _option(text: str) -> tuple[str, object]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waybill", description="Deliver, audit and monitor broker messages on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    describe = commands.add_parser("describe", help="show what a job does, and its options")
-    run = commands.add_parser("run", help="run a job")
+    commands = parser.add_subparsers(required=True)
+
+    def add(name: str, command: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(command=command)
+        return added
+
+    add("list", _list, "list the jobs")
+    describe = add("describe", _describe, "show what a job does, and its options")
+    run = add("run", _run, "run a job")
+    show = add("show", _show, "show the current rows of a written table")
+    compact = add("compact", _compact, "fold a keyed table's commits into one, while no job writes to it")
     for command in (describe, run):
         command.add_argument("job", choices=JOBS, metavar="JOB")
+    for command in (show, compact):
+        command.add_argument("path", help="the folder of the table")
     run.add_argument("source", help="the folder of the input tables")
     run.add_argument("--output", help="the folder for the job's tables and progress")
-    run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=JSON", help="a job option")
-    run.add_argument("--result", help="write the returned rows to this new Parquet folder instead of showing some")
-    run.add_argument("--rows", type=int, default=20, help="how many of the returned rows to show")
-    run.add_argument("--master", help="a Spark master, if spark-submit has not chosen one")
+    repeated = {"type": _assignment, "action": "append", "default": []}
+    run.add_argument("--set", **repeated, metavar="NAME=JSON", help="an option of the job")
+    run.add_argument("--table", **repeated, metavar="NAME=PATH", help="read an input from a table that a job wrote")
+    for command in (run, show):
+        command.add_argument("--result", help="write all rows to this new Parquet folder instead of showing some")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    for command in (run, show, compact):
+        command.add_argument("--master", help="a Spark master, if spark-submit has not chosen one")
     return parser

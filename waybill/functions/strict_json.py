@@ -15,7 +15,7 @@ import json
 import sys
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, chain, compress
+from itertools import accumulate, chain, compress, count
 from typing import Any
 
 import pyarrow as pa
@@ -77,6 +77,10 @@ def _in_double_range(convert: Callable[[str], float]) -> Callable[[str], float]:
     return checked
 
 
+def _is_too_deep(text: str, value: Any) -> bool:
+    return text.count("[") + text.count("{") >= MAX_NESTING and sum(1 for _ in levels(value)) > MAX_NESTING
+
+
 def strict_reader() -> Callable[[bytes], Any]:
     """A function that gives the value of a strict JSON document, and ABSENT for any other bytes."""
     finite = _in_double_range(float)
@@ -95,8 +99,7 @@ def strict_reader() -> Callable[[bytes], Any]:
                 write(value).encode()
         except (ValueError, RecursionError):
             return ABSENT
-        too_deep = end > 2 * MAX_NESTING and sum(1 for _ in levels(value)) > MAX_NESTING
-        return ABSENT if too_deep or end < len(text) else value
+        return ABSENT if end < len(text) or (end > MAX_NESTING and _is_too_deep(text, value)) else value
 
     return read
 
@@ -153,8 +156,11 @@ class Record(Views):
     """The named members of an object, as a struct."""
 
     def build(self, values: list) -> pa.Array:
-        fields = [shape.build(_members(values, name)) for name, shape in self.shapes.items()]
-        return pa.StructArray.from_arrays(fields, list(self.shapes), mask=_is_not(dict, values))
+        objects = [value for value in values if type(value) is dict]
+        fields = [shape.build([found.get(name, ABSENT) for found in objects]) for name, shape in self.shapes.items()]
+        places = count()
+        scattered = pa.array([next(places) if type(value) is dict else None for value in values], pa.int32())
+        return pa.StructArray.from_arrays(fields, list(self.shapes)).take(scattered)
 
 
 class ListOf(Shape):
@@ -192,14 +198,10 @@ class At(Shape):
 
     def build(self, values: list) -> pa.Array:
         for key in self.path:
-            values = _members(values, key)
+            values = [value.get(key, ABSENT) if type(value) is dict else ABSENT for value in values]
         return self.shape.build(values)
 
 
-def _members(values: list, key: str) -> list:
-    return [value.get(key, ABSENT) if type(value) is dict else ABSENT for value in values]
-
-
 def _is_not(expected: type, values: list) -> pa.Array:
     return pa.array([type(value) is not expected for value in values], pa.bool_())
 

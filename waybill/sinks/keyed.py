@@ -4,9 +4,11 @@ A merge commits only the load's own rows, one per key, and reading folds the com
 therefore costs as much as its load, however large the table is. `compact` folds once and for all.
 """
 
+import json
+import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.errors import DuplicateKeyError, require, require_choice
@@ -17,6 +19,7 @@ from waybill.sinks.table import Destination, Table
 DUPLICATE_POLICIES = ("replace", "skip", "fail")
 # The place in history of rows that the table started with: before every delivery.
 SEEDED = -(2**63)
+LAYOUT_KEY = "waybill.keyed"
 
 Render = Callable[[DataFrame], DataFrame]
 
@@ -42,6 +45,9 @@ class KeyedTable:
         for column in self.update or ():
             require(column not in self.keys, f"the key column {column} cannot be updated")
             require(column in self._columns, f"there is no column {column}")
+        # Every file says how the table folds, so that it can be opened by its path alone.
+        layout = {"keys": self.keys, "duplicates": duplicates, "update": update, "partition_by": partition_by}
+        self.log.schema["writes"].metadata = {LAYOUT_KEY: json.dumps({"schema": schema, **layout})}
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from existing rows with distinct keys. Only the first call has an effect."""
@@ -112,3 +118,16 @@ class KeyedTable:
         writes = folded.select(*self.keys, "writes").union(stored).groupBy(*self.keys).agg(F.sum("writes").alias("n"))
         if repeated := writes.filter(F.col("n") > 1).count():
             raise DuplicateKeyError(f"load {load_id} repeats {repeated} keys of {self.log.path}")
+
+
+def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:
+    """Open a Parquet table that a job has written, with or without a key."""
+    root, name = posixpath.split(str(path).rstrip("/"))
+    out = Destination(spark, root or ".")
+    table = Table(out, name)
+    commits = table.commits()
+    require(commits, f"there is no table at {path}")
+    for field in table.scan(commits[-1:]).schema:
+        if LAYOUT_KEY in field.metadata:
+            return KeyedTable(out, name, **json.loads(field.metadata[LAYOUT_KEY]))
+    return table

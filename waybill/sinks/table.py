@@ -113,7 +113,11 @@ class Table:
         return (reader.schema(self.schema) if self.schema else reader).load(folders).drop("commit")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"cast(`{f.name}` as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema))
+        rows = rows.selectExpr(*(f"cast(`{f.name}` as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema))
+        for field in self.schema:
+            if field.metadata:
+                rows = rows.withMetadata(field.name, field.metadata)
+        return rows
 
     def _commit(self, rows: DataFrame, load_id: str, kind: str) -> None:
         require(re.fullmatch(_NAME, load_id), f"{load_id!r} cannot name a load")

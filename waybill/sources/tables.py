@@ -4,13 +4,16 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from waybill.errors import require
+from waybill.sinks.keyed import open_table
 from waybill.sources import storage
 from waybill.sources.config import Key, KeyRing, MetricSpec, RuleBook
 from waybill.sources.schemas import TABLES
 
 MAX_CONFIG_ROWS = 10_000
+TABLE_SETTING = "spark.waybill.table.{}"
 MICRO_BATCH_BYTES_SETTING = "spark.waybill.microBatchBytes"
 DEFAULT_MICRO_BATCH_BYTES = 256 * 2**30
 # Below this much compressed input, starting a task costs more than its work.
@@ -29,22 +32,29 @@ SPREAD_BY = {
 
 @dataclass(frozen=True)
 class Source:
-    """A folder that holds each table as `NAME.parquet`, either one file or a folder of files."""
+    """A folder that holds each table as `NAME.parquet`, either one file or a folder of files.
+
+    The setting `spark.waybill.table.NAME` puts a table that a job has written in a table's place, so that
+    audits and reports can run on the service's own events and dead letters.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, table: str) -> str:
         """Where the table lies."""
-        return f"{self.folder}/{table}.parquet"
+        return self._written_path(table) or f"{self.folder}/{table}.parquet"
 
     def read(self, table: str, spread: bool = False) -> DataFrame:
         """The whole table. Ask for `spread` when much work per row comes before the first shuffle."""
+        if path := self._written_path(table):
+            return open_table(self.spark, path).read().select(*StructType.fromDDL(TABLES[table]).names)
         rows = self.spark.read.schema(TABLES[table]).parquet(storage.literal_glob(self.path(table)))
         return self._spread(rows, table) if spread else rows
 
     def stream(self, table: str, spread: bool = False) -> DataFrame:
         """The table as a stream of its files, in micro-batches of a bounded number of bytes."""
+        require(not self._written_path(table), f"{table} can be streamed only from the source folder")
         limit = self.spark.conf.get(MICRO_BATCH_BYTES_SETTING, str(DEFAULT_MICRO_BATCH_BYTES))
         # A file stream takes a single file only if it is named by a glob.
         glob = f"{storage.literal_glob(str(self.folder))}/{{{table}.parquet}}"
@@ -69,6 +79,9 @@ class Source:
         """The metrics that workers may record."""
         return [MetricSpec(*row) for row in self._configuration("metric_specs")]
 
+    def _written_path(self, table: str) -> str | None:
+        return self.spark.conf.get(TABLE_SETTING.format(table), None)
+
     def _configuration(self, table: str) -> list[Row]:
         rows = self.read(table).take(MAX_CONFIG_ROWS + 1)
         require(len(rows) <= MAX_CONFIG_ROWS, f"{table} has more than {MAX_CONFIG_ROWS} rows")

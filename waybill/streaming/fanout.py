@@ -35,19 +35,22 @@ def routing_differences(deliveries: DataFrame, routing: Routing, held: DataFrame
     return compared.filter(~F.col("expected_id").eqNullSafe(F.col("found_id")))
 
 
-def fanout_delivery(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def fanout_delivery(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, verify: bool = True
+) -> DataFrame:
     """Deliver a stream to the targets of each message's first route; every sink stores a message once.
 
-    Afterwards the sinks are compared with the routing that the source calls for, and any differences are
-    written to the table `routing_differences`. Returns what the sinks hold.
+    With `verify`, the sinks are then compared with the routing that the whole source calls for, and any
+    differences are written to the table `routing_differences`. Returns what the sinks hold.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
     routing = Routing(source.rules().parse("route", RouteRule))
     tables = routed_tables(out, routing)
     deliver(source, out, EventFanOut(out, routing, {name: table.merge for name, table in tables.items()}).write)
     held, report = held_messages(tables), Table(out, "routing_differences")
-    differences = routing_differences(source.read("deliveries", spread=True), routing, held)
-    report.replace(differences, f"check-{len(report.history())}")
+    if verify:
+        differences = routing_differences(source.read("deliveries", spread=True), routing, held)
+        report.replace(differences, f"check-{len(report.history())}")
     return held
 
 
