@@ -14,7 +14,7 @@ from tests.model import reports
 from tests.model import terms as T
 from tests.tables import KEYS, at, delivery, envelopes, frame
 from waybill.functions import ed25519, strict_json, subjects, times
-from waybill.operators import authenticity, encryption, payloads, replay
+from waybill.operators import authenticity, encryption, gates, payloads, replay
 from waybill.operators.batches import Lane, Lanes, order_by_lanes
 from waybill.operators.subject_rules import VisibilityRule, count_families
 from waybill.sources.config import Key, KeyRing
@@ -108,6 +108,14 @@ def test_payload_modes(spark, mode, formats):
         assert tuple(payload) == (kind, kind and T.canonical(value), kind and escaped)
 
 
+def test_a_size_at_its_limit_passes_and_the_record_includes_the_metadata(spark):
+    limits = gates.SizeLimits.only(payload=4, header_value=3, standard_metadata=1, record=1)
+    sized = envelopes(spark, delivery(1, {"X-Note": "éé"}, body=b"abcd"))
+    found = {row.reason: row.actual for row in sized.select(F.inline(gates.size_violations(limits))).collect()}
+    assert found.pop("record_too_large") == found.pop("standard_metadata_too_large") + 4
+    assert found == {"header_value_too_large": 4}
+
+
 def test_three_lanes_take_turns_by_weight(spark):
     lanes = Lanes([Lane("a", ("a",), 3), Lane("b", ("b",), 1), Lane("c", ("c",), 2)], "b", reject_unknown=True)
     batch = envelopes(spark, *(delivery(n, {"Relay-Priority": lane}) for n, lane in enumerate("cbbbaacaacx")))

@@ -12,6 +12,7 @@ from waybill.errors import ConfigError, DuplicateKeyError, TemporaryError
 from waybill.operators.custody import verify_hashes, with_custody
 from waybill.operators.replay import ReplayPlan
 from waybill.plans import edge, loads
+from waybill.plans.exports import export_prometheus_text
 from waybill.sinks import registry
 from waybill.sinks.dead_letters import DeadLetters, LetterContent, refusal
 from waybill.sinks.documents import ArchiveSink, KeyValueSink
@@ -64,6 +65,22 @@ def test_the_service_fans_out_to_sinks_of_different_kinds_and_can_fail_whole_bat
     assert record["classification"] == "INTERNAL" and record["custody"]["payload_hash"] == T.digest('{"number":1}')
 
 
+def test_the_service_filters_applies_a_payload_mode_and_exports_its_own_metrics(spark, source, out, tmp_path):
+    land(tmp_path / "in", deliveries=[delivery(1), delivery(2, body=b"text"), delivery(3, subject="sensor.a")])
+    settings = {"filters": ["orders.>"], "payload_mode": "json_only", "worker": "w1"}
+    guarded_stream_to_sink(spark, source.folder, out.root, "events", **settings)
+    land(tmp_path / "in", deliveries=[delivery(4), delivery(5, stream_name=None)])
+    letters = guarded_stream_to_sink(spark, source.folder, out.root, "events", **settings)
+    assert column(letters, "reason") == ["payload_does_not_fit_mode", "position_missing"]
+
+    exporting = spark.newSession()
+    exporting.conf.set("spark.waybill.table.metric_snapshots", out.path("metrics/snapshots"))
+    assert column(export_prometheus_text(exporting, source.folder).filter("line like 'relay_mess%'"), "line") == [
+        "relay_messages_fetched_total 4",
+        "relay_messages_written_total 2",
+    ]
+
+
 def test_sinks_can_be_registered_and_only_known_ones_built(source, out, monkeypatch):
     monkeypatch.setattr(registry, "_FACTORIES", dict(registry._FACTORIES))
     registry.register_sink("mine", AuditSink)

@@ -10,6 +10,7 @@ from waybill.functions import text
 from waybill.functions.columns import first_reason, named, record
 from waybill.functions.json_text import json_entries
 from waybill.operators.envelopes import POSITION, has_position, to_envelopes
+from waybill.operators.skew import leading_rows
 from waybill.sources.storage import materialize
 
 # Parts of a header name that suggest its value is a credential.
@@ -27,7 +28,6 @@ class InspectionLimits:
     header_value_bytes: int = 256
 
     def __post_init__(self) -> None:
-        require(1 <= self.messages <= 1_000, "an inspection takes from 1 to 1000 messages per stream")
         require(min(self.payload_bytes, self.headers, self.header_value_bytes) >= 0, "limits cannot be negative")
 
 
@@ -35,8 +35,7 @@ def inspect(deliveries: DataFrame, limits: InspectionLimits) -> DataFrame:
     """The first messages of each stream within the limits, and the `stop_reason` of their stream."""
     in_order = Window.partitionBy("stream_name").orderBy("stream_sequence")
     messages = deliveries.filter(has_position()).groupBy(*POSITION).agg(F.min("delivery_id").alias("delivery_id"))
-    # Spark applies a rank limit inside every task first, so no stream is gathered whole.
-    leading = messages.withColumn("number", F.row_number().over(in_order)).filter(F.col("number") <= limits.messages)
+    leading = leading_rows(messages, ["stream_name"], ["stream_sequence"], limits.messages, "number")
     candidates = deliveries.join(materialize(leading.select("delivery_id")), "delivery_id", "semi")
     described = named(
         payload_bytes=text.byte_size("body"), payload_sha256=text.digest("body"), headers_json=_shown_headers(limits)

@@ -46,8 +46,8 @@ def recover_messages(letters: DataFrame, deliveries: DataFrame, events: DataFram
     `letters` are distinct and have their key, position, subject, headers and decoded `body`.
     """
     latest = materialize(last_per_key(letters, ["idempotency_key"], arrival="letter_id"))
-    wanted = latest.filter(F.col("body").isNull()).select(*POSITION)
-    retained = to_envelopes(deliveries.filter(has_position()).join(wanted, POSITION, "semi"))
+    wanted = latest.filter(F.col("body").isNull()).select(*POSITION).distinct()
+    retained = to_envelopes(lookup(deliveries.filter(has_position()), wanted, POSITION, "semi"))
     copies = retained.filter(~F.col("payload_omitted"))
     copies = copies.select(*POSITION, "delivery_id", F.struct("headers", "body").alias("retained"))
     stored = events.filter(has_position()).select(*POSITION, F.lit(True).alias("stored"))

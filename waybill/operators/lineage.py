@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.errors import require, require_choice
@@ -12,7 +12,7 @@ from waybill.functions import text
 from waybill.functions.columns import all_reasons, any_of, first_reason, named, pin
 from waybill.operators.envelopes import POSITION
 from waybill.operators.graphs import connected_components, follow_links
-from waybill.operators.skew import before, lookup, over_groups, overall
+from waybill.operators.skew import before, leading_rows, lookup, over_groups, overall
 from waybill.sources.storage import materialize
 
 METADATA_FIELDS = ("correlation_id", "causation_id", "mission_id", "tasking_id", "track_id")
@@ -49,9 +49,7 @@ def find_events(events: DataFrame, lookups: Mapping[str, str], limit: int) -> Da
     candidates = pin(events.filter(may_match), _found=J.parse(metadata, shape)).select("*", "_found.*").drop("_found")
     answered = all_reasons((field, F.col(field) == value) for field, value in lookups.items())
     hits = candidates.withColumn("lookup_field", F.explode(answered))
-    # Spark applies a rank limit inside every task first, so a hot value sends few rows through the shuffle.
-    ranked = hits.withColumn("result_no", F.row_number().over(Window.partitionBy("lookup_field").orderBy(*EVENT_ORDER)))
-    earliest = ranked.filter(F.col("result_no") <= limit)
+    earliest = leading_rows(hits, ["lookup_field"], EVENT_ORDER, limit, "result_no")
     return earliest.withColumn("mission_metadata_keys", F.coalesce("mission_metadata_keys", F.array()))
 
 

@@ -14,12 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from waybill.errors import require
+
 MIN_PIECE_ROWS_SETTING = "spark.waybill.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 20_000
 # A group of the size in question shows about this often in a sample.
 SAMPLE_ROWS = 32
 CUTS_PER_LARGE_GROUP = 4
 SAMPLE_SEED = 17
+# Up to this rank, Spark by default cuts groups short before it shuffles them.
+MAX_LEADING_ROWS = 1_000
 
 
 def min_piece_rows(spark: SparkSession) -> int:
@@ -183,3 +187,13 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     sample, enough = _sample(rows.select(*on), large)
     sizes = sample.groupBy(F.xxhash64(*on).alias("key")).count()
     return [row.key for row in sizes.filter(F.col("count") >= enough).collect()]
+
+
+def leading_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int, name: str) -> DataFrame:
+    """The first `limit` rows of each group, numbered from 1 in the column `name`.
+
+    Spark applies such a limit inside every task before the shuffle, so no group is ever gathered whole.
+    """
+    require(1 <= limit <= MAX_LEADING_ROWS, f"the limit must be from 1 to {MAX_LEADING_ROWS}")
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return numbered.filter(F.col(name) <= limit)

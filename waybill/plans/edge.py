@@ -1,10 +1,11 @@
 """The spools of disconnected edge nodes: how full they get, and draining them when a link is back."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
 from waybill.operators import spool
+from waybill.operators.skew import leading_rows
 from waybill.sinks.events import IdempotentSink
 from waybill.sinks.spool import SpoolReplay
 from waybill.sinks.table import Destination
@@ -47,10 +48,8 @@ def spool_replay_by_priority(
 def spool_drain_plan_fifo(spark: SparkSession, source_dir: str, records: int = 50) -> DataFrame:
     """Plan a short link window: the oldest committed `records` of each node. Nothing is opened or written."""
     files = Source(spark, source_dir).read("spool_files", spread=True).filter(spool.is_committed())
-    # Spark applies a rank limit inside every task first, so no node is gathered whole.
-    place = F.row_number().over(Window.partitionBy("node").orderBy(*spool.ORDERS["fifo"]))
-    ordered = spool.summarize(files).select("node", place.alias("drain_order"), "file_name", "spooled_at_ns")
-    return ordered.filter(F.col("drain_order") <= records)
+    oldest = leading_rows(spool.summarize(files), ["node"], spool.ORDERS["fifo"], records, "drain_order")
+    return oldest.select("node", "drain_order", "file_name", "spooled_at_ns")
 
 
 def spool_usage_report(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waybill.errors import require_choice
 from waybill.functions.columns import all_reasons, named, record
 from waybill.functions.times import MICROS_PER_SECOND
 from waybill.operators import freshness, monitoring, recorder, snapshots
@@ -34,19 +35,23 @@ SKETCH_SIZE = 16_384
 def metrics_show_latest(
     spark: SparkSession,
     source_dir: str,
-    kind: str = "counter",
+    kinds: Sequence[str] = ("counter",),
     globs: Sequence[str] = ("messages_*", "*_errors_total"),
+    sort_by: str = "value",
+    descending: bool = True,
     stale_seconds: float = 60,
 ) -> DataFrame:
     """List the matching metrics of each worker's latest valid snapshot, largest first, and flag stale ones."""
+    require_choice("the sort key", sort_by, ("value", "name", "kind"))
     source = Source(spark, source_dir)
     specs = source.metric_specs()
     valid = snapshots.valid(snapshots.validate(source.read("metric_snapshots"), specs))
     newest = F.max_by(F.struct("*"), F.struct("collected_at", "snapshot_id"))
     latest = valid.groupBy("worker").agg(newest.alias("latest")).select("latest.*")
     rows = snapshots.metric_rows(latest, specs)
-    chosen = rows.filter((F.col("kind") == kind) & snapshots.matches_glob(F.col("name"), globs))
-    place = F.row_number().over(Window.partitionBy("worker").orderBy(*map(F.desc, ("value", "name", "labels"))))
+    chosen = rows.filter(F.col("kind").isin(*kinds) & snapshots.matches_glob(F.col("name"), globs))
+    order = map(F.desc if descending else F.asc, (sort_by, "name", "labels"))
+    place = F.row_number().over(Window.partitionBy("worker").orderBy(*order))
     stale = (F.col("age_seconds") > stale_seconds).alias("stale")
     shown = ["snapshot_id", "name", "labels", "value", "age_seconds"]
     return chosen.select("worker", place.alias("list_order"), *shown, stale)

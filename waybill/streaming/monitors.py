@@ -8,9 +8,9 @@ from waybill.operators import freshness, monitoring, recorder
 from waybill.operators.envelopes import POSITION, has_position, or_empty, to_envelopes
 from waybill.operators.freshness import Freshness
 from waybill.operators.monitoring import NOTICE, AdvisoryRule
+from waybill.sinks.metrics import SnapshotSink
 from waybill.sinks.table import Destination, Table
-from waybill.sinks.writes import cached, together
-from waybill.sources import schemas
+from waybill.sinks.writes import together
 from waybill.sources.tables import Source
 from waybill.streaming.runner import maintain, run_stream
 
@@ -79,42 +79,21 @@ def metrics_snapshot_write(spark: SparkSession, source_dir: str, output_dir: str
     Returns each worker's counters, gauges and observation statistics.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
-    specs = source.metric_specs()
-    seen = Table(out, "seen_events", "event_id bigint")
-    quarantine = Table(out, "quarantine", f"{schemas.METRIC_EVENTS}, problem string")
-    totals = Table(out, "totals", recorder.TOTALS_SCHEMA)
-    snapshots = Table(out, "snapshots", schemas.METRIC_SNAPSHOTS)
-
-    def publish(accepted: DataFrame, load_id: str) -> None:
-        totals.replace(recorder.add_to_totals(totals.read(excluding=load_id), accepted), load_id)
-        snapshots.replace(recorder.snapshot_documents(totals.read(), specs), load_id)
-
-    def fold(batch: DataFrame, load_id: str) -> None:
-        fresh = batch.distinct().join(seen.read(excluding=load_id), "event_id", "anti")
-        refused = F.col("problem").isNotNull()
-        with cached(recorder.check_events(fresh, specs)) as events:
-            together(
-                lambda: publish(events.filter(~refused), load_id),
-                lambda: quarantine.append(events.filter(refused), load_id),
-                lambda: seen.append(events, load_id),
-            )
-
-    run_stream(source.stream("metric_events"), out, fold)
-    return recorder.total_rows(totals.read())
+    sink = SnapshotSink(out, source.metric_specs())
+    run_stream(source.stream("metric_events"), out, sink.write)
+    return recorder.total_rows(sink.totals.read())
 
 
 class NoticeMatcher:
     """A join of two streams that keeps both sides in tables, so that neither needs a watermark."""
 
-    POSITION = "stream_name string, stream_sequence bigint"
-    NOTICE = f"{POSITION}, kind string, advised_at timestamp"
-    DELIVERY = "delivery_id bigint, subject string, num_delivered int"
-
     def __init__(self, out: Destination, seconds: int):
         self.seconds = seconds
-        self.notices = Table(out, "notices", self.NOTICE)
-        self.deliveries = Table(out, "deliveries", f"{self.POSITION}, {self.DELIVERY}, received_at timestamp")
-        self.matches = Table(out, "matches", f"{self.NOTICE}, {self.DELIVERY}")
+        position, notice = "stream_name string, stream_sequence bigint", "kind string, advised_at timestamp"
+        delivery = "delivery_id bigint, subject string, num_delivered int"
+        self.notices = Table(out, "notices", f"{position}, {notice}")
+        self.deliveries = Table(out, "deliveries", f"{position}, {delivery}, received_at timestamp")
+        self.matches = Table(out, "matches", f"{position}, {notice}, {delivery}")
 
     def write(self, advisories: DataFrame, deliveries: DataFrame, load_id: str) -> None:
         """Match new notices with all deliveries, and earlier notices with the new deliveries."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waybill.operators.duplicates import RESEND_GROUP, resends
 from waybill.operators.envelopes import POSITION, has_position, to_envelopes
 from waybill.operators.keys import HISTORY, first_per_key
+from waybill.operators.skew import lookup
 from waybill.sinks.keyed import KeyedTable
 from waybill.sinks.table import Destination
 from waybill.sinks.writes import cached
@@ -46,7 +47,7 @@ class DuplicateWindow:
         positions = arrivals.select(*POSITION).distinct()
         displaced = written.join(positions, POSITION, "semi")
         ids = arrivals.select(*RESEND_GROUP).union(displaced.select(*RESEND_GROUP)).distinct()
-        related = written.join(ids, RESEND_GROUP, "semi").select(*POSITION)
+        related = lookup(written.dropna(), ids, RESEND_GROUP, "semi").select(*POSITION)
         return self.table.read(excluding=load_id, among=positions.union(related))
 
 
