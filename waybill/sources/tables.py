@@ -17,7 +17,7 @@ TABLE_SETTING = "spark.waybill.table.{}"
 MICRO_BATCH_BYTES_SETTING = "spark.waybill.microBatchBytes"
 DEFAULT_MICRO_BATCH_BYTES = 256 * 2**30
 # Below this much compressed input, starting a task costs more than its work.
-MIN_TASK_BYTES = 2**19
+MIN_TASK_BYTES = 2**20
 # Tables beyond this size have row groups enough for any cluster that reads them.
 MAX_SPREAD_BYTES = 2**29
 # Columns that tell a table's rows apart well enough to spread them evenly.
