@@ -32,7 +32,8 @@ def min_piece_rows(spark: SparkSession) -> int:
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _large_group_rows(spark: SparkSession, total: int) -> int:
