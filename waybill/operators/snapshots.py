@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,21 +47,27 @@ def validate(snapshots: DataFrame, specs: Sequence[MetricSpec]) -> DataFrame:
     """
     fits = F.octet_length("document") <= MAX_SNAPSHOT_BYTES
     read = snapshots.distinct().withColumn("content", J.parse(F.when(fits, F.col("document")), _SNAPSHOT))
-    generated, labeled = F.col("content.generated_at_epoch_seconds"), F.col("content.labeled_metrics")
+    judged = pin(read, problem=_problem(tuple(specs)))
+    generated = F.when(F.col("problem").isNull(), F.col("content.generated_at_epoch_seconds"))
+    timed = judged.withColumn("snapshot_micros", F.round(generated * 1000).cast("long") * 1000)
+    age = times.elapsed_seconds(F.col("snapshot_micros"), F.unix_micros("collected_at"))
+    return timed.withColumn("age_seconds", age).drop("document")
+
+
+@cache
+def _problem(specs: tuple[MetricSpec, ...]) -> Column:
+    labeled = F.col("content.labeled_metrics")
     checks = {
-        "missing_or_too_large": fits,
+        "missing_or_too_large": F.octet_length("document") <= MAX_SNAPSHOT_BYTES,
         "not_json_object": F.col("content").isNotNull(),
         "wrong_schema": F.col("content.schema") == SNAPSHOT_SCHEMA,
-        "bad_time": generated.between(0, MAX_EPOCH_SECONDS),
+        "bad_time": F.col("content.generated_at_epoch_seconds").between(0, MAX_EPOCH_SECONDS),
         "bad_counters": F.forall("content.counters.value", F.isnotnull),
         "bad_gauges": F.forall("content.gauges.value", F.isnotnull),
         "bad_observations": F.forall("content.observations.value", _is_summary),
         "bad_labeled_metrics": J.is_unset(labeled["kind"]) | _are_labeled_metrics(labeled["entries"], specs),
     }
-    judged = pin(read, problem=first_reason({reason: ~holds(passed) for reason, passed in checks.items()}))
-    micros = F.round(F.when(F.col("problem").isNull(), generated) * 1000).cast("long") * 1000
-    age = times.elapsed_seconds(F.col("snapshot_micros"), F.unix_micros("collected_at"))
-    return judged.withColumn("snapshot_micros", micros).withColumn("age_seconds", age).drop("document")
+    return first_reason({reason: ~holds(passed) for reason, passed in checks.items()})
 
 
 def _is_summary(summary: Column) -> Column:
@@ -92,6 +99,23 @@ def metric_rows(snapshots: DataFrame, specs: Sequence[MetricSpec], include_legac
     `metric` is the bare name and `name` adds the statistic; `label_pairs` are sorted by name and
     `labels` is their text. A row is `known` if a specification lists its metric with its kind.
     """
+    listed = valid(snapshots).select("*", "content.generated_at_epoch_seconds", _listed_rows().alias("_rows"))
+    flat = listed.select("*", F.inline_outer("_rows")).drop("content", "_rows", "problem")
+    legacy = [] if include_legacy else [spec.legacy_name for spec in specs if spec.legacy_name]
+    statistic = F.when(F.col("statistic") != "", F.col("statistic"))
+    return flat.filter(F.col("metric").isNotNull() & ~F.col("metric").isin(legacy)).withColumns(
+        {
+            "name": F.concat_ws(".", "metric", statistic),
+            "export_name": F.concat_ws("_", F.lit(NAMESPACE), "metric", statistic),
+            "labels": label_text("{}={}", ","),
+            "known": holds(spec_field(specs, "kind", "metric") == F.col("kind")),
+            "description": F.coalesce(spec_field(specs, "description", "metric"), F.lit("")),
+        }
+    )
+
+
+@cache
+def _listed_rows() -> Column:
     unlabeled = F.array().cast(LABEL_PAIRS)
 
     def row(kind: Column, metric: Column, value: Column, statistic: str = "", pairs: Column = unlabeled) -> Column:
@@ -106,25 +130,12 @@ def metric_rows(snapshots: DataFrame, specs: Sequence[MetricSpec], include_legac
     def summarized(entry: Column) -> Column:
         return F.array(*(row(F.lit("observation"), entry["key"], entry["value"][name], name) for name in STATISTICS))
 
-    rows = F.concat(
+    return F.concat(
         plain("counter"),
         plain("gauge"),
         F.flatten(F.transform("content.observations", summarized)),
         F.coalesce(F.transform("content.labeled_metrics.entries", labeled), F.array()),
     )
-    listed = valid(snapshots).select("*", "content.generated_at_epoch_seconds", rows.alias("_rows")).drop("content")
-    flat = listed.select("*", F.inline_outer("_rows")).drop("_rows", "problem")
-    legacy = [] if include_legacy else [spec.legacy_name for spec in specs if spec.legacy_name]
-    statistic = F.when(F.col("statistic") != "", F.col("statistic"))
-    return flat.filter(F.col("metric").isNotNull() & ~F.col("metric").isin(legacy)).withColumns(
-        {
-            "name": F.concat_ws(".", "metric", statistic),
-            "export_name": F.concat_ws("_", F.lit(NAMESPACE), "metric", statistic),
-            "labels": label_text("{}={}", ","),
-            "known": holds(spec_field(specs, "kind", "metric") == F.col("kind")),
-            "description": F.coalesce(spec_field(specs, "description", "metric"), F.lit("")),
-        }
-    )
 
 
 def label_text(template: str, separator: str = "", clean: Callable[[Column], Column] = lambda text: text) -> Column:

@@ -31,10 +31,16 @@ def stream_freshness_windows(
     limits: Freshness = Freshness(),
     length: str = "60 minutes",
     slide: str = "15 minutes",
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Follow throughput, stale events and clock problems per stream in sliding windows."""
-    envelopes = to_envelopes(Source(spark, source_dir).stream("deliveries", spread=True))
-    windows = freshness.windowed_freshness(envelopes, limits, length, slide)
+    """Follow throughput, stale events and clock problems per stream in sliding windows.
+
+    Windows stay open for ever, unless a `lateness` such as "7 days" lets Spark forget the older ones.
+    """
+    deliveries = Source(spark, source_dir).stream("deliveries", spread=True)
+    if lateness:
+        deliveries = deliveries.withWatermark("received_at", lateness)
+    windows = freshness.windowed_freshness(to_envelopes(deliveries), limits, length, slide)
     return maintain(windows, Destination(spark, output_dir), "freshness_windows", ["stream_name", "window_start"])
 
 

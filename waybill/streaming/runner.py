@@ -69,7 +69,7 @@ def deliver(source: Source, out: Destination, write: Write, retry: RetryPolicy =
 def maintain(totals: DataFrame, out: Destination, name: str, keys: list[str]) -> DataFrame:
     """Keep a streaming aggregate in a keyed table and return its rows.
 
-    There is no watermark, so a row counts however late it is. Use this only where groups are few.
+    Without a watermark a row counts however late it is, but every group stays in the state store.
     """
     table = KeyedTable(out, name, ", ".join(" ".join(column) for column in totals.dtypes), keys)
 
