@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.model import MODELS
 from tests.model.terms import Data
-from tests.tables import delivery, land
+from tests.tables import delivery, key_rows, land, rule_rows
 from waybill.catalog import JOBS
 from waybill.operators.graphs import connected_components, follow_links
 from waybill.operators.skew import Cuts, before, lookup, over_groups, overall
@@ -109,3 +109,17 @@ def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir, name):
 def test_a_lookup_by_column_reaches_the_scan_and_reads_no_payload(spark, sample_dir):
     plan = plan_of(JOBS["lineage_lookup"](spark, sample_dir, {"message_id": "m-1"}))
     assert "EqualTo(message_id,m-1)" in plan and "payload_json" not in plan
+
+
+@pytest.mark.parametrize("name", ["route_all_matches", "policy_gate", "authenticity_gate"])
+def test_long_rule_sets_are_evaluated_like_short_ones(spark, tmp_path, name):
+    signed = {"enabled": True, "algorithm": "hmac-sha256", "key_id": "sign-payments", "signed_fields": []}
+    rules = []
+    for number in range(128):
+        targets = [{"sink": f"sink{sink}", "required": True} for sink in (number % 3, 3 + number % 5)]
+        pattern = f"*.n{number % 50}"
+        rules.append(("route", pattern, {"name": f"route{number}", "targets": targets}))
+        rules += [("policy", pattern, {"require_priority": True}), ("authenticity", pattern, signed)]
+    rows = [delivery(number, subject=f"a.n{number}") for number in range(60)]
+    source = land(tmp_path, deliveries=rows, subject_rules=rule_rows(*rules), key_ring=key_rows())
+    assert_same_rows(rows_of(JOBS[name](spark, source)), MODELS[name](Data(source)))

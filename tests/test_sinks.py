@@ -1,14 +1,16 @@
 """What the sinks and the service actually write."""
 
 import json
+from functools import partial
 
 import pytest
 
 from tests import hostile
 from tests.compare import column, rows_of, written, written_lines
 from tests.model import terms as T
-from tests.tables import KEYS, delivery, envelopes, land
+from tests.tables import KEYS, delivery, envelopes, frame, land
 from waybill.errors import ConfigError, DuplicateKeyError, TemporaryError
+from waybill.operators.admission import AdmissionConfig, admit
 from waybill.operators.custody import verify_hashes, with_custody
 from waybill.operators.replay import ReplayPlan
 from waybill.plans import edge, loads
@@ -20,6 +22,8 @@ from waybill.sinks.events import AuditSink, HeadersOnlySink, IdempotentSink, Ins
 from waybill.sinks.outboxes import HttpOutbox, PushLimits, PushOutbox
 from waybill.sinks.spool import SpoolReplay, SpoolSink
 from waybill.sinks.table import Destination
+from waybill.sinks.writes import together
+from waybill.sources.storage import materialize
 from waybill.sources.tables import Source
 from waybill.streaming.service import guarded_stream_to_sink, guarded_stream_to_table
 
@@ -84,13 +88,23 @@ def test_the_service_filters_applies_a_payload_mode_and_exports_its_own_metrics(
 def test_sinks_can_be_registered_and_only_known_ones_built(source, out, monkeypatch):
     monkeypatch.setattr(registry, "_FACTORIES", dict(registry._FACTORIES))
     registry.register_sink("mine", AuditSink)
-    for name in registry._FACTORIES:
-        registry.build_sink(name, out, source)
+    assert isinstance(registry.build_sink("mine", out, source), AuditSink)
     for name, options in (("theirs", None), ("archive", {"colour": "red"}), ("archive", {"duplicates": "ignore"})):
         with pytest.raises(ConfigError):
             registry.build_sink(name, out, source, options)
 
 
+def test_every_registered_sink_takes_admitted_envelopes(spark, source, out):
+    fine = delivery(1, {"Bus-Msg-Id": "m", "Relay-Labels": "audit"}, body=b'{"id":1,"order":{"id":1}}')
+    keyless = delivery(2, {"Bus-Msg-Size": "9", "Relay-Labels": "audit"}, body=b"", stream_name=None, batch_id=2)
+    config = AdmissionConfig.read(source, full_metadata=True, require_position=False)
+    admitted = materialize(with_custody(admit(frame(spark, "deliveries", [fine, keyless]), config).drop("refusal")))
+    sinks = {name: registry.build_sink(name, out.within(name), source) for name in registry._FACTORIES}
+    together(*(partial(sink.write, admitted, "one") for sink in sinks.values()))
+    refused = {name: column(sink.dead_letters.table.read(), "letter_id") for name, sink in sinks.items()}
+    assert refused == dict.fromkeys(sinks, [2])
+
+
 def test_an_insert_only_table_takes_nothing_twice_even_under_a_new_load_id(spark, out):
     sink = InsertOnlySink(out)
     sink.write(envelopes(spark, delivery(5, stream_sequence=1)), "one")

@@ -3,7 +3,6 @@
 import json
 import operator
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +15,18 @@ def literal(value: object, data_type: str) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition is, or if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _balanced(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if some condition is; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _balanced(operator.or_, list(conditions) or [F.lit(False)])
+
+
+def _balanced(join: Callable[[Column, Column], Column], conditions: list[Column]) -> Column:
+    """Join by halves, so that the expression stays shallow however long a rule set is."""
+    half = len(conditions) // 2
+    return join(_balanced(join, conditions[:half]), _balanced(join, conditions[half:])) if half else conditions[0]
 
 
 def holds(condition: Column) -> Column:

@@ -149,7 +149,7 @@ class HeadersOnlySink(ScreeningSink):
 class BusinessKeySink(RenderingSink):
     """An event table with one current row per value of a payload field, which it stores as `message_id`."""
 
-    def __init__(self, out: Destination, payload_field: str):
+    def __init__(self, out: Destination, payload_field: str = "id"):
         super().__init__(out)
         self.field = keys.payload_field(F.col("body"), payload_field)
         self.table = KeyedTable(out, "events", schemas.EVENTS, ["message_id"])

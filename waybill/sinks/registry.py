@@ -61,6 +61,7 @@ _FACTORIES: dict[str, Callable[..., Sink]] = {
     "staged": events.StagedSink,
     "audit": events.AuditSink,
     "keyed_events": events.IdempotentSink,
+    "business_key": events.BusinessKeySink,
     "routed_tables": _routed_tables,
     "headers_only": events.HeadersOnlySink,
     "archive": documents.ArchiveSink,
