@@ -115,17 +115,20 @@ def _label_within_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         numbered = ends.field("node").take(by_rank).dictionary_encode()
         numbers = np.empty(len(ends), dtype=np.int64)
         numbers[by_rank] = numbered.indices.to_numpy()
-        high, low = np.split(numbers, 2)
-        label = np.arange(len(numbered.dictionary))
-        while len(high):
-            np.minimum.at(label, np.maximum(high, low), np.minimum(high, low))
-            while not np.array_equal(label, label[label]):
-                label = label[label]
-            apart = label[high] != label[low]
-            high, low = label[high[apart]], label[low[apart]]
+        label = merge_labels(np.arange(len(numbered.dictionary)), *np.split(numbers, 2))
         yield pa.record_batch({"node": numbered.dictionary, "component": numbered.dictionary.take(label)})
 
 
+def merge_labels(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add edges to numbered nodes that are each labelled with the least node they are connected to."""
+    while (apart := label[left] != label[right]).any():
+        left, right = label[left[apart]], label[right[apart]]
+        np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(label, label[label]):
+            label = label[label]
+    return label
+
+
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """A task's piece as one table, or nothing if it is empty."""
     if gathered := list(batches):

@@ -1,6 +1,7 @@
 """A folder of input tables, read in batch or as streams."""
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -88,9 +89,14 @@ class Source:
         return rows
 
     def _spread(self, rows: DataFrame, table: str) -> DataFrame:
-        """Repartition a table whose few row groups would leave most cores idle. Large ones stay as read."""
-        size = storage.contents(self.spark, self.path(table)).size_bytes
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-        if tasks <= 2 or size > MAX_SPREAD_BYTES or tasks <= 2 * storage.splits(self.spark, self.path(table)):
-            return rows
-        return rows.repartition(tasks, *SPREAD_BY[table])
+        return spread_small(rows, self.path(table), SPREAD_BY[table])
+
+
+def spread_small(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Repartition a table whose few row groups would leave most cores idle. Large ones stay as read."""
+    spark = rows.sparkSession
+    size = storage.contents(spark, path).size_bytes
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if tasks <= 2 or size > MAX_SPREAD_BYTES or tasks <= 2 * storage.splits(spark, path):
+        return rows
+    return rows.repartition(tasks, *by)
