@@ -7,6 +7,7 @@ pre-tokens, which are encoded separately; decoding maps pieces back to their byt
 """
 
 import base64
+import codecs
 import os
 import struct
 from collections.abc import Callable, Iterator, Sequence
@@ -29,8 +30,8 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The pre-tokens of the default vocabulary: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Visible ASCII stands for itself. Every other byte moves up by 256, clear of what sentencepiece treats specially.
-BYTE_TO_PIECE = [byte if 0x21 <= byte <= 0x7E else byte + 0x100 for byte in range(256)]
-PIECE_TO_BYTE = {character: byte for byte, character in enumerate(BYTE_TO_PIECE)}
+BYTE_TO_PIECE = "".join(chr(byte if 0x21 <= byte <= 0x7E else byte + 0x100) for byte in range(256))
+PIECE_TO_BYTE = {ord(character): byte for byte, character in enumerate(BYTE_TO_PIECE)}
 # Two pieces that no byte maps to: one keeps pre-tokens apart, and sentencepiece insists on the other.
 BOUNDARY, UNKNOWN = "\u0200", "\u0201"
 # The larger a slice, the more of its pre-tokens are repeats, which are encoded once.
@@ -64,11 +65,11 @@ def serialize_model(tokens: Sequence[bytes]) -> bytes:
 
 
 def _to_piece(data: bytes) -> str:
-    return data.decode("latin-1").translate(BYTE_TO_PIECE)
+    return codecs.charmap_decode(data, "strict", BYTE_TO_PIECE)[0]
 
 
 def _from_piece(piece: str) -> bytes:
-    return piece.translate(PIECE_TO_BYTE).encode("latin-1", "ignore")
+    return codecs.charmap_encode(piece, "ignore", PIECE_TO_BYTE)[0]
 
 
 def _message(*fields: tuple[int, bytes | float | int]) -> bytes:
@@ -100,7 +101,8 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some non-null texts. Every distinct pre-token is merged once."""
-        split = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts.to_pylist()]
+        # Releasing the interpreter lock around every match would nearly double the time that splitting takes.
+        split = [pa.array(self._pattern.findall(text, concurrent=False), pa.binary()) for text in texts.to_pylist()]
         pre_tokens = pa.concat_arrays(split).dictionary_encode()
         encoded = self._merge(pre_tokens.dictionary.to_pylist()).take(pre_tokens.indices)
         return lists(encoded.offsets.to_numpy()[offsets_of([len(found) for found in split])], encoded.values)
