@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from waybill.functions import deep_json
+
 # Stands for a missing member or an unreadable document, since None is JSON's null.
 ABSENT = Ellipsis
-# Deeper documents count as not JSON; Spark could not read back a record that embeds one.
-MAX_NESTING = 900
 
 
 def levels(value: Any) -> Iterator[list]:
@@ -42,7 +42,15 @@ def levels(value: Any) -> Iterator[list]:
 def canonical_writer(ascii_only: bool = False) -> Callable[[Any], str]:
     """A function that writes a value with sorted keys and no white space."""
     options = {"sort_keys": True, "separators": (",", ":"), "check_circular": False}
-    return json.JSONEncoder(ensure_ascii=ascii_only, **options).encode
+    encode = json.JSONEncoder(ensure_ascii=ascii_only, **options).encode
+
+    def write(value: Any) -> str:
+        try:
+            return encode(value)
+        except RecursionError:
+            return deep_json.encode(value, encode)
+
+    return write
 
 
 def canonical_texts(values: list) -> pa.Array:
@@ -77,12 +85,8 @@ def _in_double_range(convert: Callable[[str], float]) -> Callable[[str], float]:
     return checked
 
 
-def _is_too_deep(text: str, value: Any) -> bool:
-    return text.count("[") + text.count("{") >= MAX_NESTING and sum(1 for _ in levels(value)) > MAX_NESTING
-
-
 def strict_reader() -> Callable[[bytes], Any]:
-    """A function that gives the value of a strict JSON document, and ABSENT for any other bytes."""
+    """A function that gives the value of a strict JSON document of any depth, and ABSENT for any other bytes."""
     finite = _in_double_range(float)
     checks = {"object_pairs_hook": _unique_members, "parse_float": finite, "parse_constant": finite}
     # Only a long text has room for an integer that is out of range.
@@ -93,13 +97,17 @@ def strict_reader() -> Callable[[bytes], Any]:
     def read(document: bytes) -> Any:
         try:
             text = document.decode().strip(" \t\r\n")
-            value, end = (short if len(text) <= max_digits else long).raw_decode(text)
+            decoder = short if len(text) <= max_digits else long
+            try:
+                value, end = decoder.raw_decode(text)
+            except RecursionError:
+                value, end = deep_json.decode(text, decoder)
             if "\\u" in text:
                 # UTF-8 cannot hold a lone surrogate, so this raises if an escape made one.
                 write(value).encode()
-        except (ValueError, RecursionError):
+        except ValueError:
             return ABSENT
-        return ABSENT if end < len(text) or (end > MAX_NESTING and _is_too_deep(text, value)) else value
+        return ABSENT if end < len(text) else value
 
     return read
 
