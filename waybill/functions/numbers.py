@@ -19,7 +19,10 @@ def is_finite(value: Column | str) -> Column:
 
 def metric_number(value: Column | str) -> Column:
     """A whole number as plain digits, any other with at most 12 significant digits."""
-    return _rendered(value, lambda number: str(int(number)) if number.is_integer() else f"{number:.12g}")
+    column = F.col(value) if isinstance(value, str) else value
+    is_long = (F.abs(column) < 2.0**63) & (column == F.rint(column))
+    others = _rendered(F.when(~is_long, column), lambda n: str(int(n)) if n.is_integer() else f"{n:.12g}")
+    return F.when(is_long, column.cast("long").cast("string")).otherwise(others)
 
 
 def json_number(value: Column | str) -> Column:
