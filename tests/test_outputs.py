@@ -110,6 +110,14 @@ def test_nothing_is_exported_by_default_and_deny_wins(spark, data, policy):
     assert exports.export_prometheus_text(spark, data.folder, policy=policy).isEmpty()
 
 
+def test_any_export_can_refuse_stale_snapshots_and_add_legacy_names(spark, data, tmp_path):
+    policy = MetricPolicy(allow=("*",), stale_seconds=30, include_legacy=True)
+    lines = exports.export_prometheus_text(spark, data.folder, tmp_path, policy)
+    stale = written(spark, tmp_path, "refused").filter("reason = 'stale_snapshot'")
+    assert not stale.isEmpty() and lines.join(stale, "snapshot_id").isEmpty()
+    assert "# TYPE relay_messages_stored_total counter" in column(lines, "line")
+
+
 def test_oversized_lines_are_reported_instead_of_written(spark, data, tmp_path):
     lines = column(exports.export_statsd_lines(spark, data.folder, tmp_path, max_bytes=40), "plain_line")
     fitting = [line for line in lines if len(line) <= 40]

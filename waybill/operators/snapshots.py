@@ -2,12 +2,13 @@
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.errors import require
 from waybill.functions import strict_json as J
 from waybill.functions import times
 from waybill.functions.columns import any_of, first_reason, holds, literal, pin, record
@@ -101,7 +102,8 @@ def metric_rows(snapshots: DataFrame, specs: Sequence[MetricSpec], include_legac
     """
     listed = valid(snapshots).select("*", "content.generated_at_epoch_seconds", _listed_rows().alias("_rows"))
     flat = listed.select("*", F.inline_outer("_rows")).drop("content", "_rows", "problem")
-    legacy = [] if include_legacy else [spec.legacy_name for spec in specs if spec.legacy_name]
+    aliases = [replace(spec, name=spec.legacy_name) for spec in specs if spec.legacy_name]
+    legacy, specs = ([], [*aliases, *specs]) if include_legacy else ([alias.name for alias in aliases], specs)
     statistic = F.when(F.col("statistic") != "", F.col("statistic"))
     return flat.filter(F.col("metric").isNotNull() & ~F.col("metric").isin(legacy)).withColumns(
         {
@@ -156,12 +158,25 @@ def matches_glob(name: Column, globs: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class MetricPolicy:
-    """Which metric rows may be exported, by globs on their names. Deny wins; by default nothing leaves."""
+    """Which metric rows may be exported, by globs on their names. Deny wins; by default nothing leaves.
+
+    With `stale_seconds`, snapshots that were older than that when collected are refused. With `include_legacy`,
+    metrics leave under their legacy names too.
+    """
 
     allow: tuple[str, ...] = ()
     deny: tuple[str, ...] = ()
     labeled: bool = True
     observations: bool = True
+    stale_seconds: float | None = None
+    include_legacy: bool = False
+
+    def __post_init__(self) -> None:
+        require(self.stale_seconds is None or self.stale_seconds >= 0, "an age cannot be negative")
+
+    def finds_stale(self) -> Column:
+        """Whether a valid snapshot is too old to be exported."""
+        return F.lit(False) if self.stale_seconds is None else F.col("age_seconds") > self.stale_seconds
 
     def approves(self) -> Column:
         """Whether a metric row may leave."""
@@ -169,6 +184,7 @@ class MetricPolicy:
         return (
             matches_glob(name, self.allow)
             & ~matches_glob(name, self.deny)
+            & ~self.finds_stale()
             & ((F.size("label_pairs") == 0) | self.labeled)
             & ((F.col("kind") != "observation") | self.observations)
         )

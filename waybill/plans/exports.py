@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +31,9 @@ class Export:
         self.refuse(validated.filter(F.col("problem").isNotNull()), "invalid_snapshot", F.col("problem"))
 
     def rows(self, policy: MetricPolicy) -> DataFrame:
-        """The metric rows that the policy approves."""
-        return snapshots.metric_rows(self.snapshots, self.specs).filter(policy.approves())
+        """The metric rows that the policy approves. Snapshots that it finds stale are reported."""
+        self.refuse(self.snapshots.filter(policy.finds_stale()), "stale_snapshot", F.col("age_seconds"))
+        return snapshots.metric_rows(self.snapshots, self.specs, policy.include_legacy).filter(policy.approves())
 
     def refuse(self, rows: DataFrame, reason: str, detail: Column) -> None:
         """Report these rows as left out."""
@@ -105,9 +107,8 @@ def export_otlp_documents(
     """
     attributes = {"service.name": NAMESPACE, **(resource or {})}
     with _export(spark, source_dir, output_dir, policy, attributes, stale_seconds) as export:
-        age = F.col("age_seconds")
-        export.refuse(export.snapshots.filter(age > stale_seconds), "stale_snapshot", age)
-        rows = export.rows(policy).filter(F.col("known") & (age <= stale_seconds))
+        fresh = policy if policy.stale_seconds is not None else replace(policy, stale_seconds=stale_seconds)
+        rows = export.rows(fresh).filter("known")
         return metric_formats.otlp_points(export.keep("requests", metric_formats.otlp_requests(rows, attributes)))
 
 
