@@ -63,16 +63,7 @@ class Cuts:
         sample, enough = _sample(rows.select(*group, *order), large)
         in_group = Window.partitionBy(*group)
         place, size = F.row_number().over(in_group.orderBy(*order)), F.count("*").over(in_group)
-        return cls._at(sample, group, order, (size >= enough) & (place % math.ceil(enough / CUTS_PER_LARGE_GROUP) == 0))
-
-    @classmethod
-    def throughout(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], piece_rows: int) -> "Cuts":
-        """Cut all rows, across their groups, about each `piece_rows` rows."""
-        sample, enough = _sample(rows.select(*group, *order), piece_rows)
-        return cls._at(sample, group, order, F.row_number().over(Window.orderBy(*group, *order)) % enough == 0)
-
-    @classmethod
-    def _at(cls, sample: DataFrame, group: Sequence[str], order: Sequence[str], is_point: Column) -> "Cuts":
+        is_point = (size >= enough) & (place % math.ceil(enough / CUTS_PER_LARGE_GROUP) == 0)
         points = F.to_json(F.sort_array(F.collect_list(F.struct(*sample.columns))))
         chosen = sample.withColumn("_is_point", is_point).filter("_is_point")
         text, groups_cut = chosen.agg(points, F.collect_list(F.xxhash64(*group))).first()

@@ -1,11 +1,13 @@
 """Deciding which batches go into a table that refuses a whole batch for one duplicate.
 
 Batches take their turns in order, and one that fails leaves its positions free for later ones, so a
-verdict can hang on a chain of earlier verdicts. Only contested positions take part. They are cut into
-bounded ranges of batches; each task settles all that does not hang on an earlier range, and what is
-left is packed into fewer ranges for the next pass.
+verdict can hang on a chain of earlier verdicts. Batches that fail whatever others do are settled first,
+and only the positions that the others still contest take part. Independent groups of such conflicts are
+settled side by side, in bounded ranges. Only a group that spans ranges needs further passes, and only
+for its undecided batches.
 """
 
+import math
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -15,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import holds
-from waybill.operators.envelopes import POSITION, has_position, position_text
-from waybill.operators.graphs import task_rows
-from waybill.operators.skew import Cuts, before, lookup, over_groups, overall
+from waybill.operators.envelopes import has_position, position_text
+from waybill.operators.graphs import connected_components, task_rows
+from waybill.operators.skew import before, lookup, over_groups, overall
 from waybill.sources.storage import materialize
 
 # Ordered so that the least verdict on the parts of a batch is the verdict on the whole.
@@ -28,8 +30,10 @@ STORED = -(2**63)
 
 def batch_outcomes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per batch: its `messages` with a position, its `conflicts` at its turn, and its `outcome`."""
-    contested = materialize(_contested_claims(deliveries, stored))
-    verdicts = _settle(contested.select("batch_id", "position", (F.col("stored") | F.col("twice")).alias("doomed")))
+    position = position_text().alias("position")
+    wanted = deliveries.filter(has_position()).select("batch_id", position)
+    contested = materialize(_contested_claims(wanted, stored.select(position)))
+    verdicts = _verdicts(contested)
     judged = lookup(contested, verdicts, ["batch_id"])
     taken = before(F.max, F.col("verdict") == COMMITTED)
     claims = over_groups(judged, ["position"], ["batch_id"], contested, taken=taken).select(
@@ -47,38 +51,62 @@ def batch_outcomes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _contested_claims(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+def failed_batches(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `batch_id` of each batch that fails, given the `position`s that batches want and those that are stored."""
+    verdicts = _verdicts(materialize(_contested_claims(wanted, stored)))
+    return verdicts.filter(F.col("verdict") == FAILED).select("batch_id")
+
+
+def _contested_claims(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """A row per batch and position that is `stored`, held `twice` by the batch, or wanted by another."""
-    wanted = deliveries.filter(has_position()).select(*POSITION, "batch_id")
-    every = wanted.unionByName(stored.select(*POSITION, F.lit(STORED).alias("batch_id")))
-    claims = every.groupBy(*POSITION, "batch_id").count()
+    every = wanted.select("position", "batch_id").union(stored.select("position", F.lit(STORED)))
+    claims = every.groupBy("position", "batch_id").count()
     totals = {"claims": overall(F.sum, "count"), "earliest": overall(F.min, "batch_id")}
-    counted = over_groups(claims, POSITION, ["batch_id"], every, **totals)
+    counted = over_groups(claims, ["position"], ["batch_id"], every, **totals)
     return counted.filter((F.col("claims") > 1) & (F.col("batch_id") != STORED)).select(
-        "batch_id",
-        position_text().alias("position"),
-        (F.col("earliest") == STORED).alias("stored"),
-        (F.col("count") > 1).alias("twice"),
+        "batch_id", "position", (F.col("earliest") == STORED).alias("stored"), (F.col("count") > 1).alias("twice")
     )
 
 
+def _verdicts(contested: DataFrame) -> DataFrame:
+    """The `verdict` on every batch with a contested claim."""
+    claims = contested.select("batch_id", "position", (F.col("stored") | F.col("twice")).alias("doomed"))
+    if contested.count() <= task_rows(contested.sparkSession):
+        return _take_turns_together(claims)
+    batches = materialize(claims.groupBy("batch_id").agg(F.max("doomed").alias("doomed")))
+    hopeful = lookup(claims, batches.filter("doomed"), ["batch_id"], "anti")
+    shared = hopeful.groupBy("position").count().filter(F.col("count") > 1)
+    rivals = materialize(lookup(hopeful, shared, ["position"], "semi", like=claims))
+    # A position is never a bare number, so the two kinds of node cannot be confused.
+    groups = connected_components(rivals.select(F.col("batch_id").cast("string"), "position").toDF("a", "b"))
+    of_batch = groups.select(F.col("node").try_cast("long").alias("batch_id"), "component").dropna()
+    at_best = batches.select("batch_id", F.when(F.col("doomed"), FAILED).otherwise(COMMITTED).alias("verdict"))
+    both = at_best.unionByName(_settle(materialize(lookup(rivals, of_batch, ["batch_id"]))))
+    return materialize(both.groupBy("batch_id").agg(F.min("verdict").alias("verdict")))
+
+
 def _settle(claims: DataFrame) -> DataFrame:
-    """The `verdict` on every batch with a claim. Each pass settles at least the earliest range."""
-    limit = task_rows(claims.sparkSession)
+    """Verdicts for claims that know their `component`. Each pass settles at least the first range of each."""
     settled = []
-    while claims.count() > limit:
-        cuts = Cuts.throughout(claims, ["batch_id"], ["position"], limit)
-        ranged = claims.withColumn("piece", cuts.piece())
-        ranged = over_groups(ranged, ["position"], ["batch_id"], claims, earliest=overall(F.min, "piece"))
-        doubts = {"claimed_earlier": F.col("earliest") < F.col("piece"), "partial": cuts.divide_group()}
-        verdicts = _take_turns(ranged.withColumns(doubts))
+    while (pieces := math.ceil(claims.count() / task_rows(claims.sparkSession))) > 1:
+        in_ranges = claims.repartitionByRange(pieces, "component", "batch_id", "position")
+        ranged = materialize(in_ranges.withColumn("piece", F.spark_partition_id()))
+        spans = ranged.groupBy("batch_id").agg((F.min("piece") < F.max("piece")).alias("partial"))
+        marked = lookup(ranged, spans.filter("partial"), ["batch_id"]).fillna(False, "partial")
+        marked = over_groups(marked, ["position"], ["batch_id"], ranged, earliest=overall(F.min, "piece"))
+        verdicts = _take_turns(marked.withColumn("claimed_earlier", F.col("earliest") < F.col("piece")))
         settled.append(verdicts.filter(F.col("verdict") != UNDECIDED))
         taken = overall(F.max, F.col("verdict") == COMMITTED)
         judged = over_groups(lookup(claims, verdicts, ["batch_id"]), ["position"], ["batch_id"], claims, taken=taken)
         left = judged.filter(F.col("verdict") == UNDECIDED)
-        claims = materialize(left.select("batch_id", "position", holds(F.col("taken")).alias("doomed")))
-    last_range = {"piece": F.lit(0), "claimed_earlier": F.lit(False), "partial": F.lit(False)}
-    return reduce(DataFrame.unionByName, settled, _take_turns(claims.withColumns(last_range)))
+        claims = materialize(left.select("component", "batch_id", "position", holds(F.col("taken")).alias("doomed")))
+    return reduce(DataFrame.unionByName, settled, _take_turns_together(claims))
+
+
+def _take_turns_together(claims: DataFrame) -> DataFrame:
+    """Verdicts for claims that are few enough for one task."""
+    one_range = {"piece": F.lit(0), "claimed_earlier": F.lit(False), "partial": F.lit(False)}
+    return _take_turns(claims.withColumns(one_range))
 
 
 def _take_turns(claims: DataFrame) -> DataFrame:
