@@ -160,6 +160,11 @@ def deliveries(random: Random) -> list[dict]:
     # Each of these batches shares one position with the next, so verdicts alternate along the whole chain.
     for n in range(90):
         rows.append(delivery(6000 + n, batch_id=2000 + n // 2, stream_name="CHAIN", stream_sequence=(n + 3) // 2))
+    # Keys and header names longer, and nesting deeper, than JSON parsers allow by default.
+    long_name = "k" * 60_000
+    rows.append(delivery(6500, body=json.dumps({long_name: 1}).encode(), batch_id=2500))
+    rows.append(delivery(6501, {long_name: "v"}, body=b"text", batch_id=2500))
+    rows += [delivery(6502 + depth % 2, body=b"[" * depth + b"]" * depth, batch_id=2501) for depth in (901, 5000)]
     return rows + [delivery(7000, body=b"y" * 1_100_000, batch_id=3000), delivery(7001, batch_id=3001)]
 
 
@@ -194,6 +199,9 @@ def stored_events(random: Random) -> list[dict]:
     seals = [*sealed_variants(b"\xffbody", "data-2025"), *sealed_variants(b"", "data-2026")[:1]]
     payloads = [None, "null", "{", '{"b": 1.50, "a": "\\u00e9"}', *map(json.dumps, seals)]
     payloads.append(json.dumps(seals[0]).replace("_relay_enc", "\\u005frelay_enc"))
+    wrappers = [T.wrapped(AWKWARD.encode(), "text"), T.wrapped(b"\xff", "bytes"), {"_relay": None}]
+    wrappers += [wrappers[0] | {"payload": "edited"}, {"order": {"id": 7}}, {"order": {"id": " 7"}}]
+    payloads += map(json.dumps, wrappers)
     rows, hashes = [], []
     for number in range(1, 260):
         links = {

@@ -57,6 +57,7 @@ def guarded_stream_to_sink(data):
             ("size", T.first_true(payload_too_large=len(body) > 2**20, header_count_too_large=len(d.cleaned) > 128)),
             *(("policy", violation) for violation in messages.policy_violations(data, d, body)),
             ("custody", not messages.previous_hash(d)[1] and "previous_hash_malformed"),
+            ("lanes", d.priority and (len(d.priority) > 64 or T.has_control(d.priority)) and "priority_rejected"),
             ("write", T.first_true(key_missing=not d.key, key_too_long=not fits_object_store(d))),
         ]
         letters.update([fault for fault in faults if fault[1]][:1])

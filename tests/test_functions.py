@@ -1,6 +1,7 @@
 """Column functions and single operators, on literal cases and generated ones."""
 
 import json
+from functools import partial
 from itertools import product
 
 import pytest
@@ -13,7 +14,7 @@ from tests.compare import column, plan_of, rows_of
 from tests.model import reports
 from tests.model import terms as T
 from tests.tables import KEYS, at, delivery, envelopes, frame
-from waybill.functions import ed25519, strict_json, subjects, times
+from waybill.functions import deep_json, ed25519, strict_json, subjects, times
 from waybill.operators import authenticity, encryption, gates, payloads, replay
 from waybill.operators.batches import Lane, Lanes, order_by_lanes
 from waybill.operators.subject_rules import VisibilityRule, count_families
@@ -41,9 +42,28 @@ def test_strictness_agrees_with_the_model(text):
     assert (strict_json.strict_reader()(text.encode()) is strict_json.ABSENT) == (T.strict(text) is T.NOT_JSON)
 
 
-@pytest.mark.parametrize("depth", [strict_json.MAX_NESTING + 1, 200_000])
-def test_absurd_nesting_is_not_json(depth):
-    assert strict_json.strict_reader()(b"[" * depth + b"]" * depth) is strict_json.ABSENT
+@pytest.mark.parametrize("depth", [901, 5_000, 50_000])
+def test_json_may_be_nested_to_any_depth(depth):
+    read, text = strict_json.strict_reader(), '{"b": 1.50, "\\u0061": [' * depth + "] }" * depth
+    canonical = '{"a":[' * depth + '],"b":1.5}' * depth
+    assert strict_json.canonical_texts([read(text.encode()), 1]).to_pylist() == [canonical, "1"]
+    assert read(text[:-1].encode()) is read(text.replace("[]", '[{"a":1,"a":1}]').encode()) is strict_json.ABSENT
+
+
+@given(st.lists(st.sampled_from(JSON_FRAGMENTS), max_size=9).map("".join) | JSON_VALUES.map(json.dumps))
+def test_the_reader_and_writer_for_deep_json_agree_with_the_recursive_ones(text):
+    decoder = json.JSONDecoder(object_pairs_hook=dict)
+
+    def outcome(decode, write):
+        try:
+            value, end = decode(text.strip())
+        except ValueError:
+            return None
+        return end == len(text.strip()) and write(value)
+
+    plain = partial(json.dumps, sort_keys=True, separators=(",", ":"))
+    deep = outcome(partial(deep_json.decode, decoder=decoder), partial(deep_json.encode, write_scalar=plain))
+    assert deep == outcome(decoder.raw_decode, plain)
 
 
 def test_all_short_patterns_match_as_the_model_says(spark):
@@ -74,7 +94,8 @@ def test_ed25519_accepts_the_first_vector_of_rfc_8032_and_no_variation_of_it(spa
     unreduced = (int.from_bytes(proof, "little") + ed25519.ORDER).to_bytes(32, "little")
     cases = [("", commitment + proof), ("x", commitment + proof), ("", commitment + unreduced), ("", proof), ("", None)]
     rows = spark.createDataFrame(cases, "text string, signature binary").coalesce(1)
-    assert rows_of(rows.select(ed25519.verify(public_key, rows.text, rows.signature))) == [(True,)] + [(False,)] * 4
+    verdicts = rows.select(ed25519.verify(F.lit(public_key), rows.text, rows.signature))
+    assert rows_of(verdicts) == [(True,)] + [(False,)] * 4
 
 
 def test_equal_bodies_never_share_a_nonce(spark):

@@ -11,6 +11,8 @@ from tests.model import MODELS
 from tests.model.terms import Data
 from tests.tables import delivery, key_rows, land, rule_rows
 from waybill.catalog import JOBS
+from waybill.operators import authenticity
+from waybill.operators.envelopes import to_envelopes
 from waybill.operators.graphs import connected_components, follow_links
 from waybill.operators.skew import Cuts, before, lookup, over_groups, overall
 from waybill.operators.strict_insert import batch_outcomes
@@ -123,3 +125,13 @@ def test_long_rule_sets_are_evaluated_like_short_ones(spark, tmp_path, name):
     rows = [delivery(number, subject=f"a.n{number}") for number in range(60)]
     source = land(tmp_path, deliveries=rows, subject_rules=rule_rows(*rules), key_ring=key_rows())
     assert_same_rows(rows_of(JOBS[name](spark, source)), MODELS[name](Data(source)))
+
+
+def test_one_function_verifies_all_public_keys_and_sees_only_their_subjects(spark, tmp_path):
+    signed = {"enabled": True, "algorithm": "ed25519"}
+    keys = [key_rows()[-1] | {"key_id": name} for name in "ab"]
+    rules = rule_rows(*(("public_key", f"{name}.>", signed | {"key_id": name}) for name in "ab"))
+    source = Source(spark, land(tmp_path, deliveries=[delivery(1)], subject_rules=rules, key_ring=keys))
+    parsed = source.rules().parse("public_key", authenticity.AuthenticityRule)
+    plan = plan_of(authenticity.verify(to_envelopes(source.read("deliveries")), parsed, source.keys()))
+    assert plan.count("ed25519_verify(") == 1 and "StringStartsWith(subject,a.)" in plan

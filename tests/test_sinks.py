@@ -1,24 +1,28 @@
 """What the sinks and the service actually write."""
 
+import gzip
 import json
 from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests import hostile
 from tests.compare import column, rows_of, written, written_lines
 from tests.model import terms as T
 from tests.tables import KEYS, delivery, envelopes, frame, land
-from waybill.errors import ConfigError, DuplicateKeyError, TemporaryError
-from waybill.operators.admission import AdmissionConfig, admit
+from waybill.errors import ConfigError, TemporaryError
+from waybill.operators.admission import AdmissionConfig, MetadataChecks, admit
 from waybill.operators.custody import verify_hashes, with_custody
 from waybill.operators.replay import ReplayPlan
+from waybill.operators.spool import with_content
 from waybill.plans import edge, loads
 from waybill.plans.exports import export_prometheus_text
 from waybill.sinks import registry
+from waybill.sinks.archive import ArchiveSink
 from waybill.sinks.dead_letters import DeadLetters, LetterContent, refusal
-from waybill.sinks.documents import ArchiveSink, KeyValueSink
-from waybill.sinks.events import AuditSink, HeadersOnlySink, IdempotentSink, InsertOnlySink
+from waybill.sinks.documents import KeyValueSink
+from waybill.sinks.events import AuditSink, EventSink, HeadersOnlySink, IdempotentSink, InsertOnlySink
 from waybill.sinks.outboxes import HttpOutbox, PushLimits, PushOutbox
 from waybill.sinks.spool import SpoolReplay, SpoolSink
 from waybill.sinks.table import Destination
@@ -49,6 +53,7 @@ def test_the_service_stores_sealed_verifiable_events_and_explains_the_rest(spark
     events = written(spark, out.root, "events")
     assert column(verify_hashes(events).filter("payload_ok and metadata_ok and record_ok"), "stream_sequence") == [1, 2]
     assert T.opens_to(secret["body"], "data-2025", KEYS)(events.filter("stream_sequence = 2").first().payload_json)
+    assert {"source", "payload", "created_source", "headers"} <= set(json.loads(events.first().metadata_json))
     [letter] = written(spark, out.root, "dead_letters").collect()
     assert (letter.letter_id, letter.stage, letter.reason) == (3, "write", "position_missing")
     assert T.seal_in(T.strict(T.decode64(json.loads(letter.document)["payload_base64"])))
@@ -97,7 +102,7 @@ def test_sinks_can_be_registered_and_only_known_ones_built(source, out, monkeypa
 def test_every_registered_sink_takes_admitted_envelopes(spark, source, out):
     fine = delivery(1, {"Bus-Msg-Id": "m", "Relay-Labels": "audit"}, body=b'{"id":1,"order":{"id":1}}')
     keyless = delivery(2, {"Bus-Msg-Size": "9", "Relay-Labels": "audit"}, body=b"", stream_name=None, batch_id=2)
-    config = AdmissionConfig.read(source, full_metadata=True, require_position=False)
+    config = AdmissionConfig.read(source, MetadataChecks(), require_position=False)
     admitted = materialize(with_custody(admit(frame(spark, "deliveries", [fine, keyless]), config).drop("refusal")))
     sinks = {name: registry.build_sink(name, out.within(name), source) for name in registry._FACTORIES}
     together(*(partial(sink.write, admitted, "one") for sink in sinks.values()))
@@ -142,13 +147,16 @@ def test_a_headers_only_sink_lets_no_body_through(spark, out):
 def test_the_archive_holds_gzipped_json_in_one_safe_folder_per_subject(spark, out, tmp_path):
     sink = ArchiveSink(out)
     sink.write(envelopes(spark, delivery(1, subject="../../etc"), delivery(2, subject="a.b")), "one")
-    sink.write(envelopes(spark, delivery(3, subject="a.b", stream_sequence=2)), "two")
+    sink.write(envelopes(spark, delivery(3, subject="a.b", stream_sequence=2), delivery(4, subject="a.b")), "two")
     archive = tmp_path / "out" / "archive"
-    assert {file.parent.name for file in archive.rglob("*.gz")} == {"folder=etc", "folder=a.b"}
+    assert {file.parent for file in archive.rglob("*.gz")} == {archive / "folder=etc", archive / "folder=a.b"}
     records = [json.loads(line) for line in written_lines(archive)]
-    assert [record["payload"] for record in records] == [{"number": 2}, {"number": 1}]
+    assert [record["payload"] for record in records] == [{"number": 2}, {"number": 4}, {"number": 1}]
     assert records[0]["metadata"]["source"]["consumer"] == "store"
-    assert sorted(rows_of(sink.read().select("delivery_id", "writes"))) == [(1, 1), (2, 2)]
+    assert sorted(rows_of(sink.read().select("delivery_id", "writes"))) == [(1, 1), (2, 2), (4, 1)]
+    next((archive / "folder=etc").iterdir()).write_bytes(gzip.compress(b""))
+    with pytest.raises(PySparkException, match="lost the record etc/"):
+        sink.read().collect()
 
 
 @pytest.mark.parametrize(("duplicates", "kept"), [("replace", 2), ("skip", 1), ("fail", 1)])
@@ -158,10 +166,8 @@ def test_duplicate_policies_of_archive_and_key_value_store(spark, out, duplicate
     first, second = (envelopes(spark, delivery(number, {"Bus-Msg-Id": "m"})) for number in (1, 2))
     for sink in (archive, store):
         sink.write(first, "one")
-        if duplicates == "fail":
-            pytest.raises(DuplicateKeyError, sink.write, second, "two")
-        else:
-            sink.write(second, "two")
+        sink.write(second, "two")
+        assert column(sink.dead_letters.table.read(), "letter_id") == [2] * (duplicates == "fail")
     assert column(archive.read(), "delivery_id") == [kept]
     assert [json.loads(value)["payload"] for value in column(store.table.read(), "value_json")] == [{"number": kept}]
 
@@ -198,6 +204,7 @@ def test_a_spool_hides_its_messages_and_replays_them_most_urgent_first(spark, so
     assert column(target.table.read(), "stream_sequence") == [2, 3]
     replay.run(files, target.store, "files")
     assert replay.marks.read().count() == target.table.log.read().count() == 3
+    assert [row.priority for row in target.table.read().orderBy("first_id").collect()] == ["urgent", "normal", "low"]
 
     direct = IdempotentSink(out.within("direct"))
     direct.store(sent, "one")
@@ -205,15 +212,38 @@ def test_a_spool_hides_its_messages_and_replays_them_most_urgent_first(spark, so
     assert replayed.select(*expected.columns).exceptAll(expected).isEmpty()
 
 
-def test_a_full_spool_refuses_a_load_whole_but_takes_a_redelivery(spark, source, out):
+@pytest.mark.parametrize("max_records", [None, 1])
+def test_sinks_meet_copies_of_a_key_in_replay_order(spark, source, out, max_records):
+    priorities = ["normal", "low", "urgent"]
+    copies = envelopes(spark, *(delivery(1, {"Relay-Priority": priority}) for priority in priorities))
+    sealed = with_content(copies, source.keys(), "spool-edge")
+    files = materialize(sealed.selectExpr("'edge' as node", "concat(priority, '.spool.json') as file_name", "content"))
+    skipping, replacing = (EventSink(out.within(policy), policy) for policy in ("skip", "replace"))
+
+    def store(recovered, load_id):
+        together(partial(skipping.store, recovered, load_id), partial(replacing.store, recovered, load_id))
+
+    for _ in range(3 if max_records else 1):
+        SpoolReplay(out, source.keys(), max_records=max_records).run(files, store, "files")
+    assert [column(sink.table.read(), "priority") for sink in (skipping, replacing)] == [["urgent"], ["low"]]
+
+
+def test_a_full_spool_refuses_a_batch_whole_but_takes_a_redelivery(spark, source, out):
     spool = SpoolSink(out, source.keys(), "spool-edge", capacity=(2, 10**6))
-    spool.store(envelopes(spark, delivery(1)), "one")
     with pytest.raises(TemporaryError):
-        spool.store(envelopes(spark, delivery(2), delivery(3)), "two")
-    spool.store(envelopes(spark, delivery(4, stream_sequence=1), delivery(5)), "three")
+        spool.write(envelopes(spark, delivery(1), delivery(2, batch_id=2), delivery(3, batch_id=2)), "one")
+    spool.write(envelopes(spark, delivery(4, stream_sequence=1), delivery(5)), "two")
     assert column(spool.table.read(), "first_id") == [1, 5]
 
 
+def test_a_spool_with_more_room_takes_the_rest_of_a_refused_load(spark, source, out):
+    load = envelopes(spark, delivery(1), delivery(2, batch_id=2))
+    small, large = (SpoolSink(out, source.keys(), "spool-edge", capacity=(n, 10**6), duplicates="fail") for n in (1, 2))
+    pytest.raises(TemporaryError, small.write, load, "one")
+    large.write(load, "one")
+    assert column(large.table.read(), "first_id") == [1, 2] and large.dead_letters.table.read().isEmpty()
+
+
 @pytest.mark.parametrize("job", [loads.durable_replay_backfill, edge.spool_replay_by_priority])
 def test_a_dry_run_reports_the_same_and_writes_nothing(spark, sample_dir, tmp_path, job):
     planned = sorted(rows_of(job(spark, sample_dir, tmp_path / "out", dry_run=True)))

@@ -1,7 +1,11 @@
 """Failures of a whole job or load. Problems of single messages are data and go to dead letters."""
 
 
-class ConfigError(ValueError):
+class PermanentError(Exception):
+    """Trying again would fail in the same way, so a stream does not."""
+
+
+class ConfigError(PermanentError, ValueError):
     """A rule, key or argument is unusable. Raised before any message is read."""
 
 
@@ -9,8 +13,8 @@ class TemporaryError(RuntimeError):
     """A destination cannot take a write now. The load stays unacknowledged and is tried again."""
 
 
-class DuplicateKeyError(RuntimeError):
-    """A load repeats a key in a table that is set to refuse duplicates. Nothing was written."""
+class DuplicateKeyError(PermanentError):
+    """Rows merged straight into a table that refuses duplicates repeat a key. Nothing was written."""
 
 
 def require(condition: object, message: str) -> None:
@@ -22,3 +26,10 @@ def require(condition: object, message: str) -> None:
 def require_choice(what: str, value: object, choices: tuple[str, ...]) -> None:
     """Raise a ConfigError unless `value` is one of `choices`."""
     require(value in choices, f"{what} must be one of {', '.join(choices)}, not {value!r}")
+
+
+def require_limits(settings: object, *names: str) -> None:
+    """Raise a ConfigError unless each of the named settings is a whole number from 0, or None for no limit."""
+    for name in names:
+        value = getattr(settings, name)
+        require(value is None or (type(value) is int and value >= 0), f"{name} cannot be {value!r}")

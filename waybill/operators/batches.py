@@ -15,10 +15,12 @@ REJECTED_LANE = "rejected"
 BACKOFF_MODES = ("fixed", "linear", "exponential")
 
 
-def with_chunks(rows: DataFrame, group: str, size: int, like: DataFrame | None = None) -> DataFrame:
-    """Add `chunk_no`, which cuts each group in delivery order into runs of `size` rows, counted from 0."""
+def with_chunks(
+    rows: DataFrame, group: str, size: int, like: DataFrame | None = None, order: str = "delivery_id"
+) -> DataFrame:
+    """Add `chunk_no`, which cuts each group in that order into runs of `size` rows, counted from 0."""
     require(size >= 1, "a chunk holds at least one row")
-    placed = over_groups(rows, [group], ["delivery_id"], like, chunk_no=before(F.sum, F.lit(1)))
+    placed = over_groups(rows, [group], [order], like, chunk_no=before(F.sum, F.lit(1)))
     return placed.withColumn("chunk_no", F.floor(F.col("chunk_no") / size))
 
 
@@ -33,7 +35,7 @@ class Lane:
 
 @dataclass(frozen=True)
 class Lanes:
-    """Priority lanes in the order in which they are served."""
+    """Priority lanes in the order in which they are served. A lane may be given as a mapping of its fields."""
 
     lanes: Sequence[Lane] = (Lane("urgent", ("urgent", "immediate"), 2), Lane("routine", ("normal", "routine"), 1))
     default: str = "routine"
@@ -41,6 +43,8 @@ class Lanes:
     max_priority_characters: int = 64
 
     def __post_init__(self) -> None:
+        lanes = tuple(Lane(**lane) if isinstance(lane, dict) else lane for lane in self.lanes)
+        object.__setattr__(self, "lanes", lanes)
         names = [lane.name for lane in self.lanes]
         priorities = [priority for lane in self.lanes for priority in lane.priorities]
         require(len({*names, REJECTED_LANE}) == len(names) + 1, "lanes need names of their own")
@@ -48,6 +52,17 @@ class Lanes:
         require(all(lane.weight >= 1 for lane in self.lanes), "a lane's weight is at least 1")
         require_choice("the default lane", self.default, tuple(names))
 
+    def named(self) -> Column:
+        """The lane that lists an envelope's priority; null if none does."""
+        folded = text.ascii_lower("priority")
+        return first_case((folded.isin(*lane.priorities), lane.name) for lane in self.lanes)
+
+    def rejects(self) -> Column:
+        """Whether an envelope's priority is unfit for any lane; null stands for false."""
+        priority = F.col("priority")
+        malformed = (F.length(priority) > self.max_priority_characters) | text.has_control(priority)
+        return malformed | (priority.isNotNull() & self.named().isNull()) if self.reject_unknown else malformed
+
 
 def order_by_lanes(envelopes: DataFrame, config: Lanes = Lanes(), like: DataFrame | None = None) -> DataFrame:
     """Add `lane`, `defaulted` and each delivery's `write_order` when the lanes of its batch take turns.
@@ -55,12 +70,7 @@ def order_by_lanes(envelopes: DataFrame, config: Lanes = Lanes(), like: DataFram
     No queue is played through. A delivery's place in its lane says in which turn it goes, and the size
     of every other lane says how many of that lane's deliveries have gone by then.
     """
-    priority = F.col("priority")
-    folded = text.ascii_lower(priority)
-    known = first_case((folded.isin(*lane.priorities), lane.name) for lane in config.lanes)
-    rejected = (F.length(priority) > config.max_priority_characters) | text.has_control(priority)
-    if config.reject_unknown:
-        rejected |= priority.isNotNull() & known.isNull()
+    known, rejected = config.named(), config.rejects()
     assigned = envelopes.withColumns(
         {
             "lane": F.when(rejected, REJECTED_LANE).otherwise(F.coalesce(known, F.lit(config.default))),

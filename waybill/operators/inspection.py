@@ -1,4 +1,4 @@
-"""A safe look at the start of every stream: bounded, in order, without bodies, and with secrets masked."""
+"""A safe look at the start of every stream: bounded, in order, with secrets masked and bodies only on request."""
 
 from dataclasses import dataclass
 
@@ -10,6 +10,7 @@ from waybill.functions import text
 from waybill.functions.columns import first_reason, named, record
 from waybill.functions.json_text import json_entries
 from waybill.operators.envelopes import POSITION, has_position, to_envelopes
+from waybill.operators.payloads import shown_body
 from waybill.operators.skew import leading_rows
 from waybill.sources.storage import materialize
 
@@ -31,7 +32,7 @@ class InspectionLimits:
         require(min(self.payload_bytes, self.headers, self.header_value_bytes) >= 0, "limits cannot be negative")
 
 
-def inspect(deliveries: DataFrame, limits: InspectionLimits) -> DataFrame:
+def inspect(deliveries: DataFrame, limits: InspectionLimits, include_payloads: bool = False) -> DataFrame:
     """The first messages of each stream within the limits, and the `stop_reason` of their stream."""
     in_order = Window.partitionBy("stream_name").orderBy("stream_sequence")
     messages = deliveries.filter(has_position()).groupBy(*POSITION).agg(F.min("delivery_id").alias("delivery_id"))
@@ -40,7 +41,8 @@ def inspect(deliveries: DataFrame, limits: InspectionLimits) -> DataFrame:
     described = named(
         payload_bytes=text.byte_size("body"), payload_sha256=text.digest("body"), headers_json=_shown_headers(limits)
     )
-    shown = to_envelopes(candidates).select(*POSITION, "subject", *described)
+    bodies = named(**shown_body()) if include_payloads else []
+    shown = to_envelopes(candidates).select(*POSITION, "subject", *described, *bodies)
     taken = F.count_if("taken").over(Window.partitionBy("stream_name"))
     offered = F.count("*").over(Window.partitionBy("stream_name"))
     reason = first_reason({"max_messages": taken == limits.messages, "max_payload_bytes": taken < offered}, "timeout")

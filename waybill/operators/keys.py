@@ -56,11 +56,15 @@ class KeyStrategy:
 
 def payload_field(body: Column, path: str) -> Column:
     """A struct: the scalar at `path` in the payload as text in `key`, or else the `reason` there is none."""
+    is_in_wrapper = path.split(".")[0] in payloads.WRAPPER_MEMBERS
+    return json_field(payloads.payload_of(F.coalesce(body, F.lit(b""))).json if is_in_wrapper else body, path)
+
+
+def json_field(document: Column, path: str) -> Column:
+    """The same for a JSON document as it stands; one that is not strict JSON has no fields."""
     steps = path.split(".")
     require(all(steps), f"the payload field {path!r} has an empty step")
-    if steps[0] in payloads.WRAPPER_MEMBERS:
-        body = payloads.payload_of(F.coalesce(body, F.lit(b""))).json
-    field = J.parse(body, J.At(steps, J.Views(kind=J.KIND, text=J.STRING, json=J.CANONICAL_TEXT)))
+    field = J.parse(document, J.At(steps, J.Views(kind=J.KIND, text=J.STRING, json=J.CANONICAL_TEXT)))
     kind = field["kind"]
     key = (
         F.when(kind == "string", text.non_blank(field["text"]))

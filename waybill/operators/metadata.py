@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from waybill.errors import require, require_limits
 from waybill.functions import strict_json as J
 from waybill.functions import subjects, text, times
 from waybill.functions.columns import first_reason, holds, literal, pin, record
@@ -27,6 +28,7 @@ from waybill.sources.config import Rule
 # Headers that belong to the broker or to tracing rather than to the publisher, lower-cased.
 RESERVED_PREFIX = "bus-"
 RESERVED_NAMES = ("traceparent", "accept-encoding")
+DURATIONS = ("age_seconds", "skew_seconds")
 
 MISSION_KEY = r"[A-Za-z][A-Za-z0-9_.:-]{0,127}"
 # Parts of a key that suggest its value is a secret.
@@ -80,6 +82,11 @@ class MissionLimits:
     max_characters: int = 4096
     max_integer: int = 2**53 - 1
 
+    def __post_init__(self) -> None:
+        require_limits(self, "max_bytes", "max_depth", "max_members", "max_items", "max_characters", "max_integer")
+        require(None not in vars(self).values(), "mission metadata needs all its limits")
+        require(not isinstance(self.profiles, str), "the profiles must be a list")
+
 
 def _within(limits: MissionLimits) -> J.Leaf:
     """Whether a tree of any depth keeps to the limits, which no column expression can walk."""
@@ -158,10 +165,10 @@ def standard_fields() -> dict[str, Column]:
 def payload_presence() -> Column:
     """Whether the body came along, and how large it was at its source and on arrival."""
     return record(
-        present=~F.col("payload_omitted"),
+        delivered_size_bytes=text.byte_size("body"),
         omitted="payload_omitted",
         original_size_bytes="original_size_bytes",
-        delivered_size_bytes=text.byte_size("body"),
+        present=~F.col("payload_omitted"),
         size_header_malformed="size_header_malformed",
     )
 
@@ -169,6 +176,12 @@ def payload_presence() -> Column:
 @cache
 def metadata_document() -> Column:
     """The standard metadata document: what is known about a delivery beyond its event columns."""
+    return record(**standard_members())
+
+
+@cache
+def standard_members() -> dict[str, Column]:
+    """The members of the standard metadata document. Those that are objects have their own in key order."""
     source = record(
         consumer="consumer",
         consumer_sequence="consumer_sequence",
@@ -179,4 +192,4 @@ def metadata_document() -> Column:
     )
     own_columns = ("created_at_ns", "published_iso")
     fields = {name: value for name, value in standard_fields().items() if name not in own_columns}
-    return record(metadata_version=F.lit(1), payload=payload_presence(), source=source, **fields)
+    return {"metadata_version": F.lit(1), "payload": payload_presence(), "source": source, **fields}

@@ -13,6 +13,7 @@ from waybill.functions.columns import first_case, first_reason, holds, named, pi
 from waybill.functions.numbers import metric_number
 from waybill.functions.times import MICROS_PER_SECOND
 from waybill.operators.envelopes import POSITION
+from waybill.operators.skew import lookup
 from waybill.operators.snapshots import NAMESPACE
 from waybill.sources.config import Rule
 
@@ -109,10 +110,11 @@ def match_notices(notices: DataFrame, deliveries: DataFrame, seconds: int) -> Da
     """Pair notices with the deliveries of their position that came up to `seconds` before them.
 
     The join key includes a time slot, so a position with a long history meets only its neighbours in time.
+    A storm of deliveries within one slot is spread over many tasks.
     """
     span = seconds * MICROS_PER_SECOND
     advised, received = F.unix_micros("advised_at"), F.unix_micros("received_at")
     slot = F.floor(advised / span)
     slotted = notices.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-    pairs = deliveries.withColumn("slot", F.floor(received / span)).join(slotted, [*POSITION, "slot"])
+    pairs = lookup(deliveries.withColumn("slot", F.floor(received / span)), slotted, [*POSITION, "slot"], "inner")
     return pairs.filter(received.between(advised - span, advised)).drop("slot", "received_at")

@@ -12,10 +12,12 @@ from waybill.errors import require_choice
 from waybill.functions import strict_json as J
 from waybill.functions import text
 from waybill.functions.columns import pin, record
+from waybill.functions.json_text import json_string
 
 DEFAULT_MODE = "json_or_envelope"
 MODES = (DEFAULT_MODE, "json_only", "text_envelope", "bytes_envelope")
 WRAPPER_MEMBERS = ("_relay", "payload")
+UNPARSED_PAYLOAD = '{"_relay_unparsed_payload":true}'
 
 _READ_BODY = StructType().add("is_json", "boolean").add("text", "string").add("escaped", "string")
 
@@ -51,19 +53,39 @@ def payloads_by_mode(body: Column) -> dict[str, Payload]:
     return {mode: payload_of(body, mode) if mode == "text_envelope" else _stored(body, mode, parsed) for mode in MODES}
 
 
+def shown_body() -> dict[str, Column]:
+    """A delivery's body for someone who has asked to see it: as text if it is UTF-8, else in base64."""
+    is_text = F.is_valid_utf8(F.col("body").cast("string"))
+    return {
+        "payload_encoding": F.when(is_text, "utf-8").otherwise("base64"),
+        "payload": F.when(is_text, F.col("body").cast("string")).otherwise(text.to_base64("body")),
+    }
+
+
+def shown_stored_payload() -> dict[str, Column]:
+    """A stored payload for someone who has asked to see it: canonical, and still sealed if it was."""
+    is_present = F.col("payload_json").isNotNull()
+    canonical = F.coalesce(J.parse("payload_json", J.CANONICAL_TEXT), F.lit(UNPARSED_PAYLOAD))
+    return {"payload_encoding": F.when(is_present, "json"), "payload": F.when(is_present, canonical)}
+
+
 def _read_body(body: Column, mode: str) -> Column:
     """A struct: `is_json`, the body as canonical JSON or else as a JSON string, and that `text` `escaped`.
 
     `text` is null if the body is not UTF-8, and `escaped` is null if it would equal `text`.
     """
     require_choice("the payload mode", mode, MODES)
-    keeps_json = mode in (DEFAULT_MODE, "json_only")
+    if mode not in (DEFAULT_MODE, "json_only"):
+        quoted = F.when(F.is_valid_utf8(body.cast("string")), json_string(body.cast("string")))
+        # Python is called only by those who ask for the escaped form.
+        escaped = _read_body(F.coalesce(quoted, F.lit("")).cast("binary"), DEFAULT_MODE)["escaped"]
+        return record(is_json=F.lit(False), text=quoted, escaped=escaped)
 
     @F.arrow_udf(_READ_BODY)
     def body_as_json(bodies: pa.Array) -> pa.Array:
         read, write_ascii = J.strict_reader(), J.canonical_writer(ascii_only=True)
         contents = bodies.to_numpy(zero_copy_only=False)
-        parsed = [read(content) if keeps_json else J.ABSENT for content in contents]
+        parsed = list(map(read, contents))
         values = [_decoded(content) if value is J.ABSENT else value for content, value in zip(contents, parsed)]
         texts = J.canonical_texts(values)
         is_plain = pc.ascii_is_printable(texts).fill_null(True).to_numpy(zero_copy_only=False)

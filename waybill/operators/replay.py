@@ -14,6 +14,7 @@ from waybill.operators.envelopes import POSITION, has_position
 from waybill.operators.keys import first_per_key
 
 START_POLICIES = ("all", "last", "last_per_subject", "new")
+DECISIONS_SCHEMA = "stream_name string, stream_sequence bigint, delivery_id bigint, selected boolean, missing boolean"
 
 
 @dataclass(frozen=True)

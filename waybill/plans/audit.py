@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from waybill.functions import strict_json as J
 from waybill.functions import text
-from waybill.functions.columns import pin, record
+from waybill.functions.columns import named, pin, record
 from waybill.operators import custody, encryption, inspection, lineage, packages
 from waybill.operators.envelopes import POSITION
 from waybill.operators.inspection import InspectionLimits
+from waybill.operators.payloads import shown_stored_payload
+from waybill.sinks.mapping import event_names
 from waybill.sinks.table import Destination, Table
 from waybill.sources import schemas
 from waybill.sources.tables import Source
@@ -20,12 +22,22 @@ STANDING_LOOKUPS = MappingProxyType({"mission_id": "M-0001", "track_id": "T-0001
 
 
 def lineage_lookup(
-    spark: SparkSession, source_dir: str, lookups: Mapping[str, str] = STANDING_LOOKUPS, limit: int = 50
+    spark: SparkSession,
+    source_dir: str,
+    lookups: Mapping[str, str] = STANDING_LOOKUPS,
+    limit: int = 50,
+    columns: Mapping[str, str] | None = None,
+    include_payloads: bool = False,
 ) -> DataFrame:
-    """Find the earliest stored events for each field and value. Payloads and metadata values are left out."""
-    found = lineage.find_events(Source(spark, source_dir).read("stored_events"), lookups, limit)
+    """Find the earliest stored events for each field and value, without metadata values or, unless asked, payloads.
+
+    `columns` gives event fields the names that the stored events have for them.
+    """
+    events = Source(spark, source_dir).read("stored_events", names=event_names(columns))
     shown = ["subject", "message_id", "priority", "classification", "labels", "received_at_ns", "stored_at_ns"]
-    return found.select("lookup_field", "result_no", *POSITION, *shown, "mission_metadata_keys")
+    payloads = named(**shown_stored_payload()) if include_payloads else []
+    found = lineage.find_events(events, lookups, limit)
+    return found.select("lookup_field", "result_no", *POSITION, *shown, "mission_metadata_keys", *payloads)
 
 
 def correlation_timelines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,14 +131,17 @@ def ordered_inspection(
     output_dir: str | None = None,
     name: str = "inspection",
     limits: InspectionLimits = InspectionLimits(),
+    include_payloads: bool = False,
 ) -> DataFrame:
     """Look at the start of every stream without consuming it: in order, bounded, with secrets masked.
 
     The records are written as JSON lines to `name`, which must lie inside `output_dir`, and returned.
+    They hold no body unless `include_payloads` asks for it.
     """
     source = Source(spark, source_dir)
     table = Table(Destination(spark, output_dir), name, file_format="json")
-    table.replace(inspection.inspect(source.read("deliveries"), limits), source.load_id("deliveries", settings=limits))
+    records = inspection.inspect(source.read("deliveries"), limits, include_payloads)
+    table.replace(records, source.load_id("deliveries", settings=(limits, include_payloads)))
     return table.read()
 
 

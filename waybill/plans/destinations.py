@@ -1,26 +1,29 @@
-"""Bulk loads into archives, object stores and outboxes, and into several destinations at once."""
+"""Bulk loads into archives, object stores and outboxes, and fanned out. A later run loads only new files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.errors import require_choice
 from waybill.functions.columns import named
 from waybill.operators.envelopes import to_envelopes
+from waybill.operators.locality import ranges_of, within
 from waybill.operators.routing import RouteRule, Routing
 from waybill.operators.skew import lookup
 from waybill.sinks import drills
-from waybill.sinks.documents import ArchiveSink, ObjectStoreSink
+from waybill.sinks.archive import ArchiveSink
+from waybill.sinks.documents import ObjectStoreSink
 from waybill.sinks.fanout import COMMITTED, EventFanOut, routed_tables
 from waybill.sinks.outboxes import HttpOutbox, ObjectCreateOutbox, PushLimits, PushOutbox
 from waybill.sinks.table import Destination, Table
-from waybill.sinks.writes import cached
+from waybill.sinks.writes import cached, together
 from waybill.sources import schemas
+from waybill.sources.arrivals import load_new_deliveries, load_new_files
 from waybill.sources.tables import Source
 
 
-def _load(source: Source) -> tuple[DataFrame, str]:
-    """All the source's deliveries as one load: the envelopes and their load id."""
-    return to_envelopes(source.read("deliveries", spread=True)), source.load_id("deliveries")
+def _in_batches_of(new: Source) -> Column:
+    """Whether a row belongs to the batches that new files touch, which are then handled whole once more."""
+    return within(F.col("batch_id"), ranges_of(new.read("deliveries"), F.col("batch_id")))
 
 
 def file_archive_by_content(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,7 +33,7 @@ def file_archive_by_content(spark: SparkSession, source_dir: str, output_dir: st
     """
     out = Destination(spark, output_dir)
     sink = ArchiveSink(out, "payload_sha256", duplicates="replace", compress=False, folder_per_subject=False)
-    sink.store(*_load(Source(spark, source_dir)))
+    load_new_deliveries(Source(spark, source_dir), out, sink.write)
     overwritten = (F.col("writes") - 1).alias("overwritten")
     return sink.read().select("path", "delivery_id", "subject", "message_id", "payload_info.size_bytes", overwritten)
 
@@ -40,11 +43,16 @@ def object_store_with_sidecars(spark: SparkSession, source_dir: str, output_dir:
 
     Returns the objects, with the number of deliveries `skipped` because their key was taken.
     """
-    sink = ObjectStoreSink(Destination(spark, output_dir))
-    sink.write(*_load(Source(spark, source_dir)))
-    objects = sink.objects.read("sidecar_key", "message_id_sha256", "payload_info")
+    out = Destination(spark, output_dir)
+    sink, attempts = ObjectStoreSink(out), Table(out, "attempts", "object_key string")
+
+    def put(envelopes: DataFrame, load_id: str) -> None:
+        together(lambda: sink.write(envelopes, load_id), lambda: attempts.append(sink.with_keys(envelopes), load_id))
+
+    load_new_deliveries(Source(spark, source_dir), out, put)
+    objects = sink.objects.read().join(attempts.read().groupBy("object_key").count(), "object_key")
     info = F.col("payload_info")
-    facts = named(payload_format=info["original_format"], payload_sha256=info["sha256"], skipped=F.col("writes") - 1)
+    facts = named(payload_format=info["original_format"], payload_sha256=info["sha256"], skipped=F.col("count") - 1)
     first = F.col("first_id").alias("delivery_id")
     return objects.select("object_key", "sidecar_key", first, "message_id_sha256", *facts)
 
@@ -54,8 +62,9 @@ def http_request_outbox(spark: SparkSession, source_dir: str, output_dir: str |
 
     Returns every delivery's `status`: ready, too_large or no_key. Only ready ones have a `request_body`.
     """
-    sink = HttpOutbox(Destination(spark, output_dir))
-    sink.write(*_load(Source(spark, source_dir)))
+    out = Destination(spark, output_dir)
+    sink = HttpOutbox(out)
+    load_new_deliveries(Source(spark, source_dir), out, sink.write)
     ready = sink.outbox.read().drop("method", "request_headers")
     return ready.unionByName(sink.refused.read(), allowMissingColumns=True)
 
@@ -67,9 +76,17 @@ def stream_push_requests(
 
     Returns one row per request with its `status`; the deliveries of failed ones are dead-lettered.
     """
-    source = Source(spark, source_dir)
-    sink = PushOutbox(Destination(spark, output_dir), limits)
-    sink.write(*_load(source), like=source.read("deliveries"))
+    source, out = Source(spark, source_dir), Destination(spark, output_dir)
+    sink = PushOutbox(out, limits)
+
+    def pack(new: Source, load_id: str) -> None:
+        due = _in_batches_of(new)
+        arrivals = source.read("deliveries").filter(due)
+        sink.requests.retract(due, excluding=load_id)
+        sink.dead_letters.retract(arrivals, excluding=load_id)
+        sink.write(to_envelopes(source.read("deliveries", spread=True).filter(due)), load_id, like=arrivals)
+
+    load_new_files(source, out, "deliveries", pack, settings=limits)
     members = named(records=F.size("delivery_ids").cast("long"), first_delivery_id=F.col("delivery_ids")[0])
     return sink.requests.read().select("batch_id", "request_no", *members, "status", "size_bytes")
 
@@ -79,8 +96,9 @@ def object_create_requests(spark: SparkSession, source_dir: str, output_dir: str
 
     Returns the outbox; `request_json` is null for a request that is too large to send.
     """
-    sink = ObjectCreateOutbox(Destination(spark, output_dir))
-    sink.write(*_load(Source(spark, source_dir)))
+    out = Destination(spark, output_dir)
+    sink = ObjectCreateOutbox(out)
+    load_new_deliveries(Source(spark, source_dir), out, sink.write)
     first = F.col("first_id").alias("delivery_id")
     return sink.outbox.read().select("external_id", first, "title", "size_bytes", "request_json")
 
@@ -98,19 +116,22 @@ def fanout_with_failing_sink(
     require_choice("the failing sink", failing_sink, tuple(routing.sinks))
     writes = {name: table.merge for name, table in routed_tables(out, routing).items()}
     fan_out = EventFanOut(out, routing, writes | {failing_sink: drills.unavailable(writes[failing_sink])})
-    load_id = source.load_id("deliveries", "subject_rules", settings=failing_sink)
-
-    # Nothing is dead-lettered here, so a message without a key is stored under its delivery id.
-    key = F.coalesce("idempotency_key", F.concat_ws(":", F.lit("delivery"), "delivery_id"))
-    envelopes = to_envelopes(source.read("deliveries", spread=True)).withColumn("idempotency_key", key)
-    with cached(fan_out.render(envelopes)) as routed:
-        fan_out.record(routed, fan_out.deliver(routed, load_id), load_id)
-
-    ledger, deliveries = fan_out.ledger.read_load(load_id), source.read("deliveries")
+    redelivery = Table(out, "redelivery", schemas.DELIVERIES)
     required, succeeded = F.col("required"), F.col("status") == COMMITTED
-    held_back = lookup(deliveries, ledger.filter(required & ~succeeded).select("batch_id"), ["batch_id"], "semi")
-    Table(out, "redelivery", schemas.DELIVERIES).append(held_back, load_id)
 
+    def send(new: Source, load_id: str) -> None:
+        due = _in_batches_of(new)
+        for table in (fan_out.ledger, redelivery):
+            table.retract(due, excluding=load_id)
+        # Nothing is dead-lettered here, so a message without a key is stored under its delivery id.
+        key = F.coalesce("idempotency_key", F.concat_ws(":", F.lit("delivery"), "delivery_id"))
+        envelopes = to_envelopes(source.read("deliveries", spread=True).filter(due)).withColumn("idempotency_key", key)
+        with cached(fan_out.render(envelopes)) as routed:
+            fan_out.record(routed, fan_out.deliver(routed, load_id), load_id)
+        blocked = fan_out.ledger.read_load(load_id).filter(required & ~succeeded).select("batch_id")
+        redelivery.append(lookup(source.read("deliveries").filter(due), blocked, ["batch_id"], "semi"), load_id)
+
+    load_new_files(source, out, "deliveries", send)
     counters = {
         "required_ok": required & succeeded,
         "required_failed": required & ~succeeded,
@@ -118,7 +139,7 @@ def fanout_with_failing_sink(
         "optional_failed": ~required & ~succeeded,
     }
     routed_count = F.coalesce(F.sum("first_copies"), F.lit(0))
-    rows = deliveries.select("batch_id").unionByName(ledger, allowMissingColumns=True)
+    rows = source.read("deliveries").select("batch_id").unionByName(fan_out.ledger.read(), allowMissingColumns=True)
     batches = rows.groupBy("batch_id").agg(
         *named(routed=routed_count, no_route=F.count_if(F.col("sink").isNull()) - routed_count),
         *(F.count_if(outcome).cast("int").alias(name) for name, outcome in counters.items()),

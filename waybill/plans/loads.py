@@ -1,4 +1,4 @@
-"""Bulk loads of deliveries into event tables, under each of the write modes."""
+"""Bulk loads of deliveries into event tables, under each of the write modes. A later run loads only new files."""
 
 from collections.abc import Sequence
 
@@ -14,11 +14,12 @@ from waybill.operators.skew import lookup
 from waybill.operators.strict_insert import batch_outcomes
 from waybill.sinks.dead_letters import DeadLetters, refusal
 from waybill.sinks.events import BusinessKeySink, InsertOnlySink, StagedSink, event_rows
-from waybill.sinks.keyed import SEEDED
+from waybill.sinks.keyed import BATCH_HAS_DUPLICATE, SEEDED
 from waybill.sinks.table import Destination, Table, keep
 from waybill.sinks.writes import together
 from waybill.sources import schemas
-from waybill.sources.tables import Source
+from waybill.sources.arrivals import load_new_deliveries, load_new_files, seed_from_stored_events
+from waybill.sources.tables import Source, fingerprint
 
 OUTAGE_REPLAY = ReplayPlan(
     patterns=("orders.>", "payments.>", "sensor.*.track.*"),
@@ -34,22 +35,25 @@ def table_insert_ignore(spark: SparkSession, source_dir: str, output_dir: str |
     deliveries `ignored` as its duplicates. Totals go to the table `write_counts`.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
-    sink, load_id = InsertOnlySink(out), source.load_id("deliveries")
-    sink.table.seed(source.read("stored_events"))
-    sink.write(to_envelopes(source.read("deliveries", spread=True)), load_id)
+    sink = InsertOnlySink(out)
 
-    attempts = source.read("deliveries").filter(has_position())
-    inserts = sink.table.log.read_load(load_id).select(F.lit(True).alias("is_insert"))
-    attempted, inserted = F.count_if(~F.col("is_insert")), F.count_if("is_insert")
-    counts = named(attempted=attempted, inserted=inserted, ignored=attempted - inserted)
-    Table(out, "write_counts").append(inserts.union(attempts.select(F.lit(False))).agg(*counts), load_id)
+    def insert(new: Source, load_id: str) -> None:
+        sink.write(to_envelopes(new.read("deliveries", spread=True)), load_id)
+        tries = new.read("deliveries").filter(has_position()).select(F.lit(False).alias("is_insert"))
+        attempted, inserted = F.count_if(~F.col("is_insert")), F.count_if("is_insert")
+        counts = named(attempted=attempted, inserted=inserted, ignored=attempted - inserted)
+        both = tries.union(sink.table.log.read_load(load_id).select(F.lit(True)))
+        Table(out, "write_counts").append(both.agg(*counts), load_id)
+
+    seed_from_stored_events(source, out, sink.table)
+    load_new_files(source, out, "deliveries", insert)
 
+    attempts = source.read("deliveries").filter(has_position())
     columns = ["subject", "message_id", "priority", "received_at_ns"]
     tried = attempts.groupBy(*POSITION).agg(*named(tries=F.count("*"), first_try=F.min("delivery_id")))
     ignored = F.coalesce(F.col("tries") - (F.col("first_try") == F.col("first_id")).cast("int"), F.lit(0))
     history = named(inserted_by=F.when(F.col("first_id") != SEEDED, F.col("first_id")), ignored=ignored)
-    # No two commits of an insert-only table share a position, so they need no folding.
-    return sink.table.log.read().join(tried, POSITION, "left").select(*POSITION, *columns, *history)
+    return sink.table.read().join(tried, POSITION, "left").select(*POSITION, *columns, *history)
 
 
 def staged_merge_selected_columns(
@@ -62,12 +66,10 @@ def staged_merge_selected_columns(
 
     Returns the table, with the number of deliveries that found each row already there as `updates`.
     """
-    source = Source(spark, source_dir)
-    sink = StagedSink(Destination(spark, output_dir), update)
-    together(
-        lambda: sink.table.seed(source.read("stored_events")),
-        lambda: sink.write(to_envelopes(source.read("deliveries", spread=True)), source.load_id("deliveries")),
-    )
+    source, out = Source(spark, source_dir), Destination(spark, output_dir)
+    sink = StagedSink(out, update)
+    seed_from_stored_events(source, out, sink.table)
+    load_new_deliveries(source, out, sink.write)
     columns = ["subject", "message_id", "received_at_ns", "priority", "classification", "labels"]
     updates = F.col("writes") - (F.col("first_id") != SEEDED).cast("int")
     return sink.table.read(*columns).select(*POSITION, *columns, updates.alias("updates"))
@@ -76,22 +78,36 @@ def staged_merge_selected_columns(
 def strict_insert_by_batch(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert batch by batch, where one position that is known already sends its whole batch to dead letters.
 
-    Returns one row per batch: its messages, its `conflicts` with the table at its turn, and its `outcome`.
+    If new files continue a batch, or hold one whose turn has passed, the batches from that one on are taken back
+    and decided again. Returns one row per batch: its messages, its `conflicts` at its turn, and its `outcome`.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
-    events, load_id = Table(out, "events", schemas.EVENTS), source.load_id("deliveries")
-    events.append(source.read("stored_events"), "seed")
-    outcomes = batch_outcomes(source.read("deliveries"), events.read(excluding=load_id))
-    outcomes = keep(out, "batches", outcomes, load_id)
-
-    failed = outcomes.filter(F.col("outcome") == "failed").select("batch_id", "outcome")
-    deliveries = lookup(source.read("deliveries", spread=True), failed, ["batch_id"], like=source.read("deliveries"))
-    reason = first_reason({"position_missing": ~has_position(), "batch_has_duplicate": F.col("outcome").isNotNull()})
-    together(
-        lambda: events.append(event_rows(to_envelopes(deliveries.filter(reason.isNull()))), load_id),
-        lambda: DeadLetters(out).publish(to_envelopes(deliveries.filter(reason.isNotNull())), load_id, refusal(reason)),
-    )
-    return outcomes
+    events, letters = Table(out, "events", f"{schemas.EVENTS}, batch_id bigint"), DeadLetters(out)
+    batches = Table(out, "batches", "batch_id bigint, messages bigint, conflicts bigint, outcome string")
+
+    def seed(new: Source, load_id: str) -> None:
+        fresh = new.read("stored_events").join(events.read(excluding=load_id), POSITION, "anti")
+        events.append(fresh.withColumn("batch_id", F.lit(None)), load_id)
+
+    def insert(new: Source, load_id: str) -> None:
+        due = F.col("batch_id") >= F.lit(new.read("deliveries").agg(F.min("batch_id")).first()[0])
+        arrivals = source.read("deliveries").filter(due)
+        for table in (events, batches):
+            table.retract(due, excluding=load_id)
+        letters.retract(arrivals, excluding=load_id)
+        batches.append(batch_outcomes(arrivals, events.read(excluding=load_id)), load_id)
+
+        failed = batches.read_load(load_id).filter(F.col("outcome") == "failed").select("batch_id", "outcome")
+        judged = lookup(source.read("deliveries", spread=True).filter(due), failed, ["batch_id"], like=arrivals)
+        reason = first_reason({"position_missing": ~has_position(), BATCH_HAS_DUPLICATE: F.col("outcome").isNotNull()})
+        together(
+            lambda: events.append(event_rows(to_envelopes(judged.filter(reason.isNull())), "batch_id"), load_id),
+            lambda: letters.publish(to_envelopes(judged.filter(reason.isNotNull())), load_id, refusal(reason)),
+        )
+
+    load_new_files(source, out, "stored_events", seed)
+    load_new_files(source, out, "deliveries", insert)
+    return batches.read()
 
 
 def business_key_upsert(
@@ -106,13 +122,15 @@ def business_key_upsert(
     Returns one row per matching delivery: `current`, `superseded`, or `rejected` with the reason why
     its payload gives no key.
     """
-    source = Source(spark, source_dir)
-    sink = BusinessKeySink(Destination(spark, output_dir), payload_field)
-    load_id = source.load_id("deliveries", settings=(pattern, payload_field))
-    deliveries = source.read("deliveries", spread=True).filter(subjects.matches(F.col("subject"), pattern))
-    sink.write(to_envelopes(deliveries), load_id)
+    out, subscribed = Destination(spark, output_dir), subjects.matches(F.col("subject"), pattern)
+    sink = BusinessKeySink(out, payload_field)
+
+    def upsert(envelopes: DataFrame, load_id: str) -> None:
+        sink.write(envelopes.filter(subscribed), load_id)
+
+    load_new_deliveries(Source(spark, source_dir), out, upsert, settings=(pattern, payload_field))
     current = sink.table.read("last_id").select(*named(delivery_id=F.col("last_id"), is_current=F.lit(True)))
-    receipts = sink.receipts.read_load(load_id).join(current, "delivery_id", "left")
+    receipts = sink.receipts.read().join(current, "delivery_id", "left")
     outcome = first_reason({"rejected": F.col("reason").isNotNull(), "current": F.col("is_current")}, "superseded")
     return receipts.select("delivery_id", *named(business_key=F.col("message_id"), outcome=outcome), "reason")
 
@@ -131,14 +149,17 @@ def durable_replay_backfill(
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
     sink, load_id = InsertOnlySink(out), source.load_id("deliveries", settings=plan)
-    started = sink.table.log.commits(excluding=load_id)
-    stored = sink.table.log.scan(started).select(*POSITION).distinct() if started else source.read("stored_events")
+    progress = Table(out, f"replay/decisions/{fingerprint(plan)}", replay.DECISIONS_SCHEMA)
+    stored = source.read("stored_events").select(*POSITION)
+    if sink.table.log.commits():
+        # What earlier runs of this plan have added still counts as written by it.
+        by_others = sink.table.log.read().join(progress.read().filter("missing"), POSITION, "anti")
+        stored = stored.union(by_others.select(*POSITION)).distinct()
     decisions = replay.decide_replay(source.read("deliveries"), stored, plan)
     if dry_run:
         return replay.replay_report(decisions)
 
-    progress = Table(out, "replay/decisions")
-    together(lambda: progress.append(decisions, load_id), lambda: sink.table.seed(source.read("stored_events")))
+    together(lambda: progress.append(decisions, load_id), lambda: seed_from_stored_events(source, out, sink.table))
     decisions = progress.read_load(load_id)
     missing = source.read("deliveries", spread=True).join(decisions.filter("missing"), "delivery_id", "semi")
     sink.store(to_envelopes(missing), load_id)

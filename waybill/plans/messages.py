@@ -69,20 +69,27 @@ def sign_outbound_messages(
     spark: SparkSession,
     source_dir: str,
     key_id: str = "sign-outbound",
-    fields: Sequence[str] = authenticity.SIGNABLE_FIELDS,
+    fields: Sequence[str] = authenticity.ENVELOPE_FIELDS,
 ) -> DataFrame:
-    """Sign each message's body and metadata with HMAC-SHA256, so that a downstream gate can verify them."""
+    """Sign each message's body and metadata with HMAC-SHA256, so that a downstream gate can verify them.
+
+    `fields` may also name mission_metadata and security_labels.
+    """
     source = Source(spark, source_dir)
     signed = authenticity.sign(to_envelopes(source.read("deliveries", spread=True)), source.keys(), key_id, fields)
     return signed.select("delivery_id", "signed_text", "signature")
 
 
-def custody_evidence(spark: SparkSession, source_dir: str, algorithm: str = "sha256") -> DataFrame:
+def custody_evidence(
+    spark: SparkSession, source_dir: str, algorithm: str = "sha256", max_input_bytes: int | None = None
+) -> DataFrame:
     """Compute each message's payload, metadata and record hashes with sha256 or sha512.
 
-    A message whose link to a previous record is malformed is not `accepted` and gets no hashes.
+    A message is not `accepted`, and gets no hashes, if its link to a previous record is malformed or if its
+    payload or metadata is larger than `max_input_bytes`.
     """
+    settings = custody.Custody(algorithm, max_input_bytes=max_input_bytes)
     envelopes = to_envelopes(Source(spark, source_dir).read("deliveries", spread=True))
     hashes = (f"custody.{part}_hash" for part in ("payload", "metadata", "previous_record", "record"))
     accepted = F.col("custody").isNotNull().alias("accepted")
-    return custody.with_custody(envelopes, algorithm).select("delivery_id", accepted, *hashes)
+    return custody.with_custody(envelopes, settings).select("delivery_id", accepted, *hashes)

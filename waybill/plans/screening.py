@@ -21,13 +21,13 @@ def _split(out: Destination, judged: DataFrame, accepted: Column, verdict: list[
     """Write the deliveries and their verdicts in one pass, into the folders accepted=true and accepted=false."""
     columns = StructType.fromDDL(schemas.DELIVERIES).names
     table = Table(out, "deliveries", partition_by=["accepted"])
-    table.append(judged.select(*columns, *verdict, accepted.alias("accepted")), load_id)
-    return table.read_load(load_id)
+    table.replace(judged.select(*columns, *verdict, accepted.alias("accepted")), load_id)
+    return table.read()
 
 
 def _split_and_count(out: Destination, judged: DataFrame, load_id: str) -> DataFrame:
     written = _split(out, judged, F.size("violations") == 0, ["violations"], load_id)
-    Table(out, "gate_counts").append(gates.outcome_counts(written), load_id)
+    Table(out, "gate_counts").replace(gates.outcome_counts(written), load_id)
     return written
 
 
@@ -124,7 +124,9 @@ def admission_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     rejected were sound and only `failed_with_batch`. No destination is written.
     """
     source = Source(spark, source_dir)
-    judged = admission.admit(source.read("deliveries", spread=True), admission.AdmissionConfig.read(source))
-    widened = admission.fail_whole_batches(materialize(judged.select("batch_id", "delivery_id", "refusal")))
+    config = admission.AdmissionConfig.read(source)
+    judged = admission.admit(source.read("deliveries", spread=True), config)
+    judged = materialize(judged.select("batch_id", "delivery_id", "refusal"))
+    widened = admission.fail_whole_batches(judged, admission.batch_failures(judged))
     sound = F.count_if(F.col("reason") == admission.FAILED_WITH_BATCH).alias(admission.FAILED_WITH_BATCH)
-    return widened.select("batch_id", "refusal.*").groupBy("batch_id").agg(*admission.stage_counts(), sound)
+    return widened.select("batch_id", "refusal.*").groupBy("batch_id").agg(*admission.stage_counts(config), sound)

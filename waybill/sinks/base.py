@@ -4,18 +4,31 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from waybill.functions.columns import any_of, first_reason
 from waybill.sinks.dead_letters import DeadLetters, refusal
+from waybill.sinks.keyed import BATCH_HAS_DUPLICATE, KeyedTable
 from waybill.sinks.table import Destination
 from waybill.sinks.writes import cached, together
 
 
 class Sink(ABC):
-    """A destination for envelopes."""
+    """A destination for envelopes. If its duplicate policy can be chosen, `keyed` is the table that has it."""
+
+    keyed: KeyedTable | None = None
 
     def __init__(self, out: Destination):
         self.dead_letters = DeadLetters(out)
+        self.children: list[Sink] = []
+
+    def family(self) -> list["Sink"]:
+        """This sink and all that it passes messages on to."""
+        return [self, *(member for child in self.children for member in child.family())]
+
+    def judges_batches(self) -> bool:
+        """Whether a message's fate depends on the others of its batch, which should then come in the same load."""
+        return self.keyed is not None and self.keyed.duplicates == "fail"
 
     @abstractmethod
     def write(self, envelopes: DataFrame, load_id: str) -> None:
@@ -25,20 +38,35 @@ class Sink(ABC):
 class ScreeningSink(Sink):
     """A sink that can tell cheaply what it refuses, so each of its two writes reads just its own rows."""
 
+    def with_keys(self, envelopes: DataFrame) -> DataFrame:
+        """Add the columns by which the sink names a message."""
+        return envelopes
+
     @abstractmethod
     def refusals(self) -> Mapping[str, Column]:
         """Reasons for refusing an envelope, and their conditions. All are false for one that is fit."""
 
     @abstractmethod
     def store(self, envelopes: DataFrame, load_id: str) -> None:
-        """Commit envelopes that are known to be fit."""
+        """Commit envelopes that have their keys and are known to be fit."""
 
     def write(self, envelopes: DataFrame, load_id: str) -> None:
-        reasons = self.refusals()
+        self.settle(*self.screen(envelopes, load_id), load_id)
+
+    def screen(self, envelopes: DataFrame, load_id: str) -> tuple[DataFrame, Mapping[str, Column]]:
+        """The envelopes with their keys, and all reasons to refuse one: its own, and its batch's."""
+        keyed, reasons = self.with_keys(envelopes), dict(self.refusals())
+        if self.keyed:
+            keyed = self.keyed.with_failed_batches(keyed, ~any_of(reasons.values()), load_id)
+            reasons[BATCH_HAS_DUPLICATE] = F.col(BATCH_HAS_DUPLICATE)
+        return keyed, reasons
+
+    def settle(self, screened: DataFrame, reasons: Mapping[str, Column], load_id: str) -> None:
+        """Store the screened envelopes that are fit, and dead-letter the others."""
         refused = any_of(reasons.values())
         together(
-            lambda: self.store(envelopes.filter(~refused), load_id),
-            lambda: self.dead_letters.publish(envelopes.filter(refused), load_id, refusal(first_reason(reasons))),
+            lambda: self.store(screened.filter(~refused), load_id),
+            lambda: self.dead_letters.publish(screened.filter(refused), load_id, refusal(first_reason(reasons))),
         )
 
 
@@ -61,3 +89,8 @@ class RenderingSink(Sink):
 def fit(records: DataFrame) -> DataFrame:
     """The rendered records that are not refused."""
     return records.filter(records["letter"].isNull())
+
+
+def write_order(envelopes: DataFrame) -> Column:
+    """What orders the messages of a batch: their place by priority lanes if they were given one, else their id."""
+    return F.col("write_order" if "write_order" in envelopes.columns else "delivery_id").alias("write_order")

@@ -60,6 +60,10 @@ class DeadLetters:
         """Commit the letters that some of these rows carry already."""
         self.table.put(rows.filter(F.col("letter").isNotNull()).select("letter.*"), load_id)
 
+    def retract(self, deliveries: DataFrame, excluding: str) -> None:
+        """Take back what other loads have filed about deliveries that are being judged again."""
+        self.table.log.retract(deliveries.select(F.col("delivery_id").alias("letter_id")), excluding)
+
 
 @cache
 def _members(content: LetterContent) -> dict[str, Column | str]:

@@ -1,11 +1,13 @@
-"""Failure drills: a write that is down or slow, to rehearse how a job copes before a real outage."""
+"""Failure drills: a write that is down, breaks off or is slow, to rehearse how a job copes before a real outage."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waybill.errors import TemporaryError
-from waybill.sinks.writes import Write, given_up
+from waybill.sinks.table import Staged
+from waybill.sinks.writes import Stage, Write, given_up
 
 
 def unavailable(write: Write, attempts: float = float("inf")) -> Write:
@@ -20,12 +22,30 @@ def unavailable(write: Write, attempts: float = float("inf")) -> Write:
     return write_after_outage
 
 
-def delayed(write: Write, seconds: float) -> Write:
-    """The write, after a stall like that of a destination which is slow to answer."""
+def interrupted(write: Write, attempts: int) -> Write:
+    """The write, whose first `attempts` calls get under way and then fail in their tasks with an ordinary error."""
+    calls, lost = count(1), "the connection to the destination was lost"
 
-    def write_after_stall(rows: DataFrame, load_id: str) -> None:
-        if given_up.get().wait(seconds):
-            raise TemporaryError(f"load {load_id} was given up before the destination answered")
-        write(rows, load_id)
+    def write_until_cut_off(rows: DataFrame, load_id: str) -> None:
+        is_cut_off = next(calls) <= attempts
+        write(rows.filter(F.assert_true(F.col("subject").isNull(), lost).isNull()) if is_cut_off else rows, load_id)
+        if is_cut_off:
+            raise ConnectionError(lost)
+
+    return write_until_cut_off
+
+
+def delayed(stage: Stage, seconds: float) -> Stage:
+    """The staged write, with a stall before its commit like that of a destination which is slow to answer."""
+
+    def stage_with_stall(rows: DataFrame, load_id: str) -> Staged:
+        staged = stage(rows, load_id)
+
+        def commit_after_stall() -> None:
+            if given_up.get().wait(seconds):
+                raise TemporaryError(f"load {load_id} was given up before the destination answered")
+            staged.commit()
+
+        return staged._replace(commit=commit_after_stall)
 
-    return write_after_stall
+    return stage_with_stall

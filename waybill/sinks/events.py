@@ -14,9 +14,10 @@ from waybill.operators.envelopes import OMITTED_REASON, POSITION, has_key, has_p
 from waybill.operators.metadata import metadata_document, with_header_documents
 from waybill.operators.payloads import payload_of
 from waybill.operators.routing import TableRouting
-from waybill.sinks.base import RenderingSink, ScreeningSink, fit
+from waybill.sinks.base import RenderingSink, ScreeningSink, fit, write_order
 from waybill.sinks.dead_letters import refusal
 from waybill.sinks.keyed import KeyedTable
+from waybill.sinks.mapping import event_names
 from waybill.sinks.table import Destination, Table
 from waybill.sinks.writes import together
 from waybill.sources import schemas
@@ -36,7 +37,7 @@ def event_rows(envelopes: DataFrame, *others: Column | str) -> DataFrame:
         "mission_metadata_json",
         "security_labels_json",
         *(name if name in present else default.alias(name) for name, default in defaults.items()),
-        *(name for name in ("delivery_id", *keys.HISTORY) if name in present),
+        *(name for name in ("delivery_id", *keys.HISTORY, "repeats") if name in present),
         *others,
     )
 
@@ -55,11 +56,18 @@ def _plain_columns() -> list[Column]:
 
 
 class EventSink(ScreeningSink):
-    """The event table: one row per position."""
-
-    def __init__(self, out: Destination, duplicates: str = "replace", update: Sequence[str] | None = None):
+    """The event table: one row per position. `columns` gives fields the names that the destination has for them."""
+
+    def __init__(
+        self,
+        out: Destination,
+        duplicates: str = "replace",
+        update: Sequence[str] | None = None,
+        columns: Mapping[str, str] | None = None,
+    ):
         super().__init__(out)
-        self.table = KeyedTable(out, "events", schemas.EVENTS, POSITION, duplicates, update)
+        names = event_names(columns)
+        self.table = self.keyed = KeyedTable(out, "events", schemas.EVENTS, POSITION, duplicates, update, names=names)
 
     def refusals(self) -> Mapping[str, Column]:
         return {"position_missing": ~has_position()}
@@ -71,8 +79,8 @@ class EventSink(ScreeningSink):
 class InsertOnlySink(EventSink):
     """An event table whose rows never change once they are stored."""
 
-    def __init__(self, out: Destination):
-        super().__init__(out, duplicates="skip")
+    def __init__(self, out: Destination, columns: Mapping[str, str] | None = None):
+        super().__init__(out, duplicates="skip", columns=columns)
 
     def store(self, envelopes: DataFrame, load_id: str) -> None:
         self.table.insert_missing(envelopes, load_id, event_rows)
@@ -81,8 +89,8 @@ class InsertOnlySink(EventSink):
 class StagedSink(EventSink):
     """An event table that is loaded through a staging table, so that a failed merge repeats no mapping."""
 
-    def __init__(self, out: Destination, update: Sequence[str] | None = None):
-        super().__init__(out, update=update)
+    def __init__(self, out: Destination, update: Sequence[str] | None = None, columns: Mapping[str, str] | None = None):
+        super().__init__(out, update=update, columns=columns)
         self.staging = Table(out, "staging", f"{schemas.EVENTS}, delivery_id bigint, load_id string")
 
     def store(self, envelopes: DataFrame, load_id: str) -> None:
@@ -93,17 +101,17 @@ class StagedSink(EventSink):
 
 
 class AuditSink(ScreeningSink):
-    """An event table without a key, which keeps redeliveries too."""
+    """An event table without a key, which keeps redeliveries too, and their order within each batch."""
 
     def __init__(self, out: Destination):
         super().__init__(out)
-        self.table = Table(out, "audit", f"{schemas.EVENTS}, delivery_id bigint")
+        self.table = Table(out, "audit", f"{schemas.EVENTS}, delivery_id bigint, batch_id bigint, write_order bigint")
 
     def refusals(self) -> Mapping[str, Column]:
         return {"position_missing": ~has_position()}
 
     def store(self, envelopes: DataFrame, load_id: str) -> None:
-        self.table.append(event_rows(envelopes), load_id)
+        self.table.append(event_rows(envelopes, "batch_id", write_order(envelopes)), load_id)
 
 
 class IdempotentSink(ScreeningSink):
@@ -167,15 +175,18 @@ class BusinessKeySink(RenderingSink):
 class RoutedTablesSink(RenderingSink):
     """One event table for each routed name, each merged by its own `row_key`."""
 
-    def __init__(self, out: Destination, routing: TableRouting):
+    def __init__(self, out: Destination, routing: TableRouting, columns: Mapping[str, str] | None = None):
         super().__init__(out)
         self.routing = routing
-        schema = f"{schemas.EVENTS}, row_key string"
-        self.tables = {name: KeyedTable(out, f"tables/{name}", schema, ["row_key"]) for name in routing.strategies}
+        schema, names = f"{schemas.EVENTS}, row_key string, key_id string", event_names(columns)
+        self.tables = {
+            name: KeyedTable(out, f"tables/{name}", schema, ["row_key"], names=names) for name in routing.strategies
+        }
 
     def render(self, envelopes: DataFrame) -> DataFrame:
         letter = self.dead_letters.letter(refusal(F.when(F.col("row_key").isNull(), "key_missing")))
-        return event_rows(self.routing.select(envelopes), "table_name", "row_key", letter)
+        key_id = "key_id" if "key_id" in envelopes.columns else F.lit(None).cast("string").alias("key_id")
+        return event_rows(self.routing.select(envelopes), "table_name", "row_key", key_id, letter)
 
     def store(self, records: DataFrame, load_id: str) -> None:
         def merge(name: str) -> None:

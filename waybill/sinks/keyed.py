@@ -1,31 +1,44 @@
 """Tables with a key, and what they do when it comes again.
 
-A merge commits only the load's own rows, one per key, and reading folds the commits together. A write
-therefore costs as much as its load, however large the table is. `compact` folds once and for all.
+A merge commits only the load's own rows, one per key and sorted by their locator. It looks at earlier commits
+only within the load's ranges of locators, and marks the rows whose key `repeats` a stored one. Reading settles
+just the marked keys, on narrow columns, so filters and the choice of columns reach the scan of the rows.
 """
 
 import json
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.errors import DuplicateKeyError, require, require_choice
-from waybill.functions.columns import all_of
+from waybill.functions.columns import all_of, holds, named
 from waybill.operators.keys import HISTORY, HISTORY_SCHEMA, fold, with_history
-from waybill.sinks.table import Destination, Table
+from waybill.operators.locality import locator
+from waybill.operators.skew import lookup
+from waybill.operators.strict_insert import failed_batches
+from waybill.sinks.table import Destination, Staged, Table
+from waybill.sources import storage
 
 DUPLICATE_POLICIES = ("replace", "skip", "fail")
+# The column that `with_failed_batches` adds, and the reason in the letters of such a batch.
+BATCH_HAS_DUPLICATE = "batch_has_duplicate"
 # The place in history of rows that the table started with: before every delivery.
 SEEDED = -(2**63)
 LAYOUT_KEY = "waybill.keyed"
+MARKS = ("locator", "repeats")
+COMPACT_COMMITS_SETTING = "spark.waybill.compactCommits"
+DEFAULT_COMPACT_COMMITS = 64
 
 Render = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
-    """One row per key. A repeated key `replace`s the `update` columns (default: all), is skipped, or fails."""
+    """One row per key. A repeated key `replace`s the `update` columns (default: all), is skipped, or fails.
+
+    A key that is a digest can be `located_by` the column that it was made from.
+    """
 
     def __init__(
         self,
@@ -36,88 +49,160 @@ class KeyedTable:
         duplicates: str = "replace",
         update: Sequence[str] | None = None,
         partition_by: Sequence[str] = (),
+        names: Mapping[str, str] | None = None,
+        located_by: Sequence[str] = (),
     ):
         require_choice("the duplicate policy", duplicates, DUPLICATE_POLICIES)
-        self.log = Table(out, name, f"{schema}, {HISTORY_SCHEMA}", partition_by=partition_by)
-        self.keys, self.duplicates = list(keys), duplicates
-        self._columns = [column for column in self.log.schema.names if column not in HISTORY]
+        stored = f"{schema}, {HISTORY_SCHEMA}, locator bigint, repeats boolean"
+        self.log = Table(out, name, stored, partition_by=partition_by, names=names)
+        self.keys, self.duplicates, self.locator = list(keys), duplicates, locator(*located_by or keys)
+        self._columns = [column for column in self.log.schema.names if column not in (*HISTORY, *MARKS)]
         self.update = update if duplicates == "replace" else ()
         for column in self.update or ():
             require(column not in self.keys, f"the key column {column} cannot be updated")
             require(column in self._columns, f"there is no column {column}")
         # Every file says how the table folds, so that it can be opened by its path alone.
         layout = {"keys": self.keys, "duplicates": duplicates, "update": update, "partition_by": partition_by}
-        self.log.schema["writes"].metadata = {LAYOUT_KEY: json.dumps({"schema": schema, **layout})}
+        self.log.schema["writes"].metadata = {LAYOUT_KEY: json.dumps({"schema": schema, "names": names, **layout})}
+
+    def seed(self, rows: DataFrame, load_id: str = "seed") -> None:
+        """Add existing rows with distinct keys, as if they had been there before every delivery."""
+        self._append_unchecked(with_history(rows, F.lit(SEEDED), writes=0), load_id)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table from existing rows with distinct keys. Only the first call has an effect."""
-        self.log.append(with_history(rows, F.lit(SEEDED), writes=0), "seed")
+    def reset(self, rows: DataFrame, load_id: str) -> None:
+        """Start the table anew from existing rows with distinct keys."""
+        seeded = with_history(rows, F.lit(SEEDED), writes=0)
+        self.log.replace(self._laid_out(seeded.withColumn("repeats", F.lit(False))), load_id)
 
     def merge(self, rows: DataFrame, load_id: str, render: Render | None = None) -> None:
         """Apply rows in the order of their `delivery_id`, which also decides between loads that arrive late.
 
         The rows have the table's columns, or `render` adds those, and then only to the rows that win.
         """
-        if render and self.update:
-            rows, render = render(rows), None
-        winners = self.winners(rows if render else rows.selectExpr(*self._columns, "delivery_id"))
-        if self.duplicates == "skip":
-            winners = self.unseen(winners, load_id, "first_id")
-        elif self.duplicates == "fail":
-            self.refuse_duplicates(winners, load_id)
-        self.log.append(render(winners) if render else winners, load_id)
+        if self._begin(load_id):
+            self.log.append(self._changes(rows, load_id, render), load_id)
+
+    def stage(self, rows: DataFrame, load_id: str) -> Staged:
+        """Do all the work of a merge but its commit. Nothing else may be written to the table in between."""
+        return self.log.stage(self._changes(rows, load_id, None), load_id)
 
     def insert_missing(self, rows: DataFrame, load_id: str, render: Render = lambda rows: rows) -> None:
         """Add the first row of each key that no other load has written. Nothing stored ever changes."""
-        stored = self.log.read(excluding=load_id).select(*self.keys)
-        self.log.append(render(self.winners(rows).join(stored, self.keys, "anti")), load_id)
+        if self._begin(load_id):
+            missing = self.winners(rows).join(self.stored_near(rows, load_id).select(*self.keys), self.keys, "anti")
+            self.log.append(self._laid_out(render(missing).withColumn("repeats", F.lit(False))), load_id)
+
+    def append_winners(self, folded: DataFrame, load_id: str) -> None:
+        """Commit stored, folded rows even where they lose to earlier ones, so that their writes are counted."""
+        if self._begin(load_id):
+            self.log.append(self._laid_out(self._marked(folded, self.stored_near(folded, load_id))), load_id)
 
     def put(self, rows: DataFrame, load_id: str) -> None:
-        """Set rows with distinct keys over whatever earlier loads wrote."""
+        """Set rows with distinct keys over whatever earlier loads wrote, without looking at that."""
         history = self.log.history()
-        self.log.append(with_history(rows, F.lit(history[-1].number + 1 if history else 0)), load_id)
-
-    def read(self, *columns: str, excluding: str | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows with their history. Name `columns`, or keys `among`, to fold no more than needed."""
-        commits = self.log.commits(excluding)
-        rows = self.log.scan(commits)
-        if columns:
-            rows = rows.select(*dict.fromkeys([*self.keys, *columns, *HISTORY]))
-        if among is not None:
-            rows = rows.join(among, self.keys, "semi")
-        return fold(rows, self.keys, self.update) if len(commits) > 1 else rows
-
-    def unseen(self, rows: DataFrame, load_id: str, winner: str) -> DataFrame:
-        """The folded rows whose key is new, or whose `first_id` or `last_id` beats the stored one."""
-        stored = self.log.read(excluding=load_id).select(F.struct(*self.keys, winner).alias("_stored"))
+        self._append_unchecked(with_history(rows, F.lit(history[-1].number + 1 if history else 0)), load_id)
+
+    def read(self, *columns: str) -> DataFrame:
+        """The current rows with their history; all columns, or the keys and those named."""
+        shown = list(dict.fromkeys([*self.keys, *(columns or self._columns), *HISTORY]))
+        commits = self.log.commits()
+        if len(commits) <= 1:
+            return self.log.scan(commits).select(*shown)
+        rows = self.log.scan(commits, with_commit=True)
+        repeated = rows.filter(F.col("repeats") | F.col("repeats").isNull()).select(*self.keys)
+        changing = {name: F.max_by(name, "last_id") for name in self.update or ()}
+        changing |= {"first_id": F.min("first_id"), "last_id": F.max("last_id"), "writes": F.sum("writes")}
+        winner = F.max_by("commit", "last_id") if self.update is None else F.min_by("commit", "first_id")
+        outcome = F.struct(*named(commit=winner, **changing)).alias("_settled")
+        settled = rows.join(repeated, self.keys, "semi").groupBy(*self.keys).agg(outcome)
+        current = rows.join(settled, self.keys, "left").filter(~holds(F.col("_settled.commit") != F.col("commit")))
+        return current.withColumns({name: F.coalesce(f"_settled.{name}", name) for name in changing}).select(*shown)
+
+    def read_among(self, keys: DataFrame, excluding: str) -> DataFrame:
+        """The rows that these keys had before a load. The keys are read twice."""
+        found = self.stored_near(keys, excluding).drop(*MARKS).join(keys, self.keys, "semi")
+        return fold(found, self.keys, self.update)
+
+    def stored_near(self, rows: DataFrame, excluding: str) -> DataFrame:
+        """What other loads wrote under the keys of these rows, along with some rows of neighbouring keys."""
+        return self.log.read_near(rows, self.locator, "locator", excluding)
+
+    def unseen(self, folded: DataFrame, load_id: str, winner: str) -> DataFrame:
+        """The stored, folded rows whose key is new, or whose `first_id` or `last_id` beats the table's."""
+        stored = self.stored_near(folded, load_id).select(F.struct(*self.keys, winner).alias("_stored"))
         theirs, ours = F.col(f"_stored.{winner}"), F.col(winner)
         same_key = all_of(F.col(f"_stored.{key}") == F.col(key) for key in self.keys)
-        return rows.join(stored, same_key & (theirs <= ours if winner == "first_id" else theirs >= ours), "anti")
+        return folded.join(stored, same_key & (theirs <= ours if winner == "first_id" else theirs >= ours), "anti")
+
+    def with_failed_batches(self, rows: DataFrame, claims: Column, load_id: str) -> DataFrame:
+        """Add whether a row's batch fails, which under the policy `fail` it does for one key that is taken.
+
+        Batches take their turns in order, with the keys of their rows for which `claims` holds.
+        """
+        if self.duplicates != "fail":
+            return rows.withColumn(BATCH_HAS_DUPLICATE, F.lit(False))
+        key = F.to_json(F.struct(*self.keys)).alias("position")
+        wanted = storage.materialize(rows.filter(claims).select("batch_id", key, self.locator.alias("locator")))
+        stored = self.log.read_near(wanted, F.col("locator"), "locator", load_id).select(key)
+        failed = failed_batches(wanted, stored).withColumn(BATCH_HAS_DUPLICATE, F.lit(True))
+        return lookup(rows, failed, ["batch_id"], like=wanted).fillna(False, BATCH_HAS_DUPLICATE)
 
     def write_counts(self, load_id: str) -> DataFrame:
         """One row: how many of a committed merge's deliveries `inserted` a row, and how many `updated` one."""
-        earlier = self.log.read(excluding=load_id).select(*self.keys, F.lit(True).alias("known"))
-        sides = self.log.read_load(load_id).select(*self.keys, "writes").unionByName(earlier, allowMissingColumns=True)
-        keys = sides.groupBy(*self.keys).agg(F.sum("writes").alias("writes"), F.max("known").alias("known"))
-        inserted = F.count_if(F.col("known").isNull())
-        return keys.agg(inserted.alias("inserted"), (F.coalesce(F.sum("writes"), F.lit(0)) - inserted).alias("updated"))
+        inserted, writes = F.count_if(~F.col("repeats")), F.coalesce(F.sum("writes"), F.lit(0))
+        return self.log.read_load(load_id).agg(*named(inserted=inserted, updated=writes - inserted))
 
     def compact(self) -> None:
-        """Fold all commits into one, after which reading needs no shuffle."""
+        """Fold all commits into one, after which reading is a plain scan."""
         commits = self.log.commits()
         if len(commits) > 1:
-            self.log.replace(self.read(), f"compact-{commits[-1].number}")
+            current = self.read(*self._columns, "locator").withColumn("repeats", F.lit(False))
+            ordered = current.repartitionByRange("locator").sortWithinPartitions(*self.log.partition_by, "locator")
+            self.log.replace(ordered, f"compact-{self.log.history()[-1].number}")
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """A load's rows folded to one per key, with their history."""
         return fold(with_history(rows, F.col("delivery_id")), self.keys, self.update)
 
-    def refuse_duplicates(self, folded: DataFrame, load_id: str) -> None:
-        """Raise a DuplicateKeyError if a folded load holds a key twice, or one that is stored."""
-        stored = self.log.read(excluding=load_id).select(*self.keys, F.lit(1).alias("writes"))
-        writes = folded.select(*self.keys, "writes").union(stored).groupBy(*self.keys).agg(F.sum("writes").alias("n"))
-        if repeated := writes.filter(F.col("n") > 1).count():
+    def _changes(self, rows: DataFrame, load_id: str, render: Render | None) -> DataFrame:
+        stored = self.stored_near(rows, load_id)
+        if render and self.update:
+            rows, render = render(rows), None
+        changes = self._marked(self.winners(rows if render else rows.select(*self._columns, "delivery_id")), stored)
+        if self.duplicates == "skip":
+            changes = changes.filter(~holds(F.col("_stored_first") <= F.col("first_id")))
+        elif self.duplicates == "fail" and (repeated := changes.filter("repeats or writes > 1").count()):
             raise DuplicateKeyError(f"load {load_id} repeats {repeated} keys of {self.log.path}")
+        return self._laid_out(render(changes) if render else changes)
+
+    def _marked(self, folded: DataFrame, stored: DataFrame) -> DataFrame:
+        firsts = stored.groupBy(*self.keys).agg(F.min("first_id").alias("_stored_first"))
+        return folded.join(firsts, self.keys, "left").withColumn("repeats", F.col("_stored_first").isNotNull())
+
+    def _append_unchecked(self, rows: DataFrame, load_id: str) -> None:
+        """Unless the caller has marked the rows, any of them may repeat a stored key."""
+        if self._begin(load_id):
+            marked = rows if "repeats" in rows.columns else rows.withColumn("repeats", F.lit(bool(self.log.commits())))
+            self.log.append(self._laid_out(marked), load_id)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        stored = rows.withColumn("locator", self.locator).select(*self.log.schema.names)
+        return stored.sortWithinPartitions(*self.log.partition_by, "locator")
+
+    def _begin(self, load_id: str) -> bool:
+        """Whether the load is still to be written. Before it is, many commits are compacted.
+
+        That waits until they outweigh the first commit, so all compactions together rewrite a row about twice.
+        """
+        if self.log.has(load_id):
+            return False
+        spark, commits = self.log.spark, self.log.commits()
+        every = int(spark.conf.get(COMPACT_COMMITS_SETTING, str(DEFAULT_COMPACT_COMMITS)))
+        if commits and len(commits) % every == 0:
+            first, *later = (storage.contents(spark, commit.folder).size_bytes for commit in commits)
+            if sum(later) >= first:
+                self.compact()
+        return True
 
 
 def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:

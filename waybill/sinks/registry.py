@@ -7,6 +7,7 @@ from waybill.errors import require, require_choice
 from waybill.operators.routing import RouteRule, Routing, TableRouting, TableRule
 from waybill.options import bind
 from waybill.sinks import documents, events, outboxes
+from waybill.sinks.archive import ArchiveSink
 from waybill.sinks.base import Sink
 from waybill.sinks.fanout import FanOut
 from waybill.sinks.spool import SpoolSink
@@ -28,14 +29,21 @@ def build_sink(name: str, out: Destination, source: Source, options: Mapping[str
     return factory(out, **context, **bind(factory, options or {}))
 
 
-def _routed_tables(out: Destination, source: Source, default_table: str = "events") -> Sink:
-    return events.RoutedTablesSink(out, TableRouting(source.rules().parse("table_route", TableRule), default_table))
+def _routed_tables(
+    out: Destination, source: Source, default_table: str = "events", columns: Mapping[str, str] | None = None
+) -> Sink:
+    routing = TableRouting(source.rules().parse("table_route", TableRule), default_table)
+    return events.RoutedTablesSink(out, routing, columns)
 
 
 def _spool(
-    out: Destination, source: Source, key_id: str = "spool-edge", capacity: tuple[int, int] | None = None
+    out: Destination,
+    source: Source,
+    key_id: str = "spool-edge",
+    capacity: tuple[int, int] | None = None,
+    duplicates: str = "skip",
 ) -> Sink:
-    return SpoolSink(out, source.keys(), key_id, capacity=capacity)
+    return SpoolSink(out, source.keys(), key_id, capacity=capacity, duplicates=duplicates)
 
 
 def _fan_out(
@@ -47,12 +55,14 @@ def _fan_out(
 ) -> Sink:
     """`sinks` gives the `kind` and `options` of the sinks that routes name; the others are keyed event tables."""
     routing = Routing(source.rules().parse("route", RouteRule), mode, no_match)
-    writes = {}
+    children = {}
     for name, child in (dict.fromkeys(routing.sinks, {}) | dict(sinks or {})).items():
         require_choice("a sink of the fan-out", name, tuple(routing.sinks))
         kind, folder = child.get("kind", "keyed_events"), out.within(f"sinks/{name}")
-        writes[name] = build_sink(kind, folder, source, child.get("options")).write
-    return FanOut(out, routing, writes)
+        children[name] = build_sink(kind, folder, source, child.get("options"))
+    fan_out = FanOut(out, routing, {name: child.write for name, child in children.items()})
+    fan_out.children += children.values()
+    return fan_out
 
 
 _FACTORIES: dict[str, Callable[..., Sink]] = {
@@ -64,7 +74,7 @@ _FACTORIES: dict[str, Callable[..., Sink]] = {
     "business_key": events.BusinessKeySink,
     "routed_tables": _routed_tables,
     "headers_only": events.HeadersOnlySink,
-    "archive": documents.ArchiveSink,
+    "archive": ArchiveSink,
     "object_store": documents.ObjectStoreSink,
     "key_value": documents.KeyValueSink,
     "http_outbox": outboxes.HttpOutbox,

@@ -7,17 +7,21 @@ another, so this is as safe on an object store as on a file system. A table has
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.errors import require
+from waybill.operators.locality import ranges_of, within
 from waybill.sources import storage
+from waybill.sources.schemas import renamed
 
+MAX_BROADCAST_HASHES = 4_000_000
 _NAME = r"[A-Za-z0-9][A-Za-z0-9_-]*"
-_COMMIT = re.compile(rf"/(commit=(\d+)\.(add|all)\.({_NAME})\.\w+)/_SUCCESS$")
+_COMMIT = re.compile(rf"/(commit=(\d+)\.(add|all|fix)\.({_NAME})\.\w+)/_SUCCESS$")
 
 
 class Destination:
@@ -46,12 +50,24 @@ class Commit(NamedTuple):
     folder: str
 
 
+class Staged(NamedTuple):
+    """A load whose files are written but not visible, until it is either committed or abandoned."""
+
+    commit: Callable[[], None]
+    abandon: Callable[[], None]
+
+
 def _in_force(history: list[Commit]) -> list[Commit]:
-    return history[max((place for place, commit in enumerate(history) if commit.replaces), default=0) :]
+    """The commits since the table was last replaced; of several for one load, its last revision."""
+    start = max((place for place, commit in enumerate(history) if commit.replaces), default=0)
+    return list({commit.load_id: commit for commit in history[start:]}.values())
 
 
 class Table:
-    """A table without a key. Without a declared `schema` it takes the columns of what is written."""
+    """A table without a key. Without a declared `schema` it takes the columns of what is written.
+
+    `names` maps declared columns to the names that they have in the files.
+    """
 
     def __init__(
         self,
@@ -61,14 +77,19 @@ class Table:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        names: Mapping[str, str] | None = None,
     ):
         self.spark, self.path = out.spark, out.path(name)
-        self.schema = schema and StructType.fromDDL(schema)
+        self.schema, self.names = schema and StructType.fromDDL(schema), names or {}
         self.file_format, self.partition_by, self.options = file_format, partition_by, options or {}
         self._own_folders: dict[str, str] = {}
+        # The one writer knows the history after each of its commits, and need not list it again.
+        self._known_history: list[Commit] | None = None
 
     def history(self) -> list[Commit]:
         """Every commit, oldest first."""
+        if known := self._known_history:
+            return known
         markers = storage.find(self.spark, f"{storage.literal_glob(self.path)}/commit=*/_SUCCESS")
         found = (_COMMIT.search(marker).groups() for marker in markers)
         return sorted(Commit(int(n), kind == "all", load, f"{self.path}/{name}") for name, n, kind, load in found)
@@ -89,48 +110,102 @@ class Table:
         """Make the rows the whole table at one stroke, unless it already starts with this load."""
         self._commit(rows, load_id, "all")
 
+    def stage(self, rows: DataFrame, load_id: str) -> Staged:
+        """Write the files of an append, and leave its marker to the caller."""
+        if self.has(load_id):
+            return Staged(commit=lambda: None, abandon=lambda: None)
+        folder = self._write(rows, load_id, "add", self.history(), marked=False).folder
+        return Staged(
+            commit=lambda: storage.write_text(self.spark, f"{folder}/_SUCCESS", ""),
+            abandon=lambda: storage.remove(self.spark, folder),
+        )
+
     def withdraw(self, load_id: str) -> None:
         """Take an appended load out of the table. Its files are deleted only if this very object wrote them."""
         if folder := self._own_folders.pop(load_id, None):
+            self._known_history = None
             storage.remove(self.spark, folder)
-        elif any(commit.load_id == load_id for commit in self.commits()):
-            self.replace(self.read(excluding=load_id), f"{load_id}-withdrawn")
+        elif self.has(load_id):
+            self._commit(self.read_load(load_id).limit(0), load_id, "fix")
+
+    def retract(self, unwanted: Column | DataFrame, excluding: str) -> None:
+        """Take back the rows of other loads that meet a condition, or agree with a row of a table in its columns.
+
+        Only the loads that hold such rows are written again.
+        """
+
+        def among(rows: DataFrame, how: str) -> DataFrame:
+            if isinstance(unwanted, DataFrame):
+                return rows.join(unwanted, unwanted.columns, how)
+            return rows.filter(unwanted if how == "semi" else ~unwanted.eqNullSafe(True))
+
+        if commits := {commit.number: commit for commit in self.commits(excluding)}:
+            found = among(self.scan(list(commits.values()), with_commit=True), "semi")
+            for (number,) in found.select("commit").distinct().collect():
+                self._commit(among(self.scan([commits[number]]), "anti"), commits[number].load_id, "fix")
 
     def read(self, excluding: str | None = None) -> DataFrame:
         """The committed rows. A load passes its own id as `excluding` to see the same table on a retry."""
         return self.scan(self.commits(excluding))
 
+    def read_near(self, rows: DataFrame, value: Column, column: str, excluding: str | None = None) -> DataFrame:
+        """The committed rows whose `column` lies in the ranges of a `value` of these rows; see `locality`.
+
+        Hashes lie everywhere, so no range can spare reading those. If a count shows the load's to be few, they
+        are broadcast, and the stored rows at least go no further than their scan.
+        """
+        commits = self.commits(excluding)
+        ranges = ranges_of(rows, value) if commits else []
+        near = self.scan(commits).filter(within(F.col(column), ranges))
+        if any(low < high < 0 for low, high in ranges) and rows.count() <= MAX_BROADCAST_HASHES:
+            near = near.join(F.broadcast(rows.select(value.alias(column))), column, "semi")
+        return near
+
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load wrote."""
-        return self.scan([commit for commit in self.history() if commit.load_id == load_id])
+        return self.scan([commit for commit in self.history() if commit.load_id == load_id][-1:])
 
-    def scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of these commits, as written."""
+    def scan(self, commits: Sequence[Commit], with_commit: bool = False) -> DataFrame:
+        """The rows of these commits, as written; if there are any, `with_commit` adds each row's commit number."""
         if not commits:
             return self.spark.range(0).to(self.schema.toNullable()).limit(0)
-        reader = self.spark.read.format(self.file_format).option("basePath", self.path)
+        reader = self.spark.read.format(self.file_format).options(**self.options, basePath=self.path)
         folders = [storage.literal_glob(commit.folder) for commit in commits]
-        return (reader.schema(self.schema) if self.schema else reader).load(folders).drop("commit")
+        rows = (reader.schema(renamed(self.schema, self.names)) if self.schema else reader).load(folders)
+        if declared := {name: column for column, name in self.names.items()}:
+            rows = rows.toDF(*(declared.get(name, name) for name in rows.columns))
+        if with_commit:
+            return rows.withColumn("commit", F.substring_index("commit", ".", 1).cast("long"))
+        return rows.drop("commit")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr(*(f"cast(`{f.name}` as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema))
-        for field in self.schema:
+        stored = renamed(self.schema, self.names)
+        pairs = zip(self.schema.names, stored, strict=True)
+        rows = rows.selectExpr(*(f"cast(`{name}` as {f.dataType.simpleString()}) as `{f.name}`" for name, f in pairs))
+        for field in stored:
             if field.metadata:
                 rows = rows.withMetadata(field.name, field.metadata)
         return rows
 
     def _commit(self, rows: DataFrame, load_id: str, kind: str) -> None:
-        require(re.fullmatch(_NAME, load_id), f"{load_id!r} cannot name a load")
-        rows = self._conformed(rows) if self.schema else rows
-        self.schema = self.schema or rows.schema
         history = self.history()
-        if any(commit.load_id == load_id for commit in (history if kind == "add" else _in_force(history))):
-            return
+        done = {"add": history, "all": _in_force(history), "fix": []}[kind]
+        if not any(commit.load_id == load_id for commit in done):
+            commit = self._write(rows, load_id, kind, history, marked=True)
+            self._known_history = [*history, commit]
+            if kind == "add":
+                self._own_folders[load_id] = commit.folder
+        self.schema = self.schema or rows.schema
+
+    def _write(self, rows: DataFrame, load_id: str, kind: str, history: list[Commit], marked: bool) -> Commit:
+        require(re.fullmatch(_NAME, load_id), f"{load_id!r} cannot name a load")
+        self._known_history = None
         number = history[-1].number + 1 if history else 0
         folder = f"{self.path}/commit={number:08d}.{kind}.{load_id}.{uuid.uuid4().hex[:8]}"
-        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.format(self.file_format).options(**options).partitionBy(*self.partition_by).save(folder)
-        self._own_folders[load_id] = folder
+        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": marked}
+        writer = (self._conformed(rows) if self.schema else rows).write
+        writer.format(self.file_format).options(**options).partitionBy(*self.partition_by).save(folder)
+        return Commit(number, kind == "all", load_id, folder)
 
 
 def lines_table(out: Destination, name: str) -> Table:
@@ -139,7 +214,7 @@ def lines_table(out: Destination, name: str) -> Table:
 
 
 def keep(out: Destination, name: str, rows: DataFrame, load_id: str) -> DataFrame:
-    """Commit rows to a table of their own and return them as read from there."""
+    """Make the rows the content of a table of their own, and return them as read from there."""
     table = Table(out, name)
-    table.append(rows, load_id)
-    return table.read_load(load_id)
+    table.replace(rows, load_id)
+    return table.read()

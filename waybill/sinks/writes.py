@@ -3,14 +3,18 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from threading import Event
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.sinks.table import Staged
+
 # Takes rows and the id of their load, and returns once they are committed.
 Write = Callable[[DataFrame, str], None]
+# Takes the same, and returns once only the destination's commit is left to do.
+Stage = Callable[[DataFrame, str], Staged]
 
 # Set when nobody waits for the current write any longer. A write that waits outside Spark should watch it.
 given_up: ContextVar[Event] = ContextVar("given_up", default=Event())
@@ -25,8 +29,9 @@ def together(*actions: Callable[[], object]) -> None:
 
 
 def in_this_job(action: Callable[[], object]) -> Callable[[], object]:
-    """Let another thread run the action under the caller's job group, so that cancelling reaches it."""
-    return inheritable_thread_target(SparkSession.active())(action)
+    """Let another thread run the action under the caller's job group and context, so that cancelling reaches it."""
+    context = copy_context()
+    return inheritable_thread_target(SparkSession.active())(lambda: context.run(action))
 
 
 @contextmanager

@@ -1,5 +1,9 @@
 """Declared schemas of the input tables. Nothing is inferred from data."""
 
+from collections.abc import Mapping
+
+from pyspark.sql.types import StructField, StructType
+
 DELIVERIES = """
     delivery_id bigint, batch_id bigint, subject string, headers array<struct<name: string, value: string>>,
     body binary, stream_name string, stream_sequence bigint, consumer string, consumer_sequence bigint,
@@ -41,3 +45,8 @@ TABLES = {
     "metric_specs": "name string, kind string, description string, legacy_name string",
     "subject_rules": "rule_id bigint, rule_set string, pattern string, settings string",
 }
+
+
+def renamed(schema: StructType, names: Mapping[str, str]) -> StructType:
+    """The schema with some of its columns under other names."""
+    return StructType([StructField(names.get(f.name, f.name), f.dataType, metadata=f.metadata) for f in schema])

@@ -3,13 +3,19 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.errors import require
 
+_own_scratch: ContextVar[list[str]] = ContextVar("own_scratch")
+
 
 class Contents(NamedTuple):
     """What lies at or under a path."""
@@ -42,10 +48,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
+    _own_scratch.get([]).append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_glob(folder))
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized inside the block once it ends. Nothing may read them afterwards."""
+    folders: list[str] = []
+    token = _own_scratch.set(folders)
+    try:
+        yield
+    finally:
+        _own_scratch.reset(token)
+        for folder in folders:
+            remove(spark, folder)
+
+
 def literal_glob(path: str) -> str:
     """A glob that matches just this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -74,6 +94,28 @@ def find(spark: SparkSession, glob: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(pattern) or ()]
 
 
+def file_sizes(rows: DataFrame) -> dict[str, int]:
+    """The size of each file that the rows are read from, by its path."""
+    located = {path: _locate(rows.sparkSession, path) for path in sorted(map(unquote, rows.inputFiles()))}
+    return {path: file_system.getFileStatus(location).getLen() for path, (file_system, location) in located.items()}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the caller itself has just written."""
     file_system, location = _locate(spark, folder)

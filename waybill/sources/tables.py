@@ -1,8 +1,8 @@
 """A folder of input tables, read in batch or as streams."""
 
 import hashlib
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +11,7 @@ from waybill.errors import require
 from waybill.sinks.keyed import open_table
 from waybill.sources import storage
 from waybill.sources.config import Key, KeyRing, MetricSpec, RuleBook
-from waybill.sources.schemas import TABLES
+from waybill.sources.schemas import TABLES, renamed
 
 MAX_CONFIG_ROWS = 10_000
 TABLE_SETTING = "spark.waybill.table.{}"
@@ -36,21 +36,32 @@ class Source:
     """A folder that holds each table as `NAME.parquet`, either one file or a folder of files.
 
     The setting `spark.waybill.table.NAME` puts a table that a job has written in a table's place, so that
-    audits and reports can run on the service's own events and dead letters.
+    audits and reports can run on the service's own events and dead letters. `files` may cut tables down.
     """
 
     spark: SparkSession
     folder: str
+    files: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         """Where the table lies."""
         return self._written_path(table) or f"{self.folder}/{table}.parquet"
 
-    def read(self, table: str, spread: bool = False) -> DataFrame:
-        """The whole table. Ask for `spread` when much work per row comes before the first shuffle."""
+    def read(self, table: str, spread: bool = False, names: Mapping[str, str] | None = None) -> DataFrame:
+        """The whole table. Ask for `spread` when much work per row comes before the first shuffle.
+
+        `names` maps columns to the names that they have in the files; a table that a job wrote knows its own.
+        """
+        schema = StructType.fromDDL(TABLES[table])
         if path := self._written_path(table):
-            return open_table(self.spark, path).read().select(*StructType.fromDDL(TABLES[table]).names)
-        rows = self.spark.read.schema(TABLES[table]).parquet(storage.literal_glob(self.path(table)))
+            return open_table(self.spark, path).read().select(*schema.names)
+        paths = [storage.literal_glob(path) for path in self.files.get(table, [self.path(table)])]
+        if not names:
+            rows = self.spark.read.schema(schema).parquet(*paths)
+        else:
+            absent = sorted(set(names.values()) - set(self.spark.read.parquet(*paths).columns))
+            require(not absent, f"{table} has no column {', '.join(absent)}")
+            rows = self.spark.read.schema(renamed(schema, names)).parquet(*paths).toDF(*schema.names)
         return self._spread(rows, table) if spread else rows
 
     def stream(self, table: str, spread: bool = False) -> DataFrame:
@@ -59,13 +70,15 @@ class Source:
         limit = self.spark.conf.get(MICRO_BATCH_BYTES_SETTING, str(DEFAULT_MICRO_BATCH_BYTES))
         # A file stream takes a single file only if it is named by a glob.
         glob = f"{storage.literal_glob(str(self.folder))}/{{{table}.parquet}}"
-        rows = self.spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", limit).parquet(glob)
+        # Spark would otherwise pass over a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
+        rows = reader.schema(TABLES[table]).parquet(glob)
         return self._spread(rows, table) if spread else rows
 
     def load_id(self, *tables: str, settings: object = None) -> str:
         """Names a batch load by its input and settings, so that a rerun finds what is committed already."""
         state = [(self.path(table), storage.contents(self.spark, self.path(table))) for table in tables]
-        return hashlib.sha256(repr((state, settings)).encode()).hexdigest()[:20]
+        return fingerprint((state, settings))
 
     def rules(self) -> RuleBook:
         """The subject rules."""
@@ -92,6 +105,11 @@ class Source:
         return spread_small(rows, self.path(table), SPREAD_BY[table])
 
 
+def fingerprint(settings: object) -> str:
+    """A short name for plain values, the same in every run."""
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:20]
+
+
 def spread_small(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
     """Repartition a table whose few row groups would leave most cores idle. Large ones stay as read."""
     spark = rows.sparkSession

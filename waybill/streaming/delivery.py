@@ -1,5 +1,6 @@
 """Streaming deliveries into one kind of destination."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,41 +14,53 @@ from waybill.operators.batches import RetryPolicy
 from waybill.operators.envelopes import POSITION, has_position, to_envelopes
 from waybill.operators.routing import TableRouting, TableRule
 from waybill.sinks import drills
+from waybill.sinks.archive import ArchiveSink
 from waybill.sinks.dead_letters import DeadLetters, LetterContent, refusal
-from waybill.sinks.documents import ArchiveSink, KeyValueSink
+from waybill.sinks.documents import KeyValueSink
 from waybill.sinks.events import AuditSink, EventSink, HeadersOnlySink, RoutedTablesSink
 from waybill.sinks.keyed import SEEDED
 from waybill.sinks.spool import SpoolSink
 from waybill.sinks.table import Destination, Table
+from waybill.sources.arrivals import seed_from_stored_events
 from waybill.sources.tables import Source
 from waybill.streaming.runner import deliver, run_stream
 
-LETTER_SUMMARY = """
-    error_type string, subject string, message_id string, labels array<string>, idempotency_key string,
-    key_unavailable_reason string, redelivered boolean, payload struct<original_size_bytes: bigint>,
-    payload_base64 string, payload_unavailable_reason string
-"""
-
-
-def stream_merge_into_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+LETTER_SUMMARY = J.Record(
+    error_type=J.STRING,
+    subject=J.STRING,
+    message_id=J.STRING,
+    labels=J.ListOf(J.STRING),
+    idempotency_key=J.STRING,
+    key_unavailable_reason=J.STRING,
+    redelivered=J.BOOLEAN,
+    payload=J.At(["original_size_bytes"], J.INTEGER),
+    payload_base64=J.STRING,
+    payload_unavailable_reason=J.STRING,
+)
+
+
+def stream_merge_into_table(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Upsert a stream of deliveries into a copy of the event table, so redeliveries update their row.
 
     The last delivery of a position wins, however the stream is cut. Returns the table, with each row
     marked as `inserted`, `updated` or `untouched` against the stored events it started from.
+    `columns` gives event fields the names that the written table has for them.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
-    sink, counts = EventSink(out), Table(out, "write_counts")
-    sink.table.seed(source.read("stored_events"))
+    sink, counts = EventSink(out, columns=columns), Table(out, "write_counts")
+    seed_from_stored_events(source, out, sink.table)
 
     def merge(envelopes: DataFrame, load_id: str) -> None:
         sink.write(envelopes, load_id)
         counts.append(sink.table.write_counts(load_id), load_id)
 
     deliver(source, out, merge)
-    columns = ["subject", "message_id", "priority", "classification", "labels"]
-    columns += ["created_at_ns", "received_at_ns", "payload_json"]
+    shown = ["subject", "message_id", "priority", "classification", "labels"]
+    shown += ["created_at_ns", "received_at_ns", "payload_json"]
     actions = {"untouched": F.col("last_id") == SEEDED, "updated": F.col("first_id") == SEEDED}
-    return sink.table.read(*columns).select(*POSITION, first_reason(actions, "inserted").alias("action"), *columns)
+    return sink.table.read().select(*POSITION, first_reason(actions, "inserted").alias("action"), *shown)
 
 
 def stream_append_through_outage(
@@ -59,12 +72,12 @@ def stream_append_through_outage(
 ) -> DataFrame:
     """Append every delivery to a keyless audit table while rehearsing an outage of that table.
 
-    The first `failed_writes` attempts fail temporarily, which restarts the stream from its recorded
+    The first `failed_writes` attempts break off in their tasks, which restarts the stream from its recorded
     progress. Returns per stream what the table holds, which is the same as without the outage.
     """
     out = Destination(spark, output_dir)
     sink = AuditSink(out)
-    deliver(Source(spark, source_dir), out, drills.unavailable(sink.write, failed_writes), retry)
+    deliver(Source(spark, source_dir), out, drills.interrupted(sink.write, failed_writes), retry)
     totals = named(
         appended=F.count("*"),
         positions=F.count_distinct("stream_sequence"),
@@ -117,11 +130,10 @@ def dead_letter_publish(
         letters.publish(to_envelopes(judged.filter(F.col("why").isNotNull())), load_id, F.col("why"))
 
     run_stream(Source(spark, source_dir).stream("deliveries", spread=True), out, publish)
-    written = letters.table.read("document").select(
-        F.col("letter_id").alias("delivery_id"), F.inline(F.array(F.from_json("document", LETTER_SUMMARY)))
+    written = pin(letters.table.read("document"), members=J.parse("document", LETTER_SUMMARY))
+    return written.select("letter_id", "members.*").withColumnsRenamed(
+        {"letter_id": "delivery_id", "payload": "original_size_bytes"}
     )
-    sized = written.withColumn("payload", F.col("payload.original_size_bytes"))
-    return sized.withColumnRenamed("payload", "original_size_bytes")
 
 
 def file_archive_by_position(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,25 +154,31 @@ def key_value_read_model(
 ) -> DataFrame:
     """Maintain a key-value store with the JSON event of each message id, within key and value size limits.
 
-    A repeated key is handled as `duplicates` says: replace, skip or fail. Returns the store's entries.
+    A repeated key is handled as `duplicates` says: replace, skip, or fail, which sends its whole batch to dead
+    letters while the stream goes on. Returns the store's entries.
     """
     out = Destination(spark, output_dir)
     sink = KeyValueSink(out, duplicates=duplicates)
-    deliver(Source(spark, source_dir), out, sink.write)
+    deliver(Source(spark, source_dir), out, sink.write, whole_batches=sink.judges_batches())
     winner = F.col("last_id" if duplicates == "replace" else "first_id")
     return sink.table.read("value_json").select("entry_key", winner.alias("delivery_id"), "value_json", "writes")
 
 
 def spool_write_sealed(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, key_id: str = "spool-edge"
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    key_id: str = "spool-edge",
+    duplicates: str = "skip",
 ) -> DataFrame:
     """Spool a stream at a disconnected edge as sealed, ranked records, one per idempotency key.
 
+    A repeated key is skipped, or with `duplicates="fail"` sends its batch to dead letters.
     Returns what is recovered by opening the written records again, which shows that none is lost.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
-    sink = SpoolSink(out, source.keys(), key_id)
-    deliver(source, out, sink.write)
+    sink = SpoolSink(out, source.keys(), key_id, duplicates=duplicates)
+    deliver(source, out, sink.write, whole_batches=sink.judges_batches())
     return spool.open_files(sink.table.read("content"), sink.keys).select(
         "file_name",
         "record.idempotency_key",

@@ -1,6 +1,6 @@
 """Streaming deliveries to several destinations at once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from waybill.sinks.fanout import EventFanOut, routed_tables
 from waybill.sinks.keyed import KeyedTable
 from waybill.sinks.table import Destination, Table
 from waybill.sources.tables import Source
-from waybill.streaming.runner import deliver
+from waybill.streaming.runner import deliver, is_acknowledged
 
 COPY = ["sink", "idempotency_key"]
 
@@ -58,23 +58,29 @@ def fanout_optional_timeouts(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    slow_sink: str | None = "read_model",
+    slow_sink: str | None = None,
     stall_seconds: float = 3_600,
+    resend: Sequence[str] = (),
 ) -> DataFrame:
     """Fan a stream out without letting slow optional destinations hold up acknowledgement.
 
-    Once the required writes have committed, an optional one gets its route's minimum wait, within its
-    timeout, and is then cancelled. To rehearse this, optional writes to `slow_sink` stall. Returns the
-    ledger of the acknowledged loads: per batch and sink, how many messages were committed or timed out.
+    Once the required writes have committed and the optional copies are staged, their destinations get their
+    route's minimum wait, within its timeout, to commit them. Copies that miss it are kept under `unsent/`, and
+    the sinks named in `resend` are given theirs first. To rehearse a timeout, name a `slow_sink` that stalls.
+    Returns per batch and sink how many messages were committed or timed out, and whether the stream's progress
+    shows them as `acknowledged`.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
     routing = Routing(source.rules().parse("route", RouteRule))
-    writes = {name: table.merge for name, table in routed_tables(out, routing).items()}
-    optional = dict(writes)
-    if slow_sink is not None:
-        require_choice("the slow sink", slow_sink, tuple(routing.sinks))
-        optional[slow_sink] = drills.delayed(writes[slow_sink], stall_seconds)
-    fan_out = EventFanOut(out, routing, writes, best_effort=optional)
+    for sink in filter(None, [slow_sink, *resend]):
+        require_choice("the sink", sink, tuple(routing.sinks))
+    tables = routed_tables(out, routing)
+    optional = {name: table.stage for name, table in tables.items()}
+    if slow_sink:
+        optional[slow_sink] = drills.delayed(optional[slow_sink], stall_seconds)
+    fan_out = EventFanOut(out, routing, {name: table.merge for name, table in tables.items()}, best_effort=optional)
+    for sink in resend:
+        fan_out.resend(sink)
     deliver(source, out, fan_out.write)
-    # A load reaches the ledger only after its required writes, and its progress is recorded next.
-    return fan_out.ledger.read().drop("first_copies").withColumn("acknowledged", F.lit(True))
+    ledger = fan_out.ledger.read().withColumn("acknowledged", is_acknowledged(out, F.col("load_id")))
+    return ledger.drop("first_copies", "load_id")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.columns import named
+from waybill.functions.columns import any_of, named
 from waybill.operators import freshness, monitoring, recorder
 from waybill.operators.envelopes import POSITION, has_position, or_empty, to_envelopes
 from waybill.operators.freshness import Freshness
+from waybill.operators.locality import locator, ranges_of
 from waybill.operators.monitoring import NOTICE, AdvisoryRule
 from waybill.sinks.metrics import SnapshotSink
 from waybill.sinks.table import Destination, Table
-from waybill.sinks.writes import together
+from waybill.sinks.writes import cached, together
 from waybill.sources.tables import Source
 from waybill.streaming.runner import maintain, run_stream
 
@@ -70,8 +71,16 @@ def stream_redelivery_episodes(
     episodes = Table(out, "episodes", freshness.EPISODES_SCHEMA)
 
     def extend(batch: DataFrame, load_id: str) -> None:
-        known = episodes.read(excluding=load_id)
-        episodes.replace(freshness.extend_episodes(known, batch, gap_seconds, retry_budget), load_id)
+        """Write the episodes within reach of the load's times anew, then take their earlier forms back."""
+        reach = gap_seconds + 1
+        touched = any_of(
+            (F.col("ended_at") >= F.timestamp_seconds(F.lit(first - reach)))
+            & (F.col("started_at") <= F.timestamp_seconds(F.lit(last + reach)))
+            for first, last in ranges_of(batch, F.unix_seconds("received_at"))
+        )
+        known = episodes.read(excluding=load_id).filter(touched)
+        episodes.append(freshness.extend_episodes(known, batch, gap_seconds, retry_budget), load_id)
+        episodes.retract(touched, excluding=load_id)
 
     redeliveries = Source(spark, source_dir).stream("deliveries").filter(F.col("num_delivered") > 1)
     run_stream(redeliveries.select("consumer", "received_at", "num_delivered"), out, extend)
@@ -97,20 +106,27 @@ class NoticeMatcher:
         self.seconds = seconds
         position, notice = "stream_name string, stream_sequence bigint", "kind string, advised_at timestamp"
         delivery = "delivery_id bigint, subject string, num_delivered int"
-        self.notices = Table(out, "notices", f"{position}, {notice}")
-        self.deliveries = Table(out, "deliveries", f"{position}, {delivery}, received_at timestamp")
+        self.notices = Table(out, "notices", f"{position}, {notice}, locator bigint")
+        self.deliveries = Table(out, "deliveries", f"{position}, {delivery}, received_at timestamp, locator bigint")
         self.matches = Table(out, "matches", f"{position}, {notice}, {delivery}")
 
     def write(self, advisories: DataFrame, deliveries: DataFrame, load_id: str) -> None:
-        """Match new notices with all deliveries, and earlier notices with the new deliveries."""
-        earlier = self.notices.read(excluding=load_id)
-        together(
-            lambda: self.notices.append(monitoring.message_notices(advisories).join(earlier, NOTICE, "anti"), load_id),
-            lambda: self.deliveries.append(deliveries, load_id),
-        )
-        fresh = self.notices.read_load(load_id)
-        found = monitoring.match_notices(fresh, self.deliveries.read(), self.seconds)
-        found_late = monitoring.match_notices(earlier, self.deliveries.read_load(load_id), self.seconds)
+        """Match new notices with the deliveries of their positions, and new deliveries with earlier notices."""
+        place = locator(*POSITION)
+
+        def add(table: Table, rows: DataFrame) -> None:
+            table.append(rows.withColumn("locator", place).sortWithinPartitions("locator"), load_id)
+
+        def match(notices: DataFrame, candidates: DataFrame) -> DataFrame:
+            return monitoring.match_notices(notices.drop("locator"), candidates.drop("locator"), self.seconds)
+
+        with cached(monitoring.message_notices(advisories)) as arrived:
+            known = self.notices.read_near(arrived, place, "locator", load_id)
+            unseen = arrived.join(known, NOTICE, "anti")
+            together(lambda: add(self.notices, unseen), lambda: add(self.deliveries, deliveries))
+        fresh, delivered = self.notices.read_load(load_id), self.deliveries.read_load(load_id)
+        found = match(fresh, self.deliveries.read_near(fresh, place, "locator"))
+        found_late = match(self.notices.read_near(delivered, place, "locator", load_id), delivered)
         self.matches.append(self._with_unmatched(found, fresh).unionByName(found_late), load_id)
 
     def read(self) -> DataFrame:
@@ -123,7 +139,7 @@ class NoticeMatcher:
 
     @staticmethod
     def _with_unmatched(found: DataFrame, notices: DataFrame) -> DataFrame:
-        unmatched = notices.join(found.select(*NOTICE).distinct(), NOTICE, "anti")
+        unmatched = notices.select(*NOTICE).join(found.select(*NOTICE).distinct(), NOTICE, "anti")
         return found.unionByName(unmatched, allowMissingColumns=True)
 
 

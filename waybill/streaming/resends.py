@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from waybill.operators.duplicates import RESEND_GROUP, resends
 from waybill.operators.envelopes import POSITION, has_position, to_envelopes
 from waybill.operators.keys import HISTORY, first_per_key
+from waybill.operators.locality import locator
 from waybill.operators.skew import lookup
 from waybill.sinks.keyed import KeyedTable
-from waybill.sinks.table import Destination
+from waybill.sinks.table import Destination, Table
 from waybill.sinks.writes import cached
 from waybill.sources import schemas
+from waybill.sources.storage import materialize
 from waybill.sources.tables import Source
 from waybill.streaming.runner import run_stream
 
@@ -19,23 +21,29 @@ class DuplicateWindow:
     """A table of messages, each `kept` or marked as the duplicate of another.
 
     A late message can move a window and so revive a resend, which a watermark could not undo. So resends
-    stay in a partition of their own, and each load judges anew just the message ids that it touches.
+    stay in a partition of their own, and each load judges anew just the message ids that it touches. A
+    narrow index, sorted by the locator of the id, says at which positions an id has been seen.
     """
 
     SCHEMA = f"{schemas.DELIVERIES}, message_id string, kept boolean, duplicate_of bigint"
+    IDS = "locator bigint, stream_name string, message_id string, stream_sequence bigint"
 
     def __init__(self, out: Destination, window_seconds: int):
         self.table = KeyedTable(out, "messages", self.SCHEMA, POSITION, partition_by=["kept"])
+        self.ids = Table(out, "message_ids", self.IDS)
         self.window_seconds = window_seconds
 
     def write(self, deliveries: DataFrame, load_id: str) -> None:
         """Add a load of deliveries and commit the verdicts that it brings or changes."""
-        candidates = to_envelopes(deliveries.filter(has_position())).select(*deliveries.columns, "message_id")
-        if self.table.log.commits(excluding=load_id):
-            candidates = candidates.unionByName(self._affected(candidates, load_id).select(*candidates.columns))
-        with cached(first_per_key(candidates, POSITION).drop(*HISTORY)) as messages:
+        arrivals = to_envelopes(deliveries.filter(has_position())).select(*deliveries.columns, "message_id")
+        seen = arrivals.select(*POSITION, "message_id").withColumn("locator", locator(*RESEND_GROUP))
+        self.ids.append(seen.distinct().sortWithinPartitions("locator"), load_id)
+        affected = self._affected(self.ids.read_load(load_id), load_id).select(*arrivals.columns)
+        stored = affected.select(*POSITION, F.lit(True).alias("repeats"))
+        with cached(first_per_key(arrivals.union(affected), POSITION).drop(*HISTORY)) as messages:
             judged = messages.join(resends(messages, self.window_seconds), POSITION, "left")
-            self.table.put(judged.withColumn("kept", F.col("duplicate_of").isNull()), load_id)
+            marked = judged.join(stored, POSITION, "left").fillna(False, "repeats")
+            self.table.put(marked.withColumn("kept", F.col("duplicate_of").isNull()), load_id)
 
     def kept(self) -> DataFrame:
         """The stream without its resends."""
@@ -43,12 +51,14 @@ class DuplicateWindow:
 
     def _affected(self, arrivals: DataFrame, load_id: str) -> DataFrame:
         """Stored messages that share a position with an arrival, or an id with one or with what it may displace."""
-        written = self.table.log.read(excluding=load_id).select(*POSITION, "message_id")
-        positions = arrivals.select(*POSITION).distinct()
-        displaced = written.join(positions, POSITION, "semi")
-        ids = arrivals.select(*RESEND_GROUP).union(displaced.select(*RESEND_GROUP)).distinct()
-        related = lookup(written.dropna(), ids, RESEND_GROUP, "semi").select(*POSITION)
-        return self.table.read(excluding=load_id, among=positions.union(related))
+        if not self.table.log.commits(excluding=load_id):
+            return self.table.log.scan([])
+        positions = arrivals.select(*POSITION)
+        displaced = self.table.stored_near(positions, load_id).join(positions, POSITION, "semi")
+        ids = materialize(arrivals.select(*RESEND_GROUP).union(displaced.select(*RESEND_GROUP)).dropna().distinct())
+        sent_before = self.ids.read_near(ids, locator(*RESEND_GROUP), "locator", load_id)
+        related = lookup(sent_before, ids, RESEND_GROUP, "semi").select(*POSITION)
+        return materialize(self.table.read_among(materialize(positions.union(related).distinct()), load_id))
 
 
 def stream_duplicate_window(

@@ -4,18 +4,22 @@ import logging
 import time
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from waybill.errors import TemporaryError
+from waybill.errors import PermanentError, TemporaryError
 from waybill.operators.batches import RetryPolicy
 from waybill.operators.envelopes import to_envelopes
+from waybill.operators.locality import ranges_of, within
 from waybill.sinks.keyed import KeyedTable
-from waybill.sinks.table import Destination
+from waybill.sinks.table import Destination, Table
 from waybill.sinks.writes import Write
+from waybill.sources import storage
 from waybill.sources.tables import Source
 
 # Set this to an interval such as "30 seconds" to keep a job running instead of stopping when it has caught up.
 TRIGGER_SETTING = "spark.waybill.triggerInterval"
+FIRST_BATCH = -(2**63)
 
 logger = logging.getLogger(__name__)
 
@@ -26,15 +30,18 @@ def run_stream(
     """Hand each micro-batch to `write` as one load, until the stream has caught up.
 
     After a stop, Spark replays the unfinished micro-batch under the same load id, and tables skip what
-    they have committed. A TemporaryError restarts the stream after a pause; any other error ends the job.
+    they have committed. A PermanentError, such as bad configuration, ends the job. Any other error counts as
+    an outage: the stream restarts after a pause, and ends with a TemporaryError once a load has used up its retries.
     """
     spark = rows.sparkSession
     failures: list[Exception] = []
+    pauses = retry.pauses()
 
     def write_load(batch: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            write(batch, f"{query_id}-{number}")
+            with storage.own_scratch(spark):
+                write(batch, f"{query_id}-{number}")
         except Exception as error:
             # Spark reports only the text of this error, so its class is kept here.
             failures.append(error)
@@ -43,27 +50,72 @@ def run_stream(
     interval = spark.conf.get(TRIGGER_SETTING, None)
     writer = rows.writeStream.foreachBatch(write_load).outputMode(mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    for pause in [*retry.pauses(), None]:
+    while True:
+        query = writer.start(checkpointLocation=out.path("progress"))
         try:
-            writer.start(checkpointLocation=out.path("progress")).awaitTermination()
+            query.awaitTermination()
             return
-        except StreamingQueryException:
-            if not failures:
-                raise
-        failure = failures.pop()
-        if pause is None or not isinstance(failure, TemporaryError):
+        except StreamingQueryException as error:
+            failure = failures.pop() if failures else error
+        if isinstance(failure, PermanentError):
             raise failure
-        logger.warning("%s; trying again in %.2f seconds", failure, pause)
-        time.sleep(pause)
+        pauses = retry.pauses() if query.lastProgress else pauses
+        summary = str(failure).strip().partition("\n")[0]
+        if not pauses:
+            raise TemporaryError(f"still failing after {retry.max_attempts} retries: {summary}") from failure
+        logger.warning("%s; trying again in %.2f seconds", summary, pauses[0])
+        time.sleep(pauses.pop(0))
 
 
-def deliver(source: Source, out: Destination, write: Write, retry: RetryPolicy = RetryPolicy()) -> None:
+def is_acknowledged(out: Destination, load_id: Column) -> Column:
+    """Whether the stream has recorded its progress past a load."""
+    recorded = storage.find(out.spark, f"{storage.literal_glob(out.path('progress'))}/commits/[0-9]*")
+    last = max((int(path.rpartition("/")[2]) for path in recorded), default=-1)
+    return F.substring_index(load_id, "-", -1).cast("long") <= last
+
+
+class WholeBatches:
+    """A write that is given batches whole and in order, wherever the files and the byte limit cut the stream.
+
+    A micro-batch only says how far to go. Its load is every delivery that has landed, belongs to a batch up to
+    its last one, and was not taken before. What lands after its batch has been written follows in a later load.
+    """
+
+    def __init__(self, source: Source, out: Destination, write: Write):
+        self.source, self.write = source, write
+        self.taken = Table(out, "taken", "delivery_id bigint, batch_id bigint")
+        self._reached: int | None = None
+
+    def __call__(self, arrivals: DataFrame, load_id: str) -> None:
+        batch, earlier = F.col("batch_id"), self.taken.read(excluding=load_id)
+        if self._reached is None:
+            self._reached = earlier.agg(F.coalesce(F.max(batch), F.lit(FIRST_BATCH))).first()[0]
+        ranges = ranges_of(arrivals, batch)
+        last = max([self._reached, *(high for _, high in ranges)])
+        due = within(batch, [*ranges, (self._reached, last)])
+        landed = self.source.read("deliveries").filter(due)
+        # Noting the choice first gives a retry the same rows, even if more files have landed by then.
+        self.taken.append(landed.join(earlier.filter(due), "delivery_id", "anti"), load_id)
+        chosen = self.taken.read_load(load_id)
+        self.write(self.source.read("deliveries", spread=True).filter(due).join(chosen, "delivery_id", "semi"), load_id)
+        self._reached = last
+
+
+def deliver(
+    source: Source, out: Destination, write: Write, retry: RetryPolicy = RetryPolicy(), whole_batches: bool = False
+) -> None:
     """Stream the source's deliveries, as envelopes, into a sink."""
 
     def write_envelopes(batch: DataFrame, load_id: str) -> None:
         write(to_envelopes(batch), load_id)
 
-    run_stream(source.stream("deliveries", spread=True), out, write_envelopes, retry)
+    stream_deliveries(source, out, write_envelopes, retry, whole_batches)
+
+
+def stream_deliveries(source: Source, out: Destination, write: Write, retry: RetryPolicy, whole_batches: bool) -> None:
+    """Stream the source's deliveries as they are, in loads of bounded bytes or of whole batches."""
+    deliveries = source.stream("deliveries", spread=not whole_batches)
+    run_stream(deliveries, out, WholeBatches(source, out, write) if whole_batches else write, retry)
 
 
 def maintain(totals: DataFrame, out: Destination, name: str, keys: list[str]) -> DataFrame:
