@@ -12,6 +12,7 @@ from waybill.plans import (
     edge,
     exports,
     health,
+    history,
     loads,
     messages,
     recovery,
@@ -21,7 +22,8 @@ from waybill.plans import (
 from waybill.streaming import delivery, fanout, monitors, resends, service
 
 STREAMING_MODULES = (service, delivery, fanout, resends, monitors)
-BATCH_MODULES = (loads, destinations, messages, screening, dispatch, edge, recovery, audit, traffic, health, exports)
+WRITING_MODULES = (loads, destinations, history)
+BATCH_MODULES = (*WRITING_MODULES, messages, screening, dispatch, edge, recovery, audit, traffic, health, exports)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from waybill.functions import names, text
 from waybill.functions.columns import holds, named
-from waybill.operators import letters, reconciliation
+from waybill.operators import letters, reconciliation, traces
 from waybill.operators.envelopes import POSITION, or_empty
 from waybill.sinks.table import Destination, Table, keep
 from waybill.sinks.writes import together
 from waybill.sources import schemas
-from waybill.sources.storage import materialize
+from waybill.sources.storage import materialize, own_scratch
 from waybill.sources.tables import Source
 
 REPLAY_SCHEMA = """
     idempotency_key string, letter_id bigint, subject string, headers array<struct<name: string, value: string>>,
     body binary
 """
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def _read_letters(source: Source, *members: str) -> DataFrame:
@@ -74,17 +75,14 @@ def dead_letter_replay(spark: SparkSession, source_dir: str, output_dir: str | N
     refused = ~holds(F.col("idempotency_key") != "")
     facts = named(refused=refused, document=F.when(refused, F.col("document")))
     kept = ["letter_id", "idempotency_key", *POSITION, "subject", "headers", "body"]
-    distinct = materialize(read.select(*kept, "published_at", *facts).distinct())
-    keyed = distinct.filter(~F.col("refused")).select(*kept)
-    decisions = letters.recover_messages(keyed, source.read("deliveries"), source.read("stored_events"))
-    decisions = keep(out, "decisions", decisions, load_id)
-
-    replay = Table(out, "replay", REPLAY_SCHEMA)
-    recovered = decisions.filter(F.col("body").isNotNull())
-    together(
-        lambda: replay.append(recovered.join(replay.read(excluding=load_id), "idempotency_key", "anti"), load_id),
-        lambda: _quarantine(out, distinct, "key_missing", load_id),
-    )
+    with own_scratch(spark):
+        distinct = materialize(read.select(*kept, "published_at", *facts).distinct())
+        keyed = distinct.filter(~F.col("refused")).select(*kept)
+        decisions = letters.recover_messages(keyed, source.read("deliveries"), source.read("stored_events"))
+        decisions = keep(out, "decisions", decisions, load_id)
+        replay = Table(out, "replay", REPLAY_SCHEMA)
+        fresh = decisions.dropna(subset="body").join(replay.read(excluding=load_id), "idempotency_key", "anti")
+        together(lambda: replay.append(fresh, load_id), lambda: _quarantine(out, distinct, "key_missing", load_id))
     body = named(body_sha256=text.digest("body"), size_bytes=text.byte_size("body"))
     return decisions.select("idempotency_key", "letters", "letter_id", "outcome", "subject", *body)
 
@@ -115,6 +113,26 @@ def dead_letter_error_clusters(
     return assignments.groupBy("cluster_id", "template").agg(*totals)
 
 
+def failed_message_history(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, include_payloads: bool = False
+) -> DataFrame:
+    """Tell the history of every dead-lettered message across deliveries, broker notices, letters and storage.
+
+    The steps are written as JSON lines to `traces`, and returned. They hold no payload unless that is asked for.
+    """
+    source = Source(spark, source_dir)
+    tables = ("dead_letters", "deliveries", "advisories", "stored_events")
+    steps = traces.trace_failures(*map(source.read, tables), include_payloads)
+    lines = Table(Destination(spark, output_dir), "traces", file_format="json", options=EXACT_TIMES)
+    lines.replace(steps, source.load_id(*tables, settings=include_payloads))
+    return steps
+
+
+def failed_message_trace(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """An investigator's explicit request for the history of failed messages with their payloads, none decrypted."""
+    return failed_message_history(spark, source_dir, output_dir, include_payloads=True)
+
+
 def _positions(source: Source) -> tuple[DataFrame, DataFrame, DataFrame]:
     dead = letters.letter_positions(source.read("dead_letters", spread=True))
     return source.read("deliveries"), source.read("stored_events"), dead
