@@ -41,7 +41,8 @@ def test_the_lowest_rank_is_merged_first_and_ties_go_left():
 
 def test_odd_rows_make_the_round_trip_on_spark(spark, byte_pairs, tiktoken_encoding):
     texts = [*ODD_TEXTS, *TRICKY, *TRICKY]
-    encoded = with_clashes(documents(spark, texts, ids=[None] * len(texts))).withColumn("ids", byte_pairs.encode("text"))
+    docs = with_clashes(documents(spark, texts, ids=[None] * len(texts)))
+    encoded = docs.withColumn("ids", byte_pairs.encode("text"))
     rows = encoded.select("text", "ids", byte_pairs.decode("ids")).collect()
     assert len(rows) == len(texts)
     for text, ids, decoded in rows:
@@ -67,4 +68,5 @@ def test_the_job_digests_every_document(spark, sample_dir, tiktoken_encoding):
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), doc["text"] or ""))
         return doc["doc_id"], len(ids), *digests
 
-    assert sorted(token_round_trip(spark, sample_dir).collect()) == sorted(map(expected, read_rows(sample_dir, "documents")))
+    docs = read_rows(sample_dir, "documents")
+    assert sorted(token_round_trip(spark, sample_dir).collect()) == sorted(map(expected, docs))

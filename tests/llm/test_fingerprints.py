@@ -10,9 +10,13 @@ from waybill.errors import ConfigError
 from waybill.llm.fingerprints import MinHash, to_hex
 
 
+def shingles(text):
+    words = split_words(text)
+    return {tuple(words[first : first + 5]) for first in range(max(1, len(words) - 4))}
+
+
 def jaccard(first, second):
-    sets = [{tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} for words in map(split_words, (first, second))]
-    return len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+    return len(shingles(first) & shingles(second)) / len(shingles(first) | shingles(second))
 
 
 def estimates(spark, scheme, pairs):

@@ -57,7 +57,8 @@ def test_shards_are_even_slices_of_one_mix_that_meets_its_targets(spark, crowded
 def test_the_tree_deals_exact_quotas_with_hypergeometric_spread(spark):
     quotas = {1: 9000, 2: 2999, 3: 1}
     placed = place_blocks(spark.createDataFrame(quotas.items(), "key long, blocks long"), 300, seed=3).collect()
-    assert sorted(row[:2] for row in placed) == [(key, block) for key, blocks in quotas.items() for block in range(blocks)]
+    every_block = [(key, block) for key, blocks in quotas.items() for block in range(blocks)]
+    assert sorted(row[:2] for row in placed) == every_block
     assert Counter(row.shard for row in placed) == dict.fromkeys(range(300), 40)
     of_first = Counter(row.shard for row in placed if row.key == 1).values()
     assert pvariance(of_first) == pytest.approx(40 * 0.75 * 0.25, rel=0.25)
@@ -67,7 +68,8 @@ def test_odd_rows_are_mixed_with_all_their_columns(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "no weight", "zero weight", None]
     sources = [None] * len(ODD_TEXTS) * 2 + ["unlisted", "zero", "wordless"]
     docs = with_clashes(documents(spark, texts, [None, 1, 1] * (len(texts) // 3), source=sources))
-    weights = spark.createDataFrame([(None, 1), (None, None), ("zero", 0), ("wordless", 3)], "source string, weight int")
+    given = [(None, 1), (None, None), ("zero", 0), ("wordless", 3)]
+    weights = spark.createDataFrame(given, "source string, weight int")
     rows = mix_sources(docs, weights, MixPlan(share=9, max_epochs=3)).rows
     assert rows.columns == [*docs.columns, "epoch", "shard"]
     assert Counter((row.text, row.position) for row in rows.collect()) == {(text, "position"): 6 for text in ODD_TEXTS}

@@ -67,7 +67,8 @@ def test_exactly_one_row_of_each_component_stays(spark):
     docs = with_clashes(documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows]))
     kept = SimHash().deduplicate(docs)
     assert kept.columns == docs.columns
-    assert Counter(row[:2] for row in kept.collect()) == Counter([(3, "A  b"), (3, "other"), (None, "alone"), (8, None)])
+    expected = [(3, "A  b"), (3, "other"), (None, "alone"), (8, None)]
+    assert Counter(row[:2] for row in kept.collect()) == Counter(expected)
 
 
 def test_an_empty_table_gives_an_empty_one(spark):

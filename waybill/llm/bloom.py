@@ -132,7 +132,8 @@ def _fill(counts: pa.Table, hashes: int) -> pa.Table:
         for probe in range(digit * hashes, (digit + 1) * hashes):
             bits[_places(present, probe, np.uint64(len(bits)))] = True
     packed = np.packbits(bits, bitorder="little").tobytes()
-    return pa.table({"shard": counts["shard"][:1], "bits": [packed], "size_bytes": [size_bytes], "occurrences": [each.sum()]})
+    sizes = {"size_bytes": [size_bytes], "occurrences": [each.sum()]}
+    return pa.table({"shard": counts["shard"][:1], "bits": [packed], **sizes})
 
 
 def _keys_by_digit(keys: np.ndarray, repeats: np.ndarray) -> Iterator[np.ndarray]:

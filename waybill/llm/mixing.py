@@ -189,24 +189,28 @@ def _children(seed: int) -> Column:
         salt = F.xxhash64(F.lit(seed), shard, shards, quota["key"])
         return let(_hypergeometric(state["urn"], state["room"], quota["count"], salt), after)
 
-    def child(first: Column, count: Column, drawn: Column, keep) -> Column:
-        kept = F.filter(F.zip_with(quotas, drawn, keep), lambda quota: quota["count"] > 0)
-        return record(shard=first, shards=count, quotas=kept)
+    def halves(to_left: Column) -> Column:
+        def left(quota: Column, drawn: Column) -> Column:
+            return quota.withField("count", drawn)
 
-    def left(quota: Column, drawn: Column) -> Column:
-        return quota.withField("count", drawn)
+        def right(quota: Column, drawn: Column) -> Column:
+            return quota.withField("first", quota["first"] + drawn).withField("count", quota["count"] - drawn)
 
-    def right(quota: Column, drawn: Column) -> Column:
-        return quota.withField("first", quota["first"] + drawn).withField("count", quota["count"] - drawn)
+        lefts, rights = (F.filter(F.zip_with(quotas, to_left, side), _has_blocks) for side in (left, right))
+        return F.array(
+            record(shard=shard, shards=half, quotas=lefts),
+            record(shard=shard + half, shards=shards - half, quotas=rights),
+        )
 
     # Drawing for one source after another, each from what is left, gives the multivariate distribution.
     total = F.aggregate(quotas, F.lit(0).cast("long"), lambda count, quota: count + quota["count"])
     start = record(urn=total, room=F.floor(total * half / shards), drawn=F.array().cast("array<long>"))
-    to_left = F.aggregate(quotas, start, draw_next, lambda state: state["drawn"])
-    halves = let(
-        to_left, lambda drawn: F.array(child(shard, half, drawn, left), child(shard + half, shards - half, drawn, right))
-    )
-    return F.filter(halves, lambda node: F.size(node["quotas"]) > 0)
+    drawn = F.aggregate(quotas, start, draw_next, lambda state: state["drawn"])
+    return F.filter(let(drawn, halves), lambda node: F.size(node["quotas"]) > 0)
+
+
+def _has_blocks(quota: Column) -> Column:
+    return quota["count"] > 0
 
 
 def _hypergeometric(urn: Column, room: Column, marked: Column, salt: Column) -> Column:

@@ -128,7 +128,8 @@ def _views(docs: DataFrame, facts: Sequence[str]) -> DataFrame:
         content, page = (np.concatenate(part) for part in zip(*measured, strict=True))
         declared = np.zeros((len(texts), FACT_BUCKETS), np.float16)
         declared[buckets.value_parent_indices().to_numpy(), buckets.flatten().to_numpy()] = 1
-        packed = [pa.array(map(np.ndarray.tobytes, rows), pa.binary()) for rows in (content, np.hstack([declared, page]))]
+        metadata = np.hstack([declared, page])
+        packed = [pa.array(map(np.ndarray.tobytes, rows), pa.binary()) for rows in (content, metadata)]
         return pa.StructArray.from_arrays(packed, VIEWS)
 
     buckets = F.array(*(F.pmod(F.hash(F.lit(name), name), F.lit(FACT_BUCKETS)) for name in facts)).cast("array<int>")
@@ -175,7 +176,8 @@ def _page(texts: pa.Array, points: CodePoints, space: np.ndarray) -> np.ndarray:
 def _fetch(views: DataFrame, chosen: DataFrame) -> pa.Table:
     """The views of a bounded choice of documents, once for each id and in a fixed order."""
     joined = views.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns)
-    return joined.agg(F.min(F.struct(*VIEWS)).alias("views")).select(*chosen.columns, "views.*").toArrow().sort_by("doc_id")
+    once = joined.agg(F.min(F.struct(*VIEWS)).alias("views"))
+    return once.select(*chosen.columns, "views.*").toArrow().sort_by("doc_id")
 
 
 def _proposals(views: DataFrame, model: QualityModel, training: CoTraining) -> DataFrame:

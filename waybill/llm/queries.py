@@ -54,7 +54,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document for toxicity and locate its offending sentences. Labels of one fold stay unseen."""
     docs = read_table(spark, source_dir, "documents")
     model = train_toxicity(docs, read_labels(spark, source_dir, "toxic").filter(~_held_out(CLASSIFIER_FOLDS)))
-    return _verdicts(docs.select("doc_id", model.assess("text").alias("found")).select("doc_id", "found.*"), "offending")
+    assessed = docs.select("doc_id", model.assess("text").alias("found"))
+    return _verdicts(assessed.select("doc_id", "found.*"), "offending")
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     found = find_personal_data(read_table(spark, source_dir, "documents").select("doc_id", "text")).documents
     counts = {f"n_{kind}": F.size(of_kinds(kind)).cast("long") for kind in FORMATS}
-    return found.select("doc_id", *named(**counts, base_sha256=digest(listed(of_kinds(*FORMATS))), spans=listed("spans")))
+    listings = named(base_sha256=digest(listed(of_kinds(*FORMATS))), spans=listed("spans"))
+    return found.select("doc_id", *named(**counts), *listings)
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str, every: int = 50, k: int = 5) -> DataFrame:

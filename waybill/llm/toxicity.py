@@ -21,7 +21,7 @@ from waybill.llm.batches import lists, map_texts, offsets_of, scramble, sigmoid,
 from waybill.llm.code_points import CodePoints, runs
 from waybill.llm.rows import whole_text
 from waybill.llm.samples import labelled_sample
-from waybill.sources.storage import materialize
+from waybill.sources.storage import materialize, own_scratch
 
 ASSESSMENT = "score double, offending array<struct<start int, end int, score double>>"
 # Word beginnings of these lengths let a model recognise forms of a word that it has not seen.
@@ -133,19 +133,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     Null labels, labels without a document and all other columns are ignored, a null text is empty, and copies of
     a text count once. Without toxic examples, as with empty tables, the model finds nothing toxic.
     """
-    chosen = F.broadcast(labelled_sample(docs, labels, training.max_per_class))
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id")
-    sample = materialize(sample.select(whole_text("text").alias("text"), "label", "weight").distinct())
-    cues = _choose_cues(sample, training)
-
-    def bags_of(texts: pa.Array) -> pa.Array:
-        sentences = Sentences(texts)
-        sentence, cue = sentences.find(cues)
-        return sentences.by_text(sentence, opens=np.diff(sentence, prepend=-1) > 0, cue=cue.astype(np.int32))
-
-    bag = map_texts("text", bags_of, "array<struct<opens boolean, cue int>>").alias("bag")
-    # A fixed order of the bags makes the fit independent of how the sample was partitioned.
-    bags = sample.select("label", "weight", bag, F.xxhash64("text", "label").alias("order")).toArrow().sort_by("order")
+    with own_scratch(docs.sparkSession):
+        chosen = F.broadcast(labelled_sample(docs, labels, training.max_per_class))
+        sample = docs.select("doc_id", "text").join(chosen, "doc_id")
+        sample = materialize(sample.select(whole_text("text").alias("text"), "label", "weight").distinct())
+        cues = _choose_cues(sample, training)
+        bags = _bags(sample, cues)
     weights, leak = _fit(bags, len(cues), training)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
@@ -194,6 +187,18 @@ def _collect(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return features[order], table["texts"].to_numpy()[order]
 
 
+def _bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
+    """Each sampled text as its cues, marked where one `opens` a sentence, in an order that no partitioning changes."""
+
+    def bags_of(texts: pa.Array) -> pa.Array:
+        sentences = Sentences(texts)
+        sentence, cue = sentences.find(cues)
+        return sentences.by_text(sentence, opens=np.diff(sentence, prepend=-1) > 0, cue=cue.astype(np.int32))
+
+    bag = map_texts("text", bags_of, "array<struct<opens boolean, cue int>>").alias("bag")
+    return sample.select("label", "weight", bag, F.xxhash64("text", "label").alias("order")).toArrow().sort_by("order")
+
+
 def _fit(bags: pa.Table, cues: int, training: Training) -> tuple[np.ndarray, float]:
     """Maximise the penalised noisy-or likelihood of the labels by Adam, keeping the weights from going negative."""
     toxic, share, bag = bags["label"].to_numpy(), bags["weight"].to_numpy(), bags["bag"].combine_chunks()
