@@ -13,7 +13,7 @@ from tests.tables import at, delivery, land
 from waybill.catalog import JOBS
 from waybill.errors import ConfigError
 from waybill.functions.columns import named
-from waybill.operators.locality import MAX_RANGES, locator, ranges_of, within
+from waybill.operators.locality import MAX_RANGES, MAX_RANGES_IN_PLAN, coarsened, locator, ranges_of, within
 from waybill.sinks.keyed import COMPACT_COMMITS_SETTING, KeyedTable
 from waybill.sinks.table import Destination
 
@@ -92,16 +92,14 @@ def scanned_rows(rows):
     return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
 
 
-@pytest.mark.parametrize("keys", [["stream", "sequence"], ["name"]])
-def test_load_twenty_reads_about_as_much_history_as_load_two(spark, tmp_path, keys):
+def test_load_twenty_reads_about_as_much_history_as_load_two(spark, tmp_path):
     def load(number):
         """Three streams far apart, each going on from the load before with a few redeliveries."""
         stream, sequence = F.col("id") % 3, F.floor(F.col("id") / 3) + F.col("id") % 3 * 10**6
-        name = F.format_string("folder/stream-%d-%020d.json.gz", stream, sequence)
         ids = spark.range(3000 * number - 30, 3000 * (number + 1), numPartitions=1)
-        return ids.select(*named(delivery_id=F.col("id") + 10**6 * number, stream=stream, sequence=sequence, name=name))
+        return ids.select(*named(delivery_id=F.col("id") + 10**6 * number, stream=stream, sequence=sequence))
 
-    table = KeyedTable(Destination(spark, tmp_path), "events", "stream string, sequence bigint, name string", keys)
+    table = KeyedTable(Destination(spark, tmp_path), "events", "stream bigint, sequence bigint", ["stream", "sequence"])
     read = {}
     for number in range(1, 21):
         if number in (2, 20):
@@ -113,12 +111,18 @@ def test_load_twenty_reads_about_as_much_history_as_load_two(spark, tmp_path, ke
     assert table.read().count() == 20 * 3000 + 30
 
 
+def test_names_made_from_positions_count_upwards_and_others_are_hashed(spark):
+    forms = ["A:{}", "stream-sequence:A:{}", "subject{0}/A-{0:020}.json.gz", "events/by-key/stream-sequence_A_{}.json"]
+    steps = (locator(F.lit(form.format(1000))) - locator(F.lit(form.format(998))) for form in forms)
+    assert spark.range(1).select(*steps, locator(F.lit("message-id:9f86d081")) < 0).first() == (2, 2, 2, 2, True)
+
+
 def test_ranges_are_few_and_hold_every_value(spark):
     hashed, counting = F.sha1(F.col("id").cast("string")), F.concat(F.lit("k-"), F.col("id") * 999)
     keys = F.when(F.col("id") % 5 == 0, hashed).otherwise(counting)
     values = spark.range(30_000).select(locator(keys).alias("value"))
     ranges = ranges_of(values, F.col("value"))
-    assert 1 < len(ranges) <= MAX_RANGES
+    assert len(coarsened(ranges)) <= MAX_RANGES_IN_PLAN < len(ranges) <= MAX_RANGES
     assert values.filter(within(F.col("value"), ranges)).count() == 30_000
 
 

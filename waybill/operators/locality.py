@@ -1,26 +1,28 @@
 """Reading only the part of a table's history that a load can concern.
 
-A load covers a few stretches of sequences, ids or time. Files that are sorted by such a number let Parquet skip
-everything outside these ranges, so a late load reads about as much as an early one. The ranges only prune: a row
-counts however late it is, because it brings a range of its own.
+A load covers a few stretches of sequences, ids or time. Earlier loads that share none of them need not be opened,
+and in sorted files Parquet skips most of the rest, so the thousandth load reads about as much as the second. The
+ranges only prune: a row counts however late it is, because it brings a range of its own.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, pairwise
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import any_of
 
-MAX_RANGES = 64
-MAX_CELLS = 10_000
+MAX_RANGES = 10_000
+MAX_RANGES_IN_PLAN = 64
 CELL_BITS = 8
 # Negative values are hashes, whose exact stretches say nothing, so they are looked at in few cells.
 HASH_CELL_BITS = 59
 # A key that counts upwards: after its last slash, a stem, a separator, a number and perhaps a file extension.
 COUNTING_KEY = r"(?s)\A(.*[^A-Za-z0-9]|)0*([0-9]{1,17})(?:\.[a-z.]++)?\z"
-LANE_BITS, NUMBER_BITS = 4, 58
+STEM_BITS, NUMBER_BITS = 20, 42
 
 Range = tuple[int, int]
 
@@ -32,24 +34,35 @@ def locator(*key: Column | str) -> Column:
     """
     text = F.substring_index(F.concat_ws(":", *key), "/", -1)
     stem, number = (F.regexp_extract(text, COUNTING_KEY, group) for group in (1, 2))
-    lane = F.shiftleft(F.pmod(F.xxhash64(stem), F.lit(2**LANE_BITS)), NUMBER_BITS)
-    return F.coalesce(number.try_cast("long") + lane, F.xxhash64(text).bitwiseOR(-(2**63)))
+    start = F.shiftleft(F.pmod(F.xxhash64(stem), F.lit(2**STEM_BITS)), NUMBER_BITS)
+    return F.coalesce(number.try_cast("long") + start, F.xxhash64(text).bitwiseOR(-(2**63)))
 
 
 def ranges_of(rows: DataFrame, value: Column) -> list[Range]:
-    """A bounded number of closed ranges that hold all the values, and leave out the widest gaps between them."""
+    """Sorted, closed ranges that hold all the values: as narrow as a bounded number of them can be."""
     values = rows.select(value.alias("value"))
-    for bits in count(CELL_BITS, 2 * CELL_BITS):
+    for bits in count(CELL_BITS, CELL_BITS):
         cell = F.when(F.col("value") < 0, F.shiftright("value", HASH_CELL_BITS)).otherwise(F.shiftright("value", bits))
-        cells = values.groupBy(cell).agg(F.min("value"), F.max("value")).take(MAX_CELLS + 1)
-        if len(cells) <= MAX_CELLS:
-            break
-    found = sorted((low, high) for _, low, high in cells if low is not None)
-    gaps = sorted((before[1] - after[0], place) for place, (before, after) in enumerate(zip(found, found[1:]), 1))
-    cuts = sorted(place for gap, place in gaps[: MAX_RANGES - 1] if gap < -(2**CELL_BITS))
-    return [(found[first][0], found[end - 1][1]) for first, end in zip([0, *cuts], [*cuts, len(found)]) if found]
+        cells = values.groupBy(cell).agg(F.min("value"), F.max("value")).take(MAX_RANGES + 1)
+        if len(cells) <= MAX_RANGES:
+            return sorted((low, high) for _, low, high in cells if low is not None)
+
+
+def overlapping(ranges: Sequence[Range], others: Sequence[Range]) -> list[Range]:
+    """Those of the ranges that share a value with one of the sorted others."""
+    places = (bisect_left(others, low, key=itemgetter(1)) for low, _ in ranges)
+    return [own for own, place in zip(ranges, places) if place < len(others) and others[place][0] <= own[1]]
+
+
+def coarsened(ranges: Sequence[Range]) -> list[Range]:
+    """So few ranges that a plan can test them. They cover the given ones and leave out the widest gaps."""
+    ordered = sorted(ranges)
+    gaps = sorted((before[1] - after[0], place) for place, (before, after) in enumerate(pairwise(ordered), 1))
+    cuts = sorted(place for gap, place in gaps[: MAX_RANGES_IN_PLAN - 1] if gap < -(2**CELL_BITS))
+    runs = (ordered[first:end] for first, end in pairwise([0, *cuts, len(ordered)]))
+    return [(run[0][0], max(high for _, high in run)) for run in runs if run]
 
 
 def within(value: Column, ranges: Sequence[Range]) -> Column:
-    """Whether a value lies in one of the ranges, put so that the test reaches the scan."""
-    return any_of(value.between(low, high) for low, high in ranges)
+    """Whether a value lies in or near one of the ranges, put so that the test reaches the scan."""
+    return any_of(value.between(low, high) for low, high in coarsened(ranges))

@@ -65,7 +65,7 @@ def http_request_outbox(spark: SparkSession, source_dir: str, output_dir: str |
     out = Destination(spark, output_dir)
     sink = HttpOutbox(out)
     load_new_deliveries(Source(spark, source_dir), out, sink.write)
-    ready = sink.outbox.read().drop("method", "request_headers")
+    ready = sink.outbox.read().select(*sink.refused.schema.names, "request_body")
     return ready.unionByName(sink.refused.read(), allowMissingColumns=True)
 
 

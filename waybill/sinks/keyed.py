@@ -116,7 +116,9 @@ class KeyedTable:
         outcome = F.struct(*named(commit=winner, **changing)).alias("_settled")
         settled = rows.join(repeated, self.keys, "semi").groupBy(*self.keys).agg(outcome)
         current = rows.join(settled, self.keys, "left").filter(~holds(F.col("_settled.commit") != F.col("commit")))
-        return current.withColumns({name: F.coalesce(f"_settled.{name}", name) for name in changing}).select(*shown)
+        is_single = F.col("_settled").isNull()
+        merged = {name: F.when(is_single, F.col(name)).otherwise(F.col("_settled")[name]) for name in changing}
+        return current.withColumns(merged).select(*shown)
 
     def read_among(self, keys: DataFrame, excluding: str) -> DataFrame:
         """The rows that these keys had before a load. The keys are read twice."""

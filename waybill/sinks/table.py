@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.errors import require
-from waybill.operators.locality import ranges_of, within
+from waybill.operators.locality import Range, overlapping, ranges_of, within
 from waybill.sources import storage
 from waybill.sources.schemas import renamed
 
@@ -85,6 +85,7 @@ class Table:
         self._own_folders: dict[str, str] = {}
         # The one writer knows the history after each of its commits, and need not list it again.
         self._known_history: list[Commit] | None = None
+        self._known_ranges: dict[str, list[Range]] = {}
 
     def history(self) -> list[Commit]:
         """Every commit, oldest first."""
@@ -116,7 +117,7 @@ class Table:
             return Staged(commit=lambda: None, abandon=lambda: None)
         folder = self._write(rows, load_id, "add", self.history(), marked=False).folder
         return Staged(
-            commit=lambda: storage.write_text(self.spark, f"{folder}/_SUCCESS", ""),
+            commit=lambda: storage.write_note(self.spark, f"{folder}/_SUCCESS", load_id),
             abandon=lambda: storage.remove(self.spark, folder),
         )
 
@@ -151,15 +152,18 @@ class Table:
     def read_near(self, rows: DataFrame, value: Column, column: str, excluding: str | None = None) -> DataFrame:
         """The committed rows whose `column` lies in the ranges of a `value` of these rows; see `locality`.
 
-        Hashes lie everywhere, so no range can spare reading those. If a count shows the load's to be few, they
-        are broadcast, and the stored rows at least go no further than their scan.
+        Hashes lie in every commit, so no range can spare reading those. If a count shows the load's to be few,
+        they are broadcast, and the stored ones at least go no further than their scan.
         """
         commits = self.commits(excluding)
         ranges = ranges_of(rows, value) if commits else []
-        near = self.scan(commits).filter(within(F.col(column), ranges))
-        if any(low < high < 0 for low, high in ranges) and rows.count() <= MAX_BROADCAST_HASHES:
-            near = near.join(F.broadcast(rows.select(value.alias(column))), column, "semi")
-        return near
+        counted = self._scan_ranges(commits, column, [bounds for bounds in ranges if bounds[0] >= 0])
+        if not (scattered := [bounds for bounds in ranges if bounds[0] < 0]):
+            return counted
+        hashed, hashes = self._scan_ranges(commits, column, scattered), rows.select(value.alias(column))
+        if len(commits) > 1 and rows.count() <= MAX_BROADCAST_HASHES:
+            hashed = hashed.join(F.broadcast(hashes), column, "semi")
+        return counted.unionByName(hashed)
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load wrote."""
@@ -178,6 +182,22 @@ class Table:
             return rows.withColumn("commit", F.substring_index("commit", ".", 1).cast("long"))
         return rows.drop("commit")
 
+    def _scan_ranges(self, commits: Sequence[Commit], column: str, ranges: list[Range]) -> DataFrame:
+        if len(commits) > 1:
+            shared = {commit: overlapping(ranges, self._ranges_in(commit, column)) for commit in commits}
+            commits, ranges = list(filter(shared.get, commits)), sorted(set().union(*shared.values()))
+        return self.scan(commits).filter(within(F.col(column), ranges))
+
+    def _ranges_in(self, commit: Commit, column: str) -> list[Range]:
+        """The ranges of a column in a commit. The first load to ask leaves a note of them beside the files."""
+        note = f"{commit.folder}/_{column}_ranges"
+        if note not in self._known_ranges:
+            found = storage.read_note(self.spark, note)
+            if found is None:
+                storage.write_note(self.spark, note, found := ranges_of(self.scan([commit]), F.col(column)))
+            self._known_ranges[note] = found
+        return self._known_ranges[note]
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         stored = renamed(self.schema, self.names)
         pairs = zip(self.schema.names, stored, strict=True)
@@ -195,6 +215,8 @@ class Table:
             self._known_history = [*history, commit]
             if kind == "add":
                 self._own_folders[load_id] = commit.folder
+            else:
+                self._known_ranges = {}
         self.schema = self.schema or rows.schema
 
     def _write(self, rows: DataFrame, load_id: str, kind: str, history: list[Commit], marked: bool) -> Commit:

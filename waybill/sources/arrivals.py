@@ -1,6 +1,5 @@
 """Incremental batch loads: a run reads only the files that no earlier run into the same output has taken."""
 
-import json
 from collections.abc import Callable
 from dataclasses import replace
 from itertools import count
@@ -25,21 +24,19 @@ def load_new_files(
     spark, untaken = source.spark, storage.file_sizes(source.read(table))
     for number in count():
         load_id = f"{table}-{number}"
-        note = out.path(f"inputs/{load_id}")
-        # A note without its last line break was never finished, and neither was anything loaded under it.
-        if not (text := storage.read_text(spark, f"{note}.json")).endswith("\n"):
+        path = out.path(f"inputs/{load_id}")
+        if (note := storage.read_note(spark, f"{path}.json")) is None:
             if number and not untaken:
                 return
-            text = json.dumps({"settings": fingerprint(settings), "files": untaken}) + "\n"
-            storage.write_text(spark, f"{note}.json", text)
-        noted, files = json.loads(text).values()
-        require(noted == fingerprint(settings), f"{out.root} was loaded under other settings")
-        for path, size in files.items():
-            require(untaken.pop(path, size) == size, f"{path} has changed since it was loaded into {out.root}")
-        if not storage.read_text(spark, f"{note}.done"):
+            note = {"settings": fingerprint(settings), "files": dict(untaken)}
+            storage.write_note(spark, f"{path}.json", note)
+        require(note["settings"] == fingerprint(settings), f"{out.root} was loaded under other settings")
+        for file, size in note["files"].items():
+            require(untaken.pop(file, size) == size, f"{file} has changed since it was loaded into {out.root}")
+        if not storage.read_note(spark, f"{path}.done"):
             with storage.own_scratch(spark):
-                write(replace(source, files={table: list(files)}), load_id)
-            storage.write_text(spark, f"{note}.done", "\n")
+                write(replace(source, files={table: list(note["files"])}), load_id)
+            storage.write_note(spark, f"{path}.done", True)
 
 
 def load_new_deliveries(source: Source, out: Destination, write: Write, settings: object = None) -> None:

@@ -1,12 +1,13 @@
 """Shared storage: the folder that every executor sees, and the few calls Spark's readers do not offer."""
 
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -46,11 +47,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that outlives any executor. Later passes read only the columns they
     need, and the optimizer knows the real size when it chooses a join.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
+    folder = new_folder(rows.sparkSession, "scratch")
     _own_scratch.get([]).append(folder)
+    return write_and_read(rows, folder)
+
+
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows as Parquet to a new folder, and return them as read from there."""
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_glob(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder))
 
 
 @contextmanager
@@ -100,20 +105,21 @@ def file_sizes(rows: DataFrame) -> dict[str, int]:
     return {path: file_system.getFileStatus(location).getLen() for path, (file_system, location) in located.items()}
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file; empty if there is none."""
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The JSON value in a small file; None if there is no file, or its writer was stopped before the line ended."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return ""
+        return None
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        content = bytes(stream.readAllBytes())
+    return json.loads(content) if content.endswith(b"\n") else None
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file."""
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a value as one line of JSON."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(f"{json.dumps(value)}\n".encode()))
 
 
 def remove(spark: SparkSession, folder: str) -> None:

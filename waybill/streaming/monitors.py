@@ -7,7 +7,7 @@ from waybill.functions.columns import any_of, named
 from waybill.operators import freshness, monitoring, recorder
 from waybill.operators.envelopes import POSITION, has_position, or_empty, to_envelopes
 from waybill.operators.freshness import Freshness
-from waybill.operators.locality import locator, ranges_of
+from waybill.operators.locality import coarsened, locator, ranges_of
 from waybill.operators.monitoring import NOTICE, AdvisoryRule
 from waybill.sinks.metrics import SnapshotSink
 from waybill.sinks.table import Destination, Table
@@ -76,7 +76,7 @@ def stream_redelivery_episodes(
         touched = any_of(
             (F.col("ended_at") >= F.timestamp_seconds(F.lit(first - reach)))
             & (F.col("started_at") <= F.timestamp_seconds(F.lit(last + reach)))
-            for first, last in ranges_of(batch, F.unix_seconds("received_at"))
+            for first, last in coarsened(ranges_of(batch, F.unix_seconds("received_at")))
         )
         known = episodes.read(excluding=load_id).filter(touched)
         episodes.append(freshness.extend_episodes(known, batch, gap_seconds, retry_budget), load_id)
