@@ -31,7 +31,9 @@ POSITION_BITS = 52
 CELL_SHIFTS = (40, 28, 0)
 # A prime above any number of blocks, so that multiplying by it permutes them.
 PERMUTING_PRIME = 2_654_435_761
-LEVELS_PER_TASK = 8
+# Further from its mean than so many square roots of its trials, a count has a probability below 1e-30 (Hoeffding).
+TAIL_REACH = 6
+LEVELS_PER_TASK, MAX_TREE_TASKS = 8, 4096
 
 
 @dataclass(frozen=True)
@@ -169,7 +171,7 @@ def place_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     nodes = quotas.agg(F.sort_array(F.collect_list(quota)).alias("quotas")).select(*whole, "quotas")
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = nodes.select(F.inline(_children(seed)))
-        nodes = nodes if level % LEVELS_PER_TASK else nodes.repartition(2**LEVELS_PER_TASK, "shard")
+        nodes = nodes if level % LEVELS_PER_TASK else nodes.repartition(min(2**level, MAX_TREE_TASKS), "shard")
     leaves = nodes.select("shard", F.inline("quotas"))
     slots = leaves.withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
     shift = F.pmod(F.xxhash64("key", F.lit(seed)), F.col("blocks"))
@@ -214,10 +216,20 @@ def _has_blocks(quota: Column) -> Column:
 
 
 def _hypergeometric(urn: Column, room: Column, marked: Column, salt: Column) -> Column:
-    """How many of the marked blocks are among `room` drawn from `urn`: each is, with the room left per block left."""
+    """How many of the marked blocks are among `room` drawn from `urn`.
 
-    def consider(drawn: Column, seen: Column) -> Column:
-        return drawn + (F.pmod(F.xxhash64(salt, seen), urn - seen) < room - drawn).cast("long")
+    The outcome whose log probability plus hashed Gumbel noise is highest has just the right distribution. Each
+    probability follows from the one before, and only outcomes near the mean can win, so huge quotas stay cheap.
+    """
 
-    none = F.lit(0).cast("long")
-    return F.aggregate(F.sequence(none, marked - 1), none, consider)
+    def consider(state: Column, count: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(salt, count), 64 - POSITION_BITS) + 0.5) / 2.0**POSITION_BITS
+        contender = record(score=state["log_weight"] - F.log(-F.log(uniform)), count=count)
+        to_next = (marked - count) / (count + 1) * (room - count) / (urn - marked - room + count + 1)
+        return record(log_weight=state["log_weight"] + F.log(to_next), best=F.greatest(state["best"], contender))
+
+    mean, reach = marked / urn * room, TAIL_REACH * F.sqrt(F.least(marked, room))
+    fewest = F.greatest(F.floor(mean - reach), marked + room - urn, F.lit(0))
+    outcomes = F.sequence(fewest, F.least(F.ceil(mean + reach), marked, room))
+    start = record(log_weight=F.lit(0.0), best=F.lit(None).cast("struct<score: double, count: long>"))
+    return F.aggregate(outcomes, start, consider, lambda state: state["best"]["count"])
