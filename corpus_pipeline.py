@@ -14,7 +14,7 @@ from waybill.llm.personal_data import find_personal_data, redact
 from waybill.llm.queries import MIX, NEAR_DUPLICATES, SOURCE_WEIGHTS, read_labels, read_table
 from waybill.llm.rows import restore, set_aside
 from waybill.llm.toxicity import drop_toxic, train_toxicity
-from waybill.sources.storage import materialize
+from waybill.sources.storage import new_folder, own_scratch, write_and_read
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +60,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to shared storage and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with own_scratch(spark):
+            docs = write_and_read(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
