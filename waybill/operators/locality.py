@@ -7,7 +7,7 @@ ranges only prune: a row counts however late it is, because it brings a range of
 
 from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
@@ -18,34 +18,42 @@ from waybill.functions.columns import any_of
 MAX_RANGES = 10_000
 MAX_RANGES_IN_PLAN = 64
 CELL_BITS = 8
-# Negative values are hashes, whose exact stretches say nothing, so they are looked at in few cells.
+# Negative values are hashes. Once they are too many to list, narrower cells than these would spare nothing.
 HASH_CELL_BITS = 59
 # A key that counts upwards: after its last slash, a stem, a separator, a number and perhaps a file extension.
-COUNTING_KEY = r"(?s)\A(.*[^A-Za-z0-9]|)0*([0-9]{1,17})(?:\.[a-z.]++)?\z"
-STEM_BITS, NUMBER_BITS = 20, 42
+COUNTING_KEY = r"(?s)\A(.*[^A-Za-z0-9]|)[0-9]{0,8}?([0-9]{1,12})(?:\.[a-z.]++)?\z"
+# Keys under these names are a publisher's own or digests, even if they happen to end in digits.
+FREE_KEY = "message-id|payload-sha256|payload-field"
+STEM_BITS, NUMBER_BITS = 22, 40
 
 Range = tuple[int, int]
 
 
+def scattered(*key: Column | str) -> Column:
+    """The locator of a key that has no neighbours: a negative hash."""
+    return F.xxhash64(*key).bitwiseOR(-(2**63))
+
+
 def locator(*key: Column | str) -> Column:
     """A number that is equal for equal keys, and close for keys that count upwards from the same stem.
 
-    Positions, and names made from them, are such keys. Any other key gets a negative hash.
+    Positions, and names made from them, are such keys. Any other key is scattered.
     """
-    text = F.substring_index(F.concat_ws(":", *key), "/", -1)
-    stem, number = (F.regexp_extract(text, COUNTING_KEY, group) for group in (1, 2))
+    text = F.concat_ws(":", *key)
+    stem, number = (F.regexp_extract(F.substring_index(text, "/", -1), COUNTING_KEY, group) for group in (1, 2))
     start = F.shiftleft(F.pmod(F.xxhash64(stem), F.lit(2**STEM_BITS)), NUMBER_BITS)
-    return F.coalesce(number.try_cast("long") + start, F.xxhash64(text).bitwiseOR(-(2**63)))
+    return F.coalesce(F.when(~text.rlike(FREE_KEY), number.try_cast("long") + start), scattered(text))
 
 
 def ranges_of(rows: DataFrame, value: Column) -> list[Range]:
     """Sorted, closed ranges that hold all the values: as narrow as a bounded number of them can be."""
     values = rows.select(value.alias("value"))
-    for bits in count(CELL_BITS, CELL_BITS):
-        cell = F.when(F.col("value") < 0, F.shiftright("value", HASH_CELL_BITS)).otherwise(F.shiftright("value", bits))
-        cells = values.groupBy(cell).agg(F.min("value"), F.max("value")).take(MAX_RANGES + 1)
+    coarser = ((bits, HASH_CELL_BITS) for bits in count(CELL_BITS, CELL_BITS))
+    for bits, hash_bits in chain([(CELL_BITS, 0)], coarser):
+        cell = F.when(F.col("value") < 0, F.shiftright("value", hash_bits)).otherwise(F.shiftright("value", bits))
+        cells = values.groupBy(cell).agg(F.min("value"), F.max("value")).limit(MAX_RANGES + 1).toArrow()
         if len(cells) <= MAX_RANGES:
-            return sorted((low, high) for _, low, high in cells if low is not None)
+            return sorted(zip(*(bounds.drop_null().to_pylist() for bounds in cells.columns[1:]), strict=True))
 
 
 def overlapping(ranges: Sequence[Range], others: Sequence[Range]) -> list[Range]:

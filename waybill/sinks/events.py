@@ -11,6 +11,7 @@ from waybill.functions.columns import pin
 from waybill.functions.json_text import json_entries, to_json
 from waybill.operators import keys
 from waybill.operators.envelopes import OMITTED_REASON, POSITION, has_key, has_position, without_bodies
+from waybill.operators.locality import locator, scattered
 from waybill.operators.metadata import metadata_document, with_header_documents
 from waybill.operators.payloads import payload_of
 from waybill.operators.routing import TableRouting
@@ -160,7 +161,7 @@ class BusinessKeySink(RenderingSink):
     def __init__(self, out: Destination, payload_field: str = "id"):
         super().__init__(out)
         self.field = keys.payload_field(F.col("body"), payload_field)
-        self.table = KeyedTable(out, "events", schemas.EVENTS, ["message_id"])
+        self.table = KeyedTable(out, "events", schemas.EVENTS, ["message_id"], located_by=scattered("message_id"))
         self.receipts = Table(out, "receipts", "delivery_id bigint, message_id string, reason string")
 
     def render(self, envelopes: DataFrame) -> DataFrame:
@@ -179,9 +180,10 @@ class RoutedTablesSink(RenderingSink):
         super().__init__(out)
         self.routing = routing
         schema, names = f"{schemas.EVENTS}, row_key string, key_id string", event_names(columns)
-        self.tables = {
-            name: KeyedTable(out, f"tables/{name}", schema, ["row_key"], names=names) for name in routing.strategies
-        }
+        self.tables = {}
+        for name, strategy in routing.strategies.items():
+            place = locator("row_key") if strategy.name == "stream_sequence" else scattered("row_key")
+            self.tables[name] = KeyedTable(out, f"tables/{name}", schema, ["row_key"], names=names, located_by=place)
 
     def render(self, envelopes: DataFrame) -> DataFrame:
         letter = self.dead_letters.letter(refusal(F.when(F.col("row_key").isNull(), "key_missing")))

@@ -1,8 +1,9 @@
 """Tables with a key, and what they do when it comes again.
 
 A merge commits only the load's own rows, one per key and sorted by their locator. It looks at earlier commits
-only within the load's ranges of locators, and marks the rows whose key `repeats` a stored one. Reading settles
-just the marked keys, on narrow columns, so filters and the choice of columns reach the scan of the rows.
+only within the load's ranges of counting keys, and marks the rows whose key `repeats` a stored one. Scattered keys
+are not looked up, and their mark stays null. Reading settles just the keys that are not known to be new, on narrow
+columns, so filters and the choice of columns reach the scan of the rows.
 """
 
 import json
@@ -37,7 +38,7 @@ Render = Callable[[DataFrame], DataFrame]
 class KeyedTable:
     """One row per key. A repeated key `replace`s the `update` columns (default: all), is skipped, or fails.
 
-    A key that is a digest can be `located_by` the column that it was made from.
+    `located_by` takes the place of the key's own locator, and must be equal for equal keys.
     """
 
     def __init__(
@@ -50,12 +51,13 @@ class KeyedTable:
         update: Sequence[str] | None = None,
         partition_by: Sequence[str] = (),
         names: Mapping[str, str] | None = None,
-        located_by: Sequence[str] = (),
+        located_by: Column | None = None,
     ):
         require_choice("the duplicate policy", duplicates, DUPLICATE_POLICIES)
         stored = f"{schema}, {HISTORY_SCHEMA}, locator bigint, repeats boolean"
         self.log = Table(out, name, stored, partition_by=partition_by, names=names)
-        self.keys, self.duplicates, self.locator = list(keys), duplicates, locator(*located_by or keys)
+        self.keys, self.duplicates = list(keys), duplicates
+        self.locator = locator(*keys) if located_by is None else located_by
         self._columns = [column for column in self.log.schema.names if column not in (*HISTORY, *MARKS)]
         self.update = update if duplicates == "replace" else ()
         for column in self.update or ():
@@ -152,7 +154,10 @@ class KeyedTable:
     def write_counts(self, load_id: str) -> DataFrame:
         """One row: how many of a committed merge's deliveries `inserted` a row, and how many `updated` one."""
         inserted, writes = F.count_if(~F.col("repeats")), F.coalesce(F.sum("writes"), F.lit(0))
-        return self.log.read_load(load_id).agg(*named(inserted=inserted, updated=writes - inserted))
+        written = self.log.read_load(load_id)
+        stored = self.log.read_near(written.filter(F.col("repeats").isNull()), F.col("locator"), "locator", load_id)
+        marked = self._marked(written, stored, otherwise=holds(F.col("repeats")))
+        return marked.agg(*named(inserted=inserted, updated=writes - inserted))
 
     def compact(self) -> None:
         """Fold all commits into one, after which reading is a plain scan."""
@@ -167,24 +172,28 @@ class KeyedTable:
         return fold(with_history(rows, F.col("delivery_id")), self.keys, self.update)
 
     def _changes(self, rows: DataFrame, load_id: str, render: Render | None) -> DataFrame:
-        stored = self.stored_near(rows, load_id)
+        looked_up = (self.locator >= 0) | (self.duplicates == "fail" or not self.log.commits(excluding=load_id))
+        stored = self.log.read_near(rows, F.when(looked_up, self.locator), "locator", load_id)
         if render and self.update:
             rows, render = render(rows), None
-        changes = self._marked(self.winners(rows if render else rows.select(*self._columns, "delivery_id")), stored)
+        winners = self.winners(rows if render else rows.select(*self._columns, "delivery_id"))
+        changes = self._marked(winners, stored, otherwise=F.when(looked_up, False))
         if self.duplicates == "skip":
             changes = changes.filter(~holds(F.col("_stored_first") <= F.col("first_id")))
         elif self.duplicates == "fail" and (repeated := changes.filter("repeats or writes > 1").count()):
             raise DuplicateKeyError(f"load {load_id} repeats {repeated} keys of {self.log.path}")
         return self._laid_out(render(changes) if render else changes)
 
-    def _marked(self, folded: DataFrame, stored: DataFrame) -> DataFrame:
+    def _marked(self, folded: DataFrame, stored: DataFrame, otherwise: Column | bool = False) -> DataFrame:
         firsts = stored.groupBy(*self.keys).agg(F.min("first_id").alias("_stored_first"))
-        return folded.join(firsts, self.keys, "left").withColumn("repeats", F.col("_stored_first").isNotNull())
+        repeats = F.when(F.col("_stored_first").isNotNull(), True).otherwise(otherwise)
+        return folded.join(firsts, self.keys, "left").withColumn("repeats", repeats)
 
     def _append_unchecked(self, rows: DataFrame, load_id: str) -> None:
-        """Unless the caller has marked the rows, any of them may repeat a stored key."""
+        """Unless the caller has marked the rows, nobody knows which of them repeat a stored key."""
         if self._begin(load_id):
-            marked = rows if "repeats" in rows.columns else rows.withColumn("repeats", F.lit(bool(self.log.commits())))
+            unknown = F.lit(None if self.log.commits() else False)
+            marked = rows if "repeats" in rows.columns else rows.withColumn("repeats", unknown)
             self.log.append(self._laid_out(marked), load_id)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:

@@ -152,18 +152,18 @@ class Table:
     def read_near(self, rows: DataFrame, value: Column, column: str, excluding: str | None = None) -> DataFrame:
         """The committed rows whose `column` lies in the ranges of a `value` of these rows; see `locality`.
 
-        Hashes lie in every commit, so no range can spare reading those. If a count shows the load's to be few,
-        they are broadcast, and the stored ones at least go no further than their scan.
+        Hashes too many to list lie in every commit, so no range can spare reading those. If a count allows it the
+        load's are broadcast, and the stored ones at least go no further than their scan.
         """
         commits = self.commits(excluding)
         ranges = ranges_of(rows, value) if commits else []
-        counted = self._scan_ranges(commits, column, [bounds for bounds in ranges if bounds[0] >= 0])
-        if not (scattered := [bounds for bounds in ranges if bounds[0] < 0]):
-            return counted
-        hashed, hashes = self._scan_ranges(commits, column, scattered), rows.select(value.alias(column))
-        if len(commits) > 1 and rows.count() <= MAX_BROADCAST_HASHES:
-            hashed = hashed.join(F.broadcast(hashes), column, "semi")
-        return counted.unionByName(hashed)
+        near = self._scan_ranges(commits, column, [(low, high) for low, high in ranges if low >= 0])
+        if hash_ranges := [(low, high) for low, high in ranges if low < 0]:
+            hashed = self._scan_ranges(commits, column, hash_ranges)
+            if any(low < high for low, high in hash_ranges) and rows.count() <= MAX_BROADCAST_HASHES:
+                hashed = hashed.join(F.broadcast(rows.select(value.alias(column))), column, "semi")
+            near = near.unionByName(hashed)
+        return near
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load wrote."""

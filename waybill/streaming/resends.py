@@ -1,12 +1,14 @@
 """Dropping publishers' resends from a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.columns import named
 from waybill.operators.duplicates import RESEND_GROUP, resends
 from waybill.operators.envelopes import POSITION, has_position, to_envelopes
 from waybill.operators.keys import HISTORY, first_per_key
-from waybill.operators.locality import locator
 from waybill.operators.skew import lookup
 from waybill.sinks.keyed import KeyedTable
 from waybill.sinks.table import Destination, Table
@@ -16,29 +18,41 @@ from waybill.sources.storage import materialize
 from waybill.sources.tables import Source
 from waybill.streaming.runner import run_stream
 
+SEND = [*POSITION, "message_id", "second"]
+HOUR_SECONDS = 3_600
+WIDENING = 8
+
+
+def _with_second(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("second", F.unix_seconds("published_at"))
+
+
+def _hour(second: Column) -> Column:
+    return second - F.pmod(second, F.lit(HOUR_SECONDS))
+
 
 class DuplicateWindow:
     """A table of messages, each `kept` or marked as the duplicate of another.
 
-    A late message can move a window and so revive a resend, which a watermark could not undo. So resends
-    stay in a partition of their own, and each load judges anew just the message ids that it touches. A
-    narrow index, sorted by the locator of the id, says at which positions an id has been seen.
+    A late message can move a window and so revive a resend, which a watermark could not undo. So resends stay in a
+    partition of their own, and each load judges anew just the *runs* that it touches: sends of one id without a
+    pause of a whole window. A narrow index by hour of publication finds those without reading all history.
     """
 
     SCHEMA = f"{schemas.DELIVERIES}, message_id string, kept boolean, duplicate_of bigint"
-    IDS = "locator bigint, stream_name string, message_id string, stream_sequence bigint"
+    SENDS = "stream_name string, stream_sequence bigint, message_id string, second bigint, hour bigint"
 
     def __init__(self, out: Destination, window_seconds: int):
         self.table = KeyedTable(out, "messages", self.SCHEMA, POSITION, partition_by=["kept"])
-        self.ids = Table(out, "message_ids", self.IDS)
+        self.sends = Table(out, "sends", self.SENDS)
         self.window_seconds = window_seconds
 
     def write(self, deliveries: DataFrame, load_id: str) -> None:
         """Add a load of deliveries and commit the verdicts that it brings or changes."""
         arrivals = to_envelopes(deliveries.filter(has_position())).select(*deliveries.columns, "message_id")
-        seen = arrivals.select(*POSITION, "message_id").withColumn("locator", locator(*RESEND_GROUP))
-        self.ids.append(seen.distinct().sortWithinPartitions("locator"), load_id)
-        affected = self._affected(self.ids.read_load(load_id), load_id).select(*arrivals.columns)
+        sends = _with_second(arrivals).select(*SEND, _hour(F.col("second")).alias("hour"))
+        self.sends.append(sends.distinct().sortWithinPartitions("hour"), load_id)
+        affected = self._affected(self.sends.read_load(load_id), load_id).select(*arrivals.columns)
         stored = affected.select(*POSITION, F.lit(True).alias("repeats"))
         with cached(first_per_key(arrivals.union(affected), POSITION).drop(*HISTORY)) as messages:
             judged = messages.join(resends(messages, self.window_seconds), POSITION, "left")
@@ -50,15 +64,30 @@ class DuplicateWindow:
         return self.table.read().filter("kept")
 
     def _affected(self, arrivals: DataFrame, load_id: str) -> DataFrame:
-        """Stored messages that share a position with an arrival, or an id with one or with what it may displace."""
+        """Stored messages that share a position with an arrival, or a run with one or with what it may displace."""
         if not self.table.log.commits(excluding=load_id):
             return self.table.log.scan([])
-        positions = arrivals.select(*POSITION)
-        displaced = self.table.stored_near(positions, load_id).join(positions, POSITION, "semi")
-        ids = materialize(arrivals.select(*RESEND_GROUP).union(displaced.select(*RESEND_GROUP)).dropna().distinct())
-        sent_before = self.ids.read_near(ids, locator(*RESEND_GROUP), "locator", load_id)
-        related = lookup(sent_before, ids, RESEND_GROUP, "semi").select(*POSITION)
-        return materialize(self.table.read_among(materialize(positions.union(related).distinct()), load_id))
+        positions = arrivals.select(*POSITION).distinct()
+        displaced = materialize(self.table.read_among(positions, load_id))
+        touched = arrivals.select(*SEND).union(_with_second(displaced).select(*SEND)).dropna()
+        related = materialize(self._runs_of(touched, load_id).join(positions, POSITION, "anti"))
+        # The index also holds deliveries that lost their position, whose stored message belongs to another run.
+        others = _with_second(self.table.read_among(related.select(*POSITION).distinct(), load_id))
+        return displaced.unionByName(materialize(others.join(related, SEND, "semi").drop("second")))
+
+    def _runs_of(self, touched: DataFrame, load_id: str) -> DataFrame:
+        """Earlier sends of these ids, as far around them in time as it takes to find a pause on both sides."""
+        second, first, last, pause = F.col("second"), F.col("first"), F.col("last"), self.window_seconds + 1
+        spans = touched.groupBy(*RESEND_GROUP).agg(*named(first=F.min(second), last=F.max(second)))
+        found, reach = [], WIDENING * pause
+        while not (spans := materialize(spans.withColumns({"first": first - reach, "last": last + reach}))).isEmpty():
+            ends = spans.select(*named(first=_hour(first), last=_hour(last))).distinct()
+            hours = ends.select(F.explode(F.sequence(first, last, F.lit(HOUR_SECONDS))).alias("hour"))
+            nearby = lookup(self.sends.read_near(hours, F.col("hour"), "hour", load_id), spans, RESEND_GROUP, "inner")
+            found.append(materialize(nearby.filter(second.between(first, last))))
+            at_edge = found[-1].filter(~second.between(first + pause, last - pause))
+            spans, reach = at_edge.select(*spans.columns).distinct(), WIDENING * reach
+        return reduce(DataFrame.union, (sends.select(*SEND) for sends in found), touched.limit(0))
 
 
 def stream_duplicate_window(
