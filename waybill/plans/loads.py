@@ -1,6 +1,6 @@
 """Bulk loads of deliveries into event tables, under each of the write modes. A later run loads only new files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +28,17 @@ OUTAGE_REPLAY = ReplayPlan(
 )
 
 
-def table_insert_ignore(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def table_insert_ignore(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Load deliveries into a copy of the event table without ever changing a stored row.
 
     Returns the table, with the delivery that each new row was `inserted_by` and the number of
     deliveries `ignored` as its duplicates. Totals go to the table `write_counts`.
+    `columns` gives event fields the names that the written table has for them.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
-    sink = InsertOnlySink(out)
+    sink = InsertOnlySink(out, columns)
 
     def insert(new: Source, load_id: str) -> None:
         sink.write(to_envelopes(new.read("deliveries", spread=True)), load_id)
@@ -49,11 +52,11 @@ def table_insert_ignore(spark: SparkSession, source_dir: str, output_dir: str |
     load_new_files(source, out, "deliveries", insert)
 
     attempts = source.read("deliveries").filter(has_position())
-    columns = ["subject", "message_id", "priority", "received_at_ns"]
+    shown = ["subject", "message_id", "priority", "received_at_ns"]
     tried = attempts.groupBy(*POSITION).agg(*named(tries=F.count("*"), first_try=F.min("delivery_id")))
     ignored = F.coalesce(F.col("tries") - (F.col("first_try") == F.col("first_id")).cast("int"), F.lit(0))
     history = named(inserted_by=F.when(F.col("first_id") != SEEDED, F.col("first_id")), ignored=ignored)
-    return sink.table.read().join(tried, POSITION, "left").select(*POSITION, *columns, *history)
+    return sink.table.read().join(tried, POSITION, "left").select(*POSITION, *shown, *history)
 
 
 def staged_merge_selected_columns(
@@ -61,18 +64,20 @@ def staged_merge_selected_columns(
     source_dir: str,
     output_dir: str | None = None,
     update: Sequence[str] = ("priority", "classification", "labels"),
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Bulk-load deliveries through a staging table; rows that exist get only the `update` columns replaced.
 
     Returns the table, with the number of deliveries that found each row already there as `updates`.
+    `columns` gives event fields the names that the written table has for them.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
-    sink = StagedSink(out, update)
+    sink = StagedSink(out, update, columns)
     seed_from_stored_events(source, out, sink.table)
     load_new_deliveries(source, out, sink.write)
-    columns = ["subject", "message_id", "received_at_ns", "priority", "classification", "labels"]
+    shown = ["subject", "message_id", "received_at_ns", "priority", "classification", "labels"]
     updates = F.col("writes") - (F.col("first_id") != SEEDED).cast("int")
-    return sink.table.read(*columns).select(*POSITION, *columns, updates.alias("updates"))
+    return sink.table.read().select(*POSITION, *shown, updates.alias("updates"))
 
 
 def strict_insert_by_batch(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -88,13 +88,16 @@ def stream_append_through_outage(
     return sink.table.read().groupBy("stream_name").agg(*totals)
 
 
-def subject_routed_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def subject_routed_tables(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Route a stream by subject to several event tables, and upsert into each under its own key strategy.
 
     Returns every table's rows by `row_key`, with the winning delivery and how many were `merged` into it.
+    `columns` gives event fields the names that the written tables have for them.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
-    sink = RoutedTablesSink(out, TableRouting(source.rules().parse("table_route", TableRule)))
+    sink = RoutedTablesSink(out, TableRouting(source.rules().parse("table_route", TableRule)), columns)
     deliver(source, out, sink.write)
     tables = (table.read("subject").withColumn("table_name", F.lit(name)) for name, table in sink.tables.items())
     rows = reduce(DataFrame.unionByName, tables).withColumnsRenamed({"last_id": "delivery_id", "writes": "merged"})
