@@ -53,7 +53,8 @@ def ranges_of(rows: DataFrame, value: Column) -> list[Range]:
         cell = F.when(F.col("value") < 0, F.shiftright("value", hash_bits)).otherwise(F.shiftright("value", bits))
         cells = values.groupBy(cell).agg(F.min("value"), F.max("value")).limit(MAX_RANGES + 1).toArrow()
         if len(cells) <= MAX_RANGES:
-            return sorted(zip(*(bounds.drop_null().to_pylist() for bounds in cells.columns[1:]), strict=True))
+            lows, highs = (bounds.drop_null().to_pylist() for bounds in cells.columns[1:])
+            return coarsened(list(zip(lows, highs, strict=True)), MAX_RANGES)
 
 
 def overlapping(ranges: Sequence[Range], others: Sequence[Range]) -> list[Range]:
@@ -62,11 +63,11 @@ def overlapping(ranges: Sequence[Range], others: Sequence[Range]) -> list[Range]
     return [own for own, place in zip(ranges, places) if place < len(others) and others[place][0] <= own[1]]
 
 
-def coarsened(ranges: Sequence[Range]) -> list[Range]:
-    """So few ranges that a plan can test them. They cover the given ones and leave out the widest gaps."""
+def coarsened(ranges: Sequence[Range], most: int = MAX_RANGES_IN_PLAN) -> list[Range]:
+    """At `most` so many sorted ranges that cover the given ones, and leave out only the widest gaps."""
     ordered = sorted(ranges)
     gaps = sorted((before[1] - after[0], place) for place, (before, after) in enumerate(pairwise(ordered), 1))
-    cuts = sorted(place for gap, place in gaps[: MAX_RANGES_IN_PLAN - 1] if gap < -(2**CELL_BITS))
+    cuts = sorted(place for gap, place in gaps[: most - 1] if gap < -(2**CELL_BITS))
     runs = (ordered[first:end] for first, end in pairwise([0, *cuts, len(ordered)]))
     return [(run[0][0], max(high for _, high in run)) for run in runs if run]
 

@@ -82,7 +82,7 @@ def stream_push_requests(
     def pack(new: Source, load_id: str) -> None:
         due = _in_batches_of(new)
         arrivals = source.read("deliveries").filter(due)
-        sink.requests.retract(due, excluding=load_id)
+        sink.requests.retract(due, sink.requests.commits(excluding=load_id))
         sink.dead_letters.retract(arrivals, excluding=load_id)
         sink.write(to_envelopes(source.read("deliveries", spread=True).filter(due)), load_id, like=arrivals)
 
@@ -122,7 +122,7 @@ def fanout_with_failing_sink(
     def send(new: Source, load_id: str) -> None:
         due = _in_batches_of(new)
         for table in (fan_out.ledger, redelivery):
-            table.retract(due, excluding=load_id)
+            table.retract(due, table.commits(excluding=load_id))
         # Nothing is dead-lettered here, so a message without a key is stored under its delivery id.
         key = F.coalesce("idempotency_key", F.concat_ws(":", F.lit("delivery"), "delivery_id"))
         envelopes = to_envelopes(source.read("deliveries", spread=True).filter(due)).withColumn("idempotency_key", key)

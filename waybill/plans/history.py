@@ -74,7 +74,11 @@ def stored_event_republish(
     quarantine = Table(out, "quarantine", f"{POSITION_SCHEMA}, reason string")
 
     def republish(new: Source, load_id: str) -> None:
-        recovered = migration.recover_bodies(new.read("stored_events", spread=True), keys)
+        events = new.read("stored_events", spread=True)
+        if source.written_path("stored_events"):
+            # A table that a job has written is always read whole.
+            events = events.join(receipts.read(excluding=load_id), POSITION, "anti")
+        recovered = migration.recover_bodies(events, keys)
         facts = named(body_sha256=text.digest("body"), size_bytes=text.byte_size("body"))
         needed = [*outbox.schema.names, "origin", "reason", "signature", *facts]
         with cached(migration.signed_messages(recovered, keys, key_id).select(*needed)) as messages:

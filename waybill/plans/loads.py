@@ -98,7 +98,7 @@ def strict_insert_by_batch(spark: SparkSession, source_dir: str, output_dir: str
         due = F.col("batch_id") >= F.lit(new.read("deliveries").agg(F.min("batch_id")).first()[0])
         arrivals = source.read("deliveries").filter(due)
         for table in (events, batches):
-            table.retract(due, excluding=load_id)
+            table.retract(due, table.commits(excluding=load_id))
         letters.retract(arrivals, excluding=load_id)
         batches.append(batch_outcomes(arrivals, events.read(excluding=load_id)), load_id)
 

@@ -62,7 +62,8 @@ class DeadLetters:
 
     def retract(self, deliveries: DataFrame, excluding: str) -> None:
         """Take back what other loads have filed about deliveries that are being judged again."""
-        self.table.log.retract(deliveries.select(F.col("delivery_id").alias("letter_id")), excluding)
+        letter_ids = deliveries.select(F.col("delivery_id").alias("letter_id"))
+        self.table.log.retract(letter_ids, self.table.log.commits(excluding))
 
 
 @cache

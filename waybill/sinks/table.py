@@ -99,6 +99,11 @@ class Table:
         """The commits that make up the table, or that would without the load `excluding`."""
         return _in_force([commit for commit in self.history() if commit.load_id != excluding])
 
+    def commits_reaching(self, column: str, least: int, excluding: str) -> list[Commit]:
+        """The commits in which a column reaches a value; a time counts in epoch seconds."""
+        commits = self.commits(excluding)
+        return [commit for commit in commits if any(high >= least for _, high in self._ranges_in(commit, column))]
+
     def has(self, load_id: str) -> bool:
         """Whether this load is committed."""
         return any(commit.load_id == load_id for commit in self.history())
@@ -129,8 +134,8 @@ class Table:
         elif self.has(load_id):
             self._commit(self.read_load(load_id).limit(0), load_id, "fix")
 
-    def retract(self, unwanted: Column | DataFrame, excluding: str) -> None:
-        """Take back the rows of other loads that meet a condition, or agree with a row of a table in its columns.
+    def retract(self, unwanted: Column | DataFrame, commits: Sequence[Commit]) -> None:
+        """Take back the rows of these commits that meet a condition, or agree with a row of a table in its columns.
 
         Only the loads that hold such rows are written again.
         """
@@ -140,10 +145,10 @@ class Table:
                 return rows.join(unwanted, unwanted.columns, how)
             return rows.filter(unwanted if how == "semi" else ~unwanted.eqNullSafe(True))
 
-        if commits := {commit.number: commit for commit in self.commits(excluding)}:
-            found = among(self.scan(list(commits.values()), with_commit=True), "semi")
+        if numbered := {commit.number: commit for commit in commits}:
+            found = among(self.scan(commits, with_commit=True), "semi")
             for (number,) in found.select("commit").distinct().collect():
-                self._commit(among(self.scan([commits[number]]), "anti"), commits[number].load_id, "fix")
+                self._commit(among(self.scan([numbered[number]]), "anti"), numbered[number].load_id, "fix")
 
     def read(self, excluding: str | None = None) -> DataFrame:
         """The committed rows. A load passes its own id as `excluding` to see the same table on a retry."""
@@ -194,7 +199,8 @@ class Table:
         if note not in self._known_ranges:
             found = storage.read_note(self.spark, note)
             if found is None:
-                storage.write_note(self.spark, note, found := ranges_of(self.scan([commit]), F.col(column)))
+                found = ranges_of(self.scan([commit]), F.col(column).cast("long"))
+                storage.write_note(self.spark, note, found)
             self._known_ranges[note] = found
         return self._known_ranges[note]
 
@@ -215,7 +221,7 @@ class Table:
             self._known_history = [*history, commit]
             if kind == "add":
                 self._own_folders[load_id] = commit.folder
-            else:
+            elif kind == "all":
                 self._known_ranges = {}
         self.schema = self.schema or rows.schema
 

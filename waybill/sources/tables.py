@@ -45,7 +45,7 @@ class Source:
 
     def path(self, table: str) -> str:
         """Where the table lies."""
-        return self._written_path(table) or f"{self.folder}/{table}.parquet"
+        return self.written_path(table) or f"{self.folder}/{table}.parquet"
 
     def read(self, table: str, spread: bool = False, names: Mapping[str, str] | None = None) -> DataFrame:
         """The whole table. Ask for `spread` when much work per row comes before the first shuffle.
@@ -53,7 +53,7 @@ class Source:
         `names` maps columns to the names that they have in the files; a table that a job wrote knows its own.
         """
         schema = StructType.fromDDL(TABLES[table])
-        if path := self._written_path(table):
+        if path := self.written_path(table):
             return open_table(self.spark, path).read().select(*schema.names)
         paths = [storage.literal_glob(path) for path in self.files.get(table, [self.path(table)])]
         if not names:
@@ -66,7 +66,7 @@ class Source:
 
     def stream(self, table: str, spread: bool = False) -> DataFrame:
         """The table as a stream of its files, in micro-batches of a bounded number of bytes."""
-        require(not self._written_path(table), f"{table} can be streamed only from the source folder")
+        require(not self.written_path(table), f"{table} can be streamed only from the source folder")
         limit = self.spark.conf.get(MICRO_BATCH_BYTES_SETTING, str(DEFAULT_MICRO_BATCH_BYTES))
         # A file stream takes a single file only if it is named by a glob.
         glob = f"{storage.literal_glob(str(self.folder))}/{{{table}.parquet}}"
@@ -93,7 +93,8 @@ class Source:
         """The metrics that workers may record."""
         return [MetricSpec(*row) for row in self._configuration("metric_specs")]
 
-    def _written_path(self, table: str) -> str | None:
+    def written_path(self, table: str) -> str | None:
+        """The table written by a job that has been put in this table's place, if any."""
         return self.spark.conf.get(TABLE_SETTING.format(table), None)
 
     def _configuration(self, table: str) -> list[Row]:

@@ -72,15 +72,15 @@ def stream_redelivery_episodes(
 
     def extend(batch: DataFrame, load_id: str) -> None:
         """Write the episodes within reach of the load's times anew, then take their earlier forms back."""
-        reach = gap_seconds + 1
+        times = coarsened(ranges_of(batch, F.unix_seconds("received_at")))
+        reach = [(first - gap_seconds - 1, last + gap_seconds + 1) for first, last in times]
         touched = any_of(
-            (F.col("ended_at") >= F.timestamp_seconds(F.lit(first - reach)))
-            & (F.col("started_at") <= F.timestamp_seconds(F.lit(last + reach)))
-            for first, last in coarsened(ranges_of(batch, F.unix_seconds("received_at")))
+            (F.unix_seconds("ended_at") >= first) & (F.unix_seconds("started_at") <= last) for first, last in reach
         )
-        known = episodes.read(excluding=load_id).filter(touched)
+        recent = episodes.commits_reaching("ended_at", reach[0][0], excluding=load_id) if reach else []
+        known = episodes.scan(recent).filter(touched)
         episodes.append(freshness.extend_episodes(known, batch, gap_seconds, retry_budget), load_id)
-        episodes.retract(touched, excluding=load_id)
+        episodes.retract(touched, recent)
 
     redeliveries = Source(spark, source_dir).stream("deliveries").filter(F.col("num_delivered") > 1)
     run_stream(redeliveries.select("consumer", "received_at", "num_delivered"), out, extend)
