@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from waybill.functions.columns import named
 from waybill.functions.text import digest
 from waybill.llm.bpe import BytePairs, read_ranks
+from waybill.llm.chat import format_conversations, text_parts
+from waybill.llm.fingerprints import MinHash
 from waybill.llm.language_model import BloomLanguageModel
 from waybill.llm.mixing import MixPlan, cycle_weights, mix_sources, source_key, word_count
 from waybill.llm.personal_data import FORMATS, find_personal_data
@@ -24,6 +26,7 @@ from waybill.sources.storage import literal_glob, materialize
 from waybill.sources.tables import spread_small
 
 CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS = 5, 10
+FINGERPRINTS = MinHash(shingle_words=5, bins=128, bits=8)
 NEAR_DUPLICATES = SimHash(shingle_words=4, radius=4)
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = MixPlan(share=1.5, max_epochs=2)
@@ -50,6 +53,18 @@ def _verdicts(scored: DataFrame, *more: str) -> DataFrame:
     return scored.select("doc_id", _held_out(CLASSIFIER_FOLDS).alias("held_out"), "score", predicted, *more)
 
 
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's packed MinHash fingerprint."""
+    fingerprint = FINGERPRINTS.fingerprint("text").alias("fingerprint")
+    return read_table(spark, source_dir, "documents").select("doc_id", fingerprint)
+
+
+def formatted_conversations(spark: SparkSession, source_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Every conversation as training text, with its loss spans and token counts."""
+    turns = read_table(spark, source_dir, "conversations").withColumn("parts", text_parts("text"))
+    return format_conversations(turns, BytePairs(spark, read_ranks(ranks_file)))
+
+
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document for toxicity and locate its offending sentences. Labels of one fold stay unseen."""
     docs = read_table(spark, source_dir, "documents")
@@ -126,3 +141,17 @@ def token_round_trip(spark: SparkSession, source_dir: str, ranks_file: str | Non
         decoded_sha256=digest("trip.decoded"),
     )
     return read_table(spark, source_dir, "documents").select("doc_id", trip).select("doc_id", *digests)
+
+
+JOBS = (
+    document_fingerprints,
+    formatted_conversations,
+    toxicity_scores,
+    quality_scores,
+    personal_data_report,
+    nearest_embeddings,
+    source_mix_report,
+    near_duplicate_components,
+    language_model_scores,
+    token_round_trip,
+)

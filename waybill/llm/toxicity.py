@@ -31,7 +31,6 @@ STOPS = ".!?"
 BREAKS = "\n\r。！？"
 # The log-odds of a sentence before its cues are added: weak cues do not add up even over thousands of sentences.
 SENTENCE_BIAS = -10.0
-MAX_CANDIDATES = 2**20
 SIEVE_BITS = 20
 
 
@@ -39,12 +38,14 @@ SIEVE_BITS = 20
 class Training:
     """Bounds and strength of the fit.
 
-    At most `max_per_class` toxic and as many clean documents are used, weighted back to their real shares. A cue
-    must be `min_lift` times as common in toxic documents as in clean ones, and the `max_cues` most telling are
-    kept. `penalty` is the cost of a unit of weight, which leaves most cues with none.
+    At most `max_per_class` toxic and as many clean documents are used, weighted back to their real shares. Of
+    the `max_candidates` features most common in those toxic documents, a cue must be `min_lift` times as common
+    there as in the clean ones, and the `max_cues` most telling are kept. `penalty` is the cost of a unit of
+    weight, which leaves most cues with none.
     """
 
     max_per_class: int = 20_000
+    max_candidates: int = 2**20
     max_cues: int = 20_000
     min_lift: float = 4.0
     penalty: float = 0.3
@@ -152,7 +153,7 @@ def _choose_cues(sample: DataFrame, training: Training) -> np.ndarray:
     """The sorted features that are most clearly more common in toxic texts than in clean ones."""
     toxic, clean = sample.filter("label = 1"), sample.filter("label = 0")
     repeated = _texts_per_feature(toxic, lambda features: features).filter("texts > 1")
-    candidates, in_toxic = _collect(repeated.orderBy(F.desc("texts"), "feature").limit(MAX_CANDIDATES))
+    candidates, in_toxic = _collect(repeated.orderBy(F.desc("texts"), "feature").limit(training.max_candidates))
     if not len(candidates):
         return candidates
 
