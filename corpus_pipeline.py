@@ -3,8 +3,12 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables. All
 but the last return the columns they were given. Null and empty texts pass like any others: none is toxic, together
 they form one group of duplicates, and they encode to no tokens. An empty table stays empty throughout.
+
+    spark-submit corpus_pipeline.py SOURCE RESULT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from waybill.llm.personal_data import find_personal_data, redact
 from waybill.llm.queries import MIX, NEAR_DUPLICATES, SOURCE_WEIGHTS, read_labels, read_table
 from waybill.llm.rows import restore, set_aside
 from waybill.llm.toxicity import drop_toxic, train_toxicity
+from waybill.session import build_session
 from waybill.sources.storage import new_folder, own_scratch, write_and_read
 
 
@@ -64,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with own_scratch(spark):
             docs = write_and_read(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder of the tables documents and labels")
+    parser.add_argument("result", help="a new Parquet folder for the tokenized mix")
+    args = parser.parse_args()
+    run(build_session(), args.source).write.parquet(args.result)
