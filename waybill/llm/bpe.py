@@ -127,7 +127,8 @@ class BytePairs:
     """Column functions for one vocabulary, whose model is broadcast once.
 
     Each row is handled on its own and whole, however long, so repeats and other columns play no part. There are
-    no special tokens: their strings are ordinary text.
+    no special tokens: their strings are ordinary text. What counts as a letter or digit when texts are split follows
+    the Unicode version of the `regex` package.
     """
 
     def __init__(self, spark: SparkSession, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
