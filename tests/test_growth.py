@@ -16,6 +16,7 @@ from waybill.functions.columns import named
 from waybill.operators.locality import MAX_RANGES, MAX_RANGES_IN_PLAN, coarsened, locator, ranges_of, within
 from waybill.sinks.keyed import COMPACT_COMMITS_SETTING, KeyedTable
 from waybill.sinks.table import Destination
+from waybill.sources.tables import Source
 
 LOADING_JOBS = [
     "table_insert_ignore",
@@ -144,9 +145,11 @@ def test_a_lookup_in_a_written_table_reaches_the_scan_and_sees_later_stored_even
     JOBS["stream_merge_into_table"](spark, land(tmp_path / "in", stored_events=stored[2:]), out)
     auditing = spark.newSession()
     auditing.conf.set("spark.waybill.table.stored_events", str(out / "events"))
+    auditing.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     found = JOBS["lineage_lookup"](auditing, source, {"message_id": "m"})
     assert "EqualTo(message_id,m)" in plan_of(found) and "payload_json" not in plan_of(found)
     assert column(found, "stream_sequence") == [2, 3]
+    assert "Sort" not in plan_of(Source(auditing, source).read("stored_events"))
 
 
 def test_a_late_redelivery_rewrites_only_the_episodes_near_it(spark, tmp_path):

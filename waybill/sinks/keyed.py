@@ -29,6 +29,7 @@ BATCH_HAS_DUPLICATE = "batch_has_duplicate"
 SEEDED = -(2**63)
 LAYOUT_KEY = "waybill.keyed"
 MARKS = ("locator", "repeats")
+MAX_BROADCAST_BYTES, SETTLED_ROW_BYTES = 2**26, 96
 COMPACT_COMMITS_SETTING = "spark.waybill.compactCommits"
 DEFAULT_COMPACT_COMMITS = 64
 
@@ -108,19 +109,8 @@ class KeyedTable:
         """The current rows with their history; all columns, or the keys and those named."""
         shown = list(dict.fromkeys([*self.keys, *(columns or self._columns), *HISTORY]))
         commits = self.log.commits()
-        if len(commits) <= 1:
-            return self.log.scan(commits).select(*shown)
-        rows = self.log.scan(commits, with_commit=True)
-        repeated = rows.filter(F.col("repeats") | F.col("repeats").isNull()).select(*self.keys)
-        changing = {name: F.max_by(name, "last_id") for name in self.update or ()}
-        changing |= {"first_id": F.min("first_id"), "last_id": F.max("last_id"), "writes": F.sum("writes")}
-        winner = F.max_by("commit", "last_id") if self.update is None else F.min_by("commit", "first_id")
-        outcome = F.struct(*named(commit=winner, **changing)).alias("_settled")
-        settled = rows.join(repeated, self.keys, "semi").groupBy(*self.keys).agg(outcome)
-        current = rows.join(settled, self.keys, "left").filter(~holds(F.col("_settled.commit") != F.col("commit")))
-        is_single = F.col("_settled").isNull()
-        merged = {name: F.when(is_single, F.col(name)).otherwise(F.col("_settled")[name]) for name in changing}
-        return current.withColumns(merged).select(*shown)
+        current = self._settled(self.log.scan(commits, with_commit=True)) if commits[1:] else self.log.scan(commits)
+        return current.select(*shown)
 
     def read_among(self, keys: DataFrame, excluding: str) -> DataFrame:
         """The rows that these keys had before a load. The keys are read twice."""
@@ -171,6 +161,22 @@ class KeyedTable:
         """A load's rows folded to one per key, with their history."""
         return fold(with_history(rows, F.col("delivery_id")), self.keys, self.update)
 
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        """The winning row of each key. If the repeated keys prove few, they are broadcast and no row is shuffled."""
+        repeated = rows.filter(F.col("repeats") | F.col("repeats").isNull()).select(*self.keys)
+        size = repeated.agg(F.sum(F.octet_length(F.concat_ws("", *self.keys)) + SETTLED_ROW_BYTES)).first()[0]
+        if size is None:
+            return rows
+        share = F.broadcast if size <= MAX_BROADCAST_BYTES and not self.update else lambda side: side
+        changing = {name: F.max_by(name, "last_id") for name in self.update or ()}
+        changing |= {"first_id": F.min("first_id"), "last_id": F.max("last_id"), "writes": F.sum("writes")}
+        winner = F.max_by("commit", "last_id") if self.update is None else F.min_by("commit", "first_id")
+        outcome = F.struct(*named(commit=winner, **changing)).alias("_settled")
+        settled = rows.join(share(repeated), self.keys, "semi").groupBy(*self.keys).agg(outcome)
+        is_single, has_won = F.col("_settled").isNull(), F.col("_settled.commit") == F.col("commit")
+        merged = {name: F.when(is_single, F.col(name)).otherwise(F.col("_settled")[name]) for name in changing}
+        return rows.join(share(settled), self.keys, "left").filter(is_single | has_won).withColumns(merged)
+
     def _changes(self, rows: DataFrame, load_id: str, render: Render | None) -> DataFrame:
         looked_up = (self.locator >= 0) | (self.duplicates == "fail" or not self.log.commits(excluding=load_id))
         stored = self.log.read_near(rows, F.when(looked_up, self.locator), "locator", load_id)
