@@ -16,8 +16,8 @@ from waybill.llm.language_model import BloomLanguageModel, NgramSettings
 from waybill.llm.queries import language_model_scores
 from waybill.llm.unigrams import Unigrams
 
-# So many hashes that no probe of these tests is a false positive.
-EXACT = NgramSettings(hashes=30, shard_ngrams=20_000)
+# So many probes that no answer in these tests is a false positive.
+EXACT = NgramSettings(probes=9, shard_ngrams=20_000)
 TRAINING = [*ODD_TEXTS, *(prose(n % 30, 50) for n in range(100))]
 SCORED = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 50), prose("new", 50), "never seen"]
 
@@ -75,7 +75,7 @@ def test_the_filter_errs_rarely_and_only_upwards(spark):
     keys = np.sort(scramble(np.arange(20_000, dtype=np.uint64)))
     counts = np.where(np.arange(20_000) % 2, 1, np.arange(20_000) % 70 + 1)
     partial_counts = spark.createDataFrame(pa.table(by_shard(keys, 3, counts=counts)))
-    estimates = BloomFilter.build(partial_counts, 3, hashes=7).gather().repeats(keys)
+    estimates = BloomFilter.build(partial_counts, 3, probes=2).gather().repeats(keys)
     quantised = [(3 * 2 ** int(math.log2(count - 1)) - 1) / 2 if count > 1 else 0 for count in counts]
     assert (estimates >= quantised).all()
     assert 0 < (estimates > quantised).mean() < 1.5 / 2**7

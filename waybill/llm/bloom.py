@@ -3,12 +3,14 @@
 A count is quantised to its number of binary digits, and the key is entered once for each digit. Reading probes
 digit after digit until one is absent. A quantised count can thus come out too high, with a probability that
 falls geometrically, but never too low. What is stored are *repeats*, the occurrences after the first, so the
-many keys that occur once take no room.
+many keys that occur once take no room. One probe tests four bits of the same word, so that it costs a single
+access to memory (Putze, Sanders and Singler, 2007).
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,9 @@ SHARDED_KEYS = "shard int, keys array<int>"
 PARTIAL_COUNTS = f"{SHARDED_KEYS}, counts array<int>"
 LOW_HALF = np.uint64(2**32 - 1)
 MAX_DIGITS = 62
+PROBE_BITS, WORD_BITS = 4, 64
+# The working arrays for so many keys stay within the processor's cache.
+KEYS_AT_ONCE = 2**14
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -44,27 +49,32 @@ def _low_halves(keys: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(keys).to_numpy().view(np.uint32).astype(np.uint64)
 
 
-def _places(low_halves: np.ndarray, probe: int, sizes: np.ndarray) -> np.ndarray:
-    """The bit that each key's probe of that number reads, in filters of the given sizes."""
-    return ((scramble(low_halves | np.uint64(probe + 1 << 32)) >> 32) * sizes >> 32).view(np.int64)
+def _probe(low_halves: np.ndarray, number: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, the word that its probe of that number reads in a filter of so many, and the bits it tests."""
+    hashed = scramble(low_halves | np.uint64(number + 1 << 32))
+    bits = reduce(np.bitwise_or, (np.uint64(1) << (hashed >> 6 * place & WORD_BITS - 1) for place in range(PROBE_BITS)))
+    return ((hashed >> 32) * words >> 32).view(np.int64), bits
 
 
 class Bits(NamedTuple):
-    """Shards in memory: all their bytes, where each shard starts, and the probes for each digit."""
+    """Shards in memory: all their words, where each shard starts, and the probes for each digit."""
 
-    data: np.ndarray
+    words: np.ndarray
     offsets: np.ndarray
-    hashes: int
+    probes: int
 
     def repeats(self, keys: np.ndarray) -> np.ndarray:
         """The estimated repeats of each key: the middle of the counts that have its number of digits."""
+        return np.concatenate([self._repeats(some) for some in np.array_split(keys, len(keys) // KEYS_AT_ONCE + 1)])
+
+    def _repeats(self, keys: np.ndarray) -> np.ndarray:
         shard = shard_of(keys, len(self.offsets) - 1)
-        first, sizes = 8 * self.offsets[shard], 8 * np.diff(self.offsets).astype(np.uint64)[shard]
+        first, sizes = self.offsets[shard], np.diff(self.offsets).astype(np.uint64)[shard]
         low_halves, estimates, alive = keys & LOW_HALF, np.zeros(len(keys)), np.flatnonzero(sizes)
         for digit in range(MAX_DIGITS):
-            for probe in range(digit * self.hashes, (digit + 1) * self.hashes):
-                place = first[alive] + _places(low_halves[alive], probe, sizes[alive])
-                alive = alive.compress(self.data[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+            for number in range(digit * self.probes, (digit + 1) * self.probes):
+                word, bits = _probe(low_halves[alive], number, sizes[alive])
+                alive = alive.compress(self.words[first[alive] + word] & bits == bits)
             if not len(alive):
                 break
             estimates[alive] = (3 * 2**digit - 1) / 2
@@ -77,19 +87,19 @@ class BloomFilter:
 
     table: DataFrame
     shards: int
-    hashes: int
+    probes: int
     size_bytes: int
     occurrences: int
 
     @classmethod
-    def build(cls, partial_counts: DataFrame, shards: int, hashes: int) -> "BloomFilter":
-        """Add up counts that tasks made with `by_shard`. A probed digit is wrongly present once in 2**hashes."""
+    def build(cls, partial_counts: DataFrame, shards: int, probes: int) -> "BloomFilter":
+        """Add up counts that tasks made with `by_shard`. Each of a digit's `probes` errs about once in twelve."""
         filled = partial_counts.groupBy("shard").applyInArrow(
-            lambda counts: _fill(counts, hashes), "shard int, bits binary, size_bytes long, occurrences long"
+            lambda counts: _fill(counts, probes), "shard int, bits binary, size_bytes long, occurrences long"
         )
         table = materialize(filled)
         size_bytes, occurrences = table.agg(F.sum("size_bytes"), F.sum("occurrences")).first()
-        return cls(table, shards, hashes, size_bytes or 0, occurrences or 0)
+        return cls(table, shards, probes, size_bytes or 0, occurrences or 0)
 
     def gather(self) -> Bits:
         """The whole filter in memory. Check `size_bytes` first."""
@@ -97,18 +107,18 @@ class BloomFilter:
         sizes = np.zeros(self.shards, np.int64)
         sizes[stored["shard"].to_numpy()] = pc.binary_length(stored["bits"]).to_numpy()
         data = b"".join(bits.as_buffer() for bits in stored["bits"])
-        return Bits(np.frombuffer(data, np.uint8), offsets_of(sizes), self.hashes)
+        return Bits(np.frombuffer(data, "<u8"), offsets_of(sizes // 8), self.probes)
 
     def answer(self, requests: DataFrame, lanes: int) -> DataFrame:
         """Take keys to their shards instead: rows of `chunk`, `shard` and `keys` come back with `repeats`.
 
         Each shard is copied to so many lanes, which share its requests.
         """
-        hashes = self.hashes
+        probes = self.probes
 
         def probe(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            data = np.frombuffer(b"".join(stored["bits"].to_pylist()), np.uint8)
-            repeats = Bits(data, np.array([0, len(data)]), hashes).repeats(_low_halves(asked["keys"]))
+            words = np.frombuffer(b"".join(stored["bits"].to_pylist()), "<u8")
+            repeats = Bits(words, np.array([0, len(words)]), probes).repeats(_low_halves(asked["keys"]))
             offsets = offsets_of(pc.list_value_length(asked["keys"]).to_numpy())
             return asked.select(["chunk", "shard"]).append_column("repeats", lists(offsets, repeats))
 
@@ -118,7 +128,7 @@ class BloomFilter:
         return met.applyInArrow(probe, "chunk int, shard int, repeats array<double>")
 
 
-def _fill(counts: pa.Table, hashes: int) -> pa.Table:
+def _fill(counts: pa.Table, probes: int) -> pa.Table:
     # With the count in the low half, one plain sort brings the counts of each key together.
     paired = _low_halves(counts["keys"]) << 32
     paired |= _low_halves(counts["counts"])
@@ -126,14 +136,12 @@ def _fill(counts: pa.Table, hashes: int) -> pa.Table:
     keys, each = paired >> 32, (paired & LOW_HALF).view(np.int64)
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     entered = list(_keys_by_digit(keys[starts], np.add.reduceat(each, starts) - 1))
-    size_bytes = math.ceil(sum(map(len, entered)) * hashes / math.log(2) / 8)
-    bits = np.zeros(8 * size_bytes, bool)
+    words = np.zeros(math.ceil(sum(map(len, entered)) * probes * PROBE_BITS / math.log(2) / WORD_BITS), "<u8")
     for digit, present in enumerate(entered):
-        for probe in range(digit * hashes, (digit + 1) * hashes):
-            bits[_places(present, probe, np.uint64(len(bits)))] = True
-    packed = np.packbits(bits, bitorder="little").tobytes()
-    sizes = {"size_bytes": [size_bytes], "occurrences": [each.sum()]}
-    return pa.table({"shard": counts["shard"][:1], "bits": [packed], **sizes})
+        for number in range(digit * probes, (digit + 1) * probes):
+            np.bitwise_or.at(words, *_probe(present, number, np.uint64(len(words))))
+    sizes = {"size_bytes": [words.nbytes], "occurrences": [each.sum()]}
+    return pa.table({"shard": counts["shard"][:1], "bits": [words.tobytes()], **sizes})
 
 
 def _keys_by_digit(keys: np.ndarray, repeats: np.ndarray) -> Iterator[np.ndarray]:

@@ -38,16 +38,16 @@ TOKEN_BYTES = 6
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The model's `order` and smoothing, the filter's `hashes` per digit, and the n-grams that go to one shard."""
+    """The model's `order` and smoothing, the filter's `probes` per digit, and the n-grams that go to one shard."""
 
     order: int = 3
     trust: float = 0.5
     half_trust_repeats: float = 100.0
-    hashes: int = 7
+    probes: int = 2
     shard_ngrams: int = 2**21
 
     def __post_init__(self) -> None:
-        require(min(self.order, self.hashes, self.shard_ngrams) >= 1, "sizes must be positive")
+        require(min(self.order, self.probes, self.shard_ngrams) >= 1, "sizes must be positive")
         require(0 <= self.trust < 1 and self.half_trust_repeats > 0, "a shorter context must keep some weight")
 
 
@@ -67,7 +67,7 @@ class BloomLanguageModel:
         shards = _shards_for(_text_bytes(docs), settings)
         count = partial(_count_ngrams, settings.order, shards)
         partial_counts = docs.select(whole_text("text")).mapInArrow(count, PARTIAL_COUNTS)
-        return cls(BloomFilter.build(partial_counts, shards, settings.hashes), settings)
+        return cls(BloomFilter.build(partial_counts, shards, settings.probes), settings)
 
     @property
     def tokens(self) -> int:
@@ -84,7 +84,7 @@ class BloomLanguageModel:
         if self.counts.size_bytes > max_broadcast_bytes:
             return self._score_at_shards(docs, score)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(self.counts.gather()))
-        scores = map_texts("text", lambda texts: score(texts, Bits(*shared.value).repeats), "double", SLICE_BYTES)
+        scores = map_texts("text", lambda texts: score(texts, Bits(*shared.value).repeats), "double")
         return docs.withColumn("score", scores)
 
     def _score_at_shards(self, docs: DataFrame, score: Callable[..., pa.Array]) -> DataFrame:

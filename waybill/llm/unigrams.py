@@ -22,7 +22,7 @@ from waybill.operators.skew import lookup
 from waybill.sources.storage import materialize
 
 # The larger a slice, the more of its tokens are repeats, which are counted or looked up once.
-SLICE_BYTES = 2**23
+SLICE_BYTES = 2**22
 MAX_FREQUENT_TOKEN_BYTES = 64
 PARTIAL_SCORE = "n_tokens long, n_known long, base_score double, rare array<string>"
 
