@@ -57,6 +57,15 @@ def test_a_salted_lookup_equals_a_plain_join(strained, how):
     assert_same_rows(rows_of(salted), rows_of(rows.join(facts, "name", how)))
 
 
+def test_a_salted_lookup_carries_columns_of_any_name_and_type(strained):
+    odd = [F.create_map("id", "id").alias("a.b"), F.struct(F.parse_json(F.col("id").cast("string"))).alias("c`d")]
+    rows = strained.range(200).select(F.lit("hot").alias("name"), *odd)
+    salted = lookup(rows, strained.createDataFrame([("hot", 7)], "name string, fact int"), ["name"])
+    assert "_salt" in plan_of(salted)
+    assert salted.columns == [*rows.columns, "fact"]
+    assert [row.fact for row in salted.collect()] == [7] * 200
+
+
 def test_links_are_followed_through_long_chains_hubs_and_cycles(strained):
     names = [str(number) for number in range(900)]
     Random(1).shuffle(names)

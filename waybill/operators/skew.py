@@ -8,6 +8,7 @@ never changes a result. Without such groups the plan is a plain window or join.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -165,11 +166,21 @@ def lookup(
         return rows.join(facts, list(on), how)
     salts = F.when(F.xxhash64(*on).isin(hot_keys), _shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The salt depends on the row alone, so a retried task sends every row where it went before.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salted = rows.withColumn("_salt", F.pmod(row_hash(rows), salts).cast("int"))
     copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns, whatever their names and types. Spark hashes maps and variants only as text."""
+
+    def hashable(name: str, data_type: str) -> Column:
+        column = F.col("`" + name.replace("`", "``") + "`")
+        return column.cast("string") if "map<" in data_type or "variant" in data_type else column
+
+    return F.xxhash64(*starmap(hashable, rows.dtypes))
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys with a large group of rows: about two per shuffle partition at most."""
     total_rows = rows.count()
