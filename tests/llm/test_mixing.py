@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from statistics import pvariance
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, runs_python, split_words, with_clashes
 from waybill.llm.mixing import MixPlan, cycle_weights, mix_sources, place_blocks
@@ -54,6 +55,23 @@ def test_shards_are_even_slices_of_one_mix_that_meets_its_targets(spark, crowded
     assert mixed(documents(crowded, texts, source=sources).repartition(5)).rows.collect() == rows
 
 
+def test_rows_that_share_an_id_or_lack_one_are_dealt_one_by_one(spark, crowded):
+    ids = [(n, None, -1)[n % 3] for n in range(1500)]
+    texts = [prose("repeated" if doc_id == -1 else n, 10) for n, doc_id in enumerate(ids)]
+
+    def mixed(session, partitions):
+        docs = documents(session, texts, ids, source=["only"] * len(ids)).repartition(partitions)
+        docs = with_clashes(docs).withColumn("facts", F.create_map(F.lit("kind"), F.lit("page")))
+        return mix_sources(docs, cycle_weights(docs, [1]), MixPlan(share=0.5, shard_words=1500)).rows.collect()
+
+    rows = mixed(spark, 1)
+    assert len(rows) == 750
+    for hot in (None, -1):
+        per_shard = Counter(row.shard for row in rows if row.doc_id == hot)
+        assert per_shard == pytest.approx(dict.fromkeys(range(5), 50), abs=25)
+    assert mixed(crowded, 5) == rows
+
+
 def test_the_tree_deals_exact_quotas_with_hypergeometric_spread(spark):
     quotas = {1: 9000, 2: 2999, 3: 1}
     placed = place_blocks(spark.createDataFrame(quotas.items(), "key long, blocks long"), 300, seed=3).collect()

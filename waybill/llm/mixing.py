@@ -7,7 +7,8 @@
    replacement from its own, so every shard looks like a slice of one global shuffle and no quota is off by one.
 4. Each shard takes its own range of each source's permuted blocks, and shuffles its documents locally.
 
-Planning reads only ids, sources and sizes. The documents themselves are shuffled once, straight to their shards.
+Planning reads only ids, sources and sizes. The documents themselves are shuffled once, straight to their shards;
+only those that share an id are numbered first.
 """
 
 import math
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from waybill.errors import require
 from waybill.functions.columns import let, named, record
 from waybill.llm.rows import attach, pack, unpack, words
+from waybill.operators.skew import before, over_groups, row_hash
 from waybill.sources.storage import materialize
 
 # The root of the tree holds one quota per source. More sources than this are refused, never dropped.
@@ -34,6 +36,7 @@ PERMUTING_PRIME = 2_654_435_761
 # Further from its mean than so many square roots of its trials, a count has a probability below 1e-30 (Hoeffding).
 TAIL_REACH = 6
 LEVELS_PER_TASK, MAX_TREE_TASKS = 8, 4096
+PLACE = ("key", "position")
 
 
 @dataclass(frozen=True)
@@ -88,12 +91,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan(),
     are partitioned.
 
     Null is a source like any other. One without a positive weight or without words supplies nothing, and of several
-    weights the highest counts. Rows of a source that share an id, or lack one, are taken or left together. All
+    weights the highest counts. Rows that share an id, lack one or are exact repeats each count as a document. All
     columns are kept, but `epoch` and `shard` are replaced. An empty table gives an empty mix.
     """
-    position = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(plan.seed)), 64 - POSITION_BITS)
     size = F.coalesce(word_count("text") if size is None else size.cast("long"), F.lit(0))
-    sized = materialize(docs.select("source", *named(key=source_key(), position=position, size=size)))
+    packed, sized = _positioned(docs, size, plan.seed)
     sources = materialize(_targets(_sources(sized, F.sum("size").alias("source_size")), weights, plan))
 
     total = sources.agg(F.sum(F.ceil("target"))).first()[0] or 1
@@ -102,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan(),
     streams = _cutoffs(sized, sources.filter("target > 0").withColumn("blocks", blocks).drop("source"))
     placed = materialize(place_blocks(streams.select("key", "blocks"), shards, plan.seed))
 
-    rows = attach(pack(docs, key=source_key(), position=position), streams, ["key"])
+    rows = attach(packed.select("row", *PLACE), streams, ["key"])
     copies = F.col("epochs") + (F.col("position") < F.col("cutoff")).cast("int")
     rows = rows.withColumn("epoch", F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))))
     progress = _in_epochs("epoch", "position") / _in_epochs("epochs", "cutoff")
@@ -113,6 +115,29 @@ def mix_sources(docs: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan(),
     return Mixture(unpack(shuffled, "epoch", "shard"), sources.drop("key"))
 
 
+def _positioned(docs: DataFrame, size: Column, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each `row` with its `source`, `size`, `key` and a `position` of its own, and the same stored without the rows.
+
+    Rows that would share a position are numbered in the order of their content, and hashed again with that number.
+    So a hot id is spread over all shards, and a cutoff can fall between its rows.
+    """
+
+    def position(*identity: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*identity, F.lit(seed)), 64 - POSITION_BITS)
+
+    packed = pack(docs, source=F.col("source"), size=size, key=source_key(), position=position("doc_id"))
+    sized = materialize(packed.drop("row"))
+    shared = materialize(sized.groupBy(*PLACE).count().filter("count > 1").drop("count"))
+    if shared.isEmpty():
+        return packed, sized
+    order = {"content": row_hash(packed), "serial": F.monotonically_increasing_id()}
+    sharing = materialize(attach(packed, shared, PLACE, "semi").withColumns(order))
+    numbered = over_groups(sharing, PLACE, ["size", *order], number=before(F.sum, F.lit(1)))
+    apart = materialize(numbered.withColumn("position", position("position", "number")).select(*packed.columns))
+    packed, sized = (attach(rows, shared, PLACE, "anti") for rows in (packed, sized))
+    return packed.unionByName(apart), materialize(sized.unionByName(apart.drop("row")))
+
+
 def _in_epochs(epochs: str, position: str) -> Column:
     return F.col(epochs) + F.col(position) / 2.0**POSITION_BITS
 
@@ -152,8 +177,8 @@ def _cutoffs(sized: DataFrame, sources: DataFrame) -> DataFrame:
         inside = sized.withColumn("cell", F.shiftright("position", outer)).join(ranges, ["key", "cell"])
         cell = F.shiftright("position", inner).alias("cell")
         cells = inside.groupBy("key", "blocks", "epochs", "missing", cell).agg(F.sum("size").alias("size"))
-        before = F.sum("size").over(Window.partitionBy("key").orderBy("cell")) - F.col("size")
-        enough = cells.withColumn("missing", F.col("missing") - before).filter(F.col("missing") <= F.col("size"))
+        passed = F.sum("size").over(Window.partitionBy("key").orderBy("cell")) - F.col("size")
+        enough = cells.withColumn("missing", F.col("missing") - passed).filter(F.col("missing") <= F.col("size"))
         first = F.min(F.struct("cell", "missing", "size")).alias("first")
         search = enough.groupBy("key", "blocks", "epochs").agg(first).select("key", "blocks", "epochs", "first.*")
     cutoff = F.col("cell") + (2 * F.col("missing") > F.col("size")).cast("long")
