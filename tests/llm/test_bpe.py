@@ -1,6 +1,7 @@
 """The sentencepiece model encodes exactly as the ranks say, and decoding restores every byte."""
 
 import hashlib
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -34,6 +35,17 @@ def test_every_token_of_the_vocabulary_is_encoded_as_by_tiktoken(codec, tiktoken
     assert codec.encode(pa.array(texts)).to_pylist() == [tiktoken_encoding.encode_ordinary(text) for text in texts]
 
 
+def test_every_kind_of_white_space_is_split_as_by_tiktoken(codec, tiktoken_encoding):
+    blanks = [character for character in map(chr, range(0x110000)) if character.isspace()]
+    texts = ["".join(parts) for blank in blanks for parts in product(["", " ", blank, "é", "a", "'s"], repeat=4)]
+    assert codec.encode(pa.array(texts)).to_pylist() == [tiktoken_encoding.encode_ordinary(text) for text in texts]
+
+
+def test_another_pattern_may_merge_across_spaces():
+    by_line = Codec(serialize_model([*SINGLE_BYTES, b"a "]), r".+|\n")
+    assert by_line.encode(pa.array(["a b"])).to_pylist() == [[256, 98]]
+
+
 def test_the_lowest_rank_is_merged_first_and_ties_go_left():
     small = Codec(serialize_model([*SINGLE_BYTES, b"bc", b"ab", b"aa"]), r"\S+|\s")
     assert small.encode(pa.array(["abc", "aaa ab"])).to_pylist() == [[97, 256], [258, 97, 32, 257]]
