@@ -3,7 +3,8 @@
 import pytest
 import tiktoken
 
-from waybill.llm.bpe import SPLIT_PATTERN, BytePairs, read_ranks
+from waybill.llm.bpe import BytePairs, read_ranks
+from waybill.llm.pre_tokens import SPLIT_PATTERN
 from waybill.llm.rows import MAX_BROADCAST_ROWS_SETTING
 from waybill.operators.skew import MIN_PIECE_ROWS_SETTING
 

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, read_rows, with_clashes
 from waybill.errors import ConfigError
-from waybill.llm.bpe import BOUNDARY, SPLIT_PATTERN, UNKNOWN, Codec, read_ranks, serialize_model
+from waybill.llm.bpe import BOUNDARY, UNKNOWN, Codec, read_ranks, serialize_model
+from waybill.llm.pre_tokens import SPLIT_PATTERN
 from waybill.llm.queries import token_round_trip
 
 TRICKY = ["<|endoftext|>", "it's  they'LL \n\n x ", f"{BOUNDARY}{UNKNOWN}▁<unk>", "aaaaaaa", "﻿12 345", " " * 999]
@@ -23,7 +24,7 @@ def codec():
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n's1ea")), min_size=1))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n's1ea")), min_size=1))
 def test_any_text_is_encoded_as_by_tiktoken_and_comes_back(codec, tiktoken_encoding, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == [tiktoken_encoding.encode_ordinary(text) for text in texts]
@@ -41,6 +42,12 @@ def test_every_kind_of_white_space_is_split_as_by_tiktoken(codec, tiktoken_encod
     assert codec.encode(pa.array(texts)).to_pylist() == [tiktoken_encoding.encode_ordinary(text) for text in texts]
 
 
+def test_the_letters_and_digits_of_all_scripts_are_those_of_tiktoken(codec, tiktoken_encoding):
+    characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code <= 0xDFFF]
+    texts = ["'s".join(characters[first : first + 1000]) for first in range(0, len(characters), 999)]
+    assert codec.encode(pa.array(texts)).to_pylist() == [tiktoken_encoding.encode_ordinary(text) for text in texts]
+
+
 def test_another_pattern_may_merge_across_spaces():
     by_line = Codec(serialize_model([*SINGLE_BYTES, b"a "]), r".+|\n")
     assert by_line.encode(pa.array(["a b"])).to_pylist() == [[256, 98]]

@@ -17,18 +17,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.errors import require
 from waybill.llm.batches import lists, offsets_of, text_slices
+from waybill.llm.pre_tokens import SPLIT_PATTERN, check_pattern, splitter
 from waybill.llm.rows import whole_text
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
-# The pre-tokens of the default vocabulary: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Visible ASCII stands for itself. Every other byte moves up by 256, clear of what sentencepiece treats specially.
 BYTE_TO_PIECE = "".join(chr(byte if 0x21 <= byte <= 0x7E else byte + 0x100) for byte in range(256))
 PIECE_TO_BYTE = {ord(character): byte for byte, character in enumerate(BYTE_TO_PIECE)}
@@ -94,18 +92,17 @@ class Codec:
 
     def __init__(self, model: bytes, pattern: str):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._pattern = regex.compile(pattern)
+        self._split = splitter(pattern)
         self._boundary = self._processor.piece_to_id(BOUNDARY)
         pieces = self._processor.id_to_piece(list(range(self._boundary)))
         self._tokens = pa.array(map(_from_piece, pieces), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some non-null texts. Every distinct pre-token is merged once."""
-        # Releasing the interpreter lock around every match would nearly double the time that splitting takes.
-        split = [pa.array(self._pattern.findall(text, concurrent=False), pa.binary()) for text in texts.to_pylist()]
-        pre_tokens = pa.concat_arrays(split).dictionary_encode()
+        split = self._split(texts)
+        pre_tokens = split.values.dictionary_encode()
         encoded = self._merge(pre_tokens.dictionary.to_pylist()).take(pre_tokens.indices)
-        return lists(encoded.offsets.to_numpy()[offsets_of([len(found) for found in split])], encoded.values)
+        return lists(encoded.offsets.to_numpy()[split.offsets.to_numpy()], encoded.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or holds anything but ids of the vocabulary."""
@@ -127,12 +124,11 @@ class BytePairs:
     """Column functions for one vocabulary, whose model is broadcast once.
 
     Each row is handled on its own and whole, however long, so repeats and other columns play no part. There are
-    no special tokens: their strings are ordinary text. What counts as a letter or digit when texts are split follows
-    the Unicode version of the `regex` package.
+    no special tokens: their strings are ordinary text.
     """
 
     def __init__(self, spark: SparkSession, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
-        require(regex.compile(pattern).groups == 0, "the split pattern must have no capturing groups")
+        check_pattern(pattern)
         self._model, self._pattern = spark.sparkContext.broadcast(serialize_model(tokens)), pattern
 
     def codec(self) -> Codec:

@@ -1,4 +1,4 @@
-"""A slice of texts as one numpy array, so that classifiers find and hash words without a loop over them."""
+"""A slice of texts as one numpy array, so that words are found and hashed without a loop over them."""
 
 from collections.abc import Callable
 
@@ -24,8 +24,12 @@ class CodePoints:
 
     def each(self, convert: Callable[[str], object], dtype: type = bool) -> np.ndarray:
         """`convert` of every character. It is called once for each distinct one."""
+        return self.by_alphabet(lambda alphabet: list(map(convert, alphabet)), dtype)
+
+    def by_alphabet(self, convert: Callable[[list[str]], list | np.ndarray], dtype: type) -> np.ndarray:
+        """A value for every character, from a single call that converts all distinct ones."""
         table = np.zeros(self._alphabet[-1] + 1, dtype)
-        table[self._alphabet] = [convert(chr(code)) for code in self._alphabet]
+        table[self._alphabet] = convert(list(map(chr, self._alphabet)))
         return table[self.codes]
 
     def text_at(self, places: np.ndarray) -> np.ndarray:
