@@ -1,5 +1,6 @@
 """Sources meet their targets, and the tree deals every block exactly once and at random."""
 
+import math
 from collections import Counter, defaultdict
 from statistics import pvariance
 
@@ -93,6 +94,14 @@ def test_odd_rows_are_mixed_with_all_their_columns(spark):
     assert Counter((row.text, row.position) for row in rows.collect()) == {(text, "position"): 6 for text in ODD_TEXTS}
 
 
+def test_weights_that_are_not_finite_count_as_none(spark):
+    docs = documents(spark, ["two words"] * 30, source=["a", "b", "c"] * 10)
+    given = [("a", 3.0), ("a", math.nan), ("b", 1.0), ("c", math.inf)]
+    weights = spark.createDataFrame(given, "source string, weight double")
+    sources = mix_sources(docs, weights, MixPlan(share=0.4)).sources.collect()
+    assert {row.source: row.target for row in sources} == pytest.approx({"a": 18, "b": 6, "c": 0})
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [], source=[])
     assert mix_sources(docs, cycle_weights(docs, [1])).rows.collect() == []

@@ -90,9 +90,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan(),
     a source misses its target by half a document at most. The same rows and seed give the same mix, however they
     are partitioned.
 
-    Null is a source like any other. One without a positive weight or without words supplies nothing, and of several
-    weights the highest counts. Rows that share an id, lack one or are exact repeats each count as a document. All
-    columns are kept, but `epoch` and `shard` are replaced. An empty table gives an empty mix.
+    Null is a source like any other. One without a positive, finite weight or without words supplies nothing, and of
+    several such weights the highest counts. Rows that share an id, lack one or are exact repeats each count as a
+    document. All columns are kept, but `epoch` and `shard` are replaced. An empty table gives an empty mix.
     """
     size = F.coalesce(word_count("text") if size is None else size.cast("long"), F.lit(0))
     packed, sized = _positioned(docs, size, plan.seed)
@@ -148,8 +148,10 @@ def _targets(sources: DataFrame, weights: DataFrame, plan: MixPlan) -> DataFrame
     Sources reach their limits in the order of limit per weight. Filling up those before a source gives a level of
     words per weight for the rest, and the highest of these levels is the one at which resharing ends.
     """
-    given = weights.groupBy(source_key().alias("key")).agg(F.max(F.col("weight").cast("double")).alias("weight"))
-    weight = F.when(F.col("weight") > 0, F.col("weight"))
+    weight = F.col("weight").cast("double")
+    # Spark sorts NaN above infinity.
+    usable = weights.filter((weight > 0) & (weight < math.inf))
+    given = usable.groupBy(source_key().alias("key")).agg(F.max(weight).alias("weight"))
     limit = F.when(weight.isNotNull(), F.col("source_size") * plan.max_epochs).otherwise(0)
     in_order = Window.orderBy(limit / weight, "key")
     every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
