@@ -24,6 +24,11 @@ def task_rows(spark: SparkSession) -> int:
     return 10 * min_piece_rows(spark)
 
 
+def _in_pieces(rows: DataFrame, pieces: int, *by: str) -> DataFrame:
+    """Stored rows in so many ranges. Rows that fit a single piece need no shuffle."""
+    return rows.repartitionByRange(pieces, *by) if pieces > 1 else rows.coalesce(1)
+
+
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow each `node` through its `parent` until there is none, and add `root` and `depth`.
 
@@ -44,7 +49,7 @@ def _finish(walks: DataFrame, count: int, longest: int) -> DataFrame:
     if pieces == 0:
         return walks
     shorten = partial(_walk_within_piece, longest=longest)
-    walks = materialize(walks.repartitionByRange(pieces, "node").mapInArrow(shorten, walks.schema))
+    walks = materialize(_in_pieces(walks, pieces, "node").mapInArrow(shorten, walks.schema))
     if pieces == 1:
         return walks
     awaited = walks.filter(~F.col("done")).select(F.col("root").alias("node")).distinct()
@@ -95,7 +100,7 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     ends = [F.struct(F.xxhash64(end, F.lit(level)).alias("rank"), F.col(end).alias("node")) for end in "ab"]
     edges = materialize(edges.distinct().select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
     pieces = max(1, math.ceil(edges.count() / task_rows(edges.sparkSession)))
-    ranges = edges.repartitionByRange(pieces, "high.node", "low.node")
+    ranges = _in_pieces(edges, pieces, "high.node", "low.node")
     labels = ranges.mapInArrow(_label_within_piece, "node string, component string")
     if pieces == 1:
         return labels
