@@ -1,33 +1,39 @@
 """The corpus operators as jobs over a folder of tables, with the settings used in production.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic),
-`embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role, text), each as `NAME.parquet`.
+`embeddings` (vec_id, embedding, label) and `conversations` (conv_id, turn, role, text), each as `NAME.parquet`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.columns import named
+from waybill.functions.columns import named, record
 from waybill.functions.text import digest
 from waybill.llm.bpe import BytePairs, read_ranks
 from waybill.llm.chat import format_conversations, text_parts
 from waybill.llm.fingerprints import MinHash
+from waybill.llm.hard_negatives import HardNegatives
+from waybill.llm.hyperminhash import HyperMinHash
 from waybill.llm.language_model import BloomLanguageModel
 from waybill.llm.mixing import MixPlan, cycle_weights, mix_sources, source_key, word_count
 from waybill.llm.personal_data import FORMATS, find_personal_data
 from waybill.llm.quality import score_quality
 from waybill.llm.rows import attach
 from waybill.llm.samples import is_held_out
-from waybill.llm.search import PivotTable, quantize
+from waybill.llm.search import PivotTable
 from waybill.llm.simhash import SimHash
 from waybill.llm.toxicity import train_toxicity
 from waybill.llm.unigrams import Unigrams
+from waybill.llm.vector_codes import Codebooks
+from waybill.llm.vectors import quantize
 from waybill.sources.storage import literal_glob, materialize
 from waybill.sources.tables import spread_small
 
 CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS = 5, 10
 FINGERPRINTS = MinHash(shingle_words=5, bins=128, bits=8)
 NEAR_DUPLICATES = SimHash(shingle_words=4, radius=4)
+SIMILAR_SETS = HyperMinHash(shingle_words=3, percent=85, band_registers=6)
+EMBEDDING_SCALE = 256
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = MixPlan(share=1.5, max_epochs=2)
 
@@ -44,6 +50,11 @@ def read_labels(spark: SparkSession, source_dir: str, column: str) -> DataFrame:
     return read_table(spark, source_dir, "labels").select("doc_id", F.col(column).alias("label"))
 
 
+def with_vectors(embeddings: DataFrame) -> DataFrame:
+    """Embeddings as `vector`s of whole 256ths."""
+    return embeddings.withColumn("vector", quantize("embedding", EMBEDDING_SCALE)).drop("embedding")
+
+
 def _held_out(folds: int) -> Column:
     return is_held_out(F.col("doc_id"), folds)
 
@@ -97,7 +108,7 @@ def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, source_dir: str, every: int = 50, k: int = 5) -> DataFrame:
     """For each id divisible by `every`, the `k` other embeddings with the highest inner product in 256ths."""
-    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
+    vectors = with_vectors(read_table(spark, source_dir, "embeddings"))
     return PivotTable.build(vectors).top_k(vectors.filter(F.col("vec_id") % every == 0), k)
 
 
@@ -143,6 +154,30 @@ def token_round_trip(spark: SparkSession, source_dir: str, ranks_file: str | Non
     return read_table(spark, source_dir, "documents").select("doc_id", trip).select("doc_id", *digests)
 
 
+def hard_negative_triples(spark: SparkSession, source_dir: str, every: int = 100) -> DataFrame:
+    """For each id divisible by `every`, its nearest embeddings of the same label, each with hard negatives."""
+    return HardNegatives().mine(with_vectors(read_table(spark, source_dir, "embeddings")), F.col("vec_id") % every == 0)
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's 16-byte code in hex and squared error, its label's total error, and the codebooks' digest.
+
+    Null labels count as one label. A total is null if it, or an error in it, does not fit a long.
+    """
+    vectors = materialize(with_vectors(read_table(spark, source_dir, "embeddings")).select("vec_id", "label", "vector"))
+    codebooks = Codebooks.train(vectors)
+    codes = materialize(codebooks.encode(vectors).drop("vector").withColumn("label", record(label="label")))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    report = attach(codes, materialize(codes.groupBy("label").agg(total)), ["label"])
+    code, version = F.lower(F.hex("code")).alias("code"), F.lit(codebooks.digest()).alias("codebooks_sha256")
+    return report.select("vec_id", code, "error", "label_error", version)
+
+
+def similar_set_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's number of shingles, the least id that Jaccard links lead to, and whether it has that id."""
+    return SIMILAR_SETS.components(read_table(spark, source_dir, "documents"))
+
+
 JOBS = (
     document_fingerprints,
     formatted_conversations,
@@ -154,4 +189,7 @@ JOBS = (
     near_duplicate_components,
     language_model_scores,
     token_round_trip,
+    hard_negative_triples,
+    embedding_codes,
+    similar_set_components,
 )

@@ -15,38 +15,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.errors import require
-from waybill.functions.columns import holds, pin
+from waybill.functions.columns import pin
 from waybill.llm.batches import lists
+from waybill.llm.vectors import for_inner_products, is_finite, matrix, same_width, saturated, unless_saturated
 from waybill.operators.skew import leading_rows
 from waybill.sources.storage import materialize
 
-# Two vectors within this squared length have an inner product that fits a long.
-MAX_SQUARED_LENGTH = 9e18
-# Integers up to this size are exact in single precision.
-EXACT_IN_FLOAT = 2**24
 # Distances are stored in single precision; bounds are loosened by far more than that can cost.
 SLACK = 1e-6
+# Longer distances are stored as this one. That only brings two distances closer, so bounds stay valid.
+FARTHEST = 1e30
 FIRST_CANDIDATES = 64
-
-
-def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component as floor(scale * x). Null if the vector is, or if a component is null, not finite or huge."""
-
-    def fits(component: Column) -> Column:
-        return holds(F.abs(component.cast("double") * scale) < 2.0**62)
-
-    return F.when(F.forall(vector, fits), F.transform(vector, lambda value: F.floor(value.cast("double") * scale)))
+MAX_TASKS = 2**16
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     """The ids and vectors that take part, stored with a `serial` number that spreads even equal rows evenly."""
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    vectors = pin(rows.select("vec_id", "vector"), vector=F.col("vector").cast("array<long>"))
-    usable = vectors.filter(F.col("vec_id").isNotNull() & (squared <= MAX_SQUARED_LENGTH))
+    vectors = pin(rows.select("vec_id", "vector"), vector=F.col("vector"))
+    usable = vectors.filter(F.col("vec_id").isNotNull() & is_finite("vector"))
     serial = F.xxhash64(F.monotonically_increasing_id()).alias("serial")
     return materialize(usable.select(F.col("vec_id").cast("long"), "vector", serial))
 
@@ -63,18 +53,18 @@ class PivotTable:
     def build(cls, vectors: DataFrame, pivots: int = 32, sample_rows: int = 4096) -> "PivotTable":
         """Index every row of `vec_id` and `vector`. Pivots are chosen far apart among at most `sample_rows` rows.
 
-        Rows with a null id, vector or component take no part, nor do vectors so long that a score could overflow.
-        Vectors of different lengths count as padded with zeros. Other columns are ignored.
+        Components are whole numbers of any size. Rows with a null id, vector or component, or one that is not
+        finite, take no part. Vectors of different lengths count as padded with zeros. Other columns are ignored.
         """
         require(pivots >= 1 and sample_rows >= 1, "the table needs a pivot at least")
         usable = _usable(vectors)
         size = usable.count()
         sample = usable.filter(F.pmod("serial", F.lit(size // sample_rows + 1)) == 0).limit(sample_rows)
-        chosen = _far_apart(_matrix(sample.select("vector").toArrow()["vector"]), pivots)
+        chosen = _far_apart(matrix(sample.select("vector").toArrow()["vector"]), pivots)
 
         @F.arrow_udf("array<float>")
         def pivot_distances(batch: pa.Array) -> pa.Array:
-            return lists(np.arange(len(batch) + 1) * len(chosen), _distances(_matrix(batch), chosen).ravel())
+            return lists(np.arange(len(batch) + 1) * len(chosen), _distances(matrix(batch), chosen).ravel())
 
         return cls(materialize(usable.withColumn("distances", pivot_distances("vector"))), size, chosen)
 
@@ -84,6 +74,7 @@ class PivotTable:
         Queries are rows like those indexed and never find their own id. Ties go to the smaller id. A repeated row
         is a candidate as often as it occurs, while a repeated query is answered once. If either side is empty, so
         is the result. A task holds a shard of the table and a block of queries of about so many components.
+        The job fails if a score that it would return does not fit a long.
         """
         asked = _usable(queries.select("vec_id", "vector").distinct())
         width = max(1, self.pivots.shape[1])
@@ -94,7 +85,7 @@ class PivotTable:
             placed = rows.withColumn(own, F.pmod("serial", F.lit(own_count)).cast("int"))
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
             # An explicit count keeps Spark from merging tiles that are small in bytes but long in work.
-            return copied.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
+            return copied.repartition(min(2 * shards * blocks, MAX_TASKS), "shard", "block").groupBy("shard", "block")
 
         pivots = self.pivots
         best_in_shard = (
@@ -105,31 +96,19 @@ class PivotTable:
             )
         )
         best = leading_rows(best_in_shard, ["query_id"], ["loss", "vec_id"], k, "rank")
-        return best.select("query_id", "rank", "vec_id", (-F.col("loss")).alias("score"))
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix, padded with zeros."""
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=0)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
-
-
-def _same_width(*matrices: np.ndarray) -> list[np.ndarray]:
-    width = max(matrix.shape[1] for matrix in matrices)
-    return [np.pad(matrix, ((0, 0), (0, width - matrix.shape[1]))) for matrix in matrices]
+        return best.select("query_id", "rank", "vec_id", unless_saturated(-F.col("loss")).alias("score"))
 
 
 def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    vectors, pivots = _same_width(vectors, pivots)
-    return np.stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots], axis=1).astype(np.float32)
+    vectors, pivots = same_width(vectors, pivots)
+    distances = np.stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots], axis=1)
+    return distances.clip(max=FARTHEST).astype(np.float32)
 
 
 def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
     """The origin, then again and again the vector that is farthest from all chosen so far."""
-    chosen, nearest = [np.zeros(sample.shape[1], np.int64)], np.linalg.norm(sample, axis=1)
+    sample = sample.astype(np.float64)
+    chosen, nearest = [np.zeros(sample.shape[1])], np.linalg.norm(sample, axis=1)
     while len(chosen) < count and nearest.any():
         chosen.append(sample[nearest.argmax()])
         nearest = np.minimum(nearest, np.linalg.norm(sample - chosen[-1], axis=1))
@@ -141,7 +120,7 @@ class Shard:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self.ids, self.vectors, self.by_pivot = ids, vectors, np.ascontiguousarray(distances.T)
-        self.squared, self.farthest = np.square(vectors, dtype=np.float64).sum(axis=1), distances.max()
+        self.squared, self.farthest = np.square(vectors.astype(np.float64)).sum(axis=1), distances.max()
         self.evaluated = 0
         self._gaps = np.empty_like(self.by_pivot)
 
@@ -153,7 +132,7 @@ class Shard:
             if bounds[batch[0]] < kth:
                 break
             batch = batch[(bounds[batch] >= kth) & (self.ids[batch] != query_id)]
-            exact = (self.vectors.take(batch, axis=0) @ query).astype(np.int64)
+            exact = saturated(self.vectors.take(batch, axis=0) @ query)
             self.evaluated += len(batch)
             ids, scores = np.append(ids, self.ids[batch[exact >= kth]]), np.append(scores, exact[exact >= kth])
             leading = np.lexsort((ids, -scores))[:k]
@@ -164,7 +143,7 @@ class Shard:
     def _upper_bounds(self, query: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
         gaps = np.abs(np.subtract(self.by_pivot, to_pivots[:, None], out=self._gaps), out=self._gaps)
         nearest = (gaps.max(axis=0).astype(np.float64) - SLACK * (self.farthest + to_pivots.max())).clip(min=0)
-        return ((self.squared + np.square(query, dtype=np.float64).sum()) * (1 + SLACK) - nearest**2) / 2
+        return ((self.squared + np.square(query.astype(np.float64)).sum()) * (1 + SLACK) - nearest**2) / 2
 
 
 def _growing_batches(order: np.ndarray) -> Iterator[np.ndarray]:
@@ -177,11 +156,10 @@ def _growing_batches(order: np.ndarray) -> Iterator[np.ndarray]:
 def _search_tile(block: pa.Table, rows: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(block) and len(rows):
-        queries, vectors = _same_width(_matrix(block["vector"]), _matrix(rows["vector"]))
-        largest = math.prod(np.linalg.norm(side, axis=1).max() for side in (queries, vectors))
-        exact = np.float32 if largest < EXACT_IN_FLOAT else np.int64
-        shard = Shard(rows["vec_id"].to_numpy(), vectors.astype(exact), _matrix(rows["distances"]))
-        asked = zip(block["vec_id"].to_numpy(), queries.astype(exact), _distances(queries, pivots), strict=True)
+        given = matrix(block["vector"])
+        queries, vectors = for_inner_products(given, matrix(rows["vector"]))
+        shard = Shard(rows["vec_id"].to_numpy(), vectors, matrix(rows["distances"]))
+        asked = zip(block["vec_id"].to_numpy(), queries, _distances(given, pivots), strict=True)
         for query_id, query, to_pivots in asked:
             ids, scores = shard.best(query_id, query, to_pivots, k)
             found.append(np.stack([np.full(len(ids), query_id), ids, -scores]))
