@@ -58,3 +58,10 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the scans of a plan without a shuffle hand on, before any filter."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, column, plan_of, rows_of, written
+from tests.compare import assert_same_rows, column, plan_of, rows_of, scanned_rows, written
 from tests.model import MODELS
 from tests.model.terms import Data
 from tests.tables import at, delivery, land
@@ -86,13 +86,6 @@ def test_a_changed_file_and_changed_settings_are_refused(spark, tmp_path):
         JOBS["business_key_upsert"](spark, source, out)
 
 
-def scanned_rows(rows):
-    """How many rows the scans of a plan hand on, before any filter."""
-    rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
-
-
 def test_load_twenty_reads_about_as_much_history_as_load_two(spark, tmp_path):
     def load(number):
         """Three streams far apart, each going on from the load before with a few redeliveries."""

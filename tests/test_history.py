@@ -27,8 +27,9 @@ def test_migrated_tables_have_mapped_columns_and_sealed_payloads_and_can_be_look
     source = land_events(tmp_path / "in", {"payload_json": "1"}, {"payload_json": '{"b": 2}'}, {"message_id": ""})
     for _ in range(2):
         history.event_table_migrate(spark, source, tmp_path / "out")
-    table = written(spark, tmp_path / "out", "tables/payments")
+    table = written(spark, tmp_path / "out", "tables")
     [row] = table.collect()
+    assert row.routed_to == "payments"
     assert (row.source_stream, row.source_sequence, "payload_json" in row) == ("ORDERS", 2, False)
     assert T.opens_to(b'{"b": 2}', "data-2026", KEYS)(row.body_json)
     assert column(written(spark, tmp_path / "out", "outcomes"), "outcome") == ["migrated", "quarantined", "superseded"]

@@ -48,6 +48,11 @@ class KeyStrategy:
         prefix = "" if self.name == "idempotency_key" else f"{self.slug}:"
         return F.concat(F.lit(prefix), self.key())
 
+    @property
+    def is_scattered(self) -> bool:
+        """Whether keys of this strategy bear no relation to the order in which messages come."""
+        return self.name not in ("stream_sequence", "idempotency_key")
+
     @property
     def slug(self) -> str:
         """The strategy's name as keys and paths spell it."""

@@ -1,7 +1,6 @@
 """Moving stored history: into today's routed tables, or as signed messages to another site."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +49,10 @@ def event_table_migrate(
     with own_scratch(spark):
         outcomes = keep(out, "outcomes", migration.place_events(source.read("stored_events"), sink.routing), load_id)
     winners = source.read("stored_events", spread=True).join(outcomes.filter(F.col("outcome") == "migrated"), POSITION)
-    with cached(migration.seal_clear_payloads(winners, encryption.required_key(sealing), keys)) as rows:
-        shares = {table: rows.filter(F.col("table_name") == name) for name, table in sink.tables.items()}
-        together(*(partial(table.reset, share, load_id) for table, share in shares.items()))
+    rows = migration.seal_clear_payloads(winners, encryption.required_key(sealing), keys)
+    sink.all_tables.reset(rows.withColumn("routed_to", F.col("table_name")), load_id)
 
-    tables = reduce(DataFrame.union, (table.read() for table in sink.tables.values()))
-    written = tables.select(*POSITION, "key_id", text.byte_size("payload_json").alias("body_bytes"))
+    written = sink.all_tables.read().select(*POSITION, "key_id", text.byte_size("payload_json").alias("body_bytes"))
     return outcomes.join(written, POSITION, "left").withColumnsRenamed(dict(DESTINATION_COLUMNS))
 
 

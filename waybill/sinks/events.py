@@ -1,7 +1,7 @@
 """Event tables: messages as rows with JSON columns, keyed by position or otherwise, or not at all."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from waybill.operators.payloads import payload_of
 from waybill.operators.routing import TableRouting
 from waybill.sinks.base import RenderingSink, ScreeningSink, fit, write_order
 from waybill.sinks.dead_letters import refusal
-from waybill.sinks.keyed import KeyedTable
+from waybill.sinks.keyed import KeyedTable, TablePart
 from waybill.sinks.mapping import event_names
 from waybill.sinks.table import Destination, Table
 from waybill.sinks.writes import together
@@ -161,7 +161,8 @@ class BusinessKeySink(RenderingSink):
     def __init__(self, out: Destination, payload_field: str = "id"):
         super().__init__(out)
         self.field = keys.payload_field(F.col("body"), payload_field)
-        self.table = KeyedTable(out, "events", schemas.EVENTS, ["message_id"], located_by=scattered("message_id"))
+        place = scattered("message_id")
+        self.table = KeyedTable(out, "events", schemas.EVENTS, ["message_id"], located_by=place, bucketed=True)
         self.receipts = Table(out, "receipts", "delivery_id bigint, message_id string, reason string")
 
     def render(self, envelopes: DataFrame) -> DataFrame:
@@ -174,24 +175,28 @@ class BusinessKeySink(RenderingSink):
 
 
 class RoutedTablesSink(RenderingSink):
-    """One event table for each routed name, each merged by its own `row_key`."""
+    """One event table for each routed name, each merged by its own `row_key`.
+
+    A load is a single write that is partitioned by table, so it shows in all its `tables` or in none.
+    """
+
+    # Spark cannot both partition and bucket by one column, so the name is stored twice.
+    SCHEMA = f"{schemas.EVENTS}, table_name string, row_key string, key_id string, routed_to string"
 
     def __init__(self, out: Destination, routing: TableRouting, columns: Mapping[str, str] | None = None):
         super().__init__(out)
         self.routing = routing
-        schema, names = f"{schemas.EVENTS}, row_key string, key_id string", event_names(columns)
-        self.tables = {}
-        for name, strategy in routing.strategies.items():
-            place = locator("row_key") if strategy.name == "stream_sequence" else scattered("row_key")
-            self.tables[name] = KeyedTable(out, f"tables/{name}", schema, ["row_key"], names=names, located_by=place)
+        counting = [name for name, strategy in routing.strategies.items() if not strategy.is_scattered]
+        place = F.when(F.col("table_name").isin(counting), locator("row_key")).otherwise(scattered("row_key"))
+        layout = {"partition_by": ["routed_to"], "names": event_names(columns), "located_by": place, "bucketed": True}
+        self.all_tables = KeyedTable(out, "tables", self.SCHEMA, ["table_name", "row_key"], **layout)
+        self.tables = {name: TablePart(self.all_tables, name) for name in routing.strategies}
 
     def render(self, envelopes: DataFrame) -> DataFrame:
         letter = self.dead_letters.letter(refusal(F.when(F.col("row_key").isNull(), "key_missing")))
         key_id = "key_id" if "key_id" in envelopes.columns else F.lit(None).cast("string").alias("key_id")
-        return event_rows(self.routing.select(envelopes), "table_name", "row_key", key_id, letter)
+        routed = self.routing.select(envelopes).withColumn("routed_to", F.col("table_name"))
+        return event_rows(routed, "batch_id", "table_name", "routed_to", "row_key", key_id, letter)
 
     def store(self, records: DataFrame, load_id: str) -> None:
-        def merge(name: str) -> None:
-            self.tables[name].merge(fit(records).filter(F.col("table_name") == name), load_id)
-
-        together(*(partial(merge, name) for name in self.tables))
+        self.all_tables.merge(fit(records), load_id)

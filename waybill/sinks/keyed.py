@@ -3,12 +3,16 @@
 A merge commits only the load's own rows, one per key and sorted by their locator. It looks at earlier commits
 only within the load's ranges of counting keys, and marks the rows whose key `repeats` a stored one. Scattered keys
 are not looked up, and their mark stays null. Reading settles just the keys that are not known to be new, on narrow
-columns, so filters and the choice of columns reach the scan of the rows.
+columns, so filters and the choice of columns reach the scan of the rows. A table whose keys are mostly scattered
+should be `bucketed`: then they are looked up and settled bucket by bucket, and nothing stored is ever shuffled.
 """
 
 import json
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from threading import RLock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +23,8 @@ from waybill.operators.keys import HISTORY, HISTORY_SCHEMA, fold, with_history
 from waybill.operators.locality import locator
 from waybill.operators.skew import lookup
 from waybill.operators.strict_insert import failed_batches
-from waybill.sinks.table import Destination, Staged, Table
+from waybill.sinks.buckets import BucketedTable
+from waybill.sinks.table import NOTHING_LEFT, Destination, Staged, Table, bloom_filters
 from waybill.sources import storage
 
 DUPLICATE_POLICIES = ("replace", "skip", "fail")
@@ -29,6 +34,8 @@ BATCH_HAS_DUPLICATE = "batch_has_duplicate"
 SEEDED = -(2**63)
 LAYOUT_KEY = "waybill.keyed"
 MARKS = ("locator", "repeats")
+# What people search tables by, whatever their key.
+LOOKUP_COLUMN = "message_id"
 MAX_BROADCAST_BYTES, SETTLED_ROW_BYTES = 2**26, 96
 COMPACT_COMMITS_SETTING = "spark.waybill.compactCommits"
 DEFAULT_COMPACT_COMMITS = 64
@@ -39,7 +46,8 @@ Render = Callable[[DataFrame], DataFrame]
 class KeyedTable:
     """One row per key. A repeated key `replace`s the `update` columns (default: all), is skipped, or fails.
 
-    `located_by` takes the place of the key's own locator, and must be equal for equal keys.
+    `located_by` takes the place of the key's own locator, and must be equal for equal keys. Merges from several
+    threads of the one writing job take turns.
     """
 
     def __init__(
@@ -53,11 +61,16 @@ class KeyedTable:
         partition_by: Sequence[str] = (),
         names: Mapping[str, str] | None = None,
         located_by: Column | None = None,
+        bucketed: bool = False,
     ):
         require_choice("the duplicate policy", duplicates, DUPLICATE_POLICIES)
         stored = f"{schema}, {HISTORY_SCHEMA}, locator bigint, repeats boolean"
-        self.log = Table(out, name, stored, partition_by=partition_by, names=names)
-        self.keys, self.duplicates = list(keys), duplicates
+        searched = [LOOKUP_COLUMN, *keys, "locator"] if bucketed else [LOOKUP_COLUMN]
+        options = bloom_filters((names or {}).get(column, column) for column in searched)
+        kind = partial(BucketedTable, bucket_by=keys, sort_by="locator") if bucketed else Table
+        self.log = kind(out, name, stored, partition_by=partition_by, options=options, names=names)
+        self.keys, self.duplicates, self.bucketed = list(keys), duplicates, bucketed
+        self._turn, self._last_begun = RLock(), None
         self.locator = locator(*keys) if located_by is None else located_by
         self._columns = [column for column in self.log.schema.names if column not in (*HISTORY, *MARKS)]
         self.update = update if duplicates == "replace" else ()
@@ -66,7 +79,8 @@ class KeyedTable:
             require(column in self._columns, f"there is no column {column}")
         # Every file says how the table folds, so that it can be opened by its path alone.
         layout = {"keys": self.keys, "duplicates": duplicates, "update": update, "partition_by": partition_by}
-        self.log.schema["writes"].metadata = {LAYOUT_KEY: json.dumps({"schema": schema, "names": names, **layout})}
+        layout |= {"schema": schema, "names": names, "bucketed": bucketed}
+        self.log.schema["writes"].metadata = {LAYOUT_KEY: json.dumps(layout)}
 
     def seed(self, rows: DataFrame, load_id: str = "seed") -> None:
         """Add existing rows with distinct keys, as if they had been there before every delivery."""
@@ -82,12 +96,30 @@ class KeyedTable:
 
         The rows have the table's columns, or `render` adds those, and then only to the rows that win.
         """
-        if self._begin(load_id):
-            self.log.append(self._changes(rows, load_id, render), load_id)
+        with self._turn:
+            if self._begin(load_id):
+                self.log.append(self._changes(rows, load_id, render), load_id)
+
+    def stage(self, rows: DataFrame, load_id: str, watch: Render | None = None) -> Staged:
+        """Do all the work of a merge but its commit. If another load gets in between, the commit merges anew.
 
-    def stage(self, rows: DataFrame, load_id: str) -> Staged:
-        """Do all the work of a merge but its commit. Nothing else may be written to the table in between."""
-        return self.log.stage(self._changes(rows, load_id, None), load_id)
+        `watch` is shown the rows in the tasks that write them, and all their keys are then looked up for `repeats`.
+        """
+        with self._turn:
+            if not self._begin(load_id):
+                return NOTHING_LEFT
+            changes = self._changes(rows, load_id, None, look_up_all=watch is not None)
+            staged = self.log.stage(watch(self.log.arranged(changes)) if watch else changes, load_id)
+
+        def commit() -> None:
+            with self._turn:
+                if self._last_begun == load_id:
+                    staged.commit()
+                else:
+                    staged.abandon()
+                    self.merge(rows, load_id)
+
+        return staged._replace(commit=commit)
 
     def insert_missing(self, rows: DataFrame, load_id: str, render: Render = lambda rows: rows) -> None:
         """Add the first row of each key that no other load has written. Nothing stored ever changes."""
@@ -105,12 +137,16 @@ class KeyedTable:
         history = self.log.history()
         self._append_unchecked(with_history(rows, F.lit(history[-1].number + 1 if history else 0)), load_id)
 
-    def read(self, *columns: str) -> DataFrame:
-        """The current rows with their history; all columns, or the keys and those named."""
+    def read(self, *columns: str, among: Column | None = None) -> DataFrame:
+        """The current rows with their history; all columns, or the keys and those named.
+
+        `among` chooses partitions, and must be the same for all rows of a key.
+        """
         shown = list(dict.fromkeys([*self.keys, *(columns or self._columns), *HISTORY]))
         commits = self.log.commits()
-        current = self._settled(self.log.scan(commits, with_commit=True)) if commits[1:] else self.log.scan(commits)
-        return current.select(*shown)
+        rows = self.log.scan(commits, with_commit=True)
+        rows = rows if among is None else rows.filter(among)
+        return (self._settled(rows) if commits[1:] else rows).select(*shown)
 
     def read_among(self, keys: DataFrame, excluding: str) -> DataFrame:
         """The rows that these keys had before a load. The keys are read twice."""
@@ -154,7 +190,7 @@ class KeyedTable:
         commits = self.log.commits()
         if len(commits) > 1:
             current = self.read(*self._columns, "locator").withColumn("repeats", F.lit(False))
-            ordered = current.repartitionByRange("locator").sortWithinPartitions(*self.log.partition_by, "locator")
+            ordered = current if self.bucketed else self._sorted(current.repartitionByRange("locator"))
             self.log.replace(ordered, f"compact-{self.log.history()[-1].number}")
 
     def winners(self, rows: DataFrame) -> DataFrame:
@@ -162,24 +198,36 @@ class KeyedTable:
         return fold(with_history(rows, F.col("delivery_id")), self.keys, self.update)
 
     def _settled(self, rows: DataFrame) -> DataFrame:
-        """The winning row of each key. If the repeated keys prove few, they are broadcast and no row is shuffled."""
-        repeated = rows.filter(F.col("repeats") | F.col("repeats").isNull()).select(*self.keys)
+        """The winning row of each key. No row is shuffled if they lie in buckets, or the repeated keys prove few."""
+        by_key, is_repeated = rows.groupBy(*self.keys), (F.count("*") > 1).alias("_repeated")
+        marked = rows.filter(F.col("repeats") | F.col("repeats").isNull())
+        repeated = (by_key.agg(is_repeated).filter("_repeated") if self.bucketed else marked).select(*self.keys)
         size = repeated.agg(F.sum(F.octet_length(F.concat_ws("", *self.keys)) + SETTLED_ROW_BYTES)).first()[0]
         if size is None:
             return rows
-        share = F.broadcast if size <= MAX_BROADCAST_BYTES and not self.update else lambda side: side
+        fits_a_task = size <= MAX_BROADCAST_BYTES * (self.log.buckets if self.bucketed else 1) and not self.update
         changing = {name: F.max_by(name, "last_id") for name in self.update or ()}
         changing |= {"first_id": F.min("first_id"), "last_id": F.max("last_id"), "writes": F.sum("writes")}
         winner = F.max_by("commit", "last_id") if self.update is None else F.min_by("commit", "first_id")
         outcome = F.struct(*named(commit=winner, **changing)).alias("_settled")
-        settled = rows.join(share(repeated), self.keys, "semi").groupBy(*self.keys).agg(outcome)
+        if self.bucketed:
+            strategy = "shuffle_hash" if fits_a_task else "merge"
+            settled = by_key.agg(outcome, is_repeated).filter("_repeated").hint(strategy)
+        else:
+            share = F.broadcast if fits_a_task else lambda side: side
+            settled = share(rows.join(share(repeated), self.keys, "semi").groupBy(*self.keys).agg(outcome))
         is_single, has_won = F.col("_settled").isNull(), F.col("_settled.commit") == F.col("commit")
         merged = {name: F.when(is_single, F.col(name)).otherwise(F.col("_settled")[name]) for name in changing}
-        return rows.join(share(settled), self.keys, "left").filter(is_single | has_won).withColumns(merged)
-
-    def _changes(self, rows: DataFrame, load_id: str, render: Render | None) -> DataFrame:
-        looked_up = (self.locator >= 0) | (self.duplicates == "fail" or not self.log.commits(excluding=load_id))
-        stored = self.log.read_near(rows, F.when(looked_up, self.locator), "locator", load_id)
+        return rows.join(settled, self.keys, "left").filter(is_single | has_won).withColumns(merged)
+
+    def _changes(self, rows: DataFrame, load_id: str, render: Render | None, look_up_all: bool = False) -> DataFrame:
+        look_up_all = look_up_all or self.duplicates == "fail" or not self.log.commits(excluding=load_id)
+        if self.bucketed and self.duplicates == "replace" and not look_up_all:
+            # Reading buckets needs no marks, so such a merge opens nothing that is stored.
+            looked_up, stored = F.lit(False), self.log.scan([])
+        else:
+            looked_up = (self.locator >= 0) | look_up_all
+            stored = self.log.read_near(rows, F.when(looked_up, self.locator), "locator", load_id)
         if render and self.update:
             rows, render = render(rows), None
         winners = self.winners(rows if render else rows.select(*self._columns, "delivery_id"))
@@ -204,7 +252,10 @@ class KeyedTable:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         stored = rows.withColumn("locator", self.locator).select(*self.log.schema.names)
-        return stored.sortWithinPartitions(*self.log.partition_by, "locator")
+        return stored if self.bucketed else self._sorted(stored)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.log.partition_by, "locator")
 
     def _begin(self, load_id: str) -> bool:
         """Whether the load is still to be written. Before it is, many commits are compacted.
@@ -213,6 +264,7 @@ class KeyedTable:
         """
         if self.log.has(load_id):
             return False
+        self._last_begun = load_id
         spark, commits = self.log.spark, self.log.commits()
         every = int(spark.conf.get(COMPACT_COMMITS_SETTING, str(DEFAULT_COMPACT_COMMITS)))
         if commits and len(commits) % every == 0:
@@ -222,14 +274,27 @@ class KeyedTable:
         return True
 
 
-def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:
-    """Open a Parquet table that a job has written, with or without a key."""
+class TablePart(NamedTuple):
+    """One of several tables that are committed together, as a partition of a keyed table."""
+
+    whole: KeyedTable
+    name: str
+
+    def read(self, *columns: str) -> DataFrame:
+        """The current rows of just this table; the files of the others are not opened."""
+        return self.whole.read(*columns, among=F.col(self.whole.log.partition_by[0]) == self.name)
+
+
+def open_table(spark: SparkSession, path: str) -> Table | KeyedTable | TablePart:
+    """Open a Parquet table that a job has written, with or without a key. A routed table lies at `tables/NAME`."""
     root, name = posixpath.split(str(path).rstrip("/"))
     out = Destination(spark, root or ".")
     table = Table(out, name)
     commits = table.commits()
+    if not commits and storage.find(spark, f"{storage.literal_glob(out.root)}/commit=*/*={name}"):
+        return TablePart(open_table(spark, root), name)
     require(commits, f"there is no table at {path}")
-    for field in table.scan(commits[-1:]).schema:
+    for field in table.scan(commits).schema:
         if LAYOUT_KEY in field.metadata:
             return KeyedTable(out, name, **json.loads(field.metadata[LAYOUT_KEY]))
     return table

@@ -7,11 +7,15 @@ another, so this is as safe on an object store as on a file system. A table has
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from io import BytesIO
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waybill.errors import require
@@ -57,6 +61,22 @@ class Staged(NamedTuple):
     abandon: Callable[[], None]
 
 
+NOTHING_LEFT = Staged(commit=lambda: None, abandon=lambda: None)
+
+
+def bloom_filters(columns: Iterable[str]) -> dict[str, str]:
+    """Options for Parquet's Bloom filters, by which a search for a few scattered values skips most row groups.
+
+    Parquet tries several sizes and keeps the least that suits the values of the row group.
+    """
+    options = {"parquet.bloom.filter.adaptive.enabled": "true"}
+    for column in columns:
+        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
+        options[f"parquet.bloom.filter.candidates.number#{column}"] = "10"
+        options[f"parquet.bloom.filter.fpp#{column}"] = "0.001"
+    return options
+
+
 def _in_force(history: list[Commit]) -> list[Commit]:
     """The commits since the table was last replaced; of several for one load, its last revision."""
     start = max((place for place, commit in enumerate(history) if commit.replaces), default=0)
@@ -119,12 +139,30 @@ class Table:
     def stage(self, rows: DataFrame, load_id: str) -> Staged:
         """Write the files of an append, and leave its marker to the caller."""
         if self.has(load_id):
-            return Staged(commit=lambda: None, abandon=lambda: None)
-        folder = self._write(rows, load_id, "add", self.history(), marked=False).folder
-        return Staged(
-            commit=lambda: storage.write_note(self.spark, f"{folder}/_SUCCESS", load_id),
-            abandon=lambda: storage.remove(self.spark, folder),
-        )
+            return NOTHING_LEFT
+        history = self.history()
+        commit = self._write(rows, load_id, "add", history, marked=False)
+        place_marker = storage.prepare_marker(self.spark, f"{commit.folder}/_SUCCESS")
+
+        def finish() -> None:
+            place_marker()
+            self._finished(commit, history)
+
+        return Staged(finish, abandon=lambda: storage.remove(self.spark, commit.folder))
+
+    def note(self, records: Sequence[Mapping[str, object]], load_id: str) -> None:
+        """Append a few rows that the driver holds, such as a load's counters, without starting a job."""
+        if not self.has(load_id):
+            history, content = self.history(), BytesIO()
+            commit = self._begun(load_id, "add", history)
+            pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(self.schema.toNullable())), content)
+            storage.write_bytes(self.spark, f"{commit.folder}/part-00000.parquet", content.getvalue())
+            storage.write_bytes(self.spark, f"{commit.folder}/_SUCCESS", b"")
+            self._finished(commit, history)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are dealt to the tasks that write them."""
+        return rows
 
     def withdraw(self, load_id: str) -> None:
         """Take an appended load out of the table. Its files are deleted only if this very object wrote them."""
@@ -178,15 +216,18 @@ class Table:
         """The rows of these commits, as written; if there are any, `with_commit` adds each row's commit number."""
         if not commits:
             return self.spark.range(0).to(self.schema.toNullable()).limit(0)
-        reader = self.spark.read.format(self.file_format).options(**self.options, basePath=self.path)
-        folders = [storage.literal_glob(commit.folder) for commit in commits]
-        rows = (reader.schema(renamed(self.schema, self.names)) if self.schema else reader).load(folders)
+        rows = self._load(commits)
         if declared := {name: column for column, name in self.names.items()}:
             rows = rows.toDF(*(declared.get(name, name) for name in rows.columns))
         if with_commit:
             return rows.withColumn("commit", F.substring_index("commit", ".", 1).cast("long"))
         return rows.drop("commit")
 
+    def _load(self, commits: Sequence[Commit]) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).options(**self.options, basePath=self.path)
+        folders = [storage.literal_glob(commit.folder) for commit in commits]
+        return (reader.schema(renamed(self.schema, self.names)) if self.schema else reader).load(folders)
+
     def _scan_ranges(self, commits: Sequence[Commit], column: str, ranges: list[Range]) -> DataFrame:
         if len(commits) > 1:
             shared = {commit: overlapping(ranges, self._ranges_in(commit, column)) for commit in commits}
@@ -218,23 +259,34 @@ class Table:
         done = {"add": history, "all": _in_force(history), "fix": []}[kind]
         if not any(commit.load_id == load_id for commit in done):
             commit = self._write(rows, load_id, kind, history, marked=True)
-            self._known_history = [*history, commit]
             if kind == "add":
                 self._own_folders[load_id] = commit.folder
             elif kind == "all":
                 self._known_ranges = {}
+            self._finished(commit, history)
         self.schema = self.schema or rows.schema
 
     def _write(self, rows: DataFrame, load_id: str, kind: str, history: list[Commit], marked: bool) -> Commit:
+        commit, rows = self._begun(load_id, kind, history), self.arranged(rows)
+        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": marked}
+        writer = (self._conformed(rows) if self.schema else rows).write
+        self._save(writer.format(self.file_format).options(**options).partitionBy(*self.partition_by), commit.folder)
+        return commit
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.save(folder)
+
+    def _begun(self, load_id: str, kind: str, history: list[Commit]) -> Commit:
+        """The next commit. Until it is known to have finished, only the files can tell the history."""
         require(re.fullmatch(_NAME, load_id), f"{load_id!r} cannot name a load")
         self._known_history = None
         number = history[-1].number + 1 if history else 0
         folder = f"{self.path}/commit={number:08d}.{kind}.{load_id}.{uuid.uuid4().hex[:8]}"
-        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": marked}
-        writer = (self._conformed(rows) if self.schema else rows).write
-        writer.format(self.file_format).options(**options).partitionBy(*self.partition_by).save(folder)
         return Commit(number, kind == "all", load_id, folder)
 
+    def _finished(self, commit: Commit, history: list[Commit]) -> None:
+        self._known_history = [*history, commit]
+
 
 def lines_table(out: Destination, name: str) -> Table:
     """A table of plain text files, written from the column `value`."""

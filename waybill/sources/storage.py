@@ -4,7 +4,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
@@ -76,6 +76,12 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of its file system."""
+    file_system, location = _locate(spark, str(path))
+    return file_system.makeQualified(location).toString()
+
+
 def contents(spark: SparkSession, path: str) -> Contents:
     """Count the files and bytes at a path."""
     file_system, location = _locate(spark, path)
@@ -117,9 +123,26 @@ def read_note(spark: SparkSession, path: str) -> Any:
 
 def write_note(spark: SparkSession, path: str, value: Any) -> None:
     """Write a value as one line of JSON."""
+    write_bytes(spark, path, f"{json.dumps(value)}\n".encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(bytearray(f"{json.dumps(value)}\n".encode()))
+        stream.write(bytearray(content))
+
+
+def prepare_marker(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make an empty file ready under another name. The function returned puts it in place by one quick step."""
+    write_bytes(spark, f"{path}.pending", b"")
+    (file_system, pending), (_, location) = _locate(spark, f"{path}.pending"), _locate(spark, path)
+
+    def place() -> None:
+        if not file_system.rename(pending, location):
+            raise OSError(f"{path} could not be put in place")
+
+    return place
 
 
 def remove(spark: SparkSession, folder: str) -> None:

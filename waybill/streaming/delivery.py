@@ -1,7 +1,6 @@
 """Streaming deliveries into one kind of destination."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,14 +92,13 @@ def subject_routed_tables(
 ) -> DataFrame:
     """Route a stream by subject to several event tables, and upsert into each under its own key strategy.
 
-    Returns every table's rows by `row_key`, with the winning delivery and how many were `merged` into it.
-    `columns` gives event fields the names that the written tables have for them.
+    Each load is committed to all tables at once. Returns every table's rows by `row_key`, with the winning delivery
+    and how many were `merged` into it. `columns` gives event fields the names that the written tables have for them.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
     sink = RoutedTablesSink(out, TableRouting(source.rules().parse("table_route", TableRule)), columns)
     deliver(source, out, sink.write)
-    tables = (table.read("subject").withColumn("table_name", F.lit(name)) for name, table in sink.tables.items())
-    rows = reduce(DataFrame.unionByName, tables).withColumnsRenamed({"last_id": "delivery_id", "writes": "merged"})
+    rows = sink.all_tables.read("subject").withColumnsRenamed({"last_id": "delivery_id", "writes": "merged"})
     return rows.select("table_name", "row_key", "delivery_id", "subject", "merged")
 
 
