@@ -3,6 +3,7 @@
 import gzip
 import json
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -159,6 +160,16 @@ def test_the_archive_holds_gzipped_json_in_one_safe_folder_per_subject(spark, ou
         sink.read().collect()
 
 
+def test_the_archive_splits_a_busy_subject_and_opens_only_the_files_that_its_index_names(spark, out, monkeypatch):
+    monkeypatch.setattr("waybill.sinks.archive.RECORDS_PER_FILE", 10)
+    sink, folder = ArchiveSink(out), Path(out.root) / "archive/folder=a.b"
+    sink.write(envelopes(spark, *(delivery(number, subject="a.b") for number in range(1, 31))), "one")
+    assert column(sink.files.read(), "path") == [f"folder=a.b/part-one-{number}.json.gz" for number in range(3)]
+    # Made up for the test: a damaged file that looks like one of the load's.
+    (folder / "part-one-3.json.gz").write_bytes(b"not gzip")
+    assert sink.read().count() == 30
+
+
 @pytest.mark.parametrize(("duplicates", "kept"), [("replace", 2), ("skip", 1), ("fail", 1)])
 def test_duplicate_policies_of_archive_and_key_value_store(spark, out, duplicates, kept):
     archive = ArchiveSink(out.within("files"), "message_id", duplicates)

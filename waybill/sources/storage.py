@@ -134,9 +134,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def prepare_marker(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Make an empty file ready under another name. The function returned puts it in place by one quick step."""
-    write_bytes(spark, f"{path}.pending", b"")
-    (file_system, pending), (_, location) = _locate(spark, f"{path}.pending"), _locate(spark, path)
+    """Make a file of one empty line ready under a hidden name. The function returned puts it in place at once."""
+    folder, _, name = path.rpartition("/")
+    hidden = f"{folder}/_pending-{name}"
+    write_bytes(spark, hidden, b"\n")
+    (file_system, pending), (_, location) = _locate(spark, hidden), _locate(spark, path)
 
     def place() -> None:
         if not file_system.rename(pending, location):
