@@ -5,11 +5,11 @@ Each model takes the tables and returns the rows of the job of the same name.
 
 import inspect
 
-from tests.model import audit, delivery, history, messages, metrics, reports
+from tests.model import audit, delivery, history, messages, metrics, reports, sites
 
 MODELS = {
     name: model
-    for module in (audit, delivery, history, messages, metrics, reports)
+    for module in (audit, delivery, history, messages, metrics, reports, sites)
     for name, model in vars(module).items()
     if inspect.isfunction(model) and list(inspect.signature(model).parameters) == ["data"] and name[0] != "_"
 }

@@ -70,6 +70,17 @@ def lineage_lookup(data):
             yield field, number, *event.position, *T.fields(event, columns), sorted(event.mission)
 
 
+def indexed_lineage_lookup(data):
+    return lineage_lookup(data)
+
+
+def message_id_lookup(data):
+    named = {T.string((T.json_object(letter.document) or {}).get("message_id")) for letter in data.letters[-100:]}
+    for message_id in named - {None}:
+        times = [event.stored_at_ns for event in data.events if event.message_id == message_id]
+        yield message_id, len(times), min(times, default=None)
+
+
 def shown_headers(headers):
     shown = {}
     for name, value in sorted(headers.items())[:32]:

@@ -1,5 +1,6 @@
 """Models of the jobs that write deliveries to destinations."""
 
+import json
 import re
 import unicodedata
 from collections import Counter
@@ -117,17 +118,33 @@ def field_key(value):
     return None if reason else str(value).strip(), reason
 
 
+def table_and_key(data, d):
+    rule = data.first_rule("table_route", d.subject) or {"table": "events", "strategy": "stream_sequence"}
+    if rule["strategy"] == "payload_field":
+        key = field_key(T.at_path(d.payload, rule["payload_field"]))[0]
+    else:
+        key = d.message_id if rule["strategy"] == "message_id" else d.position and "{}:{}".format(*d.position)
+    return rule["table"], key
+
+
 def subject_routed_tables(data):
-    def place(d):
-        rule = data.first_rule("table_route", d.subject) or {"table": "events", "strategy": "stream_sequence"}
-        if rule["strategy"] == "payload_field":
-            key = field_key(T.at_path(d.payload, rule["payload_field"]))[0]
-        else:
-            key = d.message_id if rule["strategy"] == "message_id" else d.position and "{}:{}".format(*d.position)
-        return key and (rule["table"], key)
+    for (table, key), group in T.groups(data.deliveries, lambda d: table_and_key(data, d)).items():
+        if key:
+            yield table, key, group[-1].delivery_id, group[-1].subject, len(group)
+
 
-    for row, group in T.groups(data.deliveries, place).items():
-        yield *row, group[-1].delivery_id, group[-1].subject, len(group)
+def backlog_drain_ledger(data):
+    limit, loads, stored = -(-len(data.deliveries) // 8), [], set()
+    for _, batch in sorted(T.groups(data.deliveries, lambda d: d.batch_id).items()):
+        if not loads or len(loads[-1]) + len(batch) > limit:
+            loads.append([])
+        loads[-1] += batch
+    for number, load in enumerate(loads, 1):
+        for table, rows in T.groups([table_and_key(data, d) for d in load], lambda row: row[0]).items():
+            keyed = [row for row in rows if row[1]]
+            new = set(keyed) - stored
+            stored |= new
+            yield number, table, load[-1].batch_id, len(new), len(keyed) - len(new), len(rows) - len(keyed)
 
 
 def business_key_upsert(data):
@@ -314,3 +331,23 @@ def stream_duplicate_window(data):
             if d.message_id and d.published_at:
                 openers[d.message_id] = d
             yield stream, d.stream_sequence, d.message_id, True, None
+
+
+def connector_certification(data):
+    def group(d):
+        sealed = T.seal_in(T.strict(d.body))
+        return d.stream_name or "", T.first_true(empty=not d.body, sealed=sealed) or d.format
+
+    firsts = {copies[0].delivery_id for copies in T.groups(data.deliveries, lambda d: d.key).values()}
+    for place, offered in T.groups(data.deliveries, group).items():
+        kept = [d for d in offered if d.delivery_id in firsts]
+        sizes = [(T.size(T.canonical(d.payload)), len(d.cleaned), len(d.labels), d.mission is not None) for d in kept]
+        totals = map(sum, zip((0, 0, 0, 0), *sizes))
+        yield *place, len(offered), sum(d.key is None for d in offered), len(kept), *totals, True
+
+
+def stream_distinct_messages(data):
+    def headers(d):
+        return json.dumps(d.cleaned, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+    return {(d.key, d.subject, T.digest(headers(d)), T.digest(d.body)) for d in data.deliveries if d.key}

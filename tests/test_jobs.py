@@ -16,8 +16,8 @@ from waybill.catalog import JOBS
 from waybill.sources.schemas import TABLES
 
 SQL_FILES = {path.stem: path for path in Path(waybill.__file__).parent.rglob("*.sql") if path.stem in JOBS}
-# Jobs whose results are free within bounds; test_estimates.py and test_fanout.py check them.
-WITHOUT_MODEL = {"heavy_subjects", "dead_letter_error_clusters", "fanout_optional_timeouts"}
+# Jobs whose results are free within bounds, or that read files; test_estimates, test_fanout and test_sites check them.
+WITHOUT_MODEL = {"heavy_subjects", "dead_letter_error_clusters", "fanout_optional_timeouts", "site_folder_intake"}
 
 
 @pytest.fixture(scope="module", params=["sample", "hostile"])

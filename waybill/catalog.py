@@ -17,12 +17,13 @@ from waybill.plans import (
     messages,
     recovery,
     screening,
+    sites,
     traffic,
 )
-from waybill.streaming import delivery, fanout, monitors, resends, service
+from waybill.streaming import connectors, delivery, distinct, fanout, ledger, monitors, resends, service
 
-STREAMING_MODULES = (service, delivery, fanout, resends, monitors)
-WRITING_MODULES = (loads, destinations, history)
+STREAMING_MODULES = (service, delivery, ledger, fanout, connectors, distinct, resends, monitors)
+WRITING_MODULES = (loads, destinations, history, sites)
 BATCH_MODULES = (*WRITING_MODULES, messages, screening, dispatch, edge, recovery, audit, traffic, health, exports)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.errors import require, require_choice
@@ -31,13 +31,7 @@ def with_members(events: DataFrame, *members: str) -> DataFrame:
 
 def find_events(events: DataFrame, lookups: Mapping[str, str], limit: int) -> DataFrame:
     """The earliest events for each field and value, with `lookup_field`, `result_no` and their metadata keys."""
-    require(lookups, "there is nothing to look up")
-    require(1 <= limit <= MAX_LOOKUP_RESULTS, f"the limit must be from 1 to {MAX_LOOKUP_RESULTS}")
-    for field, value in lookups.items():
-        require_choice("the lookup field", field, METADATA_FIELDS + COLUMN_FIELDS)
-        is_plain = value.strip() and len(value) <= MAX_LOOKUP_CHARACTERS and not re.search(text.CONTROL, value)
-        require(is_plain, f"the value of {field} is blank, too long or holds a control character")
-
+    _check_lookups(lookups, limit)
     # Metadata is parsed only if its text holds the value, or an escape that could spell it.
     metadata = F.col("mission_metadata_json")
     may_match = any_of(
@@ -48,7 +42,49 @@ def find_events(events: DataFrame, lookups: Mapping[str, str], limit: int) -> Da
     shape = J.Views(mission_metadata_keys=J.SORTED_KEYS, **members)
     candidates = pin(events.filter(may_match), _found=J.parse(metadata, shape)).select("*", "_found.*").drop("_found")
     answered = all_reasons((field, F.col(field) == value) for field, value in lookups.items())
-    hits = candidates.withColumn("lookup_field", F.explode(answered))
+    return _earliest(candidates, answered, limit)
+
+
+def with_variant(events: DataFrame) -> DataFrame:
+    """Add `mission_metadata` as a Variant; null unless the text is a strict JSON object, which Spark does not check.
+
+    Of an object beyond the limits of Spark's parser, the top-level members are kept, with their values if strings.
+    """
+    metadata = F.col("mission_metadata_json")
+    parsed = pin(events, mission_metadata=F.try_parse_json(metadata))
+    is_parsed = F.col("mission_metadata").isNotNull()
+    members = J.parse(F.when(~is_parsed, metadata), J.Entries(J.STRING))
+    variant = F.coalesce("mission_metadata", F.to_variant_object(F.map_from_entries(members)))
+    return parsed.withColumn("mission_metadata", F.when(J.parse(metadata, J.KIND) == "object", variant))
+
+
+def find_indexed_events(events: DataFrame, lookups: Mapping[str, str], limit: int) -> DataFrame:
+    """The same as `find_events`, without Python, for events that were stored `with_variant`."""
+    _check_lookups(lookups, limit)
+
+    def answers(field: str, value: str) -> Column:
+        if field in COLUMN_FIELDS:
+            return F.col(field) == value
+        member = F.try_variant_get("mission_metadata", f"$.{field}", "variant")
+        return (member.try_cast("string") == value) & (F.schema_of_variant(member) == "STRING")
+
+    matches = {field: answers(field, value) for field, value in lookups.items()}
+    keys = F.sort_array(F.map_keys(F.col("mission_metadata").cast("map<string, variant>")))
+    hits = events.filter(any_of(matches.values())).withColumn("mission_metadata_keys", keys)
+    return _earliest(hits, all_reasons(matches.items()), limit)
+
+
+def _check_lookups(lookups: Mapping[str, str], limit: int) -> None:
+    require(lookups, "there is nothing to look up")
+    require(1 <= limit <= MAX_LOOKUP_RESULTS, f"the limit must be from 1 to {MAX_LOOKUP_RESULTS}")
+    for field, value in lookups.items():
+        require_choice("the lookup field", field, METADATA_FIELDS + COLUMN_FIELDS)
+        is_plain = value.strip() and len(value) <= MAX_LOOKUP_CHARACTERS and not re.search(text.CONTROL, value)
+        require(is_plain, f"the value of {field} is blank, too long or holds a control character")
+
+
+def _earliest(events: DataFrame, answered: Column, limit: int) -> DataFrame:
+    hits = events.withColumn("lookup_field", F.explode(answered))
     earliest = leading_rows(hits, ["lookup_field"], EVENT_ORDER, limit, "result_no")
     return earliest.withColumn("mission_metadata_keys", F.coalesce("mission_metadata_keys", F.array()))
 

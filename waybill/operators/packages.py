@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from waybill.functions import strict_json as J
 from waybill.functions import text
-from waybill.functions.columns import all_of, all_reasons, any_of, holds, named, pin, record
+from waybill.functions.columns import all_of, all_reasons, any_of, first_reason, holds, named, pin, record
 from waybill.functions.json_text import json_object, to_json
 from waybill.operators.envelopes import POSITION
+from waybill.operators.skew import lookup
+from waybill.sources.storage import materialize
 
 MANIFEST = "manifest.json"
 MANIFEST_SCHEMA = "relay.handoff_package.v1"
@@ -90,6 +92,31 @@ def verify(files: DataFrame) -> DataFrame:
     return judged.select("package_id", "verified", "problems", "files", "size_bytes")
 
 
+def with_file_status(files: DataFrame, size: Column, digest: Column) -> DataFrame:
+    """Replace each file's content by its `status`: `no_manifest`, `manifest`, `unlisted`, `intact` or `changed`.
+
+    Here a manifest counts even if some of its entries are incomplete; a file that such an entry names is changed.
+    Contents are read once, and only those of manifests are kept for the joins.
+    """
+    read = files.withColumn("manifest", J.parse(F.when(F.col("path") == MANIFEST, F.col("content")), _MANIFEST))
+    entries = F.when(F.col("manifest.schema") == MANIFEST_SCHEMA, F.col("manifest.files"))
+    measured = materialize(read.withColumn("entries", entries).drop("content", "manifest"))
+    manifests = measured.filter(F.col("entries").isNotNull())
+    claim = F.struct("size_bytes", "sha256")
+    listed = manifests.select("package_id", F.inline("entries")).groupBy("package_id", "path")
+    claims = listed.agg(F.min(claim).alias("least"), F.max(claim).alias("most"))
+    known = lookup(measured.drop("entries"), manifests.selectExpr("package_id", "true as has_manifest"), ["package_id"])
+    actual = record(size_bytes=size, sha256=digest)
+    statuses = {
+        "no_manifest": F.col("has_manifest").isNull(),
+        "manifest": F.col("path") == MANIFEST,
+        "unlisted": F.col("least").isNull(),
+        "intact": (F.col("least") == actual) & (F.col("most") == actual),
+    }
+    judged = known.join(claims, ["package_id", "path"], "left").withColumn("status", first_reason(statuses, "changed"))
+    return judged.drop("has_manifest", "least", "most")
+
+
 def _claims(files: DataFrame) -> DataFrame:
     """What valid manifests `claim` about each path. One that lists nothing has a row with a null path."""
     manifest = F.col("manifest")

@@ -1,11 +1,12 @@
 """Questions that auditors ask of stored events and streams: lineage, custody, encryption and handoff."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.errors import require
 from waybill.functions import strict_json as J
 from waybill.functions import text
 from waybill.functions.columns import named, pin, record
@@ -13,12 +14,14 @@ from waybill.operators import custody, encryption, inspection, lineage, packages
 from waybill.operators.envelopes import POSITION
 from waybill.operators.inspection import InspectionLimits
 from waybill.operators.payloads import shown_stored_payload
+from waybill.sinks.lookups import current_index
 from waybill.sinks.mapping import event_names
 from waybill.sinks.table import Destination, Table
 from waybill.sources import schemas
 from waybill.sources.tables import Source
 
 STANDING_LOOKUPS = MappingProxyType({"mission_id": "M-0001", "track_id": "T-0001", "subject": "sensor.core.track.hub0"})
+SHOWN_OF_EVENT = [*POSITION, *"subject message_id priority classification labels received_at_ns stored_at_ns".split()]
 
 
 def lineage_lookup(
@@ -34,10 +37,52 @@ def lineage_lookup(
     `columns` gives event fields the names that the stored events have for them.
     """
     events = Source(spark, source_dir).read("stored_events", names=event_names(columns))
-    shown = ["subject", "message_id", "priority", "classification", "labels", "received_at_ns", "stored_at_ns"]
     payloads = named(**shown_stored_payload()) if include_payloads else []
     found = lineage.find_events(events, lookups, limit)
-    return found.select("lookup_field", "result_no", *POSITION, *shown, "mission_metadata_keys", *payloads)
+    return found.select("lookup_field", "result_no", *SHOWN_OF_EVENT, "mission_metadata_keys", *payloads)
+
+
+def indexed_lineage_lookup(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    lookups: Mapping[str, str] = STANDING_LOOKUPS,
+    limit: int = 50,
+) -> DataFrame:
+    """Answer the same lookups from an index that is kept in `output_dir`, for auditors who ask again and again.
+
+    Each run indexes only the stored events of new files. The lookups themselves parse no JSON.
+    """
+    index = current_index(Source(spark, source_dir), Destination(spark, output_dir))
+    found = lineage.find_indexed_events(index, lookups, limit)
+    return found.select("lookup_field", "result_no", *SHOWN_OF_EVENT, "mission_metadata_keys")
+
+
+def message_id_lookup(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    message_ids: Sequence[str] | None = None,
+    latest_letters: int = 100,
+) -> DataFrame:
+    """Tell whether a few message ids have been stored, from the index that is kept in `output_dir`.
+
+    Without `message_ids`, those of the latest dead letters are asked for. Returns for each id the number of its
+    stored `events`, and when the first was stored.
+    """
+    source, most = Source(spark, source_dir), lineage.MAX_LOOKUP_RESULTS
+    require(max(latest_letters, len(message_ids or ())) <= most, f"at most {most} ids can be looked up at once")
+    if message_ids is None:
+        letters = source.read("dead_letters")
+        latest = letters.select("letter_id").distinct().orderBy(F.desc("letter_id")).limit(latest_letters)
+        named_id = J.parse("document", J.At(["message_id"], J.STRING))
+        message_ids = letters.join(F.broadcast(latest), "letter_id").agg(F.collect_set(named_id)).first()[0]
+    index = current_index(source, Destination(spark, output_dir))
+    asked = spark.range(1).select(F.explode(F.lit(list(message_ids)).cast("array<string>")).alias("message_id"))
+    found = index.filter(F.col("message_id").isin(*message_ids)).select("message_id", "stored_at_ns")
+    totals = named(events=F.count("is_stored"), first_stored_at_ns=F.min("stored_at_ns"))
+    both = found.withColumn("is_stored", F.lit(True)).unionByName(asked, allowMissingColumns=True)
+    return both.groupBy("message_id").agg(*totals)
 
 
 def correlation_timelines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,6 +201,9 @@ def handoff_package_build(
     return assembled.select("package_id", F.inline("entries"))
 
 
-def handoff_package_verify(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check every handoff package against its manifest: paths, sizes, hashes, custody and unlisted files."""
-    return packages.verify(Source(spark, source_dir).read("package_files"))
+def handoff_package_verify(spark: SparkSession, source_dir: str, site_dir: str | None = None) -> DataFrame:
+    """Check every handoff package against its manifest: paths, sizes, hashes, custody and unlisted files.
+
+    Given a `site_dir`, the packages are the folders in there.
+    """
+    return packages.verify(Source(spark, source_dir, site=site_dir).read("package_files"))

@@ -28,13 +28,15 @@ def spool_replay_by_priority(
     output_dir: str | None = None,
     dry_run: bool = False,
     max_records: int | None = None,
+    site_dir: str | None = None,
 ) -> DataFrame:
     """Drain the spools into an event table, most urgent first, stopping each node at its first damaged file.
 
     Returns every committed file as `replayed`, `failed` or `waiting`; the table `replay_report` also says
     why one failed. `max_records` bounds what a node replays in one run. A dry run writes nothing.
+    Given a `site_dir`, the spools are the files in that folder.
     """
-    source, out = Source(spark, source_dir), Destination(spark, output_dir)
+    source, out = Source(spark, source_dir, site=site_dir), Destination(spark, output_dir)
     replay, files = SpoolReplay(out, source.keys(), "priority", max_records), source.read("spool_files")
     if dry_run:
         plan = replay.plan(files)

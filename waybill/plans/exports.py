@@ -64,8 +64,10 @@ class Export:
 
 
 @contextmanager
-def _export(spark: SparkSession, source_dir: str, output_dir: str | None, *settings: object) -> Iterator[Export]:
-    source = Source(spark, source_dir)
+def _export(
+    spark: SparkSession, source_dir: str, output_dir: str | None, *settings: object, site_dir: str | None = None
+) -> Iterator[Export]:
+    source = Source(spark, source_dir, site=site_dir)
     specs, load_id = source.metric_specs(), source.load_id("metric_snapshots", "metric_specs", settings=settings)
     with cached(snapshots.validate(source.read("metric_snapshots"), specs)) as validated:
         export = Export(validated, specs, Destination(spark, output_dir), load_id)
@@ -73,9 +75,14 @@ def _export(spark: SparkSession, source_dir: str, output_dir: str | None, *setti
         export.finish()
 
 
-def metrics_snapshot_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate all collected snapshots and flatten the valid ones into one long table of metric rows."""
-    with _export(spark, source_dir, output_dir) as export:
+def metrics_snapshot_load(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, site_dir: str | None = None
+) -> DataFrame:
+    """Validate all collected snapshots and flatten the valid ones into one long table of metric rows.
+
+    Given a `site_dir`, the snapshots are the files in that folder.
+    """
+    with _export(spark, source_dir, output_dir, site_dir=site_dir) as export:
         shown = [*metric_formats.SERIES, "worker", "value", "description"]
         rows = export.rows(EVERYTHING).select(*shown, metric_formats.shell_name().alias("shell_name"))
         return export.keep("metric_rows", rows)

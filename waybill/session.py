@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,3 +22,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master`, spark-submit's choice applies."""
     builder = SparkSession.builder.appName("waybill").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def register_format(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make a Python data source known. Spark looks those up in the thread's active session, whichever is asked."""
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(source)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ class Sink(ABC):
         """Whether a message's fate depends on the others of its batch, which should then come in the same load."""
         return self.keyed is not None and self.keyed.duplicates == "fail"
 
+    def running(self) -> AbstractContextManager:
+        """The block in which a job writes. A sink that works in the background starts and ends that with it."""
+        return nullcontext()
+
     @abstractmethod
     def write(self, envelopes: DataFrame, load_id: str) -> None:
         """Return only when every envelope is stored or dead-lettered. Repeating a load changes nothing."""

@@ -2,6 +2,9 @@
 
 from collections.abc import Callable, Mapping
 from inspect import signature
+from threading import Lock
+
+from pyspark.sql import DataFrame
 
 from waybill.errors import require, require_choice
 from waybill.operators.routing import RouteRule, Routing, TableRouting, TableRule
@@ -11,7 +14,8 @@ from waybill.sinks.archive import ArchiveSink
 from waybill.sinks.base import Sink
 from waybill.sinks.fanout import FanOut
 from waybill.sinks.spool import SpoolSink
-from waybill.sinks.table import Destination
+from waybill.sinks.table import NOTHING_LEFT, Destination, Staged
+from waybill.sinks.writes import Stage
 from waybill.sources.tables import Source
 
 
@@ -21,9 +25,14 @@ def register_sink(name: str, factory: Callable[..., Sink]) -> None:
     _FACTORIES[name] = factory
 
 
+def sink_names() -> tuple[str, ...]:
+    """The kinds of sink that can be chosen."""
+    return tuple(_FACTORIES)
+
+
 def build_sink(name: str, out: Destination, source: Source, options: Mapping[str, object] | None = None) -> Sink:
     """A sink of the named kind. Unknown names and options are refused."""
-    require_choice("the sink", name, tuple(_FACTORIES))
+    require_choice("the sink", name, sink_names())
     factory = _FACTORIES[name]
     context = {"source": source} if "source" in signature(factory).parameters else {}
     return factory(out, **context, **bind(factory, options or {}))
@@ -60,11 +69,24 @@ def _fan_out(
         require_choice("a sink of the fan-out", name, tuple(routing.sinks))
         kind, folder = child.get("kind", "keyed_events"), out.within(f"sinks/{name}")
         children[name] = build_sink(kind, folder, source, child.get("options"))
-    fan_out = FanOut(out, routing, {name: child.write for name, child in children.items()})
+    writes = {name: _in_turns(child) for name, child in children.items()}
+    fan_out = FanOut(out, routing, writes, best_effort=writes)
     fan_out.children += children.values()
     return fan_out
 
 
+def _in_turns(sink: Sink) -> Stage:
+    """A sink's write, for the load and for its courier, which must not use the sink at the same time."""
+    turn = Lock()
+
+    def write(envelopes: DataFrame, load_id: str) -> Staged:
+        with turn:
+            sink.write(envelopes, load_id)
+        return NOTHING_LEFT
+
+    return write
+
+
 _FACTORIES: dict[str, Callable[..., Sink]] = {
     "events": events.EventSink,
     "insert_only": events.InsertOnlySink,

@@ -7,8 +7,9 @@ from contextvars import ContextVar, copy_context
 from threading import Event
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from waybill.functions.columns import named
 from waybill.sinks.table import Staged
 
 # Takes rows and the id of their load, and returns once they are committed.
@@ -20,12 +21,16 @@ Stage = Callable[[DataFrame, str], Staged]
 given_up: ContextVar[Event] = ContextVar("given_up", default=Event())
 
 
-def together(*actions: Callable[[], object]) -> None:
-    """Run independent Spark actions side by side. All end before the first failure is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def load_number(load_id: str) -> int:
+    """The number of a stream's load, from 0."""
+    return int(load_id.rpartition("-")[2])
+
+
+def together(*actions: Callable[[], object]) -> list:
+    """The results of independent Spark actions, run side by side. All end before the first failure is raised."""
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
         futures = [pool.submit(in_this_job(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]
 
 
 def in_this_job(action: Callable[[], object]) -> Callable[[], object]:
@@ -42,3 +47,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+class Tally:
+    """Aggregates that ride on a write, so that they cost no job of their own.
+
+    No shuffle should come between `watch` and the write: then a task that runs twice still counts once.
+    """
+
+    def __init__(self, *counters: Column, **more: Column):
+        self.counters, self._observation = [*counters, *named(**more)], None
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows. They must now be written, as the first action on them does the counting."""
+        self._observation = Observation()
+        return rows.observe(self._observation, *self.counters)
+
+    def result(self, otherwise: Callable[[], DataFrame]) -> dict:
+        """The aggregates by name. A replayed load that has skipped its write takes them from the other rows."""
+        return self._observation.get if self._observation else otherwise().agg(*self.counters).first().asDict()
+
+
+def count_now(rows: DataFrame, *counters: Column, **more: Column) -> dict:
+    """Fill the cache of some rows, and return aggregates that were taken on the way."""
+    observation = Observation()
+    rows.observe(observation, *counters, *named(**more)).select().write.format("noop").mode("append").save()
+    return observation.get

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from waybill.errors import require
 from waybill.sinks.keyed import open_table
-from waybill.sources import storage
+from waybill.sources import sites, storage
 from waybill.sources.config import Key, KeyRing, MetricSpec, RuleBook
+from waybill.sources.files import list_files
 from waybill.sources.schemas import TABLES, renamed
 
 MAX_CONFIG_ROWS = 10_000
@@ -37,14 +38,18 @@ class Source:
 
     The setting `spark.waybill.table.NAME` puts a table that a job has written in a table's place, so that
     audits and reports can run on the service's own events and dead letters. `files` may cut tables down.
+    Given a `site` folder, spool files, snapshots and packages are read from the files that lie there.
     """
 
     spark: SparkSession
     folder: str
     files: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    site: str | None = None
 
     def path(self, table: str) -> str:
         """Where the table lies."""
+        if self.site and table in sites.FOLDERS:
+            return str(self.site)
         return self.written_path(table) or f"{self.folder}/{table}.parquet"
 
     def read(self, table: str, spread: bool = False, names: Mapping[str, str] | None = None) -> DataFrame:
@@ -53,6 +58,9 @@ class Source:
         `names` maps columns to the names that they have in the files; a table that a job wrote knows its own.
         """
         schema = StructType.fromDDL(TABLES[table])
+        if self.site and table in sites.FOLDERS:
+            listing = list_files(self.spark, self.site, [sites.FOLDERS[table]])
+            return sites.read_table(listing, self.site, table).select(*schema.names)
         if path := self.written_path(table):
             return open_table(self.spark, path).read().select(*schema.names)
         paths = [storage.literal_glob(path) for path in self.files.get(table, [self.path(table)])]
@@ -62,18 +70,22 @@ class Source:
             absent = sorted(set(names.values()) - set(self.spark.read.parquet(*paths).columns))
             require(not absent, f"{table} has no column {', '.join(absent)}")
             rows = self.spark.read.schema(renamed(schema, names)).parquet(*paths).toDF(*schema.names)
-        return self._spread(rows, table) if spread else rows
+        return self.spread(rows, table) if spread else rows
 
-    def stream(self, table: str, spread: bool = False) -> DataFrame:
-        """The table as a stream of its files, in micro-batches of a bounded number of bytes."""
+    def stream(self, table: str, spread: bool = False, bounded: bool = True) -> DataFrame:
+        """The table as a stream of its files, in micro-batches of a `bounded` number of bytes or of all new ones."""
         require(not self.written_path(table), f"{table} can be streamed only from the source folder")
         limit = self.spark.conf.get(MICRO_BATCH_BYTES_SETTING, str(DEFAULT_MICRO_BATCH_BYTES))
         # A file stream takes a single file only if it is named by a glob.
         glob = f"{storage.literal_glob(str(self.folder))}/{{{table}.parquet}}"
         # Spark would otherwise pass over a file that is a week older than the newest one it has seen.
-        reader = self.spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
-        rows = reader.schema(TABLES[table]).parquet(glob)
-        return self._spread(rows, table) if spread else rows
+        reader = self.spark.readStream.option("maxFileAge", "36500d").schema(TABLES[table])
+        rows = (reader.option("maxBytesPerTrigger", limit) if bounded else reader).parquet(glob)
+        return self.spread(rows, table) if spread else rows
+
+    def spread(self, rows: DataFrame, table: str) -> DataFrame:
+        """A table's rows dealt over the cores, if it is too small to keep them busy as it is stored."""
+        return spread_small(rows, self.path(table), SPREAD_BY[table])
 
     def load_id(self, *tables: str, settings: object = None) -> str:
         """Names a batch load by its input and settings, so that a rerun finds what is committed already."""
@@ -102,9 +114,6 @@ class Source:
         require(len(rows) <= MAX_CONFIG_ROWS, f"{table} has more than {MAX_CONFIG_ROWS} rows")
         return rows
 
-    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
-        return spread_small(rows, self.path(table), SPREAD_BY[table])
-
 
 def fingerprint(settings: object) -> str:
     """A short name for plain values, the same in every run."""

@@ -22,7 +22,8 @@ from waybill.sinks.spool import SpoolSink
 from waybill.sinks.table import Destination, Table
 from waybill.sources.arrivals import seed_from_stored_events
 from waybill.sources.tables import Source
-from waybill.streaming.runner import deliver, run_stream
+from waybill.streaming.backlog import deliver
+from waybill.streaming.runner import run_stream
 
 LETTER_SUMMARY = J.Record(
     error_type=J.STRING,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.errors import require_choice
+from waybill.functions.columns import any_of, named
 from waybill.operators.envelopes import has_key, to_envelopes
 from waybill.operators.routing import RouteRule, Routing
 from waybill.sinks import drills
@@ -14,7 +15,8 @@ from waybill.sinks.fanout import EventFanOut, routed_tables
 from waybill.sinks.keyed import KeyedTable
 from waybill.sinks.table import Destination, Table
 from waybill.sources.tables import Source
-from waybill.streaming.runner import deliver, is_acknowledged
+from waybill.streaming.backlog import deliver
+from waybill.streaming.runner import is_acknowledged
 
 COPY = ["sink", "idempotency_key"]
 
@@ -61,14 +63,17 @@ def fanout_optional_timeouts(
     slow_sink: str | None = None,
     stall_seconds: float = 3_600,
     resend: Sequence[str] = (),
+    drain_seconds: float | None = None,
 ) -> DataFrame:
     """Fan a stream out without letting slow optional destinations hold up acknowledgement.
 
-    Once the required writes have committed and the optional copies are staged, their destinations get their
-    route's minimum wait, within its timeout, to commit them. Copies that miss it are kept under `unsent/`, and
-    the sinks named in `resend` are given theirs first. To rehearse a timeout, name a `slow_sink` that stalls.
-    Returns per batch and sink how many messages were committed or timed out, and whether the stream's progress
-    shows them as `acknowledged`.
+    Optional copies are kept under `unsent/` and delivered from there in the background. A load waits for them within
+    their route's minimum wait and timeout. Once the stream has ended they get `drain_seconds` more, by default as long
+    as it ran; what is still under way then is cancelled, and left for the next run. The sinks named in `resend` are
+    waited for instead. To rehearse a timeout, name a `slow_sink` that stalls.
+
+    Returns per batch and sink how many messages were committed in time or timed out, whether the stream's progress
+    shows them as `acknowledged`, and whether they have been `delivered` by now.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
     routing = Routing(source.rules().parse("route", RouteRule))
@@ -79,8 +84,9 @@ def fanout_optional_timeouts(
     if slow_sink:
         optional[slow_sink] = drills.delayed(optional[slow_sink], stall_seconds)
     fan_out = EventFanOut(out, routing, {name: table.merge for name, table in tables.items()}, best_effort=optional)
-    for sink in resend:
-        fan_out.resend(sink)
-    deliver(source, out, fan_out.write)
-    ledger = fan_out.ledger.read().withColumn("acknowledged", is_acknowledged(out, F.col("load_id")))
-    return ledger.drop("first_copies", "load_id")
+    with fan_out.running(drain_seconds, awaited=resend):
+        deliver(source, out, fan_out.write)
+    load_id = F.col("load_id")
+    waiting = ((F.col("sink") == name) & load_id.isin(each.unsent_loads()) for name, each in fan_out.couriers.items())
+    state = named(acknowledged=is_acknowledged(out, load_id), delivered=F.col("required") | ~any_of(waiting))
+    return fan_out.ledger.read().select("*", *state).drop("first_copies", "load_id")

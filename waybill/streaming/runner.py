@@ -2,44 +2,76 @@
 
 import logging
 import time
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from waybill.errors import PermanentError, TemporaryError
 from waybill.operators.batches import RetryPolicy
-from waybill.operators.envelopes import to_envelopes
-from waybill.operators.locality import ranges_of, within
 from waybill.sinks.keyed import KeyedTable
-from waybill.sinks.table import Destination, Table
+from waybill.sinks.table import Destination
 from waybill.sinks.writes import Write
 from waybill.sources import storage
-from waybill.sources.tables import Source
 
 # Set this to an interval such as "30 seconds" to keep a job running instead of stopping when it has caught up.
 TRIGGER_SETTING = "spark.waybill.triggerInterval"
-FIRST_BATCH = -(2**63)
 
 logger = logging.getLogger(__name__)
 
 
+class Pace(NamedTuple):
+    """The trigger of a stream, and how to wait for it. It is stopped once `follow` returns."""
+
+    trigger: Mapping[str, object]
+    follow: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Pace":
+        """The pace that the session's settings ask for."""
+        interval = spark.conf.get(TRIGGER_SETTING, None)
+        return cls({"processingTime": interval}) if interval else CATCH_UP
+
+
+CATCH_UP = Pace({"availableNow": True})
+
+
 def run_stream(
-    rows: DataFrame, out: Destination, write: Write, retry: RetryPolicy = RetryPolicy(), mode: str = "append"
+    rows: DataFrame,
+    out: Destination,
+    write: Write,
+    retry: RetryPolicy = RetryPolicy(),
+    mode: str = "append",
+    pace: Pace | None = None,
+    on_progress: Callable[[StreamingQueryProgress], None] | None = None,
 ) -> None:
     """Hand each micro-batch to `write` as one load, until the stream has caught up.
 
-    After a stop, Spark replays the unfinished micro-batch under the same load id, and tables skip what
-    they have committed. A PermanentError, such as bad configuration, ends the job. Any other error counts as
-    an outage: the stream restarts after a pause, and ends with a TemporaryError once a load has used up its retries.
+    After a stop, Spark replays the unfinished micro-batch under the same load id, and tables skip what they have
+    committed. `on_progress` gets Spark's report of each acknowledged load, before the next load or at the end.
     """
-    spark = rows.sparkSession
+    spark, pace = rows.sparkSession, pace or Pace.of(rows.sparkSession)
     failures: list[Exception] = []
-    pauses = retry.pauses()
+    last_reported = -1
+
+    def report(query: StreamingQuery) -> None:
+        nonlocal last_reported
+        latest = query.lastProgress
+        # While a stream waits it reports too, so its latest report may not be that of a load.
+        for progress in [latest] if latest and "addBatch" in latest.durationMs else query.recentProgress:
+            if "addBatch" in progress.durationMs and progress.batchId > last_reported:
+                last_reported = progress.batchId
+                on_progress(progress)
 
     def write_load(batch: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
+            if on_progress:
+                report(spark.streams.get(query_id))
             with storage.own_scratch(spark):
                 write(batch, f"{query_id}-{number}")
         except Exception as error:
@@ -47,16 +79,34 @@ def run_stream(
             failures.append(error)
             raise
 
-    interval = spark.conf.get(TRIGGER_SETTING, None)
     writer = rows.writeStream.foreachBatch(write_load).outputMode(mode)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    ended = keep_running(writer, out, retry, pace, cause=lambda error: failures.pop() if failures else error)
+    if on_progress:
+        report(ended)
+
+
+def keep_running(
+    writer: DataStreamWriter,
+    out: Destination,
+    retry: RetryPolicy,
+    pace: Pace,
+    cause: Callable[[Exception], Exception] = lambda error: error,
+) -> StreamingQuery:
+    """Run a stream to its end, with its progress recorded in the output folder.
+
+    A PermanentError, such as bad configuration, ends the job. Any other error counts as an outage: the stream
+    restarts after a pause, and ends with a TemporaryError once a load has used up its retries.
+    """
+    pauses = retry.pauses()
     while True:
-        query = writer.start(checkpointLocation=out.path("progress"))
+        query = writer.trigger(**pace.trigger).start(checkpointLocation=out.path("progress"))
         try:
-            query.awaitTermination()
-            return
+            pace.follow(query)
+            return query
         except StreamingQueryException as error:
-            failure = failures.pop() if failures else error
+            failure = cause(error)
+        finally:
+            query.stop()
         if isinstance(failure, PermanentError):
             raise failure
         pauses = retry.pauses() if query.lastProgress else pauses
@@ -74,50 +124,6 @@ def is_acknowledged(out: Destination, load_id: Column) -> Column:
     return F.substring_index(load_id, "-", -1).cast("long") <= last
 
 
-class WholeBatches:
-    """A write that is given batches whole and in order, wherever the files and the byte limit cut the stream.
-
-    A micro-batch only says how far to go. Its load is every delivery that has landed, belongs to a batch up to
-    its last one, and was not taken before. What lands after its batch has been written follows in a later load.
-    """
-
-    def __init__(self, source: Source, out: Destination, write: Write):
-        self.source, self.write = source, write
-        self.taken = Table(out, "taken", "delivery_id bigint, batch_id bigint")
-        self._reached: int | None = None
-
-    def __call__(self, arrivals: DataFrame, load_id: str) -> None:
-        batch, earlier = F.col("batch_id"), self.taken.read(excluding=load_id)
-        if self._reached is None:
-            self._reached = earlier.agg(F.coalesce(F.max(batch), F.lit(FIRST_BATCH))).first()[0]
-        ranges = ranges_of(arrivals, batch)
-        last = max([self._reached, *(high for _, high in ranges)])
-        due = within(batch, [*ranges, (self._reached, last)])
-        landed = self.source.read("deliveries").filter(due)
-        # Noting the choice first gives a retry the same rows, even if more files have landed by then.
-        self.taken.append(landed.join(earlier.filter(due), "delivery_id", "anti"), load_id)
-        chosen = self.taken.read_load(load_id)
-        self.write(self.source.read("deliveries", spread=True).filter(due).join(chosen, "delivery_id", "semi"), load_id)
-        self._reached = last
-
-
-def deliver(
-    source: Source, out: Destination, write: Write, retry: RetryPolicy = RetryPolicy(), whole_batches: bool = False
-) -> None:
-    """Stream the source's deliveries, as envelopes, into a sink."""
-
-    def write_envelopes(batch: DataFrame, load_id: str) -> None:
-        write(to_envelopes(batch), load_id)
-
-    stream_deliveries(source, out, write_envelopes, retry, whole_batches)
-
-
-def stream_deliveries(source: Source, out: Destination, write: Write, retry: RetryPolicy, whole_batches: bool) -> None:
-    """Stream the source's deliveries as they are, in loads of bounded bytes or of whole batches."""
-    deliveries = source.stream("deliveries", spread=not whole_batches)
-    run_stream(deliveries, out, WholeBatches(source, out, write) if whole_batches else write, retry)
-
-
 def maintain(totals: DataFrame, out: Destination, name: str, keys: list[str]) -> DataFrame:
     """Keep a streaming aggregate in a keyed table and return its rows.
 
