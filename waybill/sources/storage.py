@@ -4,7 +4,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
@@ -128,9 +128,15 @@ def write_note(spark: SparkSession, path: str, value: Any) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
+    write_parts(spark, path, [content])
+
+
+def write_parts(spark: SparkSession, path: str, parts: Iterable[bytes]) -> None:
+    """Write a file of which the driver holds only one small part at a time."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(bytearray(content))
+        for part in parts:
+            stream.write(bytearray(part))
 
 
 def prepare_marker(spark: SparkSession, path: str) -> Callable[[], None]:
