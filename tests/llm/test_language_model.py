@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, read_rows, split_words, with_clashes
 from waybill.llm.batches import scramble
-from waybill.llm.bloom import BloomFilter, by_shard
+from waybill.llm.bloom import BloomFilter, Coding, by_shard
 from waybill.llm.language_model import BloomLanguageModel, NgramSettings
 from waybill.llm.queries import language_model_scores
+from waybill.llm.samples import is_held_out
 from waybill.llm.unigrams import Unigrams
 
 # So many probes that no answer in these tests is a false positive.
@@ -31,18 +33,22 @@ def ngrams_of(text, order):
     return [[tuple(padded[end - n : end]) for n in range(1, order + 1)] for end in range(order, len(padded) + 1)]
 
 
+def quantised(count):
+    return (3 * 2 ** int(math.log2(count)) - 1) / 2
+
+
 def plain_model(training, settings):
     counts = Counter(ngram for text in training for ending in ngrams_of(text, settings.order) for ngram in ending)
     total = sum(len(tokens_of(text)) for text in training)
 
-    def repeats(ngram):
-        return (3 * 2 ** int(math.log2(counts[ngram] - 1)) - 1) / 2 if counts[ngram] > 1 else 0
+    def stored(ngram):
+        return quantised(counts[ngram]) if counts[ngram] >= (1 if settings.singletons else 2) else 0
 
     def probability(alone, *longer):
-        estimate = (repeats(alone) + 1) / (total + 1)
+        estimate = (stored(alone) or 0.5) / (total + 0.5)
         for ngram in longer:
-            context = repeats((None,) if ngram[-2] == "start of text" else ngram[:-1])
-            estimate += settings.trust * (repeats(ngram) - context * estimate) / (context + settings.half_trust_repeats)
+            context = stored((None,) if ngram[-2] == "start of text" else ngram[:-1])
+            estimate += settings.trust * (stored(ngram) - context * estimate) / (context + settings.half_trust_count)
         return estimate
 
     return lambda text: sum(math.log10(probability(*ending)) for ending in ngrams_of(text, settings.order))
@@ -59,12 +65,12 @@ def plain_baseline(training):
     return score
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [2**27, 0])
-def test_broadcast_and_sharded_filters_agree_with_exact_counts(spark, max_broadcast_bytes):
+@pytest.mark.parametrize("limits", [{}, {"max_copied_bytes": 0}, {"max_broadcast_bytes": 0}])
+def test_copied_mapped_and_sharded_filters_agree_with_exact_counts(spark, limits):
     model, expected = BloomLanguageModel.train(documents(spark, TRAINING), EXACT), plain_model(TRAINING, EXACT)
     assert model.counts.shards > 1
     docs = with_clashes(documents(spark, SCORED, ids=[None] * len(SCORED)))
-    scored = model.score(docs, max_broadcast_bytes)
+    scored = model.score(docs, **limits)
     assert scored.columns == [*docs.columns, "score"]
     rows = scored.collect()
     assert Counter(row.text for row in rows) == Counter(SCORED)
@@ -75,10 +81,24 @@ def test_the_filter_errs_rarely_and_only_upwards(spark):
     keys = np.sort(scramble(np.arange(20_000, dtype=np.uint64)))
     counts = np.where(np.arange(20_000) % 2, 1, np.arange(20_000) % 70 + 1)
     partial_counts = spark.createDataFrame(pa.table(by_shard(keys, 3, counts=counts)))
-    estimates = BloomFilter.build(partial_counts, 3, probes=2).gather().repeats(keys)
-    quantised = [(3 * 2 ** int(math.log2(count - 1)) - 1) / 2 if count > 1 else 0 for count in counts]
-    assert (estimates >= quantised).all()
-    assert 0 < (estimates > quantised).mean() < 1.5 / 2**7
+    estimates = BloomFilter.build(partial_counts, 3, Coding(probes=2)).broadcast(2**20)().counts(keys)
+    exact = list(map(quantised, counts))
+    assert (estimates >= exact).all()
+    assert 0 < (estimates > exact).mean() < 1.5 / 2**7
+
+
+@pytest.mark.parametrize("singletons", [True, False])
+def test_a_word_seen_once_scores_above_an_unknown_one_unless_singletons_are_left_out(spark, singletons):
+    settings, texts = replace(EXACT, singletons=singletons), ["ba words", "ba swords"]
+    model = BloomLanguageModel.train(documents(spark, TRAINING), settings)
+    once, unknown = (row.score for row in sorted(model.score(documents(spark, texts)).collect()))
+    assert [once, unknown] == pytest.approx(list(map(plain_model(TRAINING, settings), texts)))
+    assert (once > unknown) == singletons and NgramSettings().singletons
+
+
+def test_a_document_without_an_id_is_not_held_out(spark):
+    docs = documents(spark, ["a"], ids=[None])
+    assert docs.select(is_held_out(docs["doc_id"], 1)).first()[0] is False
 
 
 def test_word_order_matters(spark):

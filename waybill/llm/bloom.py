@@ -2,25 +2,25 @@
 
 A count is quantised to its number of binary digits, and the key is entered once for each digit. Reading probes
 digit after digit until one is absent. A quantised count can thus come out too high, with a probability that
-falls geometrically, but never too low. What is stored are *repeats*, the occurrences after the first, so the
-many keys that occur once take no room. One probe tests four bits of the same word, so that it costs a single
+falls geometrically, but never too low. One probe tests four bits of the same word, so that it costs a single
 access to memory (Putze, Sanders and Singler, 2007).
 """
 
 import math
-from collections.abc import Iterator
+import posixpath
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.batches import lists, offsets_of, scramble
-from waybill.sources.storage import materialize
+from waybill.sources.storage import materialize, new_folder, qualified, write_parts
 
 SHARDED_KEYS = "shard int, keys array<int>"
 PARTIAL_COUNTS = f"{SHARDED_KEYS}, counts array<int>"
@@ -29,6 +29,8 @@ MAX_DIGITS = 62
 PROBE_BITS, WORD_BITS = 4, 64
 # The working arrays for so many keys stay within the processor's cache.
 KEYS_AT_ONCE = 2**14
+# For each twelve bits of a hash, the word in which the two bits that they name are set.
+TWO_BITS = np.array([1 << pair % WORD_BITS | 1 << pair // WORD_BITS for pair in range(WORD_BITS**2)], np.uint64)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -52,32 +54,43 @@ def _low_halves(keys: pa.ChunkedArray) -> np.ndarray:
 def _probe(low_halves: np.ndarray, number: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key, the word that its probe of that number reads in a filter of so many, and the bits it tests."""
     hashed = scramble(low_halves | np.uint64(number + 1 << 32))
-    bits = reduce(np.bitwise_or, (np.uint64(1) << (hashed >> 6 * place & WORD_BITS - 1) for place in range(PROBE_BITS)))
+    signed = hashed.view(np.int64)
+    bits = TWO_BITS.take(signed & 2**12 - 1) | TWO_BITS.take(signed >> 12 & 2**12 - 1)
     return ((hashed >> 32) * words >> 32).view(np.int64), bits
 
 
+class Coding(NamedTuple):
+    """The `probes` for each digit, each of which errs about once in twelve, and how many first digits are left out."""
+
+    probes: int
+    skipped_digits: int = 0
+
+
 class Bits(NamedTuple):
-    """Shards in memory: all their words, where each shard starts, and the probes for each digit."""
+    """Shards within reach of a task: all their words, and where each shard starts and how many words it has."""
 
     words: np.ndarray
-    offsets: np.ndarray
-    probes: int
+    starts: np.ndarray
+    sizes: np.ndarray
+    coding: Coding
 
-    def repeats(self, keys: np.ndarray) -> np.ndarray:
-        """The estimated repeats of each key: the middle of the counts that have its number of digits."""
-        return np.concatenate([self._repeats(some) for some in np.array_split(keys, len(keys) // KEYS_AT_ONCE + 1)])
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The estimated count of each key: the middle of the counts that have its number of digits."""
+        return np.concatenate([self._counts(some) for some in np.array_split(keys, len(keys) // KEYS_AT_ONCE + 1)])
 
-    def _repeats(self, keys: np.ndarray) -> np.ndarray:
-        shard = shard_of(keys, len(self.offsets) - 1)
-        first, sizes = self.offsets[shard], np.diff(self.offsets).astype(np.uint64)[shard]
-        low_halves, estimates, alive = keys & LOW_HALF, np.zeros(len(keys)), np.flatnonzero(sizes)
+    def _counts(self, keys: np.ndarray) -> np.ndarray:
+        shard, (probes, skipped) = shard_of(keys, len(self.starts)), self.coding
+        estimates, alive = np.zeros(len(keys)), np.flatnonzero(self.sizes[shard])
         for digit in range(MAX_DIGITS):
-            for number in range(digit * self.probes, (digit + 1) * self.probes):
-                word, bits = _probe(low_halves[alive], number, sizes[alive])
-                alive = alive.compress(self.words[first[alive] + word] & bits == bits)
-            if not len(alive):
+            own = shard.take(alive)
+            low_halves, starts, sizes = keys.take(alive) & LOW_HALF, self.starts.take(own), self.sizes.take(own)
+            present = np.ones(len(alive), bool)
+            for number in range(digit * probes, (digit + 1) * probes):
+                word, bits = _probe(low_halves, number, sizes)
+                present &= self.words.take(starts + word) & bits == bits
+            if not len(alive := alive.compress(present)):
                 break
-            estimates[alive] = (3 * 2**digit - 1) / 2
+            estimates[alive] = (3 * 2 ** (digit + skipped) - 1) / 2
         return estimates
 
 
@@ -87,64 +100,94 @@ class BloomFilter:
 
     table: DataFrame
     shards: int
-    probes: int
+    coding: Coding
     size_bytes: int
     occurrences: int
 
     @classmethod
-    def build(cls, partial_counts: DataFrame, shards: int, probes: int) -> "BloomFilter":
-        """Add up counts that tasks made with `by_shard`. Each of a digit's `probes` errs about once in twelve."""
+    def build(cls, partial_counts: DataFrame, shards: int, coding: Coding) -> "BloomFilter":
+        """Add up counts that tasks made with `by_shard`."""
         filled = partial_counts.groupBy("shard").applyInArrow(
-            lambda counts: _fill(counts, probes), "shard int, bits binary, size_bytes long, occurrences long"
+            lambda counts: _fill(counts, coding), "shard int, bits binary, size_bytes long, occurrences long"
         )
         table = materialize(filled)
         size_bytes, occurrences = table.agg(F.sum("size_bytes"), F.sum("occurrences")).first()
-        return cls(table, shards, probes, size_bytes or 0, occurrences or 0)
+        return cls(table, shards, coding, size_bytes or 0, occurrences or 0)
+
+    def broadcast(self, max_copied_bytes: int) -> Callable[[], Bits]:
+        """Send the whole filter to every worker, where the function returned gives it. Check `size_bytes` first.
 
-    def gather(self) -> Bits:
-        """The whole filter in memory. Check `size_bytes` first."""
-        stored = self.table.select("shard", "bits").toArrow().sort_by("shard")
-        sizes = np.zeros(self.shards, np.int64)
-        sizes[stored["shard"].to_numpy()] = pc.binary_length(stored["bits"]).to_numpy()
-        data = b"".join(bits.as_buffer() for bits in stored["bits"])
-        return Bits(np.frombuffer(data, "<u8"), offsets_of(sizes // 8), self.probes)
+        Of a small filter each worker holds a copy. A larger one goes as a file, which all the workers of a machine
+        map into the same memory.
+        """
+        spark, coding = self.table.sparkSession, self.coding
+        starts, sizes = np.zeros(self.shards, np.int64), np.zeros(self.shards, np.uint64)
+
+        def shard_by_shard() -> Iterator[bytes]:
+            words = 0
+            for shard, bits in self.table.select("shard", "bits").toLocalIterator():
+                starts[shard], sizes[shard], words = words, len(bits) // 8, words + len(bits) // 8
+                yield bits
+
+        if self.size_bytes <= max_copied_bytes:
+            shared = spark.sparkContext.broadcast(b"".join(shard_by_shard()))
+            return lambda: Bits(np.frombuffer(shared.value, "<u8"), starts, sizes, coding)
+        file = qualified(spark, new_folder(spark, "bloom"))
+        write_parts(spark, file, shard_by_shard())
+        if not (is_mounted := file.startswith("file:")):
+            spark.sparkContext.addFile(file)
+
+        def mapped() -> Bits:
+            path = file.removeprefix("file:") if is_mounted else SparkFiles.get(posixpath.basename(file))
+            return Bits(np.asarray(np.memmap(path, "<u8", "r")), starts, sizes, coding)
+
+        return mapped
 
     def answer(self, requests: DataFrame, lanes: int) -> DataFrame:
-        """Take keys to their shards instead: rows of `chunk`, `shard` and `keys` come back with `repeats`.
+        """Take keys to their shards instead: rows of `chunk`, `shard` and `keys` come back with `counts`.
 
         Each shard is copied to so many lanes, which share its requests.
         """
-        probes = self.probes
+        coding = self.coding
 
         def probe(asked: pa.Table, stored: pa.Table) -> pa.Table:
             words = np.frombuffer(b"".join(stored["bits"].to_pylist()), "<u8")
-            repeats = Bits(words, np.array([0, len(words)]), probes).repeats(_low_halves(asked["keys"]))
+            shard = Bits(words, np.zeros(1, np.int64), np.array([len(words)], np.uint64), coding)
             offsets = offsets_of(pc.list_value_length(asked["keys"]).to_numpy())
-            return asked.select(["chunk", "shard"]).append_column("repeats", lists(offsets, repeats))
+            counts = lists(offsets, shard.counts(_low_halves(asked["keys"])))
+            return asked.select(["chunk", "shard"]).append_column("counts", counts)
 
         asked = requests.withColumn("lane", F.col("chunk") % lanes).groupBy("shard", "lane")
         copies = self.table.select("shard", "bits", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
         met = asked.cogroup(copies.groupBy("shard", "lane"))
-        return met.applyInArrow(probe, "chunk int, shard int, repeats array<double>")
+        return met.applyInArrow(probe, "chunk int, shard int, counts array<double>")
 
 
-def _fill(counts: pa.Table, probes: int) -> pa.Table:
+def _fill(counts: pa.Table, coding: Coding) -> pa.Table:
     # With the count in the low half, one plain sort brings the counts of each key together.
-    paired = _low_halves(counts["keys"]) << 32
+    paired, probes = _low_halves(counts["keys"]) << 32, coding.probes
     paired |= _low_halves(counts["counts"])
     paired.sort()
     keys, each = paired >> 32, (paired & LOW_HALF).view(np.int64)
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    entered = list(_keys_by_digit(keys[starts], np.add.reduceat(each, starts) - 1))
+    entered = list(_keys_by_digit(keys[starts], np.add.reduceat(each, starts) >> coding.skipped_digits))
     words = np.zeros(math.ceil(sum(map(len, entered)) * probes * PROBE_BITS / math.log(2) / WORD_BITS), "<u8")
     for digit, present in enumerate(entered):
-        for number in range(digit * probes, (digit + 1) * probes):
-            np.bitwise_or.at(words, *_probe(present, number, np.uint64(len(words))))
+        for some in np.array_split(present, len(present) // KEYS_AT_ONCE + 1):
+            for number in range(digit * probes, (digit + 1) * probes):
+                _set_bits(words, *_probe(some, number, np.uint64(len(words))))
     sizes = {"size_bytes": [words.nbytes], "occurrences": [each.sum()]}
     return pa.table({"shard": counts["shard"][:1], "bits": [words.tobytes()], **sizes})
 
 
-def _keys_by_digit(keys: np.ndarray, repeats: np.ndarray) -> Iterator[np.ndarray]:
-    while (left := repeats > 0).any():
-        keys, repeats = keys[left], repeats[left] >> 1
+def _set_bits(words: np.ndarray, word: np.ndarray, bits: np.ndarray) -> None:
+    """Plain assignment is several times faster than `at`, which only the few that share a word then need."""
+    words[word] |= bits
+    lost = np.flatnonzero(words.take(word) & bits != bits)
+    np.bitwise_or.at(words, word[lost], bits[lost])
+
+
+def _keys_by_digit(keys: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    while (left := counts > 0).any():
+        keys, counts = keys[left], counts[left] >> 1
         yield keys

@@ -1,11 +1,10 @@
 """Scoring texts with an n-gram language model whose counts live in a log-frequency Bloom filter.
 
-The filter holds the repeats r of every n-gram of the training texts: its occurrences after the first. Leaving
-that one out also keeps a training text from vouching for itself. With N training tokens, a token alone has
-probability (r + 1) / (N + 1), so an unknown one counts as seen once. Each longer context h then moves that
+The filter holds the count c of every n-gram of the training texts. With N training tokens, a token alone has
+probability c / (N + 1/2), where an unknown one counts as seen half a time. Each longer context h then moves that
 towards its own evidence, the further the better it is known:
 
-    p(w | h) = p(w | shorter h) + trust * (r(h w) - r(h) * p(w | shorter h)) / (r(h) + half_trust_repeats)
+    p(w | h) = p(w | shorter h) + trust * (c(h w) - c(h) * p(w | shorter h)) / (c(h) + half_trust_count)
 
 A filter of a checked size is broadcast, and scoring needs no shuffle. A larger one stays in its shards and the
 distinct n-grams of each chunk of texts travel to them. Both ways give the same scores.
@@ -26,7 +25,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from waybill.errors import require
 from waybill.llm.batches import map_texts, scramble, text_slices
-from waybill.llm.bloom import PARTIAL_COUNTS, SHARDED_KEYS, Bits, BloomFilter, by_shard
+from waybill.llm.bloom import PARTIAL_COUNTS, SHARDED_KEYS, BloomFilter, Coding, by_shard
 from waybill.llm.rows import pack, unpack, whole_text
 from waybill.llm.tokens import Tokens
 from waybill.sources.storage import materialize
@@ -34,21 +33,26 @@ from waybill.sources.storage import materialize
 SLICE_BYTES = 2**21
 # Only sizes the shards: prose has about so many bytes for each token.
 TOKEN_BYTES = 6
+UNKNOWN_COUNT = 0.5
 
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The model's `order` and smoothing, the filter's `probes` per digit, and the n-grams that go to one shard."""
+    """The model's `order` and smoothing, the filter's `probes` per digit, and the n-grams that go to one shard.
+
+    Without `singletons`, n-grams that occur once count as unknown, which makes the filter several times smaller.
+    """
 
     order: int = 3
     trust: float = 0.5
-    half_trust_repeats: float = 100.0
+    half_trust_count: float = 2.0
     probes: int = 2
     shard_ngrams: int = 2**21
+    singletons: bool = True
 
     def __post_init__(self) -> None:
         require(min(self.order, self.probes, self.shard_ngrams) >= 1, "sizes must be positive")
-        require(0 <= self.trust < 1 and self.half_trust_repeats > 0, "a shorter context must keep some weight")
+        require(0 <= self.trust < 1 and self.half_trust_count > 0, "a shorter context must keep some weight")
 
 
 @dataclass(frozen=True)
@@ -67,14 +71,15 @@ class BloomLanguageModel:
         shards = _shards_for(_text_bytes(docs), settings)
         count = partial(_count_ngrams, settings.order, shards)
         partial_counts = docs.select(whole_text("text")).mapInArrow(count, PARTIAL_COUNTS)
-        return cls(BloomFilter.build(partial_counts, shards, settings.probes), settings)
+        coding = Coding(settings.probes, skipped_digits=0 if settings.singletons else 1)
+        return cls(BloomFilter.build(partial_counts, shards, coding), settings)
 
     @property
     def tokens(self) -> int:
         """The number of training tokens; each of them ends one n-gram of every length."""
         return self.counts.occurrences // self.settings.order
 
-    def score(self, docs: DataFrame, max_broadcast_bytes: int = 2**27) -> DataFrame:
+    def score(self, docs: DataFrame, max_broadcast_bytes: int = 2**30, max_copied_bytes: int = 2**26) -> DataFrame:
         """Add the log10 probability of each whole `text` and its end as `score`, which is finite and at most 0.
 
         A null text is empty, and equal texts score alike. Every row is kept with all its columns, but one named
@@ -83,9 +88,8 @@ class BloomLanguageModel:
         score = partial(_log_probabilities, self.settings, self.tokens)
         if self.counts.size_bytes > max_broadcast_bytes:
             return self._score_at_shards(docs, score)
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(self.counts.gather()))
-        scores = map_texts("text", lambda texts: score(texts, Bits(*shared.value).repeats), "double")
-        return docs.withColumn("score", scores)
+        bits = self.counts.broadcast(max_copied_bytes)
+        return docs.withColumn("score", map_texts("text", lambda texts: score(texts, bits().counts), "double"))
 
     def _score_at_shards(self, docs: DataFrame, score: Callable[..., pa.Array]) -> DataFrame:
         size, order, shards = _text_bytes(docs), self.settings.order, self.counts.shards
@@ -101,8 +105,8 @@ class BloomLanguageModel:
 
         def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
             # Shards go in the order of their keys, so the answers line up with the sorted keys again.
-            keys, repeats = keys_of(rows), pc.list_flatten(answers.sort_by("shard")["repeats"]).to_numpy()
-            scores = score(rows["text"].combine_chunks(), lambda wanted: repeats[np.searchsorted(keys, wanted)])
+            keys, counts = keys_of(rows), pc.list_flatten(answers.sort_by("shard")["counts"]).to_numpy()
+            scores = score(rows["text"].combine_chunks(), lambda wanted: counts[np.searchsorted(keys, wanted)])
             return rows.select(["row"]).append_column("score", scores)
 
         requests = chunks.select("chunk", "text").groupBy("chunk").applyInArrow(ask, f"chunk int, {SHARDED_KEYS}")
@@ -142,23 +146,23 @@ def _count_ngrams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _log_probabilities(
-    settings: NgramSettings, training_tokens: int, texts: pa.Array, repeats_of: Callable[[np.ndarray], np.ndarray]
+    settings: NgramSettings, training_tokens: int, texts: pa.Array, counts_of: Callable[[np.ndarray], np.ndarray]
 ) -> pa.Array:
     def probe(keys: np.ndarray) -> np.ndarray:
         distinct = pa.array(keys).dictionary_encode()
-        return repeats_of(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+        return counts_of(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
 
     tokens = Tokens.of(texts)
     alone, *longer = _ngrams(tokens, settings.order)
-    repeats = probe(alone).clip(max=training_tokens)
+    counts = probe(alone).clip(max=training_tokens)
     # As many texts have begun as have ended, and the last token is an end.
-    probability, beginnings = (repeats + 1) / (training_tokens + 1), repeats[-1]
+    probability, beginnings = counts.clip(min=UNKNOWN_COUNT) / (training_tokens + UNKNOWN_COUNT), counts[-1]
     for keys in longer:
-        context = np.roll(repeats, 1)
+        context = np.roll(counts, 1)
         context[tokens.offsets[:-1]] = beginnings
         # An n-gram is no more frequent than its parts, which spares probes and masks most false positives.
-        repeats = np.minimum(context, repeats)
-        possible = np.flatnonzero(repeats)
-        repeats[possible] = np.minimum(repeats[possible], probe(keys[possible]))
-        probability += settings.trust * (repeats - context * probability) / (context + settings.half_trust_repeats)
+        counts = np.minimum(context, counts)
+        possible = np.flatnonzero(counts)
+        counts[possible] = np.minimum(counts[possible], probe(keys[possible]))
+        probability += settings.trust * (counts - context * probability) / (context + settings.half_trust_count)
     return pa.array(tokens.total(np.log10(probability)))

@@ -132,7 +132,10 @@ def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's log10 probability under the n-gram model and the unigram baseline. One fold is not learned."""
+    """Each document's log10 probability under the unigram baseline and the n-gram model, and its perplexity.
+
+    One fold of ids is not learned; a null id is in none.
+    """
     docs = read_table(spark, source_dir, "documents").select(
         "doc_id", "text", _held_out(LANGUAGE_MODEL_FOLDS).alias("held_out")
     )
@@ -140,7 +143,8 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = BloomLanguageModel.train(training)
     scored = Unigrams.count(training).score(model.score(docs))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", perplexity)
 
 
 def token_round_trip(spark: SparkSession, source_dir: str, ranks_file: str | None = None) -> DataFrame:

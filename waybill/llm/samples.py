@@ -5,14 +5,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.columns import holds
 from waybill.sources.storage import materialize
 
 DRAWS = 2**53
 
 
 def is_held_out(doc_id: Column, folds: int) -> Column:
-    """Whether a document is in the one of `folds` that no model learns from."""
-    return F.crc32(doc_id.cast("string")) % folds == 0
+    """Whether a document is in the one of `folds` that no model learns from. One without an id is not."""
+    return holds(F.crc32(doc_id.cast("string")) % folds == 0)
 
 
 def sample_each(rows: DataFrame, stratum: str, limit: int) -> DataFrame:
