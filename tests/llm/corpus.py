@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from pathlib import Path
 
 import duckdb
@@ -60,6 +61,25 @@ def lower_ascii(text):
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
 
 
+def word_hash(word):
+    """The rolling hash of the classifiers' features, worked out character by character."""
+    steps = (pow(0x9E3779B97F4A7C15, place, 2**64) * (ord(c.lower()[0]) + 1) for place, c in enumerate(word))
+    value = sum(steps) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def peak_bytes(compute, *arguments):
+    """The most memory that a call holds at once."""
+    tracemalloc.start()
+    try:
+        compute(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def read_rows(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

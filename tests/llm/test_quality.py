@@ -1,10 +1,17 @@
 """Two views teach each other what the few labels do not show."""
 
+import math
 import random
+import zlib
+from collections import Counter
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, read_rows, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, labels, peak_bytes, prose, read_rows, with_clashes, word_hash
+from waybill.llm import code_points, quality
 from waybill.llm.quality import CoTraining, score_quality
 from waybill.llm.queries import quality_scores
 
@@ -31,6 +38,55 @@ def test_the_metadata_view_teaches_the_content_view_words_that_no_label_covers(s
     assert worst_error(score_quality(docs, known, ["source"], CoTraining(exchanges=0))) > 0.35
 
 
+def plain_content(text):
+    words = text.lower().split()
+    size = max(1, len(words))
+
+    def histogram(parts, buckets):
+        counts = Counter(word_hash(part) % buckets for part in parts)
+        return [math.sqrt(counts[bucket] / size) for bucket in range(buckets)]
+
+    vocabulary = histogram(words, quality.WORD_BUCKETS)
+    repetition = [len(set(words)) / size, sum(a == b for a, b in pairwise(words)) / size, max(vocabulary)]
+    return vocabulary + histogram((word[-2:] for word in words), quality.ENDING_BUCKETS) + repetition
+
+
+def plain_page(text):
+    closed, data = f"{text}\n", text.encode()
+    blank, letters, capitals, digits = (
+        sum(map(kind, closed)) / len(closed) for kind in (str.isspace, str.isalpha, str.isupper, str.isdigit)
+    )
+    shape = [math.log(len(closed)), math.log(len(closed) / closed.count("\n"))]
+    compressed = len(zlib.compress(data, 1)) / (len(data) + 16)
+    return [*shape, compressed, blank, letters, capitals, digits, 1 - blank - letters - digits]
+
+
+@pytest.mark.parametrize("window", [code_points.WINDOW_CHARACTERS, 16])
+def test_features_agree_with_plain_python_wherever_windows_end(monkeypatch, window):
+    monkeypatch.setattr(code_points, "WINDOW_CHARACTERS", window)
+    texts = ["", "same", "same Same same\n\nÉé 12 3!", " ", *(prose(n, 30 * n) for n in range(8)), ""]
+    for found, plain in zip(quality._measure(pa.array(texts)), (plain_content, plain_page), strict=True):
+        np.testing.assert_allclose(found.astype(float), list(map(plain, texts)), rtol=1e-3, atol=1e-6)
+
+
+def test_a_text_of_twenty_megabytes_takes_little_memory():
+    text = pa.array([prose(0, 10_000) * 420])
+    assert text.nbytes > 20e6 and peak_bytes(quality._measure, text) < 150e6
+
+
+def test_an_exchange_gives_each_view_the_documents_that_the_other_is_surer_of(spark):
+    texts = [prose(n, 30 + n % 9) if n % 2 else page(n, "abcd") + " 1" * (n % 7) for n in range(160)]
+    docs, known = documents(spark, texts), labels(spark, [(n, n % 2) for n in range(40)])
+    model = score_quality(docs, known, [], CoTraining(exchanges=0)).model
+    expected = dict.fromkeys(quality.VIEWS, 0)
+    for text in texts[40:]:
+        views = (plain_content(text), [0] * quality.FACT_BUCKETS + plain_page(text))
+        content, metadata = (abs(view(np.float16([own]).astype(float))[0]) for view, own in zip(model, views))
+        expected["metadata" if content >= metadata else "content"] += max(content, metadata) >= math.log(0.95 / 0.05)
+    assert score_quality(docs, known, [], CoTraining(exchanges=1)).pseudo_labels == expected
+    assert sum(expected.values()) > 0
+
+
 def test_odd_rows_are_all_scored_and_equal_ones_alike(spark):
     texts = [*ODD_TEXTS, *(prose(n, 40) for n in range(20))] * 2
     ids = [None, *range(1, len(texts) // 2)] * 2

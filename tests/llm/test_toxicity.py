@@ -2,12 +2,26 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
-
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, labels, prose, read_rows, with_clashes
+import regex
+
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    SYLLABLES,
+    documents,
+    labels,
+    peak_bytes,
+    prose,
+    read_rows,
+    with_clashes,
+    word_hash,
+)
+from waybill.llm import code_points, toxicity
 from waybill.llm.queries import toxicity_scores
 from waybill.llm.samples import labelled_sample
-from waybill.llm.toxicity import drop_toxic, train_toxicity
+from waybill.llm.toxicity import ToxicityModel, Training, drop_toxic, train_toxicity
 
 
 def insult(number):
@@ -33,6 +47,48 @@ def test_the_offending_sentence_is_located_even_with_an_unseen_ending(spark, mod
     assert [text[span.start : span.end] for span in found.offending] == ["You ZORXissimo!", "ba zorxba"]
 
 
+def plain_assessment(words, stems, leak, text, threshold=0.5):
+    """A text's score and its offending sentences, under weights of whole words and of word beginnings."""
+    scored = []
+    for sentence in regex.finditer(r"(?:(?!(?<=[.!?])\s)[^\n\r。！？])+", text):
+        own = {word.lower() for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", sentence[0])}
+        weights = [words[word] for word in own & set(words)]
+        weights += [weight for stem, weight in stems.items() if any(word.startswith(stem) for word in own)]
+        if weights:
+            scored.append((*sentence.span(), 1 / (1 + math.exp(10 - sum(weights)))))
+    score = 1 - math.prod(1 - own for *_, own in scored) / (1 + math.exp(leak))
+    needed = min(threshold, max((own for *_, own in scored), default=0))
+    return score, [found for found in scored if score >= threshold and found[2] >= needed]
+
+
+@pytest.mark.parametrize("window", [code_points.WINDOW_CHARACTERS, 16])
+def test_scores_and_spans_agree_with_plain_python_wherever_windows_end(monkeypatch, window):
+    monkeypatch.setattr(code_points, "WINDOW_CHARACTERS", window)
+    words, stems = {"bade": 4.0, "fi": 2.5, "éclat": 11.0}, {"hum": 3.0, "zorx": 9.5}
+    weights = {~word_hash(word) % 2**64: weight for word, weight in words.items()}
+    cues, weights = zip(*sorted((weights | {word_hash(stem): weight for stem, weight in stems.items()}).items()))
+    known = ToxicityModel(np.array(cues, np.uint64), np.array(weights), leak=-4.0)
+    texts = ["", "\U0001f600 ÉCLAT!\r\nfi。zorxa。zorx"]
+    texts += [f"{prose(n, 20 * n)} {insult(n) * (n % 3)}" for n in range(40)]
+    for text, found in zip(texts, known._assess(pa.array(texts), 0.5).to_pylist(), strict=True):
+        score, offending = plain_assessment(words, stems, known.leak, text)
+        assert found["score"] == pytest.approx(score)
+        assert [tuple(span.values()) for span in found["offending"]] == list(map(pytest.approx, offending))
+
+
+def test_a_text_of_twenty_megabytes_takes_little_memory(model):
+    text = pa.array([prose(0, 10_000).replace(".", "") * 420])
+    assert text.nbytes > 20e6 and peak_bytes(model._assess, text, 0.5) < 150e6
+
+
+def test_the_fit_gets_no_more_texts_than_its_bound_even_if_they_share_an_id(spark, monkeypatch):
+    fitted, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda bags, *settings: fitted.append(bags) or fit(bags, *settings))
+    docs = documents(spark, [*map(insult, range(500)), prose(1, 9)], ids=[1] * 500 + [2])
+    train_toxicity(docs, labels(spark, [(1, 1), (2, 0)]), Training(max_per_class=10))
+    assert sorted(zip(*fitted[0].select(["label", "weight"]).to_pydict().values())) == [(0, 1.0)] + [(1, 50.0)] * 10
+
+
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     sentences = [insult(1), prose(3, 10), insult(2), insult(2)]
     leak, whole, *each = (found.score for found in assess(spark, model, ["", " ".join(sentences), *sentences]))

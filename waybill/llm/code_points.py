@@ -1,6 +1,7 @@
 """A slice of texts as one numpy array, so that words are found and hashed without a loop over them."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +12,43 @@ from waybill.llm.batches import offsets_of, scramble
 # Any odd number has an inverse modulo 2**64, which moves a rolling hash to the start of its stretch.
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 2**64)
+# Working arrays take some sixty bytes for each character of a window, however long the texts are.
+WINDOW_CHARACTERS = 2**18
+_WORD_END = re.compile(r"[\s，、。]")
+
+
+def text_offsets(texts: pa.Array) -> np.ndarray:
+    """Where each text starts, and the last ends, if a line break follows each so that no word spans two."""
+    return offsets_of(pc.utf8_length(texts).to_numpy() + 1)
+
+
+def _joined(texts: pa.Array) -> str:
+    return "\n".join([*texts.to_pylist(), ""])
+
+
+def windows(texts: pa.Array) -> Iterator["CodePoints"]:
+    """Texts joined in that way, in stretches that end between words. Only a word longer than a window is cut."""
+    joined, offsets, start = _joined(texts), text_offsets(texts), 0
+    while start < len(joined):
+        word_end = _WORD_END.search(joined, start + WINDOW_CHARACTERS, start + 2 * WINDOW_CHARACTERS)
+        end = word_end.end() if word_end else start + 2 * WINDOW_CHARACTERS
+        yield CodePoints(joined[start:end], start, offsets)
+        start = end
 
 
 class CodePoints:
-    """The code points of at least one text. A line break follows each text, so no word spans two."""
+    """The code points of a window, which starts at `origin`. Places and the texts' `offsets` count from there."""
 
-    def __init__(self, texts: pa.Array):
-        joined = "\n".join([*texts.to_pylist(), ""])
-        self.codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
-        self.offsets = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
+    def __init__(self, window: str, origin: int, offsets: np.ndarray):
+        self.codes = np.frombuffer(window.encode("utf-32-le"), np.uint32).astype(np.intp)
+        self.origin, self.offsets = origin, offsets - origin
         self._alphabet = np.flatnonzero(np.bincount(self.codes))
 
+    @classmethod
+    def of(cls, texts: pa.Array) -> "CodePoints":
+        """Texts as a single window."""
+        return cls(_joined(texts), 0, text_offsets(texts))
+
     def each(self, convert: Callable[[str], object], dtype: type = bool) -> np.ndarray:
         """`convert` of every character. It is called once for each distinct one."""
         return self.by_alphabet(lambda alphabet: list(map(convert, alphabet)), dtype)
@@ -37,8 +64,11 @@ class CodePoints:
         return np.searchsorted(self.offsets, places, "right") - 1
 
     def count(self, marked: np.ndarray) -> np.ndarray:
-        """How many marked characters each text has, its closing line break included."""
-        return np.add.reduceat(marked, self.offsets[:-1], dtype=np.int32)
+        """How many marked characters each text has in this window, its closing line break included."""
+        borders, counts = self.offsets.clip(0, len(marked)), np.zeros(len(self.offsets) - 1, np.int64)
+        present = np.flatnonzero(np.diff(borders))
+        counts[present] = np.add.reduceat(marked, borders[present], dtype=np.int32)
+        return counts
 
     def hasher(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """A function that hashes stretches from starts to ends, ignoring case, each in constant time."""

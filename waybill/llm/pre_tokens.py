@@ -45,7 +45,7 @@ def _split_runs(texts: pa.Array) -> pa.ListArray:
     data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
     # Every byte starts a character unless its high bits say that it continues one.
     is_cut = data & 0xC0 != 0x80
-    np.place(is_cut, is_cut.copy(), _starts(CodePoints(texts)))
+    np.place(is_cut, is_cut.copy(), _starts(CodePoints.of(texts)))
     cuts = np.flatnonzero(np.append(is_cut, True))
     pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, data))])
     return lists(np.searchsorted(cuts, offsets_of(pc.binary_length(texts).to_numpy())), pre_tokens)

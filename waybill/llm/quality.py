@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from waybill.errors import require
 from waybill.functions.columns import named
-from waybill.llm.batches import scramble, sigmoid, text_slices
-from waybill.llm.code_points import CodePoints, runs
+from waybill.llm.batches import offsets_of, scramble, sigmoid, text_slices
+from waybill.llm.code_points import CodePoints, runs, text_offsets, windows
 from waybill.llm.rows import whole_text
 from waybill.llm.samples import labelled_sample, sample_each
 from waybill.sources.storage import materialize
@@ -95,7 +95,8 @@ def score_quality(
 
     `facts` names the categorical columns of the metadata view, in which null is a value like any other. A null text
     is empty, equal documents score alike, and other columns are ignored. Null labels and labels without a document
-    are ignored too. Without any labels every score is a half, and an empty table gives an empty one.
+    are ignored too, and a document with a null id is scored but never learned from. A very long text is read in
+    windows. Without any labels every score is a half, and an empty table gives an empty one.
     """
     views = materialize(_views(docs, facts))
     sample = materialize(labelled_sample(docs, labels, training.max_per_class))
@@ -138,36 +139,52 @@ def _views(docs: DataFrame, facts: Sequence[str]) -> DataFrame:
 
 
 def _measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    points = CodePoints(texts)
+    """The content view and the page measures of each text, from counts that add up over its windows."""
+    totals, words = (0, 0, 0), []
+    for points in windows(texts):
+        *counts, found = _count(points)
+        totals = [total + count for total, count in zip(totals, counts, strict=True)]
+        words.append(found)
+    vocabulary, endings, characters = totals
+    words = np.concatenate(words)
+    return _content(vocabulary, endings, words).astype(np.float16), _page(texts, characters).astype(np.float16)
+
+
+def _count(points: CodePoints) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per text its words and endings by bucket and its characters by kind, and each word's text and hash in one."""
     space = points.each(str.isspace)
-    return _content(points, space).astype(np.float16), _page(texts, points, space).astype(np.float16)
-
-
-def _content(points: CodePoints, space: np.ndarray) -> np.ndarray:
     starts, ends = runs(~space)
     hash_of, text, texts = points.hasher(), points.text_at(starts), len(points.offsets) - 1
-    sizes = np.bincount(text, minlength=texts).clip(min=1)
 
     def histogram(hashes: np.ndarray, buckets: int) -> np.ndarray:
         counts = np.bincount(text * buckets + (hashes % buckets).view(np.int64), minlength=texts * buckets)
-        return np.sqrt(counts.reshape(texts, buckets) / sizes[:, None])
+        return counts.reshape(texts, buckets)
+
+    words, endings = hash_of(starts, ends), hash_of(np.maximum(starts, ends - 2), ends)
+    kinds = (points.codes == ord("\n"), space, *map(points.each, (str.isalpha, str.isupper, str.isdigit)))
+    characters, in_text = np.stack(list(map(points.count, kinds))), text << 32 | (words >> 32).view(np.int64)
+    return histogram(words, WORD_BUCKETS), histogram(endings, ENDING_BUCKETS), characters, in_text
+
+
+def _content(vocabulary: np.ndarray, endings: np.ndarray, words: np.ndarray) -> np.ndarray:
+    counts = vocabulary.sum(axis=1)
+    sizes = counts.clip(min=1)
 
-    def share(of_words: np.ndarray) -> np.ndarray:
-        return np.bincount(of_words, minlength=texts) / sizes
+    def repeats() -> np.ndarray:
+        """How many words of each text equal the one before."""
+        borders = offsets_of(counts)
+        return np.diff(np.searchsorted(np.flatnonzero(words[1:] == words[:-1]), borders))
 
-    words = hash_of(starts, ends)
-    in_text = text << 32 | (words >> 32).view(np.int64)
-    vocabulary, ordered = histogram(words, WORD_BUCKETS), np.sort(in_text)
-    distinct = share(ordered[np.diff(ordered, prepend=-1) != 0] >> 32)
-    stuttered = share(text[np.diff(in_text, prepend=-1) == 0])
-    endings = histogram(hash_of(np.maximum(starts, ends - 2), ends), ENDING_BUCKETS)
+    stuttered = repeats() / sizes
+    words.sort()
+    distinct = (counts - repeats()) / sizes
+    vocabulary, endings = (np.sqrt(histogram / sizes[:, None]) for histogram in (vocabulary, endings))
     return np.column_stack([vocabulary, endings, distinct, stuttered, vocabulary.max(axis=1)])
 
 
-def _page(texts: pa.Array, points: CodePoints, space: np.ndarray) -> np.ndarray:
-    size, lines = np.diff(points.offsets), points.count(points.codes == ord("\n"))
-    kinds = (space, *map(points.each, (str.isalpha, str.isupper, str.isdigit)))
-    blank, letters, capitals, digits = (points.count(kind) / size for kind in kinds)
+def _page(texts: pa.Array, characters: np.ndarray) -> np.ndarray:
+    size, lines = np.diff(text_offsets(texts)), characters[0]
+    blank, letters, capitals, digits = characters[1:] / size
     compressed = [len(zlib.compress(data, 1)) / (len(data) + 16) for data in texts.cast(pa.large_binary()).to_pylist()]
     signs = 1 - blank - letters - digits
     return np.column_stack([np.log(size), np.log(size / lines), compressed, blank, letters, capitals, digits, signs])

@@ -9,7 +9,7 @@ fitted on those sparse bags, and scoring is one pass over the corpus without a s
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.columns import named
 from waybill.llm.batches import lists, map_texts, offsets_of, scramble, sigmoid, text_slices
-from waybill.llm.code_points import CodePoints, runs
+from waybill.llm.code_points import CodePoints, runs, text_offsets, windows
 from waybill.llm.rows import whole_text
-from waybill.llm.samples import labelled_sample
+from waybill.llm.samples import labelled_sample, sample_each
 from waybill.sources.storage import materialize, own_scratch
 
 ASSESSMENT = "score double, offending array<struct<start int, end int, score double>>"
@@ -32,62 +33,77 @@ BREAKS = "\n\r。！？"
 # The log-odds of a sentence before its cues are added: weak cues do not add up even over thousands of sentences.
 SENTENCE_BIAS = -10.0
 SIEVE_BITS = 20
+# A task adds up the features of so much text before it hands them to Spark.
+COUNTED_BYTES = 2**22
 
 
 @dataclass(frozen=True)
 class Training:
     """Bounds and strength of the fit.
 
-    At most `max_per_class` toxic and as many clean documents are used, weighted back to their real shares. Of
-    the `max_candidates` features most common in those toxic documents, a cue must be `min_lift` times as common
-    there as in the clean ones, and the `max_cues` most telling are kept. `penalty` is the cost of a unit of
-    weight, which leaves most cues with none.
+    At most `max_per_class` toxic and as many clean texts are used, weighted back to their real shares. Every feature
+    is a cue that `min_support` of those toxic texts have, and that is `min_lift` times as common in them as in the
+    clean ones. `penalty` is the cost of a unit of weight, which leaves most cues with none.
     """
 
     max_per_class: int = 20_000
-    max_candidates: int = 2**20
-    max_cues: int = 20_000
+    min_support: int = 2
     min_lift: float = 4.0
     penalty: float = 0.3
     steps: int = 400
 
 
+def _features(points: CodePoints) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of the words in a window, and of their beginnings."""
+    starts, ends = runs(points.each(lambda character: unicodedata.category(character)[0] in "LMN"))
+    hash_of, lengths = points.hasher(), ends - starts
+    stems = {length: starts[lengths >= length] for length in STEM_LENGTHS}
+    beginnings = (hash_of(places, places + length) for length, places in stems.items())
+    return np.concatenate([starts, *stems.values()]), np.concatenate([~hash_of(starts, ends), *beginnings])
+
+
+def _features_once_per_text(texts: pa.Array) -> np.ndarray:
+    """Each feature as often as there are texts that have it."""
+
+    def distinct(pairs: np.ndarray) -> np.ndarray:
+        return pairs[:, np.unique(pairs[0] + scramble(pairs[1]), return_index=True)[1]]
+
+    found = []
+    for points in windows(texts):
+        places, features = _features(points)
+        found.append(distinct(np.stack([features, points.text_at(places).astype(np.uint64)])))
+    return distinct(np.hstack(found))[0]
+
+
 class Sentences:
-    """The sentences of a slice of texts, with the hashed features of their words."""
-
-    def __init__(self, texts: pa.Array):
-        self.points = points = CodePoints(texts)
-        after_stop = np.roll(points.each(STOPS.__contains__), 1) & points.each(str.isspace)
-        self.starts, self.ends = runs(~(after_stop | points.each(BREAKS.__contains__)))
-        starts, ends = runs(points.each(lambda character: unicodedata.category(character)[0] in "LMN"))
-        hash_of, lengths = points.hasher(), ends - starts
-        stems = {length: starts[lengths >= length] for length in STEM_LENGTHS}
-        self._places = np.concatenate([starts, *stems.values()])
-        beginnings = (hash_of(places, places + length) for length, places in stems.items())
-        self._features = np.concatenate([~hash_of(starts, ends), *beginnings])
-
-    def features_once_per_text(self) -> np.ndarray:
-        """Each feature as often as there are texts that have it."""
-        texts = self.points.text_at(self._places).astype(np.uint64)
-        return self._features[np.unique(self._features + scramble(texts), return_index=True)[1]]
-
-    def find(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and one of the sorted cues in it, both by number, in sentence order."""
+    """The sentences of a slice of texts, and which of some sorted cues are in them.
+
+    `sentence` and `cue` list the distinct pairs of the two by number, in sentence order.
+    """
+
+    def __init__(self, texts: pa.Array, cues: np.ndarray):
         sieve = np.zeros(2**SIEVE_BITS, bool)
         sieve[cues >> (64 - SIEVE_BITS)] = True
-        likely = np.flatnonzero(sieve[(self._features >> (64 - SIEVE_BITS)).view(np.int64)])
-        cue = np.searchsorted(cues, self._features[likely]).clip(max=len(cues) - 1)
-        found = cues[cue] == self._features[likely]
-        sentence = np.searchsorted(self.starts, self._places[likely[found]], "right") - 1
-        return np.divmod(np.unique(sentence * len(cues) + cue[found]), max(1, len(cues)))
+        inside, hits = [], []
+        for points in windows(texts):
+            after_stop = np.roll(points.each(STOPS.__contains__), 1) & points.each(str.isspace)
+            inside.append(~(after_stop | points.each(BREAKS.__contains__)))
+            places, features = _features(points)
+            likely = np.flatnonzero(sieve[(features >> (64 - SIEVE_BITS)).view(np.int64)])
+            cue = np.searchsorted(cues, features[likely]).clip(max=len(cues) - 1)
+            hits.append(np.stack([points.origin + places[likely], cue])[:, cues[cue] == features[likely]])
+        self.offsets, (places, cue) = text_offsets(texts), np.hstack(hits)
+        self.starts, self.ends = runs(np.concatenate(inside))
+        sentence = np.searchsorted(self.starts, places, "right") - 1
+        self.sentence, self.cue = np.divmod(np.unique(sentence * len(cues) + cue), max(1, len(cues)))
 
     def text_of(self, sentences: np.ndarray) -> np.ndarray:
         """The number of the text that each sentence belongs to."""
-        return self.points.text_at(self.starts[sentences])
+        return np.searchsorted(self.offsets, self.starts[sentences], "right") - 1
 
     def by_text(self, sentences: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
         """One list per text, of structs that belong to the given sentences in order."""
-        sizes = np.bincount(self.text_of(sentences), minlength=len(self.points.offsets) - 1)
+        sizes = np.bincount(self.text_of(sentences), minlength=len(self.offsets) - 1)
         return lists(offsets_of(sizes), pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields)))
 
 
@@ -104,20 +120,20 @@ class ToxicityModel:
 
         Those are the sentences that reach the threshold. If the text reaches it only by several together, its
         highest-scoring ones are named, all of them in a tie. Null and empty texts, like any without cues, score
-        the leak. Each row is scored on its own, so repeats agree and other columns play no part.
+        the leak. Each row is scored on its own, so repeats agree and other columns play no part. A very long text
+        is read in windows, and takes only a few bytes of memory for each of its own.
         """
         return map_texts(text, lambda texts: self._assess(texts, threshold), ASSESSMENT)
 
     def _assess(self, texts: pa.Array, threshold: float) -> pa.Array:
-        sentences = Sentences(texts)
-        sentence_of_cue, cue = sentences.find(self.cues)
-        suspects, member = np.unique(sentence_of_cue, return_inverse=True)
-        logits, text = SENTENCE_BIAS + np.bincount(member, self.weights[cue]), sentences.text_of(suspects)
+        sentences = Sentences(texts, self.cues)
+        suspects, member = np.unique(sentences.sentence, return_inverse=True)
+        logits, text = SENTENCE_BIAS + np.bincount(member, self.weights[sentences.cue]), sentences.text_of(suspects)
         scores, own = -np.expm1(-_hazards(logits, text, len(texts), self.leak)), sigmoid(logits)
         highest = np.zeros(len(texts))
         np.maximum.at(highest, text, own)
         named = (scores[text] >= threshold) & (own >= np.minimum(threshold, highest[text]))
-        chosen, origin = suspects[named], sentences.points.offsets[text[named]]
+        chosen, origin = suspects[named], sentences.offsets[text[named]]
         start, end = ((places[chosen] - origin).astype(np.int32) for places in (sentences.starts, sentences.ends))
         offending = sentences.by_text(chosen, start=start, end=end, score=own[named])
         return pa.StructArray.from_arrays([pa.array(scores), offending], ["score", "offending"])
@@ -131,14 +147,13 @@ def _hazards(logits: np.ndarray, text: np.ndarray, texts: int, leak: float) -> n
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn sentence scores from the `text` of documents and from `labels` (`doc_id`, `label`; 1 is toxic).
 
-    Null labels, labels without a document and all other columns are ignored, a null text is empty, and copies of
-    a text count once. Without toxic examples, as with empty tables, the model finds nothing toxic.
+    Null labels, null ids, labels without a document and all other columns are ignored, a null text is empty, and
+    copies of a text count once. Texts that share an id share its label, and each counts towards the bound. Without
+    toxic examples, as with empty tables, the model finds nothing toxic.
     """
     with own_scratch(docs.sparkSession):
-        chosen = F.broadcast(labelled_sample(docs, labels, training.max_per_class))
-        sample = docs.select("doc_id", "text").join(chosen, "doc_id")
-        sample = materialize(sample.select(whole_text("text").alias("text"), "label", "weight").distinct())
-        cues = _choose_cues(sample, training)
+        sample, sizes = _sample_texts(docs, labels, training.max_per_class)
+        cues = _choose_cues(sample, sizes, training)
         bags = _bags(sample, cues)
     weights, leak = _fit(bags, len(cues), training)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
@@ -149,52 +164,46 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.filter(model.assess("text", threshold)["score"] < threshold)
 
 
-def _choose_cues(sample: DataFrame, training: Training) -> np.ndarray:
-    """The sorted features that are most clearly more common in toxic texts than in clean ones."""
-    toxic, clean = sample.filter("label = 1"), sample.filter("label = 0")
-    repeated = _texts_per_feature(toxic, lambda features: features).filter("texts > 1")
-    candidates, in_toxic = _collect(repeated.orderBy(F.desc("texts"), "feature").limit(training.max_candidates))
-    if not len(candidates):
-        return candidates
+def _sample_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, dict[int, int]]:
+    """At most `per_class` stored texts of each label, with their `weight`, and how many there are of each."""
+    chosen = docs.select("doc_id", "text").join(F.broadcast(labelled_sample(docs, labels, per_class)), "doc_id")
+    texts = materialize(chosen.select(whole_text("text").alias("text"), "label", "weight").distinct())
+    sizes = dict(texts.groupBy("label").count().collect())
+    if max(sizes.values(), default=0) > per_class:
+        # Some ids stand for many texts, so each text now gets an id of its own.
+        singly = texts.withColumn("doc_id", F.xxhash64("text", "label"))
+        kept = sample_each(singly.select("doc_id", "label"), "label", per_class).withColumnRenamed("weight", "share")
+        thinned = singly.join(F.broadcast(kept), ["doc_id", "label"])
+        texts = materialize(thinned.select("text", "label", (F.col("weight") * F.col("share")).alias("weight")))
+    return texts, {label: min(size, per_class) for label, size in sizes.items()}
 
-    def among_candidates(features: np.ndarray) -> np.ndarray:
-        features = np.sort(features)
-        return features[candidates[np.searchsorted(candidates, features) % len(candidates)] == features]
 
-    seen, counts = _collect(_texts_per_feature(clean, among_candidates))
-    in_clean = np.zeros(len(candidates))
-    in_clean[np.searchsorted(candidates, seen)] = counts
-    sizes = dict(sample.groupBy("label").count().collect())
-    lift = in_toxic / sizes[1] * (sizes.get(0, 0) + 1) / (in_clean + 1)
-    ranked = np.argsort(-in_toxic * np.log(lift), kind="stable")
-    return np.sort(candidates[ranked[lift[ranked] >= training.min_lift][: training.max_cues]])
+def _choose_cues(sample: DataFrame, sizes: dict[int, int], training: Training) -> np.ndarray:
+    """All features, sorted, that have the support and the lift. Only those leave Spark."""
 
-
-def _texts_per_feature(rows: DataFrame, keep: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [keep(Sentences(texts).features_once_per_text()) for texts in text_slices(batch["text"])]
-            features, texts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch({"feature": features.view(np.int64), "texts": texts})
-
-    partial_counts = rows.select("text").mapInArrow(count, "feature long, texts long")
-    return partial_counts.groupBy("feature").agg(F.sum("texts").alias("texts"))
-
+            for label in batch["label"].unique().to_pylist():
+                own = batch["text"].filter(batch["label"].to_numpy() == label)
+                for some in text_slices(own, COUNTED_BYTES):
+                    found = np.concatenate(list(map(_features_once_per_text, text_slices(some))))
+                    features, texts = np.unique(found, return_counts=True)
+                    yield pa.record_batch({"feature": features.view(np.int64), "texts": texts, "toxic": texts * label})
 
-def _collect(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow()
-    features = table["feature"].to_numpy().view(np.uint64)
-    order = np.argsort(features)
-    return features[order], table["texts"].to_numpy()[order]
+    partial_counts = sample.select("text", "label").mapInArrow(count, "feature long, texts long, toxic long")
+    counts = partial_counts.groupBy("feature").agg(*named(toxic=F.sum("toxic"), clean=F.sum("texts") - F.sum("toxic")))
+    lift = F.col("toxic") / sizes.get(1, 1) * (sizes.get(0, 0) + 1) / (F.col("clean") + 1)
+    cues = counts.filter((F.col("toxic") >= training.min_support) & (lift >= training.min_lift))
+    return np.sort(cues.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
     """Each sampled text as its cues, marked where one `opens` a sentence, in an order that no partitioning changes."""
 
     def bags_of(texts: pa.Array) -> pa.Array:
-        sentences = Sentences(texts)
-        sentence, cue = sentences.find(cues)
-        return sentences.by_text(sentence, opens=np.diff(sentence, prepend=-1) > 0, cue=cue.astype(np.int32))
+        found = Sentences(texts, cues)
+        opens = np.diff(found.sentence, prepend=-1) > 0
+        return found.by_text(found.sentence, opens=opens, cue=found.cue.astype(np.int32))
 
     bag = map_texts("text", bags_of, "array<struct<opens boolean, cue int>>").alias("bag")
     return sample.select("label", "weight", bag, F.xxhash64("text", "label").alias("order")).toArrow().sort_by("order")
