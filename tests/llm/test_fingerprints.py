@@ -3,6 +3,7 @@
 from statistics import mean, pstdev
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python, split_words, with_clashes
@@ -34,6 +35,33 @@ def test_estimates_are_unbiased_also_when_most_bins_are_empty(spark, bits, words
     assert pstdev(errors) < (0.1 if bits < 8 else 0.065)
 
 
+def plain_fingerprint(scheme, text):
+    def chained(*values):
+        """As Spark hashes several values: each hash is the seed of the next."""
+        seed = 42
+        for value, size in values:
+            seed = xxhash.xxh64_intdigest(value.to_bytes(size, "little"), seed)
+        return seed
+
+    least = {}
+    for shingle in shingles(text):
+        hashed = chained((scheme.seed, 4), *((xxhash.xxh64_intdigest(word.encode(), 42), 8) for word in shingle)) | 1
+        number = (hashed ^ 2**63) * scheme.bins >> 64
+        least[number] = min(hashed, least.get(number, hashed))
+    fields = []
+    for number in range(scheme.bins):
+        start, stride = scheme.probe_sequence(number)
+        asked = [number, *((start + attempt * stride) % scheme.bins for attempt in range(scheme.bins))]
+        fields.append(chained((next(least[lender] for lender in asked if lender in least), 8), (number, 4)) % 256)
+    return bytes(fields).hex()
+
+
+def test_fingerprints_agree_with_plain_python_bit_for_bit(spark):
+    scheme, texts = MinHash(seed=3), [*ODD_TEXTS, *(prose(words, words) for words in range(0, 400, 4))]
+    found = sorted(documents(spark, texts).select("doc_id", to_hex(scheme.fingerprint("text"))).collect())
+    assert [fingerprint for _, fingerprint in found] == [plain_fingerprint(scheme, text) for text in texts]
+
+
 def test_unrelated_short_texts_do_not_agree_by_one_chance(spark):
     assert max(estimates(spark, MinHash(bits=4), [(f"a{n}", f"b{n}") for n in range(100)])) < 0.15
 

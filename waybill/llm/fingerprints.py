@@ -6,6 +6,7 @@ densification; Shrivastava, 2017). Only a few low-order bits of each bin are sto
 fingerprints corrects for the bins that agree by chance (Li and König, 2010).
 """
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -16,6 +17,8 @@ from waybill.functions.columns import let, literal
 from waybill.llm.rows import words
 
 LONG_BITS = 64
+# An empty bin makes so many attempts one by one, if more bins than that are filled.
+QUICK_PROBES = 8
 
 
 @dataclass(frozen=True)
@@ -76,20 +79,36 @@ class MinHash:
         closed = F.array_append(F.sort_array(F.concat(borders, hashes)), F.lit(0).cast("long"))
         return F.transform(let(closed, after_borders), lambda value: F.when(~is_border(value), value))
 
+    def probe_sequence(self, number: int) -> tuple[int, int]:
+        """The hashed start and odd stride by which an empty bin probes; they reach every bin within `bins` attempts."""
+        digest = hashlib.sha256(f"{self.seed}:{number}".encode()).digest()
+        return int.from_bytes(digest[:8]) % self.bins, int.from_bytes(digest[8:16]) % self.bins | 1
+
     def _densify(self, least: Column) -> Column:
-        """Fill the empty bins. A hashed start and an odd hashed stride reach every bin within `bins` attempts."""
-        attempts = literal(list(range(self.bins)), "array<int>")
+        """Fill the empty bins. Spark cannot leave a loop early, so a long search is turned round.
+
+        It then works out at which attempt each filled bin would be reached, which is cheap when few are filled.
+        """
+        last, ways = self.bins - 1, map(self.probe_sequence, range(self.bins))
+        sequences = literal(
+            [{"start": start, "stride": stride, "inverse": pow(stride, -1, self.bins)} for start, stride in ways],
+            "array<struct<start: long, stride: long, inverse: long>>",
+        )
 
-        def borrowed(empty: Column) -> Column:
-            start, stride = (F.hash(F.lit(self.seed + use), empty).bitwiseAND(self.bins - 1) for use in (0, 1))
+        def borrowed(filled: Column, way: Column) -> Column:
+            def probe(attempt: Column | int) -> Column:
+                return F.get(least, (way["start"] + way["stride"] * attempt).bitwiseAND(last).cast("int"))
 
-            def probe(found: Column, attempt: Column) -> Column:
-                return F.coalesce(found, F.get(least, (start + attempt * stride.bitwiseOR(1)) % self.bins))
+            attempts = F.transform(filled, lambda number: ((number - way["start"]) * way["inverse"]).bitwiseAND(last))
+            quickly = F.when(F.size(filled) > QUICK_PROBES, F.coalesce(*map(probe, range(QUICK_PROBES))))
+            return F.coalesce(quickly, probe(F.array_min(attempts)))
 
-            return F.aggregate(attempts, F.lit(None).cast("long"), probe)
+        def dense(filled: Column) -> Column:
+            return F.zip_with(least, sequences, lambda value, way: F.coalesce(value, borrowed(filled, way)))
 
+        numbers = F.filter(literal(list(range(self.bins)), "array<int>"), lambda number: least[number].isNotNull())
         # Hashing in the bin's number keeps bins that borrowed the same value from agreeing by one and the same chance.
-        return F.transform(least, lambda value, number: F.xxhash64(F.coalesce(value, borrowed(number)), number))
+        return F.transform(let(numbers, dense), lambda value, number: F.xxhash64(value, number))
 
     def _pack(self, values: Column) -> Column:
         fields = LONG_BITS // self.bits
