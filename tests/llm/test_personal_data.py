@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, read_rows, runs_python, with_clashes
@@ -88,6 +89,43 @@ def test_redaction_covers_overlaps_and_leaves_everything_else(spark):
     assert redacted(documents(spark, list(cases)), bootstrap=Bootstrap(iterations=1)) == list(cases.values())
 
 
+def test_secrets_go_whole_and_a_number_that_once_followed_a_cue_stays_elsewhere(spark):
+    cases = {
+        "api_key = abcdEFGH12/ijkl+MNOPqrst": "api_key = <secret>",
+        "password: hunterpass and more": "password: <secret> and more",
+        '{"Secret": "two words", "passwd": ""}': '{"Secret": "<secret>", "passwd": ""}',
+        "token='x' ": "token='<secret>' ",
+        "Her secret: she knew": "Her secret: she knew",
+        "max token: 100000 or token=2031-01-05": "max token: <secret> or token=<secret>",
+        "The town has 100000 people since 2031-01-05": "The town has 100000 people since 2031-01-05",
+    }
+    assert redacted(documents(spark, [*cases] * 3)) == [*cases.values()] * 3
+
+
+def test_a_word_that_mostly_announces_other_things_is_no_pattern(spark):
+    seeds = [f"a friend of user{n}@example.org, mail: user{n}@example.org" for n in range(20)]
+    texts = ["a total of 1234567", *seeds, *["Out of sight, one of them"] * 150]
+    findings = find_personal_data(documents(spark, texts))
+    assert {"mail: {}", "friend of {}", "of {}"} - {row.pattern for row in findings.patterns.collect()} == {"of {}"}
+    assert findings.documents.filter("doc_id = 0").first().spans == []
+
+
+def test_pattern_scores_agree_with_a_plain_iteration(crowded):
+    draw, settings = random.Random(4), Bootstrap(iterations=3, min_confidence=0.55)
+    values = [f"user{n}@example.org" for n in range(30)] + [f"KX-{n:04}" for n in range(20)]
+    graph = {f"{word} {{}}": draw.sample(values[shift:], 14) for shift, word in enumerate("abcdefghijklmnopqrs")}
+    scores, history = dict.fromkeys(values[:30], 1.0), []
+    for _ in range(settings.iterations):
+        rated = {name: sum(scores.get(one, 0) for one in own) / (14 + settings.doubt) for name, own in graph.items()}
+        history.append({name: rate for name, rate in rated.items() if rate >= settings.min_confidence})
+        for name, rate in history[-1].items():
+            scores |= {value: max(scores.get(value, 0), rate * settings.decay) for value in graph[name]}
+    docs = documents(crowded, [name.format(value) for name, own in graph.items() for value in own])
+    found = find_personal_data(docs, bootstrap=settings).patterns
+    assert {row.pattern: row.confidence for row in found.collect()} == pytest.approx(history[-1])
+    assert 0 < len(history[0]) < len(history[-1])
+
+
 def test_odd_rows_and_long_runs_keep_their_own_spans(spark):
     runs = ["1" * 100_000, "1 " * 50_000 + "1a", "a" * 100_000 + "@", "a." * 50_000 + " 1", "+1" + " " * 100_000]
     counts = {**dict.fromkeys([*ODD_TEXTS, *runs], 0), "x@" + "a." * 50_000: 1, "1.2.3.4, " * 10_000: 10_000}

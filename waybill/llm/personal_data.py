@@ -5,6 +5,9 @@ words such as "password". Every seed and every other identifier-like *candidate*
 the words around it, such as "call me at {}". Patterns and instances form a bipartite graph whose two sides
 score each other in turn: a pattern is as good as its instances are on average, and an instance as good as its
 best reliable pattern. So identifiers of unknown format are discovered, and they vouch for further patterns.
+
+A pattern counts only if its context announces a candidate in a fair share of all its occurrences, which rules out
+words such as "of". A value is marked where its context tells what it is, and elsewhere only if most contexts do.
 """
 
 from collections.abc import Callable
@@ -15,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.errors import require
-from waybill.functions.columns import holds, let, record
+from waybill.functions.columns import holds, let, named, record
 from waybill.functions.text import ascii_lower
-from waybill.llm.rows import document_key, pack, unpack
+from waybill.llm.rows import attach, document_key, pack, unpack
 from waybill.llm.spans import matches, replace_spans
 from waybill.operators.skew import lookup
 from waybill.sources.storage import materialize
@@ -74,7 +77,10 @@ MIXED_TOKEN = rf"(?=[\p{{L}}_.+-]*+[0-9@]){TOKEN_CHARACTER}{{5,}}[\p{{L}}\p{{N}}
 CANDIDATE = rf"(?<!{TOKEN_CHARACTER})(?:{GROUPED_NUMBER}|{MIXED_TOKEN})"
 ANY_MENTION = "[0-9@]"
 # Words that announce a credential when a value is assigned to them.
-SECRET_CUE = r"""(?i)(?:password|passwd|secret|token|api[_-]?key)["']?\s*[:=]\s*["']?\z"""
+SECRET_CUE = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?+\s*+[:=]\s*+["']?+"""
+# The value runs to its closing quote, or else to white space.
+ASSIGNED_SECRET = rf"""{SECRET_CUE}(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"']\S{{5,}}+)"""
+WORD_AND_SIGNS = r"\p{L}++[^\p{L}\p{N}]*+"
 
 
 @dataclass(frozen=True)
@@ -84,16 +90,22 @@ class Bootstrap:
     A pattern's confidence is the sum of its distinct instances' scores over their number plus `doubt`, so that a
     few lucky instances prove nothing. From `min_confidence` on it is reliable. A seed scores 1, and any other
     instance `decay` times its best reliable pattern, which stops the search from drifting ever further.
+
+    A candidate must follow in `min_coverage` of all occurrences of a pattern's context. A value is marked everywhere
+    once `min_telling` of its distinct contexts are telling; for a plain number or date, the `doubt` counts against it.
     """
 
     iterations: int = 3
     min_confidence: float = 0.7
     doubt: float = 3.0
     decay: float = 0.95
+    min_coverage: float = 0.1
+    min_telling: float = 0.5
 
     def __post_init__(self) -> None:
         require(self.iterations >= 1, "bootstrapping needs an iteration at least")
-        require(0 < self.min_confidence <= 1 and 0 < self.decay <= 1, "confidence and decay must be shares")
+        shares = (self.min_confidence, self.decay, self.min_coverage, self.min_telling)
+        require(all(0 < share <= 1 for share in shares), "confidence, decay, coverage and telling must be shares")
 
 
 class Findings(NamedTuple):
@@ -113,15 +125,14 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstra
     repeated rows get the same spans. Copies add no evidence, as each instance counts once per pattern. All columns
     are kept, but one named `spans` is replaced. An empty table gives an empty one.
     """
-    searched = holds(F.col("text").rlike(ANY_MENTION))
+    searched = holds(F.col("text").rlike(ANY_MENTION) | _has_secret_cue(F.col("text")))
     mentions = materialize(_mentions(docs.filter(searched)))
-    known = mentions.filter(F.col("rank") < KINDS.index(IDENTIFIER)).select("instance")
-    if seeds is not None:
-        known = known.union(seeds.select(F.xxhash64("value")))
-    instances, patterns = _score_graph(mentions, known.distinct(), bootstrap)
+    given = mentions.select("instance").limit(0) if seeds is None else seeds.select(F.xxhash64("value"))
+    known = mentions.filter(_is_seed()).select("instance").union(given).distinct()
+    patterns = _reliable_patterns(_edges(mentions, docs, bootstrap), known, bootstrap)
 
-    # Stored sizes tell Spark whether to broadcast; texts without a digit or an at sign are never shuffled.
-    accepted = lookup(mentions.drop("patterns"), instances.select("instance"), ["instance"], "inner")
+    # Stored sizes tell Spark whether to broadcast; texts that can hold no mention are never shuffled.
+    accepted = _accepted(mentions, patterns, given, bootstrap)
     found = accepted.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "rank", "end"))).alias("found"))
     joined = pack(docs.filter(searched), key=document_key()).join(found, "key", "left").drop("key")
     everything = joined.unionByName(pack(docs.filter(~searched)), allowMissingColumns=True)
@@ -133,28 +144,41 @@ def redact(text: Column, spans: Column) -> Column:
     return replace_spans(text, spans, lambda span: F.concat(F.lit("<"), span["kind"], F.lit(">")))
 
 
+def _has_secret_cue(text: Column) -> Column:
+    return (text.contains(":") | text.contains("=")) & text.rlike(SECRET_CUE)
+
+
+def _is_seed() -> Column:
+    return F.col("rank") < KINDS.index(IDENTIFIER)
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
-    """One row for each valid match and each candidate. Values are stored only as hashes."""
+    """One row for each valid match, secret and candidate. Values are stored only as hashes."""
     text = F.col("text")
 
-    def ranked(found: Column, rank: Callable[[Column], Column]) -> Column:
-        return F.transform(found, lambda match: match.withField("rank", rank(match)))
+    def ranked(found: Column, kind: str) -> Column:
+        return F.transform(found, lambda match: match.withField("rank", F.lit(KINDS.index(kind))))
 
-    def valid_matches(rank: int, known: Format) -> Column:
+    def valid_matches(known: Format) -> Column:
         found = matches(F.when(text.contains(known.sign), text), known.pattern)
-        return ranked(F.filter(found, lambda match: known.is_valid(match["value"])), lambda _: F.lit(rank))
+        return F.filter(found, lambda match: known.is_valid(match["value"]))
 
-    def candidate_rank(match: Column) -> Column:
-        return F.when(match["before"].rlike(SECRET_CUE), KINDS.index(SECRET)).otherwise(KINDS.index(IDENTIFIER))
+    def without_cue(match: Column) -> Column:
+        cue = F.regexp_substr(match["value"], F.lit(SECRET_CUE))
+        value, before = F.substr(match["value"], F.length(cue) + 1), F.concat(match["before"], cue)
+        start = match["start"] + F.length(cue)
+        return record(start=start, end=match["end"], value=value, before=before, after=match["after"])
 
-    by_format = (valid_matches(rank, known) for rank, known in enumerate(FORMATS.values()))
-    every = F.concat(*by_format, ranked(matches(text, CANDIDATE), candidate_rank))
+    secrets = F.transform(matches(F.when(_has_secret_cue(text), text), ASSIGNED_SECRET), without_cue)
+    by_format = (ranked(valid_matches(known), kind) for kind, known in FORMATS.items())
+    every = F.concat(*by_format, ranked(secrets, SECRET), ranked(matches(text, CANDIDATE), IDENTIFIER))
     return docs.select(document_key().alias("key"), F.inline(every)).select(
         "key",
         "start",
         "end",
         "rank",
         F.xxhash64("value").alias("instance"),
+        F.col("value").rlike(r"\p{L}").alias("has_letters"),
         _patterns(F.col("before"), F.col("after")).alias("patterns"),
     )
 
@@ -170,28 +194,66 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.array_compact(F.array(F.concat(one, slot), F.concat(two, slot), F.concat(one, slot, following)))
 
 
-def _score_graph(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame]:
-    """The accepted instances and the reliable patterns. Scores only ever rise, so each iteration adds to both."""
-    edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
+def _edges(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The stored graph: each `instance` with its patterns, and their numbers of `instances`."""
+    # Most seeds are mentioned as candidates too, in the same place.
+    places = F.greatest(F.count_if(_is_seed()), F.count_if(~_is_seed())).alias("count")
+    induced = mentions.withColumn("pattern", F.explode("patterns"))
+    pairs = materialize(induced.groupBy("instance", "pattern").agg(places))
     # Most patterns have so few instances that they would stay unreliable even if all were seeds.
     at_best = F.col("instances") / (F.col("instances") + bootstrap.doubt)
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances")).filter(at_best >= bootstrap.min_confidence)
-    edges = materialize(lookup(edges, sizes, ["pattern"], "inner"))
+    sizes = pairs.groupBy("pattern").agg(*named(instances=F.count("*"), mentions=F.sum("count")))
+    context = F.xxhash64(F.array_join(_words_with_signs(F.substring_index("pattern", "{}", 1)), "")).alias("context")
+    hopeful = materialize(sizes.filter(at_best >= bootstrap.min_confidence).select("*", context))
+    if not hopeful.isEmpty():
+        counted = hopeful.join(_occurrences(docs, hopeful.select("context").distinct()), "context", "left")
+        hopeful = materialize(counted.filter(~holds(F.col("mentions") < bootstrap.min_coverage * F.col("count"))))
+    return materialize(lookup(pairs.drop("count"), hopeful.select("pattern", "instances"), ["pattern"], "inner"))
+
+
+def _words_with_signs(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")), F.lit(WORD_AND_SIGNS), 0)
+
+
+def _occurrences(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The `count` in all texts of each context, which is the hash of one or two words with the signs after them."""
+    listed = docs.select(_words_with_signs(F.col("text")).alias("words"))
+    words = listed.select("words", F.posexplode_outer("words").alias("place", "word"))
+    pair = F.concat(F.get("words", F.col("place") - 1), "word")
+    every = words.select(F.explode(F.array(F.xxhash64("word"), F.xxhash64(pair))).alias("context"))
+    return attach(every, contexts, ["context"], "semi").groupBy("context").count()
+
 
+def _reliable_patterns(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Score the two sides of the graph in turn. Scores only ever rise, so each iteration adds to both."""
     instances = seeds = seeds.withColumn("score", F.lit(1.0))
     # Decimals add up exactly, so no verdict depends on the order in which tasks finish.
     evidence = F.sum(F.col("score").cast("decimal(10, 9)")).cast("double")
-    for _ in range(bootstrap.iterations):
-        patterns = (
+    for iteration in range(1, bootstrap.iterations + 1):
+        patterns = materialize(
             lookup(edges, instances, ["instance"], "inner")
             .groupBy("pattern", "instances")
             .agg((evidence / (F.col("instances") + bootstrap.doubt)).alias("confidence"))
             .filter(F.col("confidence") >= bootstrap.min_confidence)
         )
+        if iteration == bootstrap.iterations or patterns.isEmpty():
+            return patterns
         reached = lookup(edges.drop("instances"), patterns, ["pattern"], "inner")
         scored = seeds.union(reached.select("instance", F.col("confidence") * bootstrap.decay))
-        instances = materialize(scored.groupBy("instance").agg(F.max("score").alias("score")))
-    return instances, patterns
+        instances = scored.groupBy("instance").agg(F.max("score").alias("score"))
+
+
+def _accepted(mentions: DataFrame, patterns: DataFrame, given: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The mentions with a telling context, and all those of values that are given or mostly have one."""
+    each = mentions.withColumn("pattern", F.explode_outer("patterns"))
+    met = lookup(each, patterns.select("pattern", "confidence"), ["pattern"])
+    told = met.withColumn("telling", _is_seed() | F.col("confidence").isNotNull())
+    contexts = told.groupBy("instance", "has_letters", F.get("patterns", 0)).agg(F.max("telling").alias("telling"))
+    doubt = F.when(F.col("has_letters"), 0).otherwise(bootstrap.doubt)
+    spreads = F.count_if("telling") >= bootstrap.min_telling * (F.count("*") + doubt)
+    spreading = contexts.groupBy("instance", "has_letters").agg(spreads.alias("spreads")).filter("spreads")
+    everywhere = lookup(mentions, spreading.select("instance").union(given), ["instance"], "semi")
+    return told.filter("telling").select(*everywhere.columns).union(everywhere)
 
 
 def _spans(found: Column) -> Column:
