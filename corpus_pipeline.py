@@ -2,14 +2,16 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables. All
 but the last return the columns they were given. Null and empty texts pass like any others: none is toxic, together
-they form one group of duplicates, and they encode to no tokens. An empty table stays empty throughout.
+they form one group of duplicates, and they encode to no tokens. An empty table stays empty throughout. A very
+long text is never cut short: every stage judges, redacts, counts or encodes it whole.
 
     spark-submit corpus_pipeline.py SOURCE RESULT
 """
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.bpe import BytePairs, read_ranks
@@ -19,7 +21,7 @@ from waybill.llm.queries import MIX, NEAR_DUPLICATES, SOURCE_WEIGHTS, read_label
 from waybill.llm.rows import restore, set_aside
 from waybill.llm.toxicity import drop_toxic, train_toxicity
 from waybill.session import build_session
-from waybill.sources.storage import new_folder, own_scratch, write_and_read
+from waybill.sources.storage import new_folder, own_scratch, remove, write_and_read
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +50,20 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row its `doc_id`, `lang` and `source`, its `token_ids` and their number. Other columns are left out."""
+    """For each row its id, language and source, its `shard` and `position` in the mix, and its `token_ids`."""
     ids = BytePairs(spark, read_ranks()).encode("text").alias("token_ids")
-    return docs.select("doc_id", "lang", "source", ids).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    encoded = docs.select("doc_id", "lang", "source", *_place_in_mix(docs), ids)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
+def _place_in_mix(docs: DataFrame) -> list[Column]:
+    """A stored mix has one numbered file for each shard, and any other one partition."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+        shard, position = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1), stored["row_index"]
+    except AnalysisException:
+        shard, position = F.spark_partition_id(), F.monotonically_increasing_id() % 2**33
+    return [shard.try_cast("int").alias("shard"), position.alias("position")]
 
 
 STAGES = [
@@ -63,11 +76,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with own_scratch(spark):
-            docs = write_and_read(stage(spark, docs, sf_dir), new_folder(spark, name))
+    """Apply the stages to the folder's documents. Each result is written to shared storage and read again.
+
+    Only the last one stays there, so no copy of the texts is left behind, whether the run ends well or not.
+    """
+    docs, folders = read_table(spark, sf_dir, "documents"), []
+    try:
+        for name, stage in STAGES:
+            folders.append(new_folder(spark, name))
+            with own_scratch(spark):
+                docs = write_and_read(stage(spark, docs, sf_dir), folders[-1])
+            if len(folders) > 1:
+                remove(spark, folders.pop(0))
+    except BaseException:
+        for folder in folders:
+            remove(spark, folder)
+        raise
     return docs
 
 
