@@ -46,7 +46,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tiktoken_e
     assert max(taken.values()) == 2
     assert Counter(row.doc_id for row in after["encoding"]) == taken
     assert all(tiktoken_encoding.decode(row.token_ids) == (texts[row.doc_id] or "") for row in after["encoding"])
+    in_order = sorted(after["encoding"], key=lambda row: (row.shard, row.position))
+    assert [row.doc_id for row in in_order] == [row.doc_id for row in after["mixing"]]
 
 
-def test_an_empty_corpus_stays_empty(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).collect() == []
+def test_a_mix_that_is_not_stored_is_placed_by_its_partitions(spark):
+    docs = spark.range(4, numPartitions=2).selectExpr("id as doc_id", "'a' as text", "'en' as lang", "'s' as source")
+    places = corpus_pipeline.encode(spark, docs, "").select("shard", "position")
+    assert places.collect() == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
+def test_an_empty_corpus_stays_empty_and_only_the_last_stage_is_left_in_storage(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    assert corpus_pipeline.run(session, write_tables(tmp_path, [])).collect() == []
+    assert [folder.name.partition("-")[0] for folder in (tmp_path / "shared/waybill").iterdir()] == ["encoding"]
