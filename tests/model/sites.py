@@ -26,8 +26,9 @@ def site_folder_export(data):
         yield path, None if content is None else len(content), skipped
 
 
-def catalog(data, files):
-    """The catalog of files that are given as a mapping from path to content."""
+def catalog(data, files=None):
+    """The catalog of files that are given as a mapping from path to content, or else laid out from the tables."""
+    files = files or {path: content for path, content, skipped in _placed_rows(data) if not skipped}
     kinds = {spec.name: spec.kind for spec in data.rows("metric_specs")}
 
     def status(path, content):

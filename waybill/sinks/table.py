@@ -172,6 +172,12 @@ class Table:
         elif self.has(load_id):
             self._commit(self.read_load(load_id).limit(0), load_id, "fix")
 
+    def drop_own_versions(self) -> None:
+        """Delete the replacements that this object wrote before the last two, which a replayed load may need."""
+        for commit in [commit for commit in self.history() if commit.replaces][:-2]:
+            if self._own_folders.get(commit.load_id) == commit.folder:
+                self.withdraw(commit.load_id)
+
     def retract(self, unwanted: Column | DataFrame, commits: Sequence[Commit]) -> None:
         """Take back the rows of these commits that meet a condition, or agree with a row of a table in its columns.
 
@@ -259,9 +265,9 @@ class Table:
         done = {"add": history, "all": _in_force(history), "fix": []}[kind]
         if not any(commit.load_id == load_id for commit in done):
             commit = self._write(rows, load_id, kind, history, marked=True)
-            if kind == "add":
+            if kind != "fix":
                 self._own_folders[load_id] = commit.folder
-            elif kind == "all":
+            if kind == "all":
                 self._known_ranges = {}
             self._finished(commit, history)
         self.schema = self.schema or rows.schema

@@ -130,7 +130,6 @@ def write_files(rows: DataFrame, root: str, packed: bool = False, compressed: bo
 
     def write(pieces: Iterator[tuple[str, bytes]]) -> Iterator[tuple[str]]:
         file_system, base = locate(uri)
-        file_system.create_dir(f"{base}/{PARTIAL_FOLDER}")
         for path, own in groupby(pieces, itemgetter(0)):
             partial, target = f"{base}/{PARTIAL_FOLDER}/{uuid.uuid4().hex}", f"{base}/{path}"
             if file_system.get_file_info(target).is_file:
@@ -142,6 +141,7 @@ def write_files(rows: DataFrame, root: str, packed: bool = False, compressed: bo
             file_system.move(partial, target)
             yield (path,)
 
+    storage.make_folder(rows.sparkSession, f"{uri}/{PARTIAL_FOLDER}")
     pieces = rows.select("path", F.col("content").cast("binary"))
     if packed:
         pieces = pieces.repartition(cores, "path").sortWithinPartitions("path")

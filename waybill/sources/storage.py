@@ -153,6 +153,12 @@ def prepare_marker(spark: SparkSession, path: str) -> Callable[[], None]:
     return place
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and those above it, unless it is there."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the caller itself has just written."""
     file_system, location = _locate(spark, folder)

@@ -1,6 +1,7 @@
 """Streaming deliveries into a write: by files, or in loads of whole batches with a bounded number of messages."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +52,7 @@ class Backlog:
         retry: RetryPolicy = RetryPolicy(),
         on_progress: Callable[[StreamingQueryProgress], None] | None = None,
     ) -> None:
-        """Hand each load to `write`, cached, and record progress once that returns; see `run_stream`."""
-
-        def write_cached(deliveries: DataFrame, load_id: str) -> None:
-            with cached(deliveries):
-                write(deliveries, load_id)
+        """Hand each load to `write`, and record progress once that returns; see `run_stream`."""
 
         def follow(query: StreamingQuery) -> None:
             query.processAllAvailable()
@@ -65,7 +62,7 @@ class Backlog:
         pause = self._seconds_between_surveys()
         self.survey(retry)
         pace = Pace({"processingTime": "1 second" if pause else "0 seconds"}, follow)
-        run_stream(self.fetches(), self.out, write_cached, retry, pace=pace, on_progress=on_progress)
+        run_stream(self.fetches(), self.out, write, retry, pace=pace, on_progress=on_progress)
 
     def survey(self, retry: RetryPolicy = RetryPolicy()) -> None:
         """Index the files that have landed since the last survey, as one arrival. That reads just their batch ids.
@@ -128,7 +125,9 @@ def deliver(
     """Stream the source's deliveries, as envelopes, into a sink."""
 
     def write_envelopes(batch: DataFrame, load_id: str) -> None:
-        write(to_envelopes(batch), load_id)
+        # Sinks that judge batches go over a load several times, and each fetch reads all its columns.
+        with cached(batch) if whole_batches else nullcontext():
+            write(to_envelopes(batch), load_id)
 
     stream_deliveries(source, out, write_envelopes, retry, whole_batches)
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,14 @@ class LedgeredLoads:
         self.sink, self.recorder, self.ledger = sink, recorder, Table(out, "ledger", LEDGER)
 
     def write(self, deliveries: DataFrame, load_id: str) -> None:
-        """Take cached deliveries through one phase after another. All counts ride on the jobs of those phases."""
+        """Take a load through one phase after another. All counts ride on the jobs of those phases."""
         tables, timing, is_keyless = self.sink.all_tables, self.recorder.timing, F.col("row_key").isNull()
-        with timing("fetch"):
-            fetched = count_now(deliveries, messages=F.count("*"), last_batch_id=F.max("batch_id"))
         new_keys = Tally(inserted=self._by_table(~F.col("repeats")))
-        with cached(self.sink.render(to_envelopes(deliveries))) as records:
+        with cached(deliveries), ExitStack() as held:
+            with timing("fetch"):
+                fetched = count_now(deliveries, messages=F.count("*"), last_batch_id=F.max("batch_id"))
             with timing("map"):
+                records = held.enter_context(cached(self.sink.render(to_envelopes(deliveries))))
                 routed = count_now(records, keyed=self._by_table(~is_keyless), keyless=self._by_table(is_keyless))
             with timing("write"):
                 staged, _ = together(
