@@ -37,7 +37,7 @@ def catalog(data, files=None):
             readable = audit.read_spooled(T.json_object(content) or {}, data.keys)
             return T.first_true(leftover=not path.endswith(".spool.json"), readable=readable, damaged=True)
         if kind == "metrics":
-            is_valid = len(content) <= 2**20 and metrics.is_valid_snapshot(T.json_object(content), kinds)
+            is_valid = len(content) <= 2**20 and metrics.is_valid_snapshot(T.json_object(content) or {}, kinds)
             return "valid" if is_valid else "invalid"
         package, _, name = rest.partition("/")
         manifest = T.json_object(files.get(f"packages/{package}/manifest.json")) or {}
