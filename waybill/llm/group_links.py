@@ -2,8 +2,8 @@
 
 A group is cut into *tiles* of bounded weight, and tiles meet inside tasks. There a member is judged only against
 those that it is not yet connected to, and leaves at most one edge. Most groups are a single tile. In a larger one
-each tile first meets the next, which joins up a dense group in linear work. Only the *strays* that are then still
-outside its largest component meet all of its tiles, so every pair is either judged or connected anyway.
+each small tile first meets the next, which joins up a dense group in linear work and in many tasks. Only the *strays*
+that are then still outside its largest component meet all of its tiles, so every pair is judged or connected anyway.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,6 +25,8 @@ from waybill.sources.storage import materialize
 Judge = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 MEETING = ("group", "host", "guest")
 EDGES_AT_ONCE = 2**16
+# Tiles have no more members than this wherever that costs no more than linear work.
+SMALL_TILE_MEMBERS = 128
 MEETINGS_PER_TASK, MAX_TASKS = 8, 2**18
 
 
@@ -34,8 +36,8 @@ def connect_within(members: DataFrame, judge: Judge, tile_weight: int) -> DataFr
     Members are stored rows of a long `group`, a long `node`, a positive `weight` and what the judge needs.
     A node may be in many groups, and then connects them.
     """
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / tile_weight).alias("tiles"))
-    large = materialize(sizes.filter("tiles > 1"))
+    tiles = F.ceil(F.greatest(F.sum("weight") / tile_weight, F.count("*") / SMALL_TILE_MEMBERS))
+    large = materialize(members.groupBy("group").agg(tiles.alias("tiles")).filter("tiles > 1"))
     tiled = attach(members, large, ["group"], "left").fillna(1, "tiles").withColumn("label", F.col("node"))
     tile = _tile_among(F.col("tiles"))
     at_home, visiting = _seat(tile, tile + 1, True), _seat(tile - 1, tile, False)
@@ -53,11 +55,15 @@ def connect_within(members: DataFrame, judge: Judge, tile_weight: int) -> DataFr
 
 def _link_strays(labelled: DataFrame, judge: Judge, tile_weight: int) -> DataFrame:
     """Strays fill the first tiles of their group, and each of those hosts itself and every later tile."""
-    components = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    weighed = components.groupBy("group").agg(*named(total=F.sum("weight"), main=F.max(F.struct("weight", "label"))))
-    stray_tiles = F.ceil((F.col("total") - F.col("main.weight")) / tile_weight)
-    sizes = named(main=F.col("main.label"), stray_tiles=stray_tiles, tiles=F.ceil(F.col("main.weight") / tile_weight))
-    layout = materialize(weighed.select("group", *sizes).filter("stray_tiles > 0"))
+    components = labelled.groupBy("group", "label").agg(*named(weight=F.sum("weight"), members=F.count("*")))
+    largest = F.max(F.struct("weight", "label", "members"))
+    weighed = components.groupBy("group").agg(*named(main=largest, astray=F.sum("weight") - largest["weight"]))
+    main, astray = F.col("main"), F.col("astray")
+    # The strays go to every tile, so tiles are made small only while those copies weigh less than the rest.
+    small_tiles = F.least(main["members"] / SMALL_TILE_MEMBERS, main["weight"] / astray)
+    tiles = F.ceil(F.greatest(main["weight"] / tile_weight, small_tiles))
+    sizes = named(main=main["label"], stray_tiles=F.ceil(astray / tile_weight), tiles=tiles)
+    layout = materialize(weighed.filter(astray > 0).select("group", *sizes))
     strays, others, is_stray = F.col("stray_tiles"), F.col("tiles"), F.col("label") != F.col("main")
     tile = F.when(is_stray, _tile_among(strays)).otherwise(strays + _tile_among(others))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
