@@ -2,8 +2,8 @@
 
 A count is quantised to its number of binary digits, and the key is entered once for each digit. Reading probes
 digit after digit until one is absent. A quantised count can thus come out too high, with a probability that
-falls geometrically, but never too low. One probe tests four bits of the same word, so that it costs a single
-access to memory (Putze, Sanders and Singler, 2007).
+falls geometrically, but never too low. One probe tests four bits of the same word, and a key's probes go from word to
+word, so that most keys cost a single access to memory (Putze, Sanders and Singler, 2007).
 """
 
 import math
@@ -51,12 +51,15 @@ def _low_halves(keys: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(keys).to_numpy().view(np.uint32).astype(np.uint64)
 
 
-def _probe(low_halves: np.ndarray, number: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key, the word that its probe of that number reads in a filter of so many, and the bits it tests."""
-    hashed = scramble(low_halves | np.uint64(number + 1 << 32))
-    signed = hashed.view(np.int64)
-    bits = TWO_BITS.take(signed & 2**12 - 1) | TWO_BITS.take(signed >> 12 & 2**12 - 1)
-    return ((hashed >> 32) * words >> 32).view(np.int64), bits
+def _first_word(low_halves: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each key, which of so many words its first probe reads. Each further probe reads the next."""
+    return ((scramble(low_halves) >> 32) * words >> 32).view(np.int64)
+
+
+def _probed_bits(low_halves: np.ndarray, number: int) -> np.ndarray:
+    """For each key, the bits that its probe of that number tests."""
+    hashed = scramble(low_halves | np.uint64(number + 1 << 32)).view(np.int64)
+    return TWO_BITS.take(hashed & 2**12 - 1) | TWO_BITS.take(hashed >> 12 & 2**12 - 1)
 
 
 class Coding(NamedTuple):
@@ -65,6 +68,11 @@ class Coding(NamedTuple):
     probes: int
     skipped_digits: int = 0
 
+    @property
+    def margin(self) -> int:
+        """The words at the end of a shard in which no key starts, so that its probes have room."""
+        return MAX_DIGITS * self.probes
+
 
 class Bits(NamedTuple):
     """Shards within reach of a task: all their words, and where each shard starts and how many words it has."""
@@ -81,15 +89,16 @@ class Bits(NamedTuple):
     def _counts(self, keys: np.ndarray) -> np.ndarray:
         shard, (probes, skipped) = shard_of(keys, len(self.starts)), self.coding
         estimates, alive = np.zeros(len(keys)), np.flatnonzero(self.sizes[shard])
+        shard, low_halves = shard.take(alive), keys.take(alive) & LOW_HALF
+        first = self.starts.take(shard) + _first_word(low_halves, self.sizes.take(shard) - self.coding.margin)
         for digit in range(MAX_DIGITS):
-            own = shard.take(alive)
-            low_halves, starts, sizes = keys.take(alive) & LOW_HALF, self.starts.take(own), self.sizes.take(own)
             present = np.ones(len(alive), bool)
             for number in range(digit * probes, (digit + 1) * probes):
-                word, bits = _probe(low_halves, number, sizes)
-                present &= self.words.take(starts + word) & bits == bits
-            if not len(alive := alive.compress(present)):
+                bits = _probed_bits(low_halves, number)
+                present &= self.words[number:].take(first) & bits == bits
+            if not len(left := np.flatnonzero(present)):
                 break
+            alive, low_halves, first = alive.take(left), low_halves.take(left), first.take(left)
             estimates[alive] = (3 * 2 ** (digit + skipped) - 1) / 2
         return estimates
 
@@ -136,10 +145,13 @@ class BloomFilter:
         write_parts(spark, file, shard_by_shard())
         if not (is_mounted := file.startswith("file:")):
             spark.sparkContext.addFile(file)
+        in_this_task: list[Bits] = []
 
         def mapped() -> Bits:
-            path = file.removeprefix("file:") if is_mounted else SparkFiles.get(posixpath.basename(file))
-            return Bits(np.asarray(np.memmap(path, "<u8", "r")), starts, sizes, coding)
+            if not in_this_task:
+                path = file.removeprefix("file:") if is_mounted else SparkFiles.get(posixpath.basename(file))
+                in_this_task.append(Bits(np.asarray(np.memmap(path, "<u8", "r")), starts, sizes, coding))
+            return in_this_task[0]
 
         return mapped
 
@@ -171,11 +183,13 @@ def _fill(counts: pa.Table, coding: Coding) -> pa.Table:
     keys, each = paired >> 32, (paired & LOW_HALF).view(np.int64)
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     entered = list(_keys_by_digit(keys[starts], np.add.reduceat(each, starts) >> coding.skipped_digits))
-    words = np.zeros(math.ceil(sum(map(len, entered)) * probes * PROBE_BITS / math.log(2) / WORD_BITS), "<u8")
+    size = math.ceil(sum(map(len, entered)) * probes * PROBE_BITS / math.log(2) / WORD_BITS)
+    words = np.zeros(size + coding.margin, "<u8")
     for digit, present in enumerate(entered):
         for some in np.array_split(present, len(present) // KEYS_AT_ONCE + 1):
+            first = _first_word(some, np.uint64(size))
             for number in range(digit * probes, (digit + 1) * probes):
-                _set_bits(words, *_probe(some, number, np.uint64(len(words))))
+                _set_bits(words, first + number, _probed_bits(some, number))
     sizes = {"size_bytes": [words.nbytes], "occurrences": [each.sum()]}
     return pa.table({"shard": counts["shard"][:1], "bits": [words.tobytes()], **sizes})
 
