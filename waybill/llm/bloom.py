@@ -10,6 +10,7 @@ import math
 import posixpath
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ LOW_HALF = np.uint64(2**32 - 1)
 MAX_DIGITS = 62
 PROBE_BITS, WORD_BITS = 4, 64
 # The working arrays for so many keys stay within the processor's cache.
-KEYS_AT_ONCE = 2**14
+KEYS_AT_ONCE = 12_000
 # For each twelve bits of a hash, the word in which the two bits that they name are set.
 TWO_BITS = np.array([1 << pair % WORD_BITS | 1 << pair // WORD_BITS for pair in range(WORD_BITS**2)], np.uint64)
 
@@ -56,10 +57,10 @@ def _first_word(low_halves: np.ndarray, words: np.ndarray) -> np.ndarray:
     return ((scramble(low_halves) >> 32) * words >> 32).view(np.int64)
 
 
-def _probed_bits(low_halves: np.ndarray, number: int) -> np.ndarray:
-    """For each key, the bits that its probe of that number tests."""
-    hashed = scramble(low_halves | np.uint64(number + 1 << 32)).view(np.int64)
-    return TWO_BITS.take(hashed & 2**12 - 1) | TWO_BITS.take(hashed >> 12 & 2**12 - 1)
+def _probed_bits(low_halves: np.ndarray, probes: int) -> list[np.ndarray]:
+    """For each probe of a digit, the bits that it tests of each key. Digits differ only in the words they read."""
+    hashes = (scramble(low_halves | np.uint64(number + 1 << 32)).view(np.int64) for number in range(probes))
+    return [TWO_BITS.take(hashed & 2**12 - 1) | TWO_BITS.take(hashed >> 12 & 2**12 - 1) for hashed in hashes]
 
 
 class Coding(NamedTuple):
@@ -91,14 +92,13 @@ class Bits(NamedTuple):
         estimates, alive = np.zeros(len(keys)), np.flatnonzero(self.sizes[shard])
         shard, low_halves = shard.take(alive), keys.take(alive) & LOW_HALF
         first = self.starts.take(shard) + _first_word(low_halves, self.sizes.take(shard) - self.coding.margin)
+        probed = _probed_bits(low_halves, probes)
         for digit in range(MAX_DIGITS):
-            present = np.ones(len(alive), bool)
-            for number in range(digit * probes, (digit + 1) * probes):
-                bits = _probed_bits(low_halves, number)
-                present &= self.words[number:].take(first) & bits == bits
-            if not len(left := np.flatnonzero(present)):
+            found = (self.words[place:].take(first) & bits == bits for place, bits in enumerate(probed, digit * probes))
+            if not len(left := np.flatnonzero(reduce(np.logical_and, found))):
                 break
-            alive, low_halves, first = alive.take(left), low_halves.take(left), first.take(left)
+            if len(left) < len(alive):
+                alive, first, *probed = (values.take(left) for values in (alive, first, *probed))
             estimates[alive] = (3 * 2 ** (digit + skipped) - 1) / 2
         return estimates
 
@@ -188,8 +188,8 @@ def _fill(counts: pa.Table, coding: Coding) -> pa.Table:
     for digit, present in enumerate(entered):
         for some in np.array_split(present, len(present) // KEYS_AT_ONCE + 1):
             first = _first_word(some, np.uint64(size))
-            for number in range(digit * probes, (digit + 1) * probes):
-                _set_bits(words, first + number, _probed_bits(some, number))
+            for place, bits in enumerate(_probed_bits(some, probes), digit * probes):
+                _set_bits(words[place:], first, bits)
     sizes = {"size_bytes": [words.nbytes], "occurrences": [each.sum()]}
     return pa.table({"shard": counts["shard"][:1], "bits": [words.tobytes()], **sizes})
 

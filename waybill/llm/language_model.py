@@ -148,13 +148,11 @@ def _count_ngrams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) ->
 def _log_probabilities(
     settings: NgramSettings, training_tokens: int, texts: pa.Array, counts_of: Callable[[np.ndarray], np.ndarray]
 ) -> pa.Array:
-    def probe(keys: np.ndarray) -> np.ndarray:
-        distinct = pa.array(keys).dictionary_encode()
-        return counts_of(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
-
     tokens = Tokens.of(texts)
     alone, *longer = _ngrams(tokens, settings.order)
-    counts = probe(alone).clip(max=training_tokens)
+    vocabulary = np.empty(len(tokens.vocabulary), np.uint64)
+    vocabulary[tokens.codes] = alone
+    counts = counts_of(vocabulary).clip(max=training_tokens).take(tokens.codes)
     # As many texts have begun as have ended, and the last token is an end.
     probability, beginnings = counts.clip(min=UNKNOWN_COUNT) / (training_tokens + UNKNOWN_COUNT), counts[-1]
     for keys in longer:
@@ -163,6 +161,6 @@ def _log_probabilities(
         # An n-gram is no more frequent than its parts, which spares probes and masks most false positives.
         counts = np.minimum(context, counts)
         possible = np.flatnonzero(counts)
-        counts[possible] = np.minimum(counts[possible], probe(keys[possible]))
+        counts[possible] = np.minimum(counts[possible], counts_of(keys[possible]))
         probability += settings.trust * (counts - context * probability) / (context + settings.half_trust_count)
     return pa.array(tokens.total(np.log10(probability)))
