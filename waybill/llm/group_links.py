@@ -4,6 +4,7 @@ A group is cut into *tiles* of bounded weight, and tiles meet inside tasks. Ther
 those that it is not yet connected to, and leaves at most one edge. Most groups are a single tile. In a larger one
 each small tile first meets the next, which joins up a dense group in linear work and in many tasks. Only the *strays*
 that are then still outside its largest component meet all of its tiles, so every pair is judged or connected anyway.
+That work grows with the square of the strays, so a group that is *crowded* with them is first relieved by the caller.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,14 +24,18 @@ from waybill.sources.storage import materialize
 
 # Given the members of a meeting, a function from the place of one and the places of others to those linked to it.
 Judge = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
+# Given the members of crowded groups, the same with a `group` and `label` under which fewer of them are strays.
+Relief = Callable[[DataFrame], DataFrame]
 MEETING = ("group", "host", "guest")
 EDGES_AT_ONCE = 2**16
 # Tiles have no more members than this wherever that costs no more than linear work.
 SMALL_TILE_MEMBERS = 128
 MEETINGS_PER_TASK, MAX_TASKS = 8, 2**18
+# A group is crowded if its strays fill more tiles than this.
+MAX_STRAY_TILES = 8
 
 
-def connect_within(members: DataFrame, judge: Judge, tile_weight: int) -> DataFrame:
+def connect_within(members: DataFrame, judge: Judge, tile_weight: int, relieve: Relief | None = None) -> DataFrame:
     """A stored `component` label for each `node` that the judge links to another of one of its groups.
 
     Members are stored rows of a long `group`, a long `node`, a positive `weight` and what the judge needs.
@@ -43,18 +48,39 @@ def connect_within(members: DataFrame, judge: Judge, tile_weight: int) -> DataFr
     at_home, visiting = _seat(tile, tile + 1, True), _seat(tile - 1, tile, False)
     seats = F.when(tile > 0, F.array(at_home, visiting)).otherwise(F.array(at_home))
     total = members.agg(F.sum("weight")).first()[0] or 0
-    labels = _components(_meet(tiled, seats, judge, total // tile_weight))
+    labels = stored_components(_meet(tiled, seats, judge, total // tile_weight))
     # In a group of two tiles every pair has met by now.
     unfinished = large.filter("tiles > 2").select("group")
     if unfinished.isEmpty():
         return labels
     known = attach(attach(members, unfinished, ["group"]), labels, ["node"], "left")
     labelled = materialize(known.withColumn("label", F.coalesce("component", "node")).drop("component"))
-    return _components(_link_strays(labelled, judge, tile_weight).union(labels))
+    layout = _layout(labelled, tile_weight)
+    if layout.isEmpty():
+        return labels
+    crowded = layout.filter(F.col("stray_tiles") > MAX_STRAY_TILES).select("group")
+    if relieve and not crowded.isEmpty():
+        relieved = materialize(relieve(attach(labelled, crowded, ["group"])))
+        labels = labels.union(relieved.filter("node != label").select("node", "label"))
+        labelled = attach(labelled, crowded, ["group"], "anti").unionByName(relieved)
+        layout = _layout(labelled, tile_weight)
+    return stored_components(_link_strays(labelled, layout, judge).union(labels))
 
 
-def _link_strays(labelled: DataFrame, judge: Judge, tile_weight: int) -> DataFrame:
-    """Strays fill the first tiles of their group, and each of those hosts itself and every later tile."""
+def connect_unjudged(members: DataFrame) -> DataFrame:
+    """The relief for a search for candidates, in which a link too many does no harm: each group becomes one."""
+    least = materialize(members.groupBy("group").agg(F.min("label").alias("label")))
+    return attach(members.drop("label"), least, ["group"])
+
+
+def stored_components(edges: DataFrame) -> DataFrame:
+    """For each `node` on an edge between two longs, the node that names its `component`."""
+    labels = connected_components(edges.toDF("a", "b").select(*(F.col(end).cast("string") for end in "ab")))
+    return materialize(labels.select(F.col("node").cast("long"), F.col("component").cast("long")))
+
+
+def _layout(labelled: DataFrame, tile_weight: int) -> DataFrame:
+    """For each group with strays: its `main` label, that component's number of `tiles`, and the `stray_tiles`."""
     components = labelled.groupBy("group", "label").agg(*named(weight=F.sum("weight"), members=F.count("*")))
     largest = F.max(F.struct("weight", "label", "members"))
     weighed = components.groupBy("group").agg(*named(main=largest, astray=F.sum("weight") - largest["weight"]))
@@ -63,7 +89,11 @@ def _link_strays(labelled: DataFrame, judge: Judge, tile_weight: int) -> DataFra
     small_tiles = F.least(main["members"] / SMALL_TILE_MEMBERS, main["weight"] / astray)
     tiles = F.ceil(F.greatest(main["weight"] / tile_weight, small_tiles))
     sizes = named(main=main["label"], stray_tiles=F.ceil(astray / tile_weight), tiles=tiles)
-    layout = materialize(weighed.filter(astray > 0).select("group", *sizes))
+    return materialize(weighed.filter(astray > 0).select("group", *sizes))
+
+
+def _link_strays(labelled: DataFrame, layout: DataFrame, judge: Judge) -> DataFrame:
+    """Strays fill the first tiles of their group, and each of those hosts itself and every later tile."""
     strays, others, is_stray = F.col("stray_tiles"), F.col("tiles"), F.col("label") != F.col("main")
     tile = F.when(is_stray, _tile_among(strays)).otherwise(strays + _tile_among(others))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
@@ -89,11 +119,6 @@ def _meet(members: DataFrame, seats: Column, judge: Judge, full_meetings: int, h
     return ordered.mapInArrow(partial(_hold_meetings, judge, hosts_mingle), "a long, b long")
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    labels = connected_components(edges.select(*(F.col(end).cast("string") for end in "ab")))
-    return materialize(labels.select(F.col("node").cast("long"), F.col("component").cast("long")))
-
-
 def _hold_meetings(judge: Judge, hosts_mingle: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edges, waiting = [np.empty((2, 0), np.int64)], 0
     for (_, host, guest), runs in groupby(_runs(batches), itemgetter(0)):

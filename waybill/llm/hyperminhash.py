@@ -8,8 +8,10 @@ number of leading zeros and the next few bits, like a small floating-point numbe
 3. Candidates whose collision-corrected Jaccard estimate comes near the threshold form *neighbourhoods*.
 4. Only texts in a neighbourhood are read again. Their full sets travel there once, not once per band or pair.
 
-No band or neighbourhood is capped; `group_links` divides the large ones. With the default settings a pair exactly at
-the threshold is overlooked about once in 10^8 times, and more similar ones far less often.
+No band or neighbourhood is capped; `group_links` divides the large ones. Pages of one template can crowd a band
+without being linked. Such a band becomes a neighbourhood as it is, and `prefixes` takes it apart by the pages' own
+shingles. With the default settings a pair exactly at the threshold is overlooked about once in 10^8 times, and more
+similar ones far less often.
 """
 
 from dataclasses import dataclass
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 from waybill.errors import require
 from waybill.functions.columns import named, pin
 from waybill.llm.batches import lists, map_texts, offsets_of, scramble
-from waybill.llm.group_links import connect_within
+from waybill.llm.group_links import Relief, connect_unjudged, connect_within
+from waybill.llm.prefixes import divide_by_prefixes
 from waybill.llm.rows import attach, document_key
 from waybill.llm.tokens import Tokens
 from waybill.sources.storage import materialize
@@ -105,7 +108,7 @@ class HyperMinHash:
         shared = banded.groupBy("group").agg(*roll).filter("size > 1").groupBy("size", "roll")
         groups = materialize(shared.agg(F.min("group").alias("group")))
         members = attach(banded, groups, ["group"]).withColumn("weight", F.lit(self.buckets))
-        return self._connect(members, Sketches)
+        return self._connect(members, Sketches, connect_unjudged)
 
     def _verify(self, texts: DataFrame, distinct: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
         """The components of the sets that really are similar enough."""
@@ -114,11 +117,12 @@ class HyperMinHash:
         with_shingles = partial(_sketches, self.shingle_words, self.buckets, with_shingles=True)
         whole = map_texts("text", with_shingles, f"{SKETCH}, shingles array<long>")
         members = pin(wanted, of=whole).select("group", "node", "of.n_shingles", "of.registers", "of.shingles")
-        return self._connect(members.withColumn("weight", F.col("n_shingles") + self.buckets), FullSets)
+        weighed = members.withColumn("weight", F.col("n_shingles") + self.buckets)
+        return self._connect(weighed, FullSets, partial(divide_by_prefixes, self.percent))
 
-    def _connect(self, members: DataFrame, evidence: type["Sketches"]) -> DataFrame:
-        percent, margin = self.percent, self.margin
-        return connect_within(materialize(members), lambda met: evidence(met, percent, margin).linked, self.tile_weight)
+    def _connect(self, members: DataFrame, evidence: type["Sketches"], relieve: Relief) -> DataFrame:
+        percent, margin, stored = self.percent, self.margin, materialize(members)
+        return connect_within(stored, lambda met: evidence(met, percent, margin).linked, self.tile_weight, relieve)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
