@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from waybill.functions import text
 from waybill.functions.columns import first_reason
 from waybill.operators import packages, snapshots, spool
+from waybill.operators.skew import lookup
 from waybill.sinks.table import Destination, Table, keep
 from waybill.sinks.writes import together
 from waybill.sources import files, sites, storage
@@ -17,6 +18,11 @@ from waybill.sources.tables import Source, fingerprint
 
 SOUND_STATUSES = ("readable", "valid", "manifest", "intact")
 CATALOG = "path string, size_bytes bigint, sha256 string, status string"
+FINDING = ["path", "size_bytes", "sha256", "status"]
+# A file counts as unchanged while these are.
+VERSION = ["path", "size_bytes", "modified_at"]
+# The largest file that the quarantine holds a copy of, as a copy is a single value.
+MAX_COPIED_BYTES = 2**26
 
 
 def site_folder_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,25 +48,60 @@ def site_folder_intake(
 
     A spool file is `readable`, `damaged` or a `leftover`, and a snapshot `valid` or `invalid`. A package's file is its
     `manifest`, or `intact`, `changed` or `unlisted` by that, unless there is `no_manifest`. Files that are not sound
-    are copied into the table `quarantine`. The folder is never changed, and while it stays the same a further run reads
-    and adds nothing. Returns the catalog: each file's path, size, digest and status, and nothing of its content.
+    go into the table `quarantine`, with a copy if they have at most 64 MiB. The folder is never changed. A later run
+    opens only files whose size or time is new, and the rest of their packages; after a change of keys or metric specs
+    it opens all. Returns the catalog: each file's path, size, digest and status, and nothing of its content.
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
     root, keys, specs = site_dir or f"{source_dir}/site", source.keys(), source.metric_specs()
-    catalog, quarantine = Table(out, "catalog", CATALOG), Table(out, "quarantine", f"{CATALOG}, content binary")
+    catalog = Table(out, "catalog", f"{CATALOG}, modified_at timestamp")
     with storage.own_scratch(spark):
         listing = files.list_files(spark, root, sites.FOLDERS.values())
-        state = listing.agg(F.count("*"), F.bit_xor(F.xxhash64(*listing.columns))).first()
-        load_id = fingerprint((tuple(state), source.load_id("key_ring", "metric_specs")))
-        if not any(commit.load_id == load_id for commit in quarantine.commits()):
+        state = listing.agg(F.count("*"), F.bit_xor(F.xxhash64(*VERSION))).first()
+        settings = source.load_id("key_ring", "metric_specs")
+        load_id = f"{settings}-{fingerprint(tuple(state))}"
+        usable = [commit for commit in catalog.commits() if commit.load_id.startswith(settings)]
+        if not usable:
             catalog.replace(_judged_files(listing, root, keys, specs), load_id)
-            unsound = catalog.read().filter(~F.col("status").isin(*SOUND_STATUSES))
-            quarantine.replace(files.read_files(unsound, root), load_id)
-    return catalog.read()
+        elif usable[-1].load_id != load_id:
+            due, standing = _due_and_standing(listing, catalog.scan(usable))
+            catalog.replace(standing.unionByName(_judged_files(due, root, keys, specs)), load_id)
+        _update_quarantine(Table(out, "quarantine", f"{CATALOG}, content binary"), catalog, root)
+    return catalog.read().select(*FINDING)
+
+
+def _due_and_standing(listing: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed files that are to be judged, and the known findings that no new, changed or lost file touches."""
+    unit = sites.unit_of_review().alias("unit")
+    versions = listing.select(*VERSION).union(known.select(*VERSION)).groupBy(*VERSION).count()
+    touched = storage.materialize(versions.filter("count = 1").select(unit).distinct())
+    due = lookup(listing.select("*", unit), touched, ["unit"], "semi")
+    standing = lookup(known.select("*", unit), touched, ["unit"], "anti")
+    return storage.materialize(due.drop("unit")), standing.drop("unit")
+
+
+def _update_quarantine(quarantine: Table, catalog: Table, root: str) -> None:
+    """Release the files that the catalog no longer finds fault with, and take in those that it newly does."""
+    load_id = f"of-{catalog.history()[-1].number}"
+    if quarantine.has(load_id):
+        return
+    unsound = catalog.read().filter(~F.col("status").isin(*SOUND_STATUSES)).select(*FINDING)
+    if commits := quarantine.commits():
+        held = quarantine.scan(commits).select(*FINDING)
+        quarantine.retract(storage.materialize(held.join(unsound, FINDING, "anti")), commits)
+        unsound = storage.materialize(unsound.join(held, FINDING, "anti"))
+    quarantine.append(files.read_files(unsound, root, whole=F.col("size_bytes") <= MAX_COPIED_BYTES), load_id)
 
 
 def _judged_files(listing: DataFrame, root: str, keys: KeyRing, specs: Sequence[MetricSpec]) -> DataFrame:
-    spooled, collected, packaged = together(*(partial(sites.read_table, listing, root, name) for name in sites.FOLDERS))
+    # The status of any other file follows from its name, size and digest.
+    parsed = {
+        "spool_files": F.col("path").endswith(spool.SUFFIX),
+        "metric_snapshots": F.col("size_bytes") <= snapshots.MAX_SNAPSHOT_BYTES,
+        "package_files": F.col("path").endswith(f"/{packages.MANIFEST}"),
+    }
+    readings = (partial(sites.read_table, listing, root, table, whole) for table, whole in parsed.items())
+    spooled, collected, packaged = together(*readings)
     is_faulty = F.col("problem").isNotNull()
     spool_status = first_reason({"leftover": ~spool.is_committed(), "damaged": is_faulty}, "readable")
     judged = (

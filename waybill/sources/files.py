@@ -6,6 +6,7 @@ Arrow's file systems instead: a mounted disk, HDFS, S3, GCS or Azure. Paths in r
 """
 
 import gzip
+import hashlib
 import math
 import os
 import posixpath
@@ -19,7 +20,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,6 +62,15 @@ def children(file_system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
     return file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
 
 
+def _without_links(file_system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """The children that are no symbolic links. On a mount they come one by one, however many the folder has."""
+    if file_system.type_name != "local":
+        yield from children(file_system, folder)
+    elif os.path.isdir(folder) and not os.path.islink(folder):
+        with os.scandir(folder) as entries:
+            yield from (file_system.get_file_info(entry.path) for entry in entries if not entry.is_symlink())
+
+
 def list_files(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
     """A stored row of `path`, `size_bytes` and `modified_at` for every file under some folders of the root.
 
@@ -72,10 +82,8 @@ def list_files(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFr
     def entries(paths: Iterator[tuple[str]]) -> Iterator[tuple]:
         file_system, base = locate(uri)
         for (path,) in paths:
-            for entry in children(file_system, f"{base}/{path}"):
-                is_folder = entry.type == fs.FileType.Directory
-                is_link = file_system.type_name == "local" and os.path.islink(entry.path)
-                if (is_folder or entry.is_file) and not is_link:
+            for entry in _without_links(file_system, f"{base}/{path}"):
+                if (is_folder := entry.type == fs.FileType.Directory) or entry.is_file:
                     yield f"{path}/{entry.base_name}", entry.size, entry.mtime, is_folder
 
     levels, unlisted = [], spark.range(1, numPartitions=1).select(F.explode(F.lit(list(folders))).alias("path"))
@@ -87,20 +95,27 @@ def list_files(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFr
     return reduce(DataFrame.union, levels).filter(~F.col("is_folder")).drop("is_folder")
 
 
-def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add the `content` to rows with a `path` and `size_bytes`. Files are dealt to tasks singly, not by folder."""
+def read_files(listing: DataFrame, root: str, whole: Column | bool = True) -> DataFrame:
+    """Add the `digest` to rows with a `path` and `size_bytes`, and the `content` to those that are wanted `whole`.
+
+    The others are read in blocks, and so may be of any size. Files are dealt to tasks singly, not by folder.
+    """
     spark, place = listing.sparkSession, listing.columns.index("path")
     uri, weight = for_tasks(spark, root), listing.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(math.ceil(weight / TASK_BYTES), min(spark.sparkContext.defaultParallelism, weight // BATCH_BYTES + 1))
 
     def with_contents(files: Iterator[tuple]) -> Iterator[tuple]:
         file_system, base = locate(uri)
-        for row in files:
+        for *row, is_wanted in files:
             with file_system.open_input_file(f"{base}/{row[place]}") as file:
-                yield *row, file.read()
-
-    schema = f"{listing.schema.toNullable().toDDL()}, content binary"
-    return _map_rows(listing.repartition(tasks, "path"), with_contents, schema)
+                content = file.read() if is_wanted else None
+                digest = hashlib.sha256(content or b"")
+                while block := file.read(min(BATCH_BYTES, file.size() - file.tell())):
+                    digest.update(block)
+            yield *row, digest.hexdigest(), content
+
+    schema = f"{listing.schema.toNullable().toDDL()}, digest string, content binary"
+    return _map_rows(listing.withColumn("is_wanted", F.lit(whole)).repartition(tasks, "path"), with_contents, schema)
 
 
 def read_lines(files: DataFrame, root: str, compressed: bool) -> DataFrame:

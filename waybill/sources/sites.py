@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions import text
 from waybill.functions.columns import first_reason, named
 from waybill.sources import files
 from waybill.sources.storage import materialize
@@ -22,11 +21,14 @@ _SAFE_NAME = r"(?!\.\.?(?:/|\z))[A-Za-z0-9._-]{1,200}+"
 _PLACE = r"(?s)\A[^/]+/(?:([^/]+)/)?(.*)\z"
 
 
-def read_table(listing: DataFrame, root: str, table: str) -> DataFrame:
-    """The listed files of one table as its rows, each with the `file` it was read from: path, size and digest."""
-    own = files.read_files(listing.filter(F.col("path").startswith(f"{FOLDERS[table]}/")), root)
+def read_table(listing: DataFrame, root: str, table: str, whole: Column | bool = True) -> DataFrame:
+    """The listed files of one table as its rows, each with the `file` it was read from: path, size, time and digest.
+
+    `whole` is a condition on the listing. Files that do not meet it are only digested, and their content is null.
+    """
+    own = files.read_files(listing.filter(F.col("path").startswith(f"{FOLDERS[table]}/")), root, whole)
     owner, name = (F.regexp_extract("path", _PLACE, group) for group in (1, 2))
-    as_text, digest = F.col("content").cast("string"), text.digest("content").alias("sha256")
+    as_text, digest = F.col("content").cast("string"), F.col("digest").alias("sha256")
     number = F.regexp_extract(name, r"\A(-?[0-9]+)\.json\z", 1).try_cast("long")
     columns = {
         "spool_files": named(node=owner, file_name=name, content=as_text),
@@ -38,7 +40,13 @@ def read_table(listing: DataFrame, root: str, table: str) -> DataFrame:
         ),
         "package_files": [*named(package_id=owner, path=name), "content", "modified_at"],
     }
-    return own.select(*columns[table], F.struct("path", "size_bytes", digest).alias("file"))
+    return own.select(*columns[table], F.struct("path", "size_bytes", "modified_at", digest).alias("file"))
+
+
+def unit_of_review() -> Column:
+    """What a file's `path` is judged together with: its package's folder, or else nothing but itself."""
+    package = F.regexp_substr("path", F.lit(rf"\A{FOLDERS['package_files']}/(?:[^/]+/)?"))
+    return F.coalesce(package, "path")
 
 
 def place_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
