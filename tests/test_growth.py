@@ -14,6 +14,8 @@ from waybill.catalog import JOBS
 from waybill.errors import ConfigError
 from waybill.functions.columns import named
 from waybill.operators.locality import MAX_RANGES, MAX_RANGES_IN_PLAN, coarsened, locator, ranges_of, within
+from waybill.operators.strict_insert import batch_outcomes
+from waybill.plans import loads
 from waybill.sinks.keyed import COMPACT_COMMITS_SETTING, KeyedTable
 from waybill.sinks.table import Destination
 from waybill.sources.tables import Source
@@ -75,6 +77,22 @@ def test_the_rest_of_a_batch_can_overturn_its_verdict_and_the_next_one(spark, tm
     assert column(written(spark, out, "dead_letters"), "letter_id") == [2, 4]
 
 
+def test_a_strict_insert_compares_only_the_stored_positions_near_its_own(spark, tmp_path, monkeypatch):
+    compared = []
+
+    def counting(deliveries, stored):
+        compared.append(stored.count())
+        return batch_outcomes(deliveries, stored)
+
+    monkeypatch.setattr(loads, "batch_outcomes", counting)
+    history = [{"stream_name": name, "stream_sequence": n} for name in ("ORDERS", "OTHER") for n in range(1, 5001)]
+    arrivals = [delivery(7), delivery(5000, batch_id=2), delivery(5001, batch_id=3)]
+    source = land(tmp_path / "in", deliveries=arrivals, stored_events=history)
+    outcomes = JOBS["strict_insert_by_batch"](spark, source, tmp_path / "out")
+    assert sorted(rows_of(outcomes)) == [(1, 1, 1, "failed"), (2, 1, 1, "failed"), (3, 1, 0, "committed")]
+    assert compared == [2]
+
+
 def test_a_changed_file_and_changed_settings_are_refused(spark, tmp_path):
     source, out = land(tmp_path / "in", deliveries=[delivery(1)]), tmp_path / "out"
     JOBS["business_key_upsert"](spark, source, out)

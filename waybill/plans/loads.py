@@ -9,6 +9,7 @@ from waybill.functions import subjects
 from waybill.functions.columns import first_reason, named
 from waybill.operators import replay
 from waybill.operators.envelopes import POSITION, has_position, to_envelopes
+from waybill.operators.locality import locator
 from waybill.operators.replay import ReplayPlan
 from waybill.operators.skew import lookup
 from waybill.operators.strict_insert import batch_outcomes
@@ -84,29 +85,37 @@ def strict_insert_by_batch(spark: SparkSession, source_dir: str, output_dir: str
     """Insert batch by batch, where one position that is known already sends its whole batch to dead letters.
 
     If new files continue a batch, or hold one whose turn has passed, the batches from that one on are taken back
-    and decided again. Returns one row per batch: its messages, its `conflicts` at its turn, and its `outcome`.
+    and decided again. A run compares its positions only with the stored ones near them.
+    Returns one row per batch: its messages, its `conflicts` at its turn, and its `outcome`.
     """
-    source, out = Source(spark, source_dir), Destination(spark, output_dir)
-    events, letters = Table(out, "events", f"{schemas.EVENTS}, batch_id bigint"), DeadLetters(out)
+    source, out, place = Source(spark, source_dir), Destination(spark, output_dir), locator(*POSITION)
+    events, letters = Table(out, "events", f"{schemas.EVENTS}, batch_id bigint, locator bigint"), DeadLetters(out)
     batches = Table(out, "batches", "batch_id bigint, messages bigint, conflicts bigint, outcome string")
 
+    def store(rows: DataFrame, load_id: str) -> None:
+        events.append(rows.withColumn("locator", place).sortWithinPartitions("locator"), load_id)
+
     def seed(new: Source, load_id: str) -> None:
-        fresh = new.read("stored_events").join(events.read(excluding=load_id), POSITION, "anti")
-        events.append(fresh.withColumn("batch_id", F.lit(None)), load_id)
+        offered = new.read("stored_events")
+        fresh = offered.join(events.read_near(offered, place, "locator", load_id), POSITION, "anti")
+        store(fresh.withColumn("batch_id", F.lit(None)), load_id)
 
     def insert(new: Source, load_id: str) -> None:
         due = F.col("batch_id") >= F.lit(new.read("deliveries").agg(F.min("batch_id")).first()[0])
         arrivals = source.read("deliveries").filter(due)
-        for table in (events, batches):
-            table.retract(due, table.commits(excluding=load_id))
-        letters.retract(arrivals, excluding=load_id)
-        batches.append(batch_outcomes(arrivals, events.read(excluding=load_id)), load_id)
+        if not batches.read(excluding=load_id).filter(due).isEmpty():
+            # The verdicts go last, so that after a stop they still tell that something is to be taken back.
+            letters.retract(arrivals, excluding=load_id)
+            for table in (events, batches):
+                table.retract(due, table.commits(excluding=load_id))
+        stored = events.read_near(arrivals.filter(has_position()), place, "locator", load_id)
+        batches.append(batch_outcomes(arrivals, stored), load_id)
 
         failed = batches.read_load(load_id).filter(F.col("outcome") == "failed").select("batch_id", "outcome")
         judged = lookup(source.read("deliveries", spread=True).filter(due), failed, ["batch_id"], like=arrivals)
         reason = first_reason({"position_missing": ~has_position(), BATCH_HAS_DUPLICATE: F.col("outcome").isNotNull()})
         together(
-            lambda: events.append(event_rows(to_envelopes(judged.filter(reason.isNull())), "batch_id"), load_id),
+            lambda: store(event_rows(to_envelopes(judged.filter(reason.isNull())), "batch_id"), load_id),
             lambda: letters.publish(to_envelopes(judged.filter(reason.isNotNull())), load_id, refusal(reason)),
         )
 
