@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.model import MODELS
 from tests.model.terms import Data
-from tests.tables import delivery, key_rows, land, rule_rows
+from tests.tables import at, delivery, key_rows, land, rule_rows
 from waybill.catalog import JOBS
 from waybill.operators import authenticity
 from waybill.operators.envelopes import to_envelopes
+from waybill.operators.freshness import EPISODES_SCHEMA, extend_episodes
 from waybill.operators.graphs import connected_components, follow_links
 from waybill.operators.skew import Cuts, before, lookup, over_groups, overall
 from waybill.operators.strict_insert import batch_outcomes
@@ -66,6 +67,18 @@ def test_a_salted_lookup_carries_columns_of_any_name_and_type(strained):
     assert [row.fact for row in salted.collect()] == [7] * 200
 
 
+def test_the_episodes_of_a_hot_consumer_are_found_in_pieces_and_joined_across_them(strained, tmp_path):
+    draw = Random(3)
+    consumers = {number: "hot" if number % 4 else f"other{number % 40}" for number in range(800)}
+    rows = [delivery(n, consumer=name, num_delivered=2 + n % 6) for n, name in consumers.items()]
+    source = land(tmp_path, deliveries=[row | {"received_at": at(10 * draw.randrange(4_000))} for row in rows])
+    episodes, redeliveries = strained.createDataFrame([], EPISODES_SCHEMA), Source(strained, source).read("deliveries")
+    for load in ("delivery_id < 300", "delivery_id >= 300"):
+        episodes = extend_episodes(episodes, redeliveries.filter(load), gap_seconds=120, retry_budget=5)
+    assert "_piece" in plan_of(episodes)
+    assert_same_rows(rows_of(episodes), MODELS["stream_redelivery_episodes"](Data(source)))
+
+
 def test_links_are_followed_through_long_chains_hubs_and_cycles(strained):
     names = [str(number) for number in range(900)]
     Random(1).shuffle(names)
