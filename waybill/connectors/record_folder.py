@@ -100,7 +100,8 @@ class FolderWriter(DataSourceStreamArrowWriter):
     def _unbeaten(self, claims: pa.Table, shard: int) -> pa.Table:
         """The claims whose key is not stored from the same or an earlier delivery, and which one each `displaces`."""
         least = pa.nulls(len(claims), pa.int64())
-        for stored in self._stored_keys(shard):
+        # Each step goes over all claims, so it takes as many stored keys at least, from however many loads.
+        for stored in _gathered(self._stored_keys(shard), max(KEYS_AT_ONCE, len(claims))):
             theirs = stored["delivery_id"].take(pc.index_in(claims[KEY], stored[KEY]))
             least = pc.min_element_wise(least, theirs)
         return claims.append_column("displaces", least).filter(pc.less(claims["delivery_id"], least).fill_null(True))
@@ -135,6 +136,18 @@ class FolderWriter(DataSourceStreamArrowWriter):
         return path
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches as tables, all but the last of which have at least so many rows."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (count := count + len(batch)) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _first_of_each_key(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
     order = pc.sort_indices(rows["delivery_id"])
     keys = rows[KEY].take(order)
