@@ -69,8 +69,8 @@ def fanout_optional_timeouts(
 
     Optional copies are kept under `unsent/` and delivered from there in the background. A load waits for them within
     their route's minimum wait and timeout. Once the stream has ended they get `drain_seconds` more, by default as long
-    as it ran; what is still under way then is cancelled, and left for the next run. The sinks named in `resend` are
-    waited for instead. To rehearse a timeout, name a `slow_sink` that stalls.
+    as it ran; what is still under way then is cancelled, and left for the next run, which by default gives it twice
+    the time. The sinks named in `resend` are waited for instead. To rehearse a timeout, name a `slow_sink` that stalls.
 
     Returns per batch and sink how many messages were committed in time or timed out, whether the stream's progress
     shows them as `acknowledged`, and whether they have been `delivered` by now.
