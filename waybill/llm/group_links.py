@@ -31,8 +31,8 @@ EDGES_AT_ONCE = 2**16
 # Tiles have no more members than this wherever that costs no more than linear work.
 SMALL_TILE_MEMBERS = 128
 MEETINGS_PER_TASK, MAX_TASKS = 8, 2**18
-# A group is crowded if its strays fill more tiles than this. It is low because the same nodes may crowd many groups.
-MAX_STRAY_TILES = 1
+# A group is crowded if its strays fill more tiles than this.
+MAX_STRAY_TILES = 8
 
 
 def connect_within(members: DataFrame, judge: Judge, tile_weight: int, relieve: Relief | None = None) -> DataFrame:
