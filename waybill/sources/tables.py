@@ -73,14 +73,22 @@ class Source:
         return self.spread(rows, table) if spread else rows
 
     def stream(self, table: str, spread: bool = False, bounded: bool = True) -> DataFrame:
-        """The table as a stream of its files, in micro-batches of a `bounded` number of bytes or of all new ones."""
+        """The table as a stream of its files, in micro-batches of a `bounded` number of bytes or of all new ones.
+
+        Spark reads a whole micro-batch once for each of its paths that looks like a glob. So in a folder with
+        such a name every file is a micro-batch of its own.
+        """
         require(not self.written_path(table), f"{table} can be streamed only from the source folder")
         limit = self.spark.conf.get(MICRO_BATCH_BYTES_SETTING, str(DEFAULT_MICRO_BATCH_BYTES))
-        # A file stream takes a single file only if it is named by a glob.
-        glob = f"{storage.literal_glob(str(self.folder))}/{{{table}.parquet}}"
+        folder = storage.literal_glob(str(self.folder))
         # Spark would otherwise pass over a file that is a week older than the newest one it has seen.
         reader = self.spark.readStream.option("maxFileAge", "36500d").schema(TABLES[table])
-        rows = (reader.option("maxBytesPerTrigger", limit) if bounded else reader).parquet(glob)
+        if folder != str(self.folder):
+            reader = reader.option("maxFilesPerTrigger", 1)
+        elif bounded:
+            reader = reader.option("maxBytesPerTrigger", limit)
+        # A file stream takes a single file only if it is named by a glob.
+        rows = reader.parquet(f"{folder}/{{{table}.parquet}}")
         return self.spread(rows, table) if spread else rows
 
     def spread(self, rows: DataFrame, table: str) -> DataFrame:
