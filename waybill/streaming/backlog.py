@@ -1,9 +1,11 @@
 """Streaming deliveries into a write: by files, or in loads of whole batches with a bounded number of messages."""
 
+import json
 from collections.abc import Callable
 from contextlib import nullcontext
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -16,7 +18,7 @@ from waybill.operators.envelopes import to_envelopes
 from waybill.operators.skew import before, over_groups
 from waybill.session import register_format
 from waybill.sinks.table import Destination, Table
-from waybill.sinks.writes import Write, cached, load_number, together
+from waybill.sinks.writes import Write, cached, load_number
 from waybill.sources import files, schemas, storage
 from waybill.sources.fetches import LEAST_BATCH, Fetches
 from waybill.sources.tables import Source
@@ -28,6 +30,10 @@ DEFAULT_LOAD_MESSAGES = 100_000_000
 MIN_SPREAD_MESSAGES = 10_000
 # A fetch reads one row group of the index, so those are kept small.
 INDEX_OPTIONS = {"parquet.block.size": str(2**20)}
+# Putting a file in order costs about as much as reading it so many times.
+MAX_REREADS = 4
+# Row groups of a copy are no larger than a load, but not smaller than this.
+MIN_GROUP_MESSAGES = 100
 
 
 class Backlog:
@@ -35,6 +41,9 @@ class Backlog:
 
     A batch is never cut, so one that is larger than the limit is a load by itself. Files that land later are worked
     off after those before them, and so is the rest of a batch that comes with them.
+
+    A file whose batches are *scattered* would be read again by load after load. Such files are sorted into a copy
+    once, so that the work stays in proportion to the backlog. A run removes its copies when it has worked them off.
     """
 
     def __init__(self, source: Source, out: Destination, max_messages: int | None = None):
@@ -44,7 +53,11 @@ class Backlog:
         require(type(self.max_messages) is int and self.max_messages >= 1, "a load must have room for a message")
         self.arrivals = files.for_tasks(self.spark, self.home.path("arrivals"))
         self.batches = Table(self.home, "batches", options=INDEX_OPTIONS)
-        self.splits, self.copies = Table(self.home, "splits"), Table(self.home, "copies", schemas.DELIVERIES)
+        self.visits = Table(self.home, "splits")
+        group_rows = min(max(self.max_messages, MIN_GROUP_MESSAGES), DEFAULT_LOAD_MESSAGES)
+        small_groups = {"parquet.block.row.count.limit": str(group_rows)}
+        self.copies = Table(self.home, "copies", schemas.DELIVERIES, options=small_groups)
+        self._own_copies: list[str] = []
 
     def drain(
         self,
@@ -56,7 +69,9 @@ class Backlog:
 
         def follow(query: StreamingQuery) -> None:
             query.processAllAvailable()
+            self._release_copies(query)
             while pause and not query.awaitTermination(pause):
+                self._release_copies(query)
                 self.survey(retry)
 
         pause = self._seconds_between_surveys()
@@ -90,27 +105,64 @@ class Backlog:
         return None
 
     def _copy_and_index(self, deliveries: DataFrame, load_id: str) -> None:
-        self.copies.append(deliveries, load_id)
-        folder = storage.literal_glob(self.copies.history()[-1].folder)
-        self._index(_places(self.spark.read.schema(schemas.DELIVERIES).parquet(folder)), load_id)
-
-    def _index(self, places: DataFrame, load_id: str) -> None:
-        rows = named(first_row=F.min("row"), last_row=F.max("row"), messages=F.count("*"))
-        shares = storage.materialize(places.groupBy("file", "split", "batch_id").agg(*rows))
-        extent = named(first_row=F.min("first_row"), last_row=F.max("last_row"))
-        extent += named(first_batch=F.min("batch_id"), last_batch=F.max("batch_id"))
-        arrival = load_number(load_id)
-
-        def count_batches() -> None:
-            sizes = shares.groupBy("batch_id").agg(*named(messages=F.sum("messages"), arrival=F.max(F.lit(arrival))))
-            placed = over_groups(sizes, ["arrival"], ["batch_id"], before=before(F.sum, "messages"))
-            self.batches.append(placed.selectExpr("batch_id", "before", "before + messages as through"), load_id)
-
-        together(count_batches, lambda: self.splits.append(shares.groupBy("file", "split").agg(*extent), load_id))
-        parts = {"batches": self.batches, "splits": self.splits}
+        self._index(_places(self._sorted_copy(deliveries, load_id)), load_id, is_sorted=True)
+
+    def _index(self, places: DataFrame, load_id: str, is_sorted: bool = False) -> None:
+        shares, arrival = storage.materialize(_shares(places)), load_number(load_id)
+        sizes = shares.groupBy("batch_id").agg(*named(messages=F.sum("messages"), arrival=F.max(F.lit(arrival))))
+        placed = over_groups(sizes, ["arrival"], ["batch_id"], before=before(F.sum, "messages"))
+        self.batches.append(placed.selectExpr("batch_id", "before", "before + messages as through"), load_id)
+        self.visits.append(self._planned_visits(shares, load_id), load_id)
+        if not is_sorted:
+            self._sort_scattered(load_id)
+        parts = {"batches": self.batches, "splits": self.visits}
         folders = {name: storage.qualified(self.spark, part.history()[-1].folder) for name, part in parts.items()}
         storage.write_note(self.spark, f"{self.arrivals}/{arrival}.json", folders)
 
+    def _planned_visits(self, shares: DataFrame, load_id: str) -> DataFrame:
+        """For each split, its batches within each load's worth of messages. So one late batch costs one more visit."""
+        placed = shares.join(self.batches.read_load(load_id), "batch_id")
+        by_stretch = placed.groupBy("file", "split", F.floor(F.col("before") / self.max_messages))
+        visits = by_stretch.agg(
+            *named(first_batch=F.min("batch_id"), last_batch=F.max("batch_id")),
+            *named(first_row=F.min("first_row"), last_row=F.max("last_row"), messages=F.sum("messages")),
+        )
+        split = Window.partitionBy("file", "split")
+        rows = named(first_row=F.min("first_row").over(split), last_row=F.max("last_row").over(split))
+        needed = F.ceil(F.sum("messages").over(split) / self.max_messages)
+        is_scattered = (F.count("*").over(split) > needed + MAX_REREADS).alias("is_scattered")
+        return visits.select("file", "first_batch", "last_batch", *rows, is_scattered)
+
+    def _sort_scattered(self, load_id: str) -> None:
+        """Index a sorted copy in place of the scattered files. Their names are among those the stream has listed."""
+        visits = self.visits.read_load(load_id)
+        scattered = visits.filter("is_scattered").select("file").distinct()
+        if paths := [storage.literal_glob(unquote(file)) for (file,) in scattered.collect()]:
+            copy = self._sorted_copy(self.spark.read.schema(schemas.DELIVERIES).parquet(*paths), load_id)
+            to_copy = self._planned_visits(_shares(_places(copy)), load_id)
+            self.visits.append(visits.join(scattered, "file", "anti").unionByName(to_copy), f"{load_id}-sorted")
+
+    def _sorted_copy(self, deliveries: DataFrame, load_id: str) -> DataFrame:
+        if not self.copies.has(load_id):
+            # The delivery id divides a hot batch over many tasks.
+            self.copies.append(deliveries.orderBy("batch_id", "delivery_id"), load_id)
+            self._own_copies.append(load_id)
+        folder = storage.literal_glob(self.copies.history()[-1].folder)
+        return self.spark.read.schema(schemas.DELIVERIES).parquet(folder)
+
+    def _release_copies(self, query: StreamingQuery) -> None:
+        """Remove this run's copies of the arrivals that are acknowledged, as they hold bodies in the clear."""
+        progress = self._own_copies and query.lastProgress
+        if end := progress and json.loads(progress.json)["sources"][0]["endOffset"]:
+            while self._own_copies and load_number(self._own_copies[0]) < end["arrival"]:
+                self.copies.withdraw(self._own_copies.pop(0))
+
+
+def _shares(places: DataFrame) -> DataFrame:
+    """How many messages of each batch lie in each split, and between which rows."""
+    rows = named(first_row=F.min("row"), last_row=F.max("row"), messages=F.count("*"))
+    return places.groupBy("file", "split", "batch_id").agg(*rows)
+
 
 def _places(deliveries: DataFrame) -> DataFrame:
     """Where each delivery lies. Those without a batch go first, as one."""
