@@ -346,6 +346,15 @@ def connector_certification(data):
         yield *place, len(offered), sum(d.key is None for d in offered), len(kept), *totals, True
 
 
+def connector_cutover(data):
+    live = {d.position for d in data.deliveries if d.position}
+    every = live | set(data.stored)
+    for stream in {name for name, _ in every}:
+        sequences = [sequence for name, sequence in every if name == stream]
+        delivered = sum((stream, sequence) in live for sequence in sequences)
+        yield stream, min(sequences), max(sequences), delivered, len(sequences) - delivered, 0
+
+
 def stream_distinct_messages(data):
     def headers(d):
         return json.dumps(d.cleaned, sort_keys=True, separators=(",", ":"), ensure_ascii=False)

@@ -26,6 +26,8 @@ from waybill.sources.storage import find, literal_glob, read_note, write_note
 
 MARKER = "_SUCCESS"
 ROWS_AT_ONCE, KEYS_AT_ONCE = 2**12, 2**20
+# Loads may differ in which columns can be null, so their keys are all read as this.
+CLAIM = pa.schema({KEY: pa.string(), "delivery_id": pa.int64()})
 
 
 class RecordFolder(SinkConnector):
@@ -112,8 +114,8 @@ class FolderWriter(DataSourceStreamArrowWriter):
                 continue
             marker, own = self.file_system.get_file_info([f"{load.path}/{MARKER}", f"{load.path}/{shard}.parquet"])
             if marker.is_file and own.is_file:
-                file = ds.dataset(own.path, filesystem=self.file_system)
-                yield from file.to_batches([KEY, "delivery_id"], batch_size=KEYS_AT_ONCE, use_threads=False)
+                file = ds.dataset(own.path, CLAIM, filesystem=self.file_system)
+                yield from file.to_batches(batch_size=KEYS_AT_ONCE, use_threads=False)
 
     def _chosen(self, offered: str, new: pa.Table) -> Iterator[pa.RecordBatch]:
         """The offered rows that are new, in their order."""

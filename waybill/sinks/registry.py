@@ -1,11 +1,12 @@
 """Sinks by name, so that configuration can choose one. Only what is registered here can be chosen."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from inspect import signature
 from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from waybill.connectors.base import AllowList
 from waybill.errors import require, require_choice
 from waybill.operators.routing import RouteRule, Routing, TableRouting, TableRule
 from waybill.options import bind
@@ -13,11 +14,14 @@ from waybill.sinks import documents, events, outboxes
 from waybill.sinks.archive import ArchiveSink
 from waybill.sinks.base import Sink
 from waybill.sinks.fanout import FanOut
+from waybill.sinks.plug_ins import ConnectorSink
 from waybill.sinks.spool import SpoolSink
 from waybill.sinks.table import NOTHING_LEFT, Destination, Staged
 from waybill.sinks.writes import Stage
 from waybill.sources.tables import Source
 
+BUNDLED_CONNECTOR = "record_folder=waybill.connectors.record_folder:RecordFolder"
+
 
 def register_sink(name: str, factory: Callable[..., Sink]) -> None:
     """Add a kind of sink. The factory takes a Destination, its options, and `source` if it has that parameter."""
@@ -38,6 +42,16 @@ def build_sink(name: str, out: Destination, source: Source, options: Mapping[str
     return factory(out, **context, **bind(factory, options or {}))
 
 
+def connector_sink(
+    out: Destination,
+    name: str = "record_folder",
+    allowed: Sequence[str] = (BUNDLED_CONNECTOR,),
+    options: Mapping[str, str] | None = None,
+) -> ConnectorSink:
+    """The plug-in connector of that name as a sink. It is loaded only if it is among the `allowed`."""
+    return ConnectorSink(out, AllowList(allowed, reserved=sink_names()).load(name), options)
+
+
 def _routed_tables(
     out: Destination, source: Source, default_table: str = "events", columns: Mapping[str, str] | None = None
 ) -> Sink:
@@ -104,4 +118,5 @@ _FACTORIES: dict[str, Callable[..., Sink]] = {
     "object_create_outbox": outboxes.ObjectCreateOutbox,
     "spool": _spool,
     "fan_out": _fan_out,
+    "connector": connector_sink,
 }

@@ -1,4 +1,4 @@
-"""Streaming deliveries through a plug-in sink connector, and certifying one before it is trusted."""
+"""Plug-in sink connectors: certifying one before it is trusted, and then moving traffic and history to it."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,33 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.connectors.base import RECORD, AllowList, SinkConnector
+from waybill.connectors.base import KEY, RECORD, SinkConnector
+from waybill.functions.columns import named
 from waybill.operators import certification
 from waybill.operators.batches import RetryPolicy
-from waybill.operators.envelopes import has_key, has_position, to_envelopes
+from waybill.operators.envelopes import POSITION, has_key, has_position, to_envelopes
 from waybill.sinks.dead_letters import DeadLetters, refusal
-from waybill.sinks.registry import sink_names
+from waybill.sinks.plug_ins import BACKFILLED, POSITION_KEY
+from waybill.sinks.registry import BUNDLED_CONNECTOR, connector_sink
 from waybill.sinks.table import Destination, Table, keep
 from waybill.sinks.writes import together
-from waybill.sources import files, storage
+from waybill.sources import storage
 from waybill.sources.tables import Source
+from waybill.streaming.backlog import deliver
 from waybill.streaming.runner import CATCH_UP, Pace, keep_running, run_stream
 
-BUNDLED_CONNECTOR = "record_folder=waybill.connectors.record_folder:RecordFolder"
-
 
 def stream_records(source: Source, out: Destination, connector: SinkConnector, retry: RetryPolicy, pace: Pace) -> None:
     """Offer the connector every delivery that has a key. Progress is recorded only after its commit."""
     envelopes = to_envelopes(source.stream("deliveries", spread=True)).filter(has_key())
     records = certification.with_record_fields(envelopes).select(*StructType.fromDDL(RECORD).names)
-
-    def without_details(error: Exception) -> Exception:
-        """What a foreign connector says about a failure may quote a message, so it is kept out of the log."""
-        failure = RuntimeError(f"the connector {connector.name()} failed")
-        failure.__cause__ = error
-        return failure
-
-    keep_running(connector.writer_of(records), out, retry, pace, without_details)
+    keep_running(connector.writer_of(records), out, retry, pace, connector.without_details)
 
 
 def stream_keyless(source: Source, out: Destination, letters: DeadLetters, retry: RetryPolicy, pace: Pace) -> None:
@@ -59,9 +53,8 @@ def connector_certification(
     doubled, altered or unexpected are listed in the table `differences`, without any of their values. Returns per
     stream and kind of payload what was offered and kept, and whether it is `certified`.
     """
-    kind = AllowList(allowed, reserved=sink_names()).load(connector)
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
-    candidate = kind({**(options or {}), "path": files.for_tasks(spark, out.path("records"))})
+    candidate = connector_sink(out, connector, allowed, options).connector
     differences = Table(out, "differences")
     check = f"check-{len(differences.history())}"
 
@@ -78,3 +71,37 @@ def connector_certification(
         compared = storage.materialize(certification.compare(offered, candidate.read_back(spark)))
         differences.replace(compared.filter(F.col("problem").isNotNull()).drop(*certification.MEASURES), check)
         return keep(out, "certificate", certification.report(offered, compared), check)
+
+
+def connector_cutover(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    connector: str = "record_folder",
+    allowed: Sequence[str] = (BUNDLED_CONNECTOR,),
+    options: Mapping[str, str] | None = None,
+    retry: RetryPolicy = RetryPolicy(),
+) -> DataFrame:
+    """Move to a plug-in destination: backfill the stored events, stream the deliveries in, and look for losses.
+
+    A delivery takes the place of the stored event at its position, and one without a key is dead-lettered. A later
+    run streams only new deliveries, and backfills only if the stored events have changed. Positions that the
+    destination does not show go to the table `missing`. Returns per stream its first and last sequence, and how many
+    positions are held `live`, held as `backfilled`, or `missing`.
+    """
+    source, out = Source(spark, source_dir), Destination(spark, output_dir)
+    sink, missing = connector_sink(out, connector, allowed, options), Table(out, "missing")
+    sink.backfill(source.read("stored_events"), source.load_id("stored_events"))
+    deliver(source, out, sink.write, retry)
+    owed = source.read("deliveries").filter(has_position()).select(*POSITION)
+    owed = owed.union(source.read("stored_events").select(*POSITION))
+    shown = sink.connector.read_back(spark).filter(F.col(KEY).startswith(f"{POSITION_KEY}:"))
+    both = owed.unionByName(shown.select(*POSITION, "delivery_id"), allowMissingColumns=True)
+    held, check = F.col("held"), f"check-{len(missing.history())}"
+    states = {"live": held < BACKFILLED, "backfilled": held == BACKFILLED, "missing": held.isNull()}
+    totals = named(first_sequence=F.min("stream_sequence"), last_sequence=F.max("stream_sequence"))
+    totals += [F.count_if(holds).alias(state) for state, holds in states.items()]
+    with storage.own_scratch(spark):
+        positions = storage.materialize(both.groupBy(*POSITION).agg(F.min("delivery_id").alias("held")))
+        missing.replace(positions.filter(states["missing"]).select(*POSITION), check)
+        return keep(out, "coverage", positions.groupBy("stream_name").agg(*totals), check)
