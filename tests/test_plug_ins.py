@@ -11,8 +11,9 @@ from tests.tables import delivery, envelopes, frame, key_rows, land, rule_rows
 from waybill.connectors.base import KEY, SinkConnector
 from waybill.errors import ConfigError
 from waybill.sinks.plug_ins import BACKFILLED, ConnectorSink
-from waybill.sinks.registry import connector_sink
+from waybill.sinks.registry import build_sink, connector_sink
 from waybill.sinks.table import Destination
+from waybill.sources.tables import Source
 from waybill.streaming.connectors import connector_cutover
 from waybill.streaming.service import guarded_stream_to_sink
 
@@ -42,6 +43,15 @@ def test_the_service_hands_a_listed_connector_only_what_passed_its_gates_and_sea
     assert json.loads(held.payload_json)["_relay_encryption"]["key_id"] == "data-2026"
 
 
+def test_a_connector_can_be_a_destination_of_a_fan_out(spark, tmp_path):
+    route = ("route", "orders.>", {"name": "orders", "targets": [{"sink": "vault", "required": True}]})
+    source, out = Source(spark, land(tmp_path / "in", subject_rules=rule_rows(route))), Destination(spark, tmp_path)
+    vault = {"kind": "connector", "options": {"options": ONE_SHARD}}
+    fan_out = build_sink("fan_out", out, source, {"sinks": {"vault": vault}})
+    fan_out.write(envelopes(spark, delivery(1), delivery(2, subject="unrouted")), "one")
+    assert column(fan_out.children[0].connector.read_back(spark), "delivery_id") == [1]
+
+
 def test_a_writer_of_rows_aborts_a_failed_load_and_commits_each_other_once_under_its_number(spark, tmp_path):
     journal = str(tmp_path / "journal")
 
