@@ -31,3 +31,12 @@ def test_the_service_gets_a_large_file_in_portions(spark, tmp_path, monkeypatch)
     land(tmp_path / "in", deliveries=list(map(delivery, range(200))))
     service.guarded_stream_to_table(spark, hostile.land_configuration(tmp_path / "in"), tmp_path / "out")
     assert sum(seen) == 200 and max(seen) <= 50
+
+
+def test_a_guarded_sink_gets_one_huge_batch_as_one_load_of_many_tasks(spark, tmp_path, monkeypatch):
+    loads, plain = [], delivery(0)
+    monkeypatch.setattr(service.GuardedSink, "write", lambda self, rows, load_id: loads.append(shares(rows)))
+    land(tmp_path / "in", deliveries=[plain | {"delivery_id": number} for number in range(MAX_TASK_ROWS + 1)])
+    service.guarded_stream_to_sink(spark, hostile.land_configuration(tmp_path / "in"), tmp_path / "out")
+    [seen] = loads
+    assert sum(seen) == MAX_TASK_ROWS + 1 and max(seen) <= MAX_TASK_ROWS
