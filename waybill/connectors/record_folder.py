@@ -1,13 +1,14 @@
 """A connector that puts records into a folder of Parquet files unless their key is there already.
 
 It is loaded like any plug-in, and shows what one takes. Keys are hashed to a fixed number of shards, and a task writes
-one shard of a load: it holds just the load's keys, and streams the shard's stored keys past them. Its file stays out
-of sight until the commit has moved all the load's files into a folder of their own and marked that.
+one shard of a load. Spark sorts that by key, so the task holds one short run of records at a time, and looks up just
+the stored keys in the run's range. Its file stays out of sight until the commit has moved all the load's files into a
+folder of their own and marked that.
 """
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -18,6 +19,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSourceStreamArrowWriter, WriterCommitMessage
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from waybill.connectors.base import KEY, RECORD, SinkConnector
@@ -25,7 +27,7 @@ from waybill.sources.files import PARTIAL_FOLDER, children, locate
 from waybill.sources.storage import find, literal_glob, read_note, write_note
 
 MARKER = "_SUCCESS"
-ROWS_AT_ONCE, KEYS_AT_ONCE = 2**12, 2**20
+RUN_BYTES, KEYS_AT_ONCE = 2**23, 2**20
 # Loads may differ in which columns can be null, so their keys are all read as this.
 CLAIM = pa.schema({KEY: pa.string(), "delivery_id": pa.int64()})
 
@@ -40,15 +42,20 @@ class RecordFolder(SinkConnector):
     def streamWriter(self, schema: StructType, overwrite: bool) -> "FolderWriter":
         return FolderWriter(self.options["path"])
 
+    def writer_of(self, records: DataFrame) -> DataStreamWriter:
+        """Spark sorts no stream, so each micro-batch goes to the stream writer as a load of its own."""
+        return records.writeStream.foreachBatch(self.write_load)
+
     def arranged(self, records: DataFrame) -> DataFrame:
-        """One task per shard. Repeats are thinned out before the shuffle, so that a hot key fills no task."""
+        """One task per shard, sorted. Repeats are thinned out before the shuffle, so that a hot key fills no task."""
         spark, note = records.sparkSession, f"{self.options['path']}/_shards"
         if (shards := read_note(spark, note)) is None:
             shards = int(self.options.get("shards", spark.sparkContext.defaultParallelism))
             write_note(spark, note, shards)
         thinned = records.mapInArrow(lambda batches: map(_first_of_each_key, batches), records.schema)
         shard = F.pmod(F.xxhash64(KEY), F.lit(shards)).cast("int")
-        return thinned.withColumn("shard", shard).repartitionById(shards, "shard")
+        sharded = thinned.withColumn("shard", shard).repartitionById(shards, "shard")
+        return sharded.sortWithinPartitions(KEY, "delivery_id")
 
     def read_back(self, spark: SparkSession) -> DataFrame:
         """All committed records but those that an earlier delivery, which came later, has displaced."""
@@ -78,13 +85,8 @@ class FolderWriter(DataSourceStreamArrowWriter):
         batches = filter(len, iterator)
         if (first := next(batches, None)) is None:
             return ShardFile()
-        shard, offered = first["shard"][0].as_py(), self._partial_file(chain([first], batches))
-        try:
-            claims = pq.read_table(offered, columns=[KEY, "delivery_id"], filesystem=self.file_system)
-            new = self._unbeaten(_first_of_each_key(claims.append_column("row", pa.arange(0, len(claims)))), shard)
-            return ShardFile(shard, self._partial_file(self._chosen(offered, new)) if len(new) else None)
-        finally:
-            self.file_system.delete_file(offered)
+        shard = first["shard"][0].as_py()
+        return ShardFile(shard, self._partial_file(self._new_records(chain([first], batches), shard)))
 
     def commit(self, messages: list[ShardFile | None], batchId: int) -> None:
         if written := [message for message in messages if message.path]:
@@ -99,51 +101,70 @@ class FolderWriter(DataSourceStreamArrowWriter):
             if message and message.path and self.file_system.get_file_info(message.path).is_file:
                 self.file_system.delete_file(message.path)
 
-    def _unbeaten(self, claims: pa.Table, shard: int) -> pa.Table:
+    def _new_records(self, batches: Iterable[pa.RecordBatch], shard: int) -> Iterator[pa.Table]:
+        """Run by run, the records to be stored. They must come sorted by key and delivery id."""
+        files, settled = self._stored_files(shard), pa.array([], pa.string())
+        for run in _gathered(batches, RUN_BYTES, lambda batch: batch.nbytes):
+            claims = run.select(CLAIM.names).append_column("row", pa.arange(0, len(run)))
+            # The key that ended the run before has had its first delivery there.
+            claims = claims.filter(pc.invert(pc.is_in(claims[KEY], settled)))
+            settled = run[KEY].take([len(run) - 1])
+            if len(claims) and len(new := self._unbeaten(_first_of_each_key(claims), shard, files).sort_by("row")):
+                yield run.drop_columns("shard").take(new["row"]).append_column("displaces", new["displaces"])
+
+    def _unbeaten(self, claims: pa.Table, shard: int, files: Sequence[ds.Fragment] | None = None) -> pa.Table:
         """The claims whose key is not stored from the same or an earlier delivery, and which one each `displaces`."""
         least = pa.nulls(len(claims), pa.int64())
+        near = _keys_near(self._stored_files(shard) if files is None else files, claims[KEY])
         # Each step goes over all claims, so it takes as many stored keys at least, from however many loads.
-        for stored in _gathered(self._stored_keys(shard), max(KEYS_AT_ONCE, len(claims))):
+        for gathered in _gathered(near, max(KEYS_AT_ONCE, len(claims))):
+            # Displaced records stay in their files, so a key may be there several times.
+            stored = _first_of_each_key(gathered)
             theirs = stored["delivery_id"].take(pc.index_in(claims[KEY], stored[KEY]))
             least = pc.min_element_wise(least, theirs)
         return claims.append_column("displaces", least).filter(pc.less(claims["delivery_id"], least).fill_null(True))
 
-    def _stored_keys(self, shard: int) -> Iterator[pa.RecordBatch]:
+    def _stored_files(self, shard: int) -> list[ds.Fragment]:
+        files = []
         for load in children(self.file_system, self.root):
             if not load.base_name.startswith("load-"):
                 continue
             marker, own = self.file_system.get_file_info([f"{load.path}/{MARKER}", f"{load.path}/{shard}.parquet"])
             if marker.is_file and own.is_file:
-                file = ds.dataset(own.path, CLAIM, filesystem=self.file_system)
-                yield from file.to_batches(batch_size=KEYS_AT_ONCE, use_threads=False)
-
-    def _chosen(self, offered: str, new: pa.Table) -> Iterator[pa.RecordBatch]:
-        """The offered rows that are new, in their order."""
-        new, start = new.sort_by("row").combine_chunks(), 0
-        rows = new["row"].to_numpy()
-        with pq.ParquetFile(offered, filesystem=self.file_system) as file:
-            for batch in file.iter_batches(ROWS_AT_ONCE):
-                first, end = rows.searchsorted([start, start + len(batch)])
-                chosen = batch.drop_columns("shard").take(rows[first:end] - start)
-                yield chosen.append_column("displaces", new["displaces"].chunk(0)[first:end])
-                start += len(batch)
-
-    def _partial_file(self, batches: Iterable[pa.RecordBatch]) -> str:
+                files.append(ds.ParquetFileFormat().make_fragment(own.path, self.file_system))
+        return files
+
+    def _partial_file(self, runs: Iterator[pa.Table]) -> str | None:
+        """A new file with a row group for each run; None if there is no run."""
+        if (first := next(runs, None)) is None:
+            return None
         self.file_system.create_dir(f"{self.root}/{PARTIAL_FOLDER}")
-        path, batches = f"{self.root}/{PARTIAL_FOLDER}/{uuid.uuid4().hex}", filter(len, batches)
-        first = next(batches)
+        path = f"{self.root}/{PARTIAL_FOLDER}/{uuid.uuid4().hex}"
         with pq.ParquetWriter(path, first.schema, self.file_system) as writer:
-            for batch in chain([first], batches):
-                writer.write_batch(batch)
+            for run in chain([first], runs):
+                writer.write_table(run)
         return path
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The batches as tables, all but the last of which have at least so many rows."""
+def _keys_near(files: Iterable[ds.Fragment], keys: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    """The stored claims within the range of these keys. Statistics tell which row groups can hold any."""
+    key, bounds = ds.field(KEY), pc.min_max(keys)
+    is_near = (key >= bounds["min"]) & (key <= bounds["max"])
+    if keys.null_count:
+        is_near |= key.is_null()
+    for file in files:
+        for group in file.split_by_row_group(is_near, CLAIM):
+            yield from filter(len, group.to_table(CLAIM, filter=is_near, use_threads=False).to_batches())
+
+
+def _gathered(
+    batches: Iterable[pa.RecordBatch], least: int, size: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.Table]:
+    """The batches as tables, all but the last of which have at least that size; by default in rows."""
     waiting, count = [], 0
     for batch in batches:
         waiting.append(batch)
-        if (count := count + len(batch)) >= rows:
+        if (count := count + size(batch)) >= least:
             yield pa.Table.from_batches(waiting)
             waiting, count = [], 0
     if waiting:
