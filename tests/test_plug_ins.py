@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSourceStreamWriter, WriterCommitMessage
@@ -113,3 +114,11 @@ def test_a_later_cutover_run_sends_only_what_is_new_and_finds_what_the_destinati
     assert rows_of(connector_cutover(spark, source, out)) == [("ORDERS", 1, 4, 3, 0, 1)]
     assert rows_of(written(spark, out, "missing")) == [("ORDERS", 1)]
     assert column(written(spark, out, "loads"), "number") == [0, 1, 2]
+
+
+def test_a_cutover_stores_history_and_traffic_in_key_order_so_that_lookups_stay_narrow(spark, tmp_path):
+    live, history = list(map(delivery, range(20, 120))), list(map(stored, range(30, 0, -1)))
+    source, out = land(tmp_path / "in", deliveries=live, stored_events=history), tmp_path / "out"
+    assert rows_of(connector_cutover(spark, source, out, options=ONE_SHARD)) == [("ORDERS", 1, 119, 100, 19, 0)]
+    loads = [pq.read_table(file)[KEY].to_pylist() for file in (out / "records").glob("load-*/0.parquet")]
+    assert sorted(map(len, loads)) == [30, 100] and all(keys == sorted(keys) for keys in loads)
