@@ -5,15 +5,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import column, plan_of, rows_of, scanned_rows
-from tests.tables import delivery, envelopes
+from tests.tables import delivery, envelopes, land
 from waybill.functions.columns import named
 from waybill.operators.routing import TableRouting, TableRule
-from waybill.sinks import keyed
+from waybill.sinks import buckets, keyed, writes
 from waybill.sinks.base import fit
 from waybill.sinks.buckets import BUCKETS_SETTING
 from waybill.sinks.events import RoutedTablesSink
 from waybill.sinks.keyed import KeyedTable, open_table
 from waybill.sinks.table import Destination
+from waybill.streaming.delivery import subject_routed_tables
 
 SCHEMA = "message_id string, payload string"
 LOADS, NEW_IDS, RESENT_IDS = 20, 52_000, 1_000
@@ -119,3 +120,18 @@ def test_after_a_failure_midway_no_routed_table_shows_any_of_the_load(spark, tmp
     sink.write(traffic(3), "two")
     assert held() == [[1, 3], [4]]
     assert all("routed_to=payments" in file for file in sink.tables["payments"].read().inputFiles())
+
+
+def test_routed_tables_take_a_large_load_in_portions_and_get_buckets_enough_for_it(spark, tmp_path, monkeypatch):
+    needed, shares, store = spark.sparkContext.defaultParallelism + 2, [], RoutedTablesSink.store
+
+    def noting(self, records, load_id):
+        shares.extend(column(records.groupBy(F.spark_partition_id()).count(), "count"))
+        store(self, records, load_id)
+
+    monkeypatch.setattr(RoutedTablesSink, "store", noting)
+    monkeypatch.setattr(writes, "PORTION_BYTES", 20 * writes.RENDERED_BYTES)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 20)
+    source = land(tmp_path / "in", deliveries=list(map(delivery, range(20 * needed))), subject_rules=[])
+    assert column(subject_routed_tables(spark, source, tmp_path / "out"), "delivery_id") == list(range(20 * needed))
+    assert max(shares) <= 40 and open_table(spark, tmp_path / "out/tables").log.buckets == needed

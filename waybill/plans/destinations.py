@@ -15,7 +15,7 @@ from waybill.sinks.documents import ObjectStoreSink
 from waybill.sinks.fanout import COMMITTED, EventFanOut, routed_tables
 from waybill.sinks.outboxes import HttpOutbox, ObjectCreateOutbox, PushLimits, PushOutbox
 from waybill.sinks.table import Destination, Table
-from waybill.sinks.writes import cached, together
+from waybill.sinks.writes import cached, in_portions, together
 from waybill.sources import schemas
 from waybill.sources.arrivals import load_new_deliveries, load_new_files
 from waybill.sources.tables import Source
@@ -64,7 +64,7 @@ def http_request_outbox(spark: SparkSession, source_dir: str, output_dir: str |
     """
     out = Destination(spark, output_dir)
     sink = HttpOutbox(out)
-    load_new_deliveries(Source(spark, source_dir), out, sink.write)
+    load_new_deliveries(Source(spark, source_dir), out, sink.write, caches=True)
     ready = sink.outbox.read().select(*sink.refused.schema.names, "request_body")
     return ready.unionByName(sink.refused.read(), allowMissingColumns=True)
 
@@ -98,7 +98,7 @@ def object_create_requests(spark: SparkSession, source_dir: str, output_dir: str
     """
     out = Destination(spark, output_dir)
     sink = ObjectCreateOutbox(out)
-    load_new_deliveries(Source(spark, source_dir), out, sink.write)
+    load_new_deliveries(Source(spark, source_dir), out, sink.write, caches=True)
     first = F.col("first_id").alias("delivery_id")
     return sink.outbox.read().select("external_id", first, "title", "size_bytes", "request_json")
 
@@ -125,7 +125,8 @@ def fanout_with_failing_sink(
             table.retract(due, table.commits(excluding=load_id))
         # Nothing is dead-lettered here, so a message without a key is stored under its delivery id.
         key = F.coalesce("idempotency_key", F.concat_ws(":", F.lit("delivery"), "delivery_id"))
-        envelopes = to_envelopes(source.read("deliveries", spread=True).filter(due)).withColumn("idempotency_key", key)
+        deliveries = in_portions(source.read("deliveries", spread=True).filter(due))
+        envelopes = to_envelopes(deliveries).withColumn("idempotency_key", key)
         with cached(fan_out.render(envelopes)) as routed:
             fan_out.record(routed, fan_out.deliver(routed, load_id), load_id)
         blocked = fan_out.ledger.read_load(load_id).filter(required & ~succeeded).select("batch_id")

@@ -142,7 +142,7 @@ def business_key_upsert(
     def upsert(envelopes: DataFrame, load_id: str) -> None:
         sink.write(envelopes.filter(subscribed), load_id)
 
-    load_new_deliveries(Source(spark, source_dir), out, upsert, settings=(pattern, payload_field))
+    load_new_deliveries(Source(spark, source_dir), out, upsert, settings=(pattern, payload_field), caches=True)
     current = sink.table.read("last_id").select(*named(delivery_id=F.col("last_id"), is_current=F.lit(True)))
     receipts = sink.receipts.read().join(current, "delivery_id", "left")
     outcome = first_reason({"rejected": F.col("reason").isNotNull(), "current": F.col("is_current")}, "superseded")

@@ -8,7 +8,7 @@ from waybill.errors import require
 from waybill.operators.envelopes import to_envelopes
 from waybill.sinks.keyed import KeyedTable
 from waybill.sinks.table import Destination
-from waybill.sinks.writes import Write
+from waybill.sinks.writes import Write, in_portions
 from waybill.sources import storage
 from waybill.sources.tables import Source, fingerprint
 
@@ -39,11 +39,14 @@ def load_new_files(
             storage.write_note(spark, f"{path}.done", True)
 
 
-def load_new_deliveries(source: Source, out: Destination, write: Write, settings: object = None) -> None:
-    """Load the deliveries of the new files, as envelopes, into a sink."""
+def load_new_deliveries(
+    source: Source, out: Destination, write: Write, settings: object = None, caches: bool = False
+) -> None:
+    """Load the deliveries of the new files, as envelopes, into a sink. One that `caches` them gets them in portions."""
 
     def write_envelopes(new: Source, load_id: str) -> None:
-        write(to_envelopes(new.read("deliveries", spread=True)), load_id)
+        deliveries = new.read("deliveries", spread=True)
+        write(to_envelopes(in_portions(deliveries) if caches else deliveries), load_id)
 
     load_new_files(source, out, "deliveries", write_envelopes, settings)
 

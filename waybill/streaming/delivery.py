@@ -98,7 +98,7 @@ def subject_routed_tables(
     """
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
     sink = RoutedTablesSink(out, TableRouting(source.rules().parse("table_route", TableRule)), columns)
-    deliver(source, out, sink.write)
+    deliver(source, out, sink.write, caches=True)
     rows = sink.all_tables.read("subject").withColumnsRenamed({"last_id": "delivery_id", "writes": "merged"})
     return rows.select("table_name", "row_key", "delivery_id", "subject", "merged")
 
@@ -161,7 +161,7 @@ def key_value_read_model(
     """
     out = Destination(spark, output_dir)
     sink = KeyValueSink(out, duplicates=duplicates)
-    deliver(Source(spark, source_dir), out, sink.write, whole_batches=sink.judges_batches())
+    deliver(Source(spark, source_dir), out, sink.write, whole_batches=sink.judges_batches(), caches=True)
     winner = F.col("last_id" if duplicates == "replace" else "first_id")
     return sink.table.read("value_json").select("entry_key", winner.alias("delivery_id"), "value_json", "writes")
 

@@ -48,7 +48,8 @@ def fanout_delivery(
     source, out = Source(spark, source_dir), Destination(spark, output_dir)
     routing = Routing(source.rules().parse("route", RouteRule))
     tables = routed_tables(out, routing)
-    deliver(source, out, EventFanOut(out, routing, {name: table.merge for name, table in tables.items()}).write)
+    fan_out = EventFanOut(out, routing, {name: table.merge for name, table in tables.items()})
+    deliver(source, out, fan_out.write, caches=True)
     held, report = held_messages(tables), Table(out, "routing_differences")
     if verify:
         differences = routing_differences(source.read("deliveries", spread=True), routing, held)
@@ -85,7 +86,7 @@ def fanout_optional_timeouts(
         optional[slow_sink] = drills.delayed(optional[slow_sink], stall_seconds)
     fan_out = EventFanOut(out, routing, {name: table.merge for name, table in tables.items()}, best_effort=optional)
     with fan_out.running(drain_seconds, awaited=resend):
-        deliver(source, out, fan_out.write)
+        deliver(source, out, fan_out.write, caches=True)
     load_id = F.col("load_id")
     waiting = ((F.col("sink") == name) & load_id.isin(each.unsent_loads()) for name, each in fan_out.couriers.items())
     state = named(acknowledged=is_acknowledged(out, load_id), delivered=F.col("required") | ~any_of(waiting))
