@@ -5,6 +5,7 @@ import json
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -269,3 +270,11 @@ def test_a_backfill_adds_exactly_the_rows_it_reports(spark, tmp_path):
     report = loads.durable_replay_backfill(spark, source, tmp_path / "out", plan)
     assert rows_of(report) == [("ORDERS", 6, 3, 2, 1, 2, 4)]
     assert column(written(spark, tmp_path / "out", "events"), "stream_sequence") == [2, 3, 4]
+
+
+def test_a_spool_stores_its_records_without_the_bulk_of_base64(spark, out, source):
+    sink = SpoolSink(out, source.keys(), "spool-edge")
+    sink.write(envelopes(spark, *(delivery(number, body=b"x" * 20_000) for number in range(20))), "one")
+    stored = list(Path(sink.table.log.path).rglob("*.parquet"))
+    contents = [content for file in stored for content in pq.ParquetFile(file).read()["content"].to_pylist()]
+    assert len(contents) == 20 and sum(file.stat().st_size for file in stored) < 0.8 * sum(map(len, contents))
