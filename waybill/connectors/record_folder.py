@@ -16,18 +16,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSourceStreamArrowWriter, WriterCommitMessage
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from waybill.connectors.base import KEY, RECORD, SinkConnector
+from waybill.functions.arrow_batches import pieces, release_memory
 from waybill.sources.files import PARTIAL_FOLDER, children, locate
 from waybill.sources.storage import find, literal_glob, read_note, write_note
 
 MARKER = "_SUCCESS"
-RUN_BYTES, KEYS_AT_ONCE = 2**23, 2**20
+RUN_BYTES, KEYS_AT_ONCE = 2**23, 2**16
 # Loads may differ in which columns can be null, so their keys are all read as this.
 CLAIM = pa.schema({KEY: pa.string(), "delivery_id": pa.int64()})
 
@@ -52,7 +53,7 @@ class RecordFolder(SinkConnector):
         if (shards := read_note(spark, note)) is None:
             shards = int(self.options.get("shards", spark.sparkContext.defaultParallelism))
             write_note(spark, note, shards)
-        thinned = records.mapInArrow(lambda batches: map(_first_of_each_key, batches), records.schema)
+        thinned = records.filter(_is_first_in_batch())
         shard = F.pmod(F.xxhash64(KEY), F.lit(shards)).cast("int")
         sharded = thinned.withColumn("shard", shard).repartitionById(shards, "shard")
         return sharded.sortWithinPartitions(KEY, "delivery_id")
@@ -82,11 +83,13 @@ class FolderWriter(DataSourceStreamArrowWriter):
         self.file_system, self.root = locate(uri)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> ShardFile:
-        batches = filter(len, iterator)
+        batches = (piece for batch in filter(len, iterator) for piece in pieces(batch, RUN_BYTES))
         if (first := next(batches, None)) is None:
             return ShardFile()
         shard = first["shard"][0].as_py()
-        return ShardFile(shard, self._partial_file(self._new_records(chain([first], batches), shard)))
+        path = self._partial_file(self._new_records(chain([first], batches), shard))
+        release_memory()
+        return ShardFile(shard, path)
 
     def commit(self, messages: list[ShardFile | None], batchId: int) -> None:
         if written := [message for message in messages if message.path]:
@@ -105,12 +108,15 @@ class FolderWriter(DataSourceStreamArrowWriter):
         """Run by run, the records to be stored. They must come sorted by key and delivery id."""
         files, settled = self._stored_files(shard), pa.array([], pa.string())
         for run in _gathered(batches, RUN_BYTES, lambda batch: batch.nbytes):
-            claims = run.select(CLAIM.names).append_column("row", pa.arange(0, len(run)))
+            rows = pa.arange(0, len(run))
+            claims = run.select(CLAIM.names).append_column("row", rows)
             # The key that ended the run before has had its first delivery there.
             claims = claims.filter(pc.invert(pc.is_in(claims[KEY], settled)))
             settled = run[KEY].take([len(run) - 1])
             if len(claims) and len(new := self._unbeaten(_first_of_each_key(claims), shard, files).sort_by("row")):
-                yield run.drop_columns("shard").take(new["row"]).append_column("displaces", new["displaces"])
+                # Unlike `take`, a filter does not first copy the run's batches into one.
+                is_new = pc.is_in(rows, new["row"])
+                yield run.drop_columns("shard").filter(is_new).append_column("displaces", new["displaces"])
 
     def _unbeaten(self, claims: pa.Table, shard: int, files: Sequence[ds.Fragment] | None = None) -> pa.Table:
         """The claims whose key is not stored from the same or an earlier delivery, and which one each `displaces`."""
@@ -136,16 +142,31 @@ class FolderWriter(DataSourceStreamArrowWriter):
 
     def _partial_file(self, runs: Iterator[pa.Table]) -> str | None:
         """A new file with a row group for each run; None if there is no run."""
-        if (first := next(runs, None)) is None:
+        if (run := next(runs, None)) is None:
             return None
         self.file_system.create_dir(f"{self.root}/{PARTIAL_FOLDER}")
         path = f"{self.root}/{PARTIAL_FOLDER}/{uuid.uuid4().hex}"
-        with pq.ParquetWriter(path, first.schema, self.file_system) as writer:
-            for run in chain([first], runs):
+        with pq.ParquetWriter(path, run.schema, self.file_system) as writer:
+            while run is not None:
                 writer.write_table(run)
+                # A run's memory is given back before the next run is made.
+                del run
+                release_memory()
+                run = next(runs, None)
         return path
 
 
+def _is_first_in_batch() -> Column:
+    """Whether a record is its key's first delivery within an Arrow batch. Only keys and ids go to Python for that."""
+
+    @F.arrow_udf(BooleanType())
+    def is_first(keys: pa.Array, ids: pa.Array) -> pa.Array:
+        claims = pa.record_batch([keys, ids, pa.arange(0, len(keys))], [*CLAIM.names, "row"])
+        return pc.is_in(claims["row"], _first_of_each_key(claims)["row"])
+
+    return is_first.asNondeterministic()(*CLAIM.names)
+
+
 def _keys_near(files: Iterable[ds.Fragment], keys: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
     """The stored claims within the range of these keys. Statistics tell which row groups can hold any."""
     key, bounds = ds.field(KEY), pc.min_max(keys)

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from waybill.functions import deep_json
+from waybill.functions.arrow_batches import piecewise
 
 # Stands for a missing member or an unreadable document, since None is JSON's null.
 ABSENT = Ellipsis
@@ -245,12 +246,15 @@ CANONICAL_TEXT = Canonical()
 def parse(document: Column | str, shape: Shape) -> Column:
     """Read a column of JSON text or bytes into `shape`. A document that is not strict counts as missing."""
 
-    @F.arrow_udf(shape.data_type)
-    def strict_json(documents: pa.Array) -> pa.Array:
+    def shaped(documents: pa.Array) -> pa.Array:
         read = strict_reader()
         contents = documents.to_numpy(zero_copy_only=False)
         return shape.build([ABSENT if content is None else read(content) for content in contents])
 
+    @F.arrow_udf(shape.data_type)
+    def strict_json(documents: pa.Array) -> pa.Array:
+        return piecewise(shaped, documents)
+
     return strict_json((F.col(document) if isinstance(document, str) else document).cast("binary"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from waybill.errors import require_choice
 from waybill.functions import strict_json as J
 from waybill.functions import text
+from waybill.functions.arrow_batches import piecewise
 from waybill.functions.columns import pin, record
 from waybill.functions.json_text import json_string
 
@@ -83,19 +84,23 @@ def _read_body(body: Column, mode: str) -> Column:
 
     @F.arrow_udf(_READ_BODY)
     def body_as_json(bodies: pa.Array) -> pa.Array:
-        read, write_ascii = J.strict_reader(), J.canonical_writer(ascii_only=True)
-        contents = bodies.to_numpy(zero_copy_only=False)
-        parsed = list(map(read, contents))
-        values = [_decoded(content) if value is J.ABSENT else value for content, value in zip(contents, parsed)]
-        texts = J.canonical_texts(values)
-        is_plain = pc.ascii_is_printable(texts).fill_null(True).to_numpy(zero_copy_only=False)
-        escaped = [None if plain else write_ascii(value) for plain, value in zip(is_plain, values)]
-        is_json = pa.array([value is not J.ABSENT for value in parsed], pa.bool_())
-        return pa.StructArray.from_arrays([is_json, texts, pa.array(escaped, pa.string())], _READ_BODY.names)
+        return piecewise(_as_json, bodies)
 
     return body_as_json(body)
 
 
+def _as_json(bodies: pa.Array) -> pa.Array:
+    read, write_ascii = J.strict_reader(), J.canonical_writer(ascii_only=True)
+    contents = bodies.to_numpy(zero_copy_only=False)
+    parsed = list(map(read, contents))
+    values = [_decoded(content) if value is J.ABSENT else value for content, value in zip(contents, parsed)]
+    texts = J.canonical_texts(values)
+    is_plain = pc.ascii_is_printable(texts).fill_null(True).to_numpy(zero_copy_only=False)
+    escaped = [None if plain else write_ascii(value) for plain, value in zip(is_plain, values)]
+    is_json = pa.array([value is not J.ABSENT for value in parsed], pa.bool_())
+    return pa.StructArray.from_arrays([is_json, texts, pa.array(escaped, pa.string())], _READ_BODY.names)
+
+
 def _decoded(content: bytes) -> object:
     try:
         return content.decode()
